@@ -25,6 +25,11 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return (hundredths.cast("decimal(18,0)") / 100).cast(TWO_DECIMALS)
 
 
+def total(counts: Column | str) -> Column:
+    """Aggregate: the sum of counts; 0, not null, if there are none."""
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def total_micros(micros: Column | str) -> Column:
     """Aggregate: the exact sum of durations.
 

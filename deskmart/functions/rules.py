@@ -81,9 +81,14 @@ def is_listed(value: Column | str, accepted: Sequence[str]) -> Column:
     return F.coalesce(as_column(value).isin(*accepted), F.lit(False))
 
 
+def is_weekend(date: Column | str) -> Column:
+    """Whether a date is a Saturday or a Sunday."""
+    return F.weekday(date) >= vocabulary.WORKDAYS_PER_WEEK
+
+
 def weekend_flag(date: Column | str) -> Column:
     """Weekend for Saturday and Sunday, else Weekday."""
-    return F.when(F.weekday(date) >= 5, vocabulary.WEEKEND).otherwise(vocabulary.WEEKDAY)
+    return F.when(is_weekend(date), vocabulary.WEEKEND).otherwise(vocabulary.WEEKDAY)
 
 
 def check_status(findings: Column | str, alarm: str) -> Column:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskmart.vocabulary import WORKDAY_HOURS, WORKDAY_START_HOUR
+from deskmart.vocabulary import WORKDAY_HOURS, WORKDAY_START_HOUR, WORKDAYS_PER_WEEK
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -20,7 +20,6 @@ WEEK = 7 * DAY
 NO_MONTH = "none"
 
 _A_MONDAY = datetime(2001, 1, 1)
-_WORKDAYS_PER_WEEK = 5
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -102,5 +101,5 @@ def _working_clock(time: Column | str) -> Column:
     weekday = quotient(F.pmod(elapsed, F.lit(WEEK)), DAY)
     since_opening = F.pmod(elapsed, F.lit(DAY)) - WORKDAY_START_HOUR * HOUR
     this_week = weekday * workday + F.least(F.greatest(since_opening, F.lit(0)), workday)
-    workweek = workday * _WORKDAYS_PER_WEEK
+    workweek = workday * WORKDAYS_PER_WEEK
     return floor_quotient(elapsed, WEEK) * workweek + F.least(this_week, workweek)

@@ -1,7 +1,7 @@
 """Small ways of putting frames together."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def overall(rows: DataFrame, aggregate: Column) -> Column:
+def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **measures: Column) -> DataFrame:
+    """One row per group: its `keys`, then the named aggregates. Without keys, always one row."""
+    return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def overall(rows: DataFrame, measure: Column) -> Column:
     """One aggregate over all of `rows`, usable as a constant in another query."""
-    return rows.agg(aggregate).scalar()
+    return rows.agg(measure).scalar()
+
+
+def side_by_side(totals: Iterable[DataFrame]) -> DataFrame:
+    """One row with the columns of all `totals`, each of which has at most one row."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+    return aggregate(stacked, [], **{name: F.max(name) for name in stacked.columns})
+
+
+def placed_after(rows: DataFrame, /, **followers: Iterable[str]) -> DataFrame:
+    """Reorder columns, so that each named one is directly followed by those given for it."""
+    moved = {name for names in followers.values() for name in names}
+    anchors = [name for name in rows.columns if name not in moved]
+    return rows.select(*(name for anchor in anchors for name in (anchor, *followers.get(anchor, ()))))
 
 
 def with_share(counts: DataFrame, count: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmart.operators.combine import KEY, packed
+from deskmart.operators.combine import KEY, aggregate, packed
 from deskmart.session import materialize
 
 _SPAN = "_span"
@@ -72,3 +72,15 @@ def with_position(
     """
     spread = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SPAN, F.spark_partition_id()))
     return with_running_totals(spread, keys, order, F.col(_SPAN), {name: F.lit(1), **(cumulative or {})})
+
+
+def with_ranks(rows: DataFrame, key: str, scores: Mapping[str, Column]) -> DataFrame:
+    """Number all rows from 1 once per score: lowest first, nulls last, ties by the unique `key`.
+
+    The scores must have one type, because all rankings share a single sort.
+    """
+    rows = materialize(rows)
+    scored = rows.withColumns(dict(scores)).unpivot(key, list(scores), "ranking", "score")
+    placed = with_position(scored, ["ranking"], [F.asc_nulls_last("score"), key])
+    ranks = {name: F.max(F.when(F.col("ranking") == name, F.col("position"))) for name in scores}
+    return rows.join(aggregate(placed, [key], **ranks), key)

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.times import micros_between, time_slot
-from deskmart.operators.combine import KEY, packed
+from deskmart.operators.combine import aggregate, join_on_keys
 
 
-def with_session_start(rows: DataFrame, keys: Sequence[str], time: str, max_gap: int) -> DataFrame:
-    """Add `session_start`, the earliest `time` of the row's session; `time` must not be null.
+def with_session_opener(
+    rows: DataFrame, keys: Sequence[str], time: str, max_gap: int, columns: Sequence[str] = (), min_rows: int = 1
+) -> DataFrame:
+    """The rows of sessions with at least `min_rows`, each with its session's first row as `opener`.
 
-    Neighbours in a session are at most `max_gap` microseconds apart. Rows in one slot of that
-    width always belong together, so only a key's slots are put in order, never its rows.
+    `opener` is a struct of `time`, which must not be null, and `columns`. Neighbours in a session
+    are at most `max_gap` microseconds apart. Rows in one slot of that width always belong
+    together, so only a key's slots are put in order, never its rows.
     """
-    slotted = rows.withColumns({KEY: packed(keys), "_slot": time_slot(time, max_gap)})
-    slots = slotted.groupBy(KEY, "_slot").agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    slotted, place = rows.withColumn("_slot", time_slot(time, max_gap)), [*keys, "_slot"]
+    slots = aggregate(slotted, place, first=F.min(F.struct(time, *columns)), latest=F.max(time), rows=F.count("*"))
 
-    in_order = Window.partitionBy(KEY).orderBy("_slot")
-    gap = micros_between(F.lag("latest").over(in_order), "earliest")
-    opening = slots.withColumn("opens_at", F.when(F.coalesce(gap > max_gap, F.lit(True)), F.col("earliest")))
-    starts = opening.select(KEY, "_slot", F.max("opens_at").over(in_order).alias("session_start"))
-    return slotted.join(starts, [KEY, "_slot"]).drop(KEY, "_slot")
+    in_order = Window.partitionBy(*keys).orderBy("_slot")
+    gap = micros_between(F.lag("latest").over(in_order), F.col("first")[time])
+    sessions = (
+        slots.withColumn("opens", F.when(F.coalesce(gap > max_gap, F.lit(True)), F.col("first")))
+        .withColumn("opener", F.last("opens", ignorenulls=True).over(in_order))
+        .withColumn("session_rows", F.sum("rows").over(Window.partitionBy(*keys, "opener")))
+        .where(F.col("session_rows") >= min_rows)
+    )
+    return join_on_keys(slotted, sessions.select(*place, "opener"), place)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from deskmart.sources.cells import Extract, time_problems, typed_tickets
 from deskmart.sources.schemas import TICKET_CELLS, TICKET_COLUMNS
+from deskmart.sources.warehouse import Warehouse
 
 DIALECT = {
     "quote": '"',
@@ -29,14 +30,21 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace `folder` with CSV files that each have a header; file names follow the row order."""
-    rows.write.mode("overwrite").options(**DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_PART).csv(folder)
+def csv_folder(warehouse: Warehouse, name: str) -> str:
+    """Where the warehouse keeps the CSV files of that name."""
+    return warehouse.path(f"csv/{name}")
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote, failing on anything that does not fit `schema`."""
-    return spark.read.schema(schema).options(**DIALECT, header=True, multiLine=True, mode="FAILFAST").csv(folder)
+def publish_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Replace the CSV files of that name. Each has a header, and file names follow the row order."""
+    writer = rows.write.mode("overwrite").options(**DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_PART)
+    writer.csv(csv_folder(warehouse, name))
+
+
+def read_csv(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
+    """Read what `publish_csv` wrote, failing on anything that does not fit `schema`."""
+    reader = warehouse.spark.read.schema(schema).options(**DIALECT, header=True, multiLine=True, mode="FAILFAST")
+    return reader.csv(csv_folder(warehouse, name))
 
 
 def unpack_records(records: DataFrame, folder: str) -> None:

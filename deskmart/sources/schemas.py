@@ -33,6 +33,7 @@ TICKET_COLUMNS = (
     "inc_close_notes",
 )
 TIME_COLUMNS = ("inc_sys_created_on", "inc_resolved_at")
+FREE_TEXT_COLUMNS = ("inc_short_description", "inc_close_notes")
 
 
 def _schema(**types: DataType) -> StructType:

@@ -51,13 +51,18 @@ class Warehouse:
         schema = StructType.fromJson(description["schema"])
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's whole content and return them as stored."""
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make `rows` the table's whole content and return them as stored; `sort_by` orders each file."""
         if self.has(name):
             self.save_note(_table(name), None)
         if self.load_note(_pending(name)):
             self.save_note(_pending(name), None)
-        _writer(_clustered(rows, partition_by), partition_by).parquet(self.path(name))
+        arranged = _clustered(rows, partition_by)
+        if sort_by:
+            arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
+        _writer(arranged, partition_by).parquet(self.path(name))
         self._describe(name, rows.schema, partition_by)
         return self.read(name)
 

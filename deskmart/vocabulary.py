@@ -24,6 +24,9 @@ UNKNOWN = "Unknown"
 UNKNOWN_RANK = 999
 PRIORITY_LEVELS = (*(priority.level for priority in PRIORITIES), UNKNOWN)
 
+# The name of the SLA policy that applies; all others in the policy table are proposals.
+POLICY_IN_FORCE = "current"
+
 # Ticket states. A canceled ticket is neither open nor closed.
 OPEN_STATES = ("New", "In Progress", "On Hold")
 CLOSED = "Closed"
@@ -65,6 +68,7 @@ PLAUSIBLE_HOURS = 720
 WORKDAY_START_HOUR = 9
 WORKDAY_END_HOUR = 17
 WORKDAY_HOURS = WORKDAY_END_HOUR - WORKDAY_START_HOUR
+WORKDAYS_PER_WEEK = 5
 MIN_GROUP_TICKETS = 5
 
 # Labels of the staging view and the incident summary.
