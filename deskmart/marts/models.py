@@ -24,11 +24,16 @@ class Models(NamedTuple):
 
 
 def build_models(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Models:
-    """Define the staging view over `raw` and replace the marts; the last two are built side by side."""
+    """Define the staging view over `raw` and replace the marts."""
     staging = publish_staging_view(raw, as_of)
     summary = store_summary(staging, warehouse, as_of)
+    return Models(staging, summary, *store_aggregates(summary, warehouse, as_of))
+
+
+def store_aggregates(summary: DataFrame, warehouse: Warehouse, as_of: datetime) -> list[DataFrame]:
+    """Replace the daily and the group mart, side by side."""
     builds = [partial(store, summary, warehouse, as_of) for store in (store_daily_kpis, store_group_performance)]
-    return Models(staging, summary, *run_together(warehouse.spark, builds))
+    return run_together(warehouse.spark, builds)
 
 
 def stored_models(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Models:

@@ -32,6 +32,17 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **measures: Colu
     return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column) -> DataFrame:
+    """Each group's greatest row by `order`, then by its other columns; null is least.
+
+    This is an aggregation, not a window: each task passes on one candidate per group, and it
+    works on streams too. Any `measures` of the group are added to the row.
+    """
+    others = [name for name in rows.columns if name not in {*keys, *order}]
+    winners = aggregate(rows, keys, _row=F.max(F.struct(*order, *others)), **measures)
+    return winners.select(*(name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns), *measures)
+
+
 def overall(rows: DataFrame, measure: Column) -> Column:
     """One aggregate over all of `rows`, usable as a constant in another query."""
     return rows.agg(measure).scalar()

@@ -1,17 +1,16 @@
-"""The two checks that follow every load, and the reports that list what is behind their warnings."""
+"""The two checks that follow every load, and the list of the rows behind the outlier warning."""
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.rules import check_status, is_outlier
-from deskmart.functions.text import fingerprint
 from deskmart.operators.combine import aggregate
 from deskmart.quality.column_tests import repeated_values
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_raw_tickets
-from deskmart.sources.schemas import FREE_TEXT_COLUMNS, TICKET_COLUMNS, TIME_COLUMNS
+from deskmart.sources.schemas import TIME_COLUMNS
 from deskmart.vocabulary import PLAUSIBLE_HOURS
 
 DUPLICATE_NUMBERS, RESOLUTION_OUTLIERS = "duplicate_numbers", "resolution_outliers"
@@ -43,22 +42,6 @@ def load_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks
 
 
-def duplicate_ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the numbers that were exported more than once, and the columns in which their rows differ.
-
-    Exact copies are harmless next to rows that disagree, and the report tells the two apart.
-    """
-    compared = sorted(set(TICKET_COLUMNS) - {"inc_number"})
-    tickets = read_raw_tickets(spark, data_dir).withColumns({name: fingerprint(name) for name in FREE_TEXT_COLUMNS})
-    return aggregate(
-        tickets.groupBy(*TICKET_COLUMNS).count(),
-        ["inc_number"],
-        row_count=F.sum("count"),
-        distinct_rows=F.count("*"),
-        differing_columns=F.concat_ws(",", *(F.when(_varies(name), name) for name in compared)),
-    ).where(F.col("row_count") > 1)
-
-
 def resolution_outlier_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that were resolved before they were created, or implausibly long after."""
     hours = F.col("resolution_time_hours")
@@ -67,8 +50,3 @@ def resolution_outlier_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.select(
         "inc_number", "inc_assignment_group", "inc_priority", "inc_state", *TIME_COLUMNS, hours, reason
     )
-
-
-def _varies(column: str) -> Column:
-    """Aggregate: whether a column holds two different values, or a value and a null."""
-    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)

@@ -47,14 +47,14 @@ def read_csv(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
     return reader.csv(csv_folder(warehouse, name))
 
 
-def unpack_records(records: DataFrame, folder: str) -> None:
-    """Replace `folder` with the CSV files that an archive of records describes.
+def unpack_records(records: DataFrame, warehouse: Warehouse, name: str) -> str:
+    """Replace the CSV files of that name with those an archive of records describes; returns their folder.
 
     Each file becomes a folder `file_name=<name>` of consecutive parts, so that even a huge one is
     written and read by many tasks. A record with broken quoting would swallow those after it; it
     is written as a single quoted field, which the reader then rejects by itself.
     """
-    text = F.col("record_text")
+    folder, text = csv_folder(warehouse, name), F.col("record_text")
     enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     (
         records.repartitionByRange("file_name", "record_id")
@@ -65,6 +65,7 @@ def unpack_records(records: DataFrame, folder: str) -> None:
         .partitionBy("file_name")
         .text(folder)
     )
+    return folder
 
 
 def read_ticket_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:

@@ -45,7 +45,7 @@ _CELLS = dict.fromkeys(TICKET_COLUMNS, _TEXT)
 _TICKET = _CELLS | dict.fromkeys(TIME_COLUMNS, TimestampNTZType())
 
 TICKET_CELLS = _schema(**_CELLS)
-RAW_TABLE = _schema(**_TICKET, resolution_time_hours=DoubleType())
+RAW_TABLE_SCHEMA = _schema(**_TICKET, resolution_time_hours=DoubleType())
 
 INPUT_TABLES = {
     "raw_tickets": _schema(**_TICKET),

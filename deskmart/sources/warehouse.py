@@ -82,12 +82,14 @@ class Warehouse:
         conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
         return self.replace(name, conformed, self._description(name)["partition_by"])
 
-    def append(self, name: str, rows: DataFrame, load_id: int, partition_by: Sequence[str] = ()) -> None:
+    def create_log_if_absent(self, name: str, schema: StructType) -> None:
+        """Declare a table that grows by `append`, unless there is one already."""
+        self.create_if_absent(name, StructType([*schema, StructField(LOAD_ID, LongType())]), [LOAD_ID])
+
+    def append(self, name: str, rows: DataFrame, load_id: int) -> None:
         """Add one load's rows under its `load_id`. Repeating a load replaces what it wrote before."""
-        _writer(_clustered(rows, partition_by), partition_by).parquet(f"{self.path(name)}/{LOAD_ID}={load_id}")
-        if not self.has(name):
-            schema = StructType([*rows.schema, StructField(LOAD_ID, LongType())])
-            self._describe(name, schema, [LOAD_ID, *partition_by])
+        self.create_log_if_absent(name, rows.schema)
+        _writer(rows).parquet(f"{self.path(name)}/{LOAD_ID}={load_id}")
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match `keys`, in a table partitioned by `month`.
