@@ -86,6 +86,11 @@ def is_weekend(date: Column | str) -> Column:
     return F.weekday(date) >= vocabulary.WORKDAYS_PER_WEEK
 
 
+def in_business_hours(time: Column | str) -> Column:
+    """Whether a time lies in the working day. The hour in which that day ends still counts in full."""
+    return F.hour(time).between(vocabulary.WORKDAY_START_HOUR, vocabulary.WORKDAY_END_HOUR) & ~is_weekend(time)
+
+
 def weekend_flag(date: Column | str) -> Column:
     """Weekend for Saturday and Sunday, else Weekday."""
     return F.when(is_weekend(date), vocabulary.WEEKEND).otherwise(vocabulary.WEEKDAY)

@@ -7,6 +7,10 @@ from deskmart.functions.times import as_column
 
 _DIGEST_LENGTH = 64
 
+_LETTER = r"\p{L}\p{M}"
+_WORD = rf"(?<![{_LETTER}\p{{N}}])[{_LETTER}]++(?!\p{{N}})"
+_CODE = rf"(?<![{_LETTER}])[{_LETTER}]*+\p{{N}}[{_LETTER}\p{{N}}]*+"
+
 
 def fingerprint(text: Column | str) -> Column:
     """A short stand-in that is equal for equal texts only, so that long ones need not be shuffled.
@@ -18,16 +22,24 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text in any script, in one letter case; no words for null."""
-    folded = F.lower(F.upper(F.coalesce(as_column(text), F.lit(""))))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def word_pairs(words_in_order: Column) -> Column:
-    """Each word joined to the next one."""
-    pairs = F.greatest(F.size(words_in_order) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(words_in_order, 1, pairs),
-        F.slice(words_in_order, 2, pairs),
-        lambda first, second: F.concat_ws(" ", first, second),
-    )
+    """The words of a text in any script, folded to one letter case; none for null.
+
+    Codes and numbers are no words: each is rare, and together they would crowd out the language.
+    """
+    # Folding both ways also unites ß with SS; the dot is all that would still tell İ from i.
+    folded = F.replace(F.upper(F.lower(as_column(text))), F.lit("\N{COMBINING DOT ABOVE}"), F.lit(""))
+    return F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(_WORD), 0)
+
+
+def sentences(text: Column | str) -> Column:
+    """The sentences and lines of a text, each as its lower-case words with single spaces between."""
+    marked = F.regexp_replace(F.lower(as_column(text)), r"[.!?;]+(?=\s|\z)|[\r\n。！？]", "\n")
+    plain = F.regexp_replace(marked, rf"(?:[^{_LETTER}\p{{N}}\n]++|{_CODE})++", " ")
+    return F.regexp_extract_all(plain, F.lit(r"[^\n ](?:[^\n]*[^\n ])?"), 0)
+
+
+def phrases(words_in_order: Column, length: int) -> Column:
+    """Every run of that many consecutive words, joined by spaces."""
+    count = F.size(words_in_order) - length + 1
+    runs = F.transform(F.sequence(F.lit(1), count), lambda start: F.array_join(F.slice(words_in_order, start, length), " "))
+    return F.when(count > 0, runs).otherwise(F.array())

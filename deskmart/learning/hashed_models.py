@@ -1,0 +1,50 @@
+"""Training, storing and applying MLlib models on examples that are described by a list of terms.
+
+Terms are hashed, so there is no vocabulary to gather, a term never seen before does no harm, and
+the model that Spark sends to the executors has a bounded size.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deskmart.learning.incidents import Examples
+from deskmart.sources.warehouse import Warehouse
+
+# The number of hash buckets follows the number of examples between these powers of two.
+_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 20
+
+
+def learn_and_predict(
+    examples: Examples,
+    terms: Column,
+    estimator: Callable[[int], Estimator],
+    prior_labels: Sequence[float],
+    warehouse: Warehouse,
+    name: str,
+) -> DataFrame:
+    """Fit on the earlier examples that have a `label`, store the model, and apply it as stored to the later.
+
+    `estimator` is given the number of examples. Each of `prior_labels` counts as one more example
+    without terms, so that a model exists and knows every label however little there is to learn from.
+    """
+    no_terms = F.array().cast("array<string>").alias("terms")
+    prior = warehouse.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(prior_labels))), no_terms)
+    labelled = examples.earlier.where(F.col("label").isNotNull())
+    training = labelled.select(F.col("label").cast("double"), terms.alias("terms")).union(prior)
+
+    size = training.count()
+    bits = min(max(size.bit_length() - 2, _MIN_HASH_BITS), _MAX_HASH_BITS)
+    model = estimator(size).fit(_hashed(training, 2**bits))
+    path = warehouse.path(f"models/{name}")
+    model.write().overwrite().save(path)
+
+    stored = type(model).load(path)
+    return stored.transform(_hashed(examples.later.withColumn("terms", terms), stored.numFeatures))
+
+
+def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True).transform(rows)

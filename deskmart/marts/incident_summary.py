@@ -36,13 +36,14 @@ def summarize_incidents(staged: DataFrame, as_of: datetime) -> DataFrame:
     """Label each staged row by how fast it was resolved, when it came in and how old it is."""
     hours = F.col("resolution_time_hours")
     speed = rules.label_on_scale(hours, vocabulary.RESOLUTION_HOURS_SCALE)
+    staffed = rules.in_business_hours("created_at")
     age = F.when(rules.is_open("current_state"), days_between("created_at", moment(as_of)))
     return staged.select(*_KEPT_COLUMNS).withColumns(
         {
             "resolution_timeframe": _timeframe(),
             "resolution_time_bucket": F.coalesce(speed, F.lit(vocabulary.UNRESOLVED)),
             "fcr_flag": F.when(rules.is_first_contact(hours), vocabulary.FCR).otherwise(vocabulary.NON_FCR),
-            "created_during_business_hours": _business_hours_label(),
+            "created_during_business_hours": F.when(staffed, vocabulary.BUSINESS_HOURS).otherwise(vocabulary.OFF_HOURS),
             "days_open": age,
             "aging_bucket": rules.label_on_scale(age, vocabulary.AGE_DAYS_SCALE),
             "time_of_day_created": rules.label_on_scale("created_hour", vocabulary.HOUR_OF_DAY_SCALE),
@@ -73,10 +74,3 @@ def _timeframe() -> Column:
     days_later = F.datediff("resolved_at", "created_date")
     cases = [(days_later == 0, vocabulary.SAME_DAY), (days_later != 0, vocabulary.MULTI_DAY)]
     return rules.first_match(cases, vocabulary.UNRESOLVED)
-
-
-def _business_hours_label() -> Column:
-    """The hour in which the working day ends still counts in full."""
-    staffed = F.col("created_hour").between(vocabulary.WORKDAY_START_HOUR, vocabulary.WORKDAY_END_HOUR)
-    on_duty = staffed & ~rules.is_weekend("created_date")
-    return F.when(on_duty, vocabulary.BUSINESS_HOURS).otherwise(vocabulary.OFF_HOURS)
