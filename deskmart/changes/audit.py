@@ -1,12 +1,11 @@
 """Accounting for what each daily extract does to the ticket table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.changes.timeline import NUMBER, VERSION
+from deskmart.changes.timeline import IS_NUMBERED, NUMBER, VERSION
+from deskmart.functions.expressions import ROWS, first_match, literal, struct_of
 from deskmart.functions.ratios import total
-from deskmart.functions.rules import first_match
-from deskmart.operators.combine import aggregate
+from deskmart.operators.combine import aggregate, derive
 from deskmart.sources.inputs import read_changes, read_input
 
 EFFECTS = ("inserted", "updated", "deleted", "outdated")
@@ -19,23 +18,22 @@ def daily_extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     others. The window sees one row per ticket and extract, however many changes the ticket has.
     """
     changes = read_changes(spark, data_dir).select(NUMBER, "extract_date", *VERSION, "is_deleted")
-    initial = read_input(spark, data_dir, "raw_tickets").select(NUMBER, F.lit(False).alias("is_deleted"))
+    initial = read_input(spark, data_dir, "raw_tickets").selectExpr(NUMBER, "false AS is_deleted")
     deliveries = aggregate(
         changes.unionByName(initial, allowMissingColumns=True),
         [NUMBER, "extract_date"],
-        latest=F.max(F.struct(*VERSION, "is_deleted")),
-        rows=F.count("*"),
+        offered=f"max({struct_of(*VERSION, 'is_deleted')})",
+        delivered=ROWS,
     )
-    earlier = Window.partitionBy(NUMBER).orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
-    latest, before, has_number = F.col("latest"), F.col("before"), F.col(NUMBER).isNotNull()
+    earlier = f"OVER (PARTITION BY {NUMBER} ORDER BY extract_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     effect = first_match(
-        [(before > latest, "outdated"), (latest["is_deleted"], "deleted"), (~before["is_deleted"], "updated")], "inserted"
+        {"held > offered": "outdated", "offered.is_deleted": "deleted", "NOT held.is_deleted": "updated"}, "inserted"
     )
-    judged = deliveries.withColumn("before", F.max(latest).over(earlier)).withColumn("effect", F.when(has_number, effect))
+    judged = derive(derive(deliveries, held=f"max(offered) {earlier}"), effect=f"if({IS_NUMBERED}, {effect}, NULL)")
     return aggregate(
-        judged.where(F.col("extract_date").isNotNull()),
+        judged.where("extract_date IS NOT NULL"),
         ["extract_date"],
-        delivered_rows=F.sum("rows"),
-        unnumbered_rows=total(F.when(~has_number, F.col("rows"))),
-        **{f"{name}_tickets": F.count_if(F.col("effect") == name) for name in EFFECTS},
+        delivered_rows="sum(delivered)",
+        unnumbered_rows=total("delivered", where=f"NOT {IS_NUMBERED}"),
+        **{f"{name}_tickets": f"count_if(effect = {literal(name)})" for name in EFFECTS},
     )

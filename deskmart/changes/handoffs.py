@@ -1,43 +1,34 @@
 """Tickets passed from group to group: how often, how often back again, and how many times to expect."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskmart.changes.timeline import NUMBER, VERSION, each_change_once, with_adjacent_changes
-from deskmart.functions.ratios import total
-from deskmart.operators.combine import aggregate
+from deskmart.changes.timeline import NUMBER, VERSION, along_timelines, with_adjacent_changes
+from deskmart.functions.expressions import ROWS, struct_of
+from deskmart.operators.combine import aggregate, derive
 from deskmart.operators.linear import solve_fixed_point
+from deskmart.operators.skew import Steps
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_changes
 
-_GROUP = "inc_assignment_group"
 _ROUTE = ("from_group", "to_group")
 
 
-def arrivals(changes: DataFrame) -> DataFrame:
-    """One row for each time a ticket came to a group; `from_group` is null for its first group."""
-    assigned = changes.where(~F.col("is_deleted") & F.col(_GROUP).isNotNull())
-    steps = with_adjacent_changes(each_change_once(assigned, _GROUP), _GROUP).select(
-        NUMBER, *VERSION, F.col("previous")[_GROUP].alias("from_group"), F.col(_GROUP).alias("to_group")
-    )
-    return steps.where(~F.col("to_group").eqNullSafe(F.col("from_group")))
-
-
 def reassignment_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-offs between each two groups, and how many of them brought a ticket back.
 
     Every arrival at a group is a return, except for the ticket's first arrival there.
     """
-    trips = aggregate(
-        arrivals(read_changes(spark, data_dir)), [NUMBER, *_ROUTE], trips=F.count("*"), first=F.min(F.struct(*VERSION))
-    )
-    first_visits = aggregate(trips, [NUMBER, "to_group"], from_group=F.min_by("from_group", "first"), is_new=F.lit(True))
+
+    def routes_taken(arrivals: DataFrame) -> DataFrame:
+        routes = aggregate(arrivals, [NUMBER, *_ROUTE], trips=ROWS, first_trip=f"min({struct_of(*VERSION)})")
+        return derive(routes, way_in=f"row_number() OVER (PARTITION BY {NUMBER}, to_group ORDER BY first_trip)")
+
     return aggregate(
-        trips.unionByName(first_visits, allowMissingColumns=True).where(F.col("from_group").isNotNull()),
+        _from_arrivals(read_changes(spark, data_dir), routes_taken).where("from_group IS NOT NULL"),
         _ROUTE,
-        handoff_count=F.sum("trips"),
-        ticket_count=F.count("trips"),
-        return_count=F.sum("trips") - F.count("is_new"),
+        handoff_count="sum(trips)",
+        ticket_count=ROWS,
+        return_count="sum(trips) - count_if(way_in = 1)",
     )
 
 
@@ -47,15 +38,27 @@ def expected_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     Tickets are taken to move on as they did in the past, which makes this the expected number of
     steps of an absorbing Markov chain: one linear equation per group that ever hands off.
     """
-    routes = materialize(arrivals(read_changes(spark, data_dir)).groupBy(*_ROUTE).count()).toDF("name", "other", "trips")
-    ends = routes.select(
-        F.stack(F.lit(2), "other", "trips", F.lit(None), "name", F.lit(None), "trips").alias("name", "came", "left")
-    )
-    groups = aggregate(ends.dropna(subset="name"), ["name"], stay_count=total("came"), handoff_count=total("left"))
-    stays, handoffs = F.col("stay_count"), F.col("handoff_count")
+    arrivals = _from_arrivals(read_changes(spark, data_dir), lambda rows: rows.select(*_ROUTE))
+    routes = materialize(aggregate(arrivals, ["from_group AS name", "to_group AS other"], trips=ROWS))
+    ends = routes.selectExpr("stack(2, other, trips, 0L, name, 0L, trips) AS (name, came, went)")
+    groups = materialize(aggregate(ends.where("name IS NOT NULL"), ["name"], stays="sum(came)", handoffs="sum(went)"))
 
-    unknowns = groups.where(handoffs > 0).select("name", (handoffs / stays).alias("constant"), handoffs.alias("traffic"))
-    terms = routes.join(groups, "name").select("name", "other", (F.col("trips") / stays).alias("weight"))
-    return groups.join(solve_fixed_point(unknowns, terms), "name", "left").select(
-        F.col("name").alias("assignment_group"), stays, handoffs, F.zeroifnull("value").alias("expected_handoffs")
+    unknowns = groups.where("handoffs > 0").selectExpr("name", "handoffs / stays AS constant", "handoffs AS traffic")
+    terms = routes.join(groups, "name").selectExpr("name", "other", "trips / stays AS weight")
+    return groups.join(solve_fixed_point(unknowns, terms), "name", "left").selectExpr(
+        "name AS assignment_group",
+        "stays AS stay_count",
+        "handoffs AS handoff_count",
+        "coalesce(value, 0) AS expected_handoffs",
     )
+
+
+def _from_arrivals(changes: DataFrame, steps: Steps) -> DataFrame:
+    """Apply `steps` to the changes that brought a ticket to a group; `from_group` is null for its first."""
+
+    def arrivals(timelines: DataFrame) -> DataFrame:
+        moves = derive(with_adjacent_changes(timelines, "to_group"), from_group="previous.to_group")
+        return steps(moves.where("NOT to_group <=> from_group"))
+
+    assigned = changes.where("NOT is_deleted AND inc_assignment_group IS NOT NULL")
+    return along_timelines(assigned, ["inc_assignment_group AS to_group"], arrivals)

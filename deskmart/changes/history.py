@@ -3,16 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskmart.changes.timeline import NUMBER, VERSION, each_change_once, with_adjacent_changes
+from deskmart.changes.timeline import IS_WAITING, NUMBER, VERSION, along_timelines, with_adjacent_changes
 from deskmart.defaults import CHANGES_UNTIL
+from deskmart.functions.expressions import ROWS, literal, struct_of
 from deskmart.functions.ratios import total_micros
-from deskmart.functions.rules import is_open
-from deskmart.functions.times import micros_between, moment, time_slot, to_hours
+from deskmart.functions.times import micros_between, to_hours
 from deskmart.marts.measures import with_hour_percentiles
 from deskmart.operators.combine import aggregate
 from deskmart.operators.ordering import with_running_totals
+from deskmart.session import materialize
 from deskmart.sources.inputs import read_changes
 from deskmart.sources.warehouse import Warehouse
 
@@ -22,22 +22,21 @@ TRACKED = ("inc_state", "inc_priority", "inc_assignment_group")
 
 def ticket_history(changes: DataFrame) -> DataFrame:
     """One row per period in which a ticket kept its state, priority and group; deletions end a period."""
-    status = F.col("status")
-    statuses = changes.withColumn("status", F.when(~F.col("is_deleted"), F.struct(*TRACKED)))
-    compared = with_adjacent_changes(each_change_once(statuses, "status"), "status")
-    turns = compared.where(~status.eqNullSafe(F.col("previous.status"))).select(NUMBER, *VERSION, status)
-
-    periods = with_adjacent_changes(turns, "updated_at").where(status.isNotNull())
-    counted = with_running_totals(periods, [NUMBER], VERSION, time_slot("updated_at"), {"version_no": F.lit(1)})
-    return counted.select(
-        "change_id",
-        NUMBER,
-        F.col("version_no").cast("int"),
-        "status.*",
-        F.col("updated_at").alias("valid_from"),
-        F.col("following.updated_at").alias("valid_to"),
-        F.isnull("following").alias("is_current"),
-    )
+
+    def periods(timelines: DataFrame) -> DataFrame:
+        turns = with_adjacent_changes(timelines, "status").where("NOT status <=> previous.status")
+        lasting = with_adjacent_changes(turns, "updated_at").where("status IS NOT NULL")
+        return with_running_totals(lasting, [NUMBER], VERSION, version_no="1").selectExpr(
+            "change_id",
+            NUMBER,
+            "int(version_no) AS version_no",
+            "status.*",
+            "updated_at AS valid_from",
+            "next.updated_at AS valid_to",
+            "next IS NULL AS is_current",
+        )
+
+    return along_timelines(changes, [f"if(is_deleted, NULL, {struct_of(*TRACKED)}) AS status"], periods)
 
 
 def ticket_history_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,10 +46,14 @@ def ticket_history_table(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def time_in_state(spark: SparkSession, data_dir: str, until: datetime = CHANGES_UNTIL) -> DataFrame:
     """How long tickets sit in each open state with each group, to show where the waiting happens."""
-    keys, end = ["inc_assignment_group", "inc_state"], moment(until)
-    changes = each_change_once(read_changes(spark, data_dir).where(F.col("updated_at") < end), "is_deleted", *keys)
-    waits = with_adjacent_changes(changes, "updated_at").where(~F.col("is_deleted") & is_open("inc_state"))
-    in_force = micros_between("updated_at", F.coalesce("following.updated_at", end))
-    tickets = aggregate(waits, [*keys, NUMBER], micros=F.sum(in_force))
-    figures = aggregate(tickets, keys, ticket_count=F.count("*"), total_hours=to_hours(total_micros("micros")))
-    return with_hour_percentiles(figures, tickets, keys, F.col("micros"), {"median_hours": 0.5})
+    keys, end = ["inc_assignment_group", "inc_state"], literal(until)
+    in_force = micros_between("updated_at", f"coalesce(next.updated_at, {end})")
+
+    def waits(timelines: DataFrame) -> DataFrame:
+        waiting = with_adjacent_changes(timelines, "updated_at").where(IS_WAITING)
+        return aggregate(waiting, [NUMBER, *keys], waited=f"sum({in_force})").drop(NUMBER)
+
+    changes = read_changes(spark, data_dir).where(f"updated_at < {end}")
+    tickets = materialize(along_timelines(changes, ["is_deleted", *keys], waits))
+    figures = aggregate(tickets, keys, ticket_count=ROWS, total_hours=to_hours(total_micros("waited")))
+    return with_hour_percentiles(figures, tickets, keys, {"median_hours": 0.5}, "waited")

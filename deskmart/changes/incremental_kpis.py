@@ -3,15 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmart.changes.merge import TicketTable, split_into_loads
 from deskmart.changes.timeline import NUMBER
-from deskmart.functions.times import month_partition
-from deskmart.marts import measures
+from deskmart.functions.expressions import array_of, one_of
+from deskmart.functions.times import month_number
+from deskmart.marts.daily_kpis import daily_figures
 from deskmart.marts.measures import MART_PERCENTILES
 from deskmart.marts.staging import stage_tickets
-from deskmart.operators.combine import aggregate, placed_after
+from deskmart.operators.combine import constant_rows, derive
+from deskmart.operators.skew import broadcast_if_small
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_changes, read_input, with_resolution_hours
 from deskmart.sources.schemas import TIME_COLUMNS
@@ -19,10 +20,14 @@ from deskmart.sources.warehouse import MONTH, Warehouse
 
 KPI_TABLE = "incremental_daily_kpis"
 
+_KPIS = ("total_incidents", "incidents_closed", "incidents_open", *MART_PERCENTILES, "sla_compliance_pct")
+
 # Percentiles cannot be adjusted, only recomputed, so the tickets behind them are kept as well.
 _TICKET_TABLE = "incremental_kpi_tickets"
 _TICKET_COLUMNS = (NUMBER, "inc_priority", "inc_state", *TIME_COLUMNS)
-_STALE_NOTE = f"{KPI_TABLE}.stale_dates"
+
+_STALE_NOTE = f"{KPI_TABLE}.stale_days"
+_DAY = "unix_date(date(inc_sys_created_on))"
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +44,7 @@ def incremental_daily_kpis(
     tickets = TicketTable(warehouse, _TICKET_TABLE, _TICKET_COLUMNS)
     tickets.start_from(read_input(spark, data_dir, "raw_tickets"))
     if not warehouse.has(KPI_TABLE):
-        warehouse.replace(KPI_TABLE, _kpis(tickets.rows()), [MONTH])
+        warehouse.file_by_month(KPI_TABLE, _kpis(tickets.rows()))
     for load in split_into_loads(read_changes(spark, data_dir), loads):
         _update(tickets, load, warehouse)
     return warehouse.read(KPI_TABLE).drop(MONTH)
@@ -47,35 +52,24 @@ def incremental_daily_kpis(
 
 def _update(tickets: TicketTable, changes: DataFrame, warehouse: Warehouse) -> None:
     news = tickets.news_in(changes)
-    replaced = tickets.rows().join(news, NUMBER, "left_semi")
-    created = F.col("inc_sys_created_on").cast("date")
-    touched = replaced.select(created).union(news.select(created)).dropna().distinct()
+    replaced = tickets.rows().join(broadcast_if_small(news.select(NUMBER)), NUMBER, "left_semi")
+    touched = replaced.selectExpr(_DAY, MONTH).union(news.selectExpr(_DAY, MONTH)).distinct().dropna()
 
     # Noted before the merge erases the old dates, so that a run which stops can still catch up.
-    stale = sorted({*(warehouse.load_note(_STALE_NOTE) or ()), *(day.isoformat() for day, in touched.collect())})
-    warehouse.save_note(_STALE_NOTE, stale)
+    month_of_stale_day = dict([*(warehouse.notes.load(_STALE_NOTE) or ()), *touched.collect()])
+    warehouse.notes.save(_STALE_NOTE, list(month_of_stale_day.items()))
     tickets.apply(news)
 
-    log.info("recomputing the KPIs of %d dates", len(stale))
-    if stale:
-        dates = warehouse.spark.range(0, 1, numPartitions=1).select(
-            F.explode(F.split(F.lit(",".join(stale)), ",").cast("array<date>")).alias("created_date")
-        )
-        in_months = tickets.rows().where(F.col(MONTH).isin({day[: len("yyyy-MM")] for day in stale}))
-        on_dates = in_months.join(dates, created == dates["created_date"], "left_semi")
-        warehouse.upsert(KPI_TABLE, materialize(_kpis(on_dates)), dates)
-        warehouse.save_note(_STALE_NOTE, [])
+    days, months = sorted(month_of_stale_day), set(month_of_stale_day.values())
+    log.info("recomputing the KPIs of %d dates", len(days))
+    if days:
+        affected = tickets.rows().where(f"{one_of(MONTH, months)} AND {one_of(_DAY, days)}")
+        dates = constant_rows(warehouse.spark, f"explode({array_of(days)}) AS stale_day")
+        dates = dates.selectExpr("date_from_unix_date(stale_day) AS created_date")
+        warehouse.upsert(KPI_TABLE, materialize(_kpis(affected)), dates)
+        warehouse.notes.save(_STALE_NOTE, [])
 
 
 def _kpis(tickets: DataFrame) -> DataFrame:
-    staged, key = stage_tickets(with_resolution_hours(tickets)), ["created_date"]
-    counts = aggregate(
-        staged,
-        key,
-        total_incidents=F.count("*"),
-        incidents_closed=measures.closed_rows(),
-        incidents_open=measures.open_rows(),
-        sla_compliance_pct=measures.sla_compliance(),
-    )
-    kpis = measures.with_hour_percentiles(counts, staged, key, measures.closed_duration(), MART_PERCENTILES)
-    return placed_after(kpis, incidents_open=MART_PERCENTILES).withColumn(MONTH, month_partition("created_date"))
+    days = daily_figures(stage_tickets(with_resolution_hours(tickets)), *_KPIS)
+    return derive(days, month=month_number("created_date"))

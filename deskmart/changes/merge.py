@@ -5,13 +5,15 @@ from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deskmart.changes.timeline import NUMBER, VERSION, latest_changes
-from deskmart.functions.times import month_partition
+from deskmart.changes.timeline import IS_NUMBERED, NUMBER, VERSION, latest_changes
+from deskmart.functions.expressions import literal, struct_of
+from deskmart.functions.times import month_number
+from deskmart.operators.combine import derive
 from deskmart.session import materialize, run_together
 from deskmart.sources.inputs import read_changes, read_input
-from deskmart.sources.schemas import TICKET_COLUMNS
+from deskmart.sources.schemas import INPUT_TABLES, TICKET_COLUMNS
 from deskmart.sources.warehouse import MONTH, Warehouse
 
 MERGED_TABLE = "merged_tickets"
@@ -33,48 +35,58 @@ class TicketTable:
     def start_from(self, tickets: DataFrame) -> None:
         """Load a full extract, unless the table exists already."""
         if not self.warehouse.has(self.name):
-            unchanged = {
-                "updated_at": F.lit(None).cast("timestamp_ntz"),
-                "change_id": F.lit(None).cast("bigint"),
-                "is_deleted": F.lit(False),
-            }
-            self.warehouse.replace(self.name, self._as_stored(tickets.withColumns(unchanged)), [MONTH])
+            unchanged = derive(
+                tickets, updated_at="cast(NULL AS timestamp_ntz)", change_id="bigint(NULL)", is_deleted="false"
+            )
+            self.warehouse.file_by_month(self.name, self._as_stored(unchanged))
+
+    def start_empty(self) -> None:
+        """Declare the table without any tickets, unless it exists already."""
+        changes = INPUT_TABLES["ticket_changes"]
+        columns = StructType([changes[name] for name in (*self.columns, *VERSION, "is_deleted")])
+        self.warehouse.create_monthly_if_absent(self.name, columns)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply one load of changes, completely or not at all."""
+        self.apply(self.news_in(changes))
 
     def news_in(self, changes: DataFrame) -> DataFrame:
         """Each ticket's latest change, if the table holds nothing as recent; input for `apply`."""
-        self.warehouse.recover(self.name)
-        changed_before = self.warehouse.read(self.name).where(F.col("change_id").isNotNull())
-        held = changed_before.select(NUMBER, F.struct(*VERSION).alias("held"))
-        offered = latest_changes(changes.select(*self.columns, *VERSION, "is_deleted")).join(held, NUMBER, "left")
-        return materialize(self._as_stored(offered.where(F.isnull("held") | (F.struct(*VERSION) > F.col("held")))))
+        version = struct_of(*VERSION)
+        held = self.warehouse.read(self.name).where("change_id IS NOT NULL").selectExpr(NUMBER, f"{version} AS held")
+        offered = latest_changes(changes.selectExpr(*self.columns, *VERSION, "is_deleted"))
+        news = offered.join(held, NUMBER, "left").where(f"held IS NULL OR {version} > held")
+        return materialize(self._as_stored(news))
 
     def apply(self, news: DataFrame) -> None:
         """Replace all rows of the tickets in `news`. Only the months that hold them are rewritten."""
         self.warehouse.upsert(self.name, news, news.select(NUMBER))
 
     def rows(self) -> DataFrame:
-        """The current tickets, with their `month` and the `change_id` that last replaced them."""
-        return self.warehouse.read(self.name).where(~F.col("is_deleted")).select(*self.columns, "change_id", MONTH)
+        """The current tickets, with the version that last replaced them, if any, and their `month`."""
+        return self.warehouse.read(self.name).where("NOT is_deleted").drop("is_deleted")
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns, *VERSION, "is_deleted", month_partition("inc_sys_created_on").alias(MONTH))
+        month = month_number("inc_sys_created_on")
+        return rows.selectExpr(*self.columns, *VERSION, "is_deleted", f"{month} AS {MONTH}")
 
 
 def split_into_loads(changes: DataFrame, loads: int) -> list[DataFrame]:
     """The changes in that many loads, each covering an equal stretch of extract dates."""
     if loads == 1:
         return [changes]
-    first, last = changes.agg(F.min("extract_date"), F.max("extract_date")).first()
+    [(first, last)] = changes.selectExpr("min(extract_date)", "max(extract_date)").collect()
     if first is None:
         return []
     days = (last - first).days + 1
-    starts = [first + timedelta(days=days * load // loads) for load in range(loads)]
-    date = F.col("extract_date")
-    periods = [(date >= start) & (date < end) for start, end in pairwise(starts)]
-    return [changes.where(period) for period in (*periods, date >= starts[-1])]
+    starts = [literal(first + timedelta(days=days * load // loads)) for load in range(loads)]
+    periods = [f"extract_date >= {start} AND extract_date < {end}" for start, end in pairwise(starts)]
+    return [changes.where(period) for period in (*periods, f"extract_date >= {starts[-1]}")]
 
 
-def ticket_changes_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
+def ticket_changes_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Merge the daily extracts into the stored ticket table, load by load, and return the table.
 
     The first run starts the table from the full extract. Changes without a number cannot be
@@ -85,11 +97,11 @@ def ticket_changes_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     tickets = read_input(spark, data_dir, "raw_tickets")
     run_together(spark, [lambda: table.start_from(tickets), lambda: _keep_unnumbered(changes, warehouse)])
     for load in split_into_loads(changes, loads):
-        table.apply(table.news_in(load))
-    return table.rows().drop(MONTH)
+        table.merge(load)
+    return table.rows().drop("updated_at", MONTH)
 
 
 def _keep_unnumbered(changes: DataFrame, warehouse: Warehouse) -> None:
-    strays = changes.where(F.col(NUMBER).isNull()).distinct()
-    strays = materialize(strays.withColumn(MONTH, month_partition("extract_date")))
+    strays = changes.where(f"NOT {IS_NUMBERED}").distinct()
+    strays = materialize(derive(strays, month=month_number("extract_date")))
     warehouse.upsert(UNNUMBERED_TABLE, strays, strays.select("change_id"))

@@ -1,31 +1,40 @@
 """The order of a ticket's changes: by the time they were made, whenever and however often delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from deskmart.functions.times import time_slot
+from deskmart.functions.rules import is_open
 from deskmart.operators.combine import greatest_row
-from deskmart.operators.ordering import with_neighbours
+from deskmart.operators.ordering import SPAN, in_spans, with_neighbours
+from deskmart.operators.skew import Steps, by_load
 
 NUMBER = "inc_number"
 VERSION = ("updated_at", "change_id")
 
+IS_NUMBERED = f"({NUMBER} IS NOT NULL)"
+IS_WAITING = f"(NOT is_deleted AND {is_open('inc_state')})"
 
-def numbered(changes: DataFrame) -> DataFrame:
-    """The changes that say which ticket they belong to."""
-    return changes.where(F.col(NUMBER).isNotNull())
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each ticket's latest change."""
+    return greatest_row(changes.where(IS_NUMBERED), [NUMBER], VERSION)
 
-def latest_changes(changes: DataFrame, *per: str) -> DataFrame:
-    """Each ticket's latest change, or its latest for each value of the columns in `per`."""
-    return greatest_row(numbered(changes), [NUMBER, *per], VERSION)
 
+def along_timelines(changes: DataFrame, columns: Sequence[str], steps: Steps) -> DataFrame:
+    """Apply `steps` to number, version and `columns` of the numbered changes, resent copies left out.
 
-def each_change_once(changes: DataFrame, *columns: str) -> DataFrame:
-    """Number, version and `columns` of the numbered changes, without resent copies."""
-    return numbered(changes).select(NUMBER, *VERSION, *columns).distinct()
+    `steps` may work through each ticket's changes in order. Ordinary tickets are shuffled once for
+    all of that, and the timeline of a very busy ticket is cut into spans that many tasks share.
+    """
+    return by_load(
+        changes.where(IS_NUMBERED).selectExpr(NUMBER, *VERSION, *columns),
+        [NUMBER],
+        ordinary=lambda rows: steps(rows.distinct()),
+        busy=lambda rows: steps(in_spans(rows.distinct(), [NUMBER], VERSION)).drop(SPAN),
+    )
 
 
-def with_adjacent_changes(changes: DataFrame, *columns: str) -> DataFrame:
-    """Add `previous` and `following`, with these columns of the ticket's neighbouring changes."""
-    return with_neighbours(changes, [NUMBER], VERSION, time_slot("updated_at"), columns)
+def with_adjacent_changes(timelines: DataFrame, *columns: str) -> DataFrame:
+    """Add `previous` and `next`, with these columns of the ticket's neighbouring changes."""
+    return with_neighbours(timelines, [NUMBER], VERSION, columns)

@@ -13,8 +13,9 @@ from deskmart.dashboard import datasets
 from deskmart.dashboard.filters import TREND_DAYS, TimeRange, last_days, selected, within
 from deskmart.defaults import AS_OF
 from deskmart.marts.daily_kpis import daily_figures
-from deskmart.marts.group_performance import group_figures, large_enough
+from deskmart.marts.group_performance import group_key_figures
 from deskmart.marts.incident_summary import read_summary
+from deskmart.marts.staging import read_staged
 
 RECENT = last_days(AS_OF)
 TREND = last_days(AS_OF, TREND_DAYS)
@@ -93,11 +94,11 @@ def open_ticket_aging(
 
 def chart_top_groups(spark: SparkSession, data_dir: str, size: int = datasets.TOP_GROUPS) -> DataFrame:
     """The busiest assignment groups, with their speed and SLA compliance."""
-    return datasets.top_groups(group_figures(read_summary(spark, data_dir)).where(large_enough()), size)
+    return datasets.top_groups(group_key_figures(read_staged(spark, data_dir)), size)
 
 
 def _days(spark: SparkSession, data_dir: str, time_range: TimeRange) -> DataFrame:
-    return daily_figures(within(read_summary(spark, data_dir), time_range))
+    return daily_figures(within(read_staged(spark, data_dir), time_range), *datasets.CHARTED_DAILY_FIGURES)
 
 
 def _tickets(

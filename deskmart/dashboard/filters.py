@@ -5,7 +5,8 @@ from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from deskmart.functions.expressions import literal
 
 DEFAULT_DAYS = 30
 TREND_DAYS = 12 * 7
@@ -26,12 +27,11 @@ def last_days(as_of: datetime, days: int = DEFAULT_DAYS) -> TimeRange:
 def within(mart: DataFrame, time_range: TimeRange) -> DataFrame:
     """The rows of the incident summary or the daily mart that were created in the range."""
     # The limits on the month say nothing new, but let Spark skip whole partitions of a stored mart.
-    year, month, day = F.col("created_year"), F.col("created_month"), F.col("created_date")
-    start, end = time_range
+    month, (start, end) = "created_year * 100 + created_month", time_range
     if start:
-        mart = mart.where((day >= start) & ((year > start.year) | ((year == start.year) & (month >= start.month))))
+        mart = mart.where(f"created_date >= {literal(start)} AND {month} >= {start:%Y%m}")
     if end:
-        mart = mart.where((day < end) & ((year < end.year) | ((year == end.year) & (month <= end.month))))
+        mart = mart.where(f"created_date < {literal(end)} AND {month} <= {end:%Y%m}")
     return mart
 
 
@@ -39,5 +39,5 @@ def selected(summary: DataFrame, priorities: Sequence[str] | None, categories: S
     """The summary rows with one of the priority levels and categories; no selection means all."""
     for column, chosen in (("priority_level", priorities), ("category", categories)):
         if chosen:
-            summary = summary.where(F.col(column).isin(*chosen))
+            summary = summary.where(summary[column].isin(*chosen))
     return summary

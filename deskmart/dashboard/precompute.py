@@ -1,13 +1,14 @@
 """Answers to many filter settings at once, so that changing a filter need not read tickets."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.functions.expressions import ROWS
 from deskmart.functions.ratios import total, total_micros
 from deskmart.functions.times import to_hours
 from deskmart.marts import measures
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, overall
+from deskmart.operators.combine import aggregate, derive, with_overall
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_input
 from deskmart.sources.warehouse import Warehouse
@@ -21,54 +22,57 @@ def evaluate_views(staged: DataFrame, views: DataFrame) -> DataFrame:
     Tickets are first summed per date, level and category. A view then meets only the sums of the
     months that it covers, in an ordinary join on the month.
     """
-    took, date = measures.closed_duration(), F.col("created_date")
     cells = materialize(
         aggregate(
             staged,
-            [date, "priority_level", "category"],
-            month=F.trunc(date, "month"),
-            tickets=F.count("*"),
-            closed=measures.closed_rows(),
-            timed=F.count(took),
-            micros=total_micros(took),
+            ["created_date", "priority_level", "category"],
+            month="trunc(created_date, 'month')",
+            tickets=ROWS,
+            closed=measures.CLOSED_ROWS,
+            timed=f"count({measures.CLOSED_DURATION})",
+            micros=total_micros(measures.CLOSED_DURATION),
         )
     )
-    start, end = F.col("start_date"), F.col("end_date")
-    covered = F.filter("months", lambda month: _between(month, F.trunc(start, "month"), end))
-    view_months = views.withColumn("months", overall(cells, F.collect_set("month")))
-    view_months = view_months.withColumn("view_month", F.explode_outer(covered)).drop("months")
-    in_range = view_months.join(cells, (F.col("view_month") == F.col("month")) & _between(date, start, end), "left")
-
-    def of_selected(column: str) -> Column:
-        return F.when(_allows("priority_levels", "priority_level") & _allows("categories", "category"), F.col(column))
-
+    is_covered = _between("month", "trunc(start_date, 'month')", "end_date")
+    view_months = with_overall(views, cells, months="collect_set(month)").selectExpr(
+        *views.columns, f"explode_outer(filter(months, month -> {is_covered})) AS view_month"
+    )
+    is_in_range = f"view_month = month AND {_between('created_date', 'start_date', 'end_date')}"
+    in_range = derive(
+        view_months.join(cells, F.expr(is_in_range), "left"),
+        selected=f"{_allows('priority_levels', 'priority_level')} AND {_allows('categories', 'category')}",
+    )
+    closed_hours = to_hours(total("micros", where="selected"))
     return aggregate(
         in_range,
         ["view_id"],
-        active_days=F.count_distinct(date),
+        active_days="count(DISTINCT created_date)",
         total_incidents=total("tickets"),
-        selected_incidents=total(of_selected("tickets")),
-        closed_incidents=total(of_selected("closed")),
-        avg_resolution_time_hours=F.try_divide(to_hours(F.sum(of_selected("micros"))), F.sum(of_selected("timed"))),
+        selected_incidents=total("tickets", where="selected"),
+        closed_incidents=total("closed", where="selected"),
+        avg_resolution_time_hours=f"try_divide({closed_hours}, {total('timed', where='selected')})",
     )
 
 
 def filter_cube(staged: DataFrame) -> DataFrame:
     """Daily figures per priority level and category, per each of them alone, and in total."""
-    date, level, category = "created_date", "priority_level", "category"
-    choices = [[date, level, category], [date, level], [date, category], [date]]
-    figures = {
-        "incident_count": F.count("*"),
-        "distinct_incidents": F.count_distinct("incident_number"),
-        "sla_applicable_count": measures.sla_applicable_rows(),
-        "sla_met_count": measures.sla_met_rows(),
-    }
-    cube = staged.groupingSets(choices, date, level, category).agg(
-        (F.grouping(level) == 1).alias("all_priorities"),
-        (F.grouping(category) == 1).alias("all_categories"),
-        *(figure.alias(name) for name, figure in figures.items()),
+    return staged.sparkSession.sql(
+        f"""
+        SELECT
+            created_date,
+            grouping(priority_level) = 1 AS all_priorities,
+            grouping(category) = 1 AS all_categories,
+            priority_level,
+            category,
+            {ROWS} AS incident_count,
+            count(DISTINCT incident_number) AS distinct_incidents,
+            {measures.SLA_APPLICABLE_ROWS} AS sla_applicable_count,
+            {measures.SLA_MET_ROWS} AS sla_met_count
+        FROM {{staged}}
+        GROUP BY created_date, CUBE(priority_level, category)
+        """,
+        staged=staged,
     )
-    return cube.select(date, "all_priorities", "all_categories", level, category, *figures)
 
 
 def dashboard_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +85,9 @@ def dashboard_filter_cube(spark: SparkSession, data_dir: str, output_dir: str |
     return Warehouse(spark, output_dir).replace(CUBE_TABLE, filter_cube(read_staged(spark, data_dir)))
 
 
-def _between(date: Column, start: Column, end: Column) -> Column:
-    return (start.isNull() | (start <= date)) & (end.isNull() | (date < end))
+def _between(date: str, start: str, end: str) -> str:
+    return f"({start} IS NULL OR {start} <= {date}) AND ({end} IS NULL OR {date} < {end})"
 
 
-def _allows(choices: str, value: str) -> Column:
-    return F.col(choices).isNull() | (F.size(choices) == 0) | F.array_contains(choices, F.col(value))
+def _allows(choices: str, value: str) -> str:
+    return f"({choices} IS NULL OR size({choices}) = 0 OR array_contains({choices}, {value}))"

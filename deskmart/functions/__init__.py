@@ -1 +1,6 @@
-"""Column expressions built from Spark's own functions: times, exact ratios and ticket rules."""
+"""Reusable Spark SQL expressions: times, exact ratios, text and the desk's business rules.
+
+Every function here takes SQL expressions, usually column names, and returns one that can stand
+inside any other. As text they can be named once as constants, they serve `spark.sql` and the
+DataFrame API alike, and a wide mart is planned in a few calls to the JVM instead of thousands.
+"""

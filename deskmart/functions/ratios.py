@@ -1,55 +1,50 @@
 """Percentages and means in integer arithmetic, so that no result depends on row order."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from deskmart.functions.times import HOUR, SECOND, to_hours
 
-from deskmart.functions.times import HOUR, SECOND, as_column, quotient, to_hours
-
-TWO_DECIMALS = "decimal(18,2)"
 EXACT_MEAN = "decimal(38,12)"
-_WHOLE = "decimal(30,0)"
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """Ratio of whole numbers to two decimals, halves away from zero; null unless `denominator` > 0."""
-    numerator, denominator = numerator.cast(_WHOLE), denominator.cast(_WHOLE)
-    half = F.when(numerator < 0, -denominator).otherwise(denominator)
-    hundredths = quotient(numerator * 200 + half, denominator * 2)
-    return F.when(denominator > 0, (hundredths.cast("decimal(20,0)") / 100).cast(TWO_DECIMALS))
+def percentage(part: str, whole: str) -> str:
+    """100 times one count over another, to two decimals, halves up; 0 if `whole` is 0."""
+    return _from_hundredths(f"if({whole} > 0, div(20000L * ({part}) + {whole}, 2L * ({whole})), 0)")
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
-    """100 times one count over another, to two decimals, halves up; 0 if `whole` is 0."""
-    part, whole = as_column(part), as_column(whole)
-    hundredths = F.when(whole > 0, quotient(part * 20_000 + whole, whole * 2)).otherwise(0)
-    return (hundredths.cast("decimal(18,0)") / 100).cast(TWO_DECIMALS)
+def rounded_hours(micros: str, divisor: str) -> str:
+    """Microseconds over a count, in hours to two decimals, halves away from zero; null if the count is 0."""
+    half_hundredth = f"cast({divisor} AS decimal(19,0)) * {HOUR // 200}"
+    nudged = f"{micros} + if({micros} < 0, -1, 1) * {half_hundredth}"
+    return _from_hundredths(f"if({divisor} > 0, div({nudged}, 2 * {half_hundredth}), NULL)")
 
 
-def total(counts: Column | str) -> Column:
-    """Aggregate: the sum of counts; 0, not null, if there are none."""
-    return F.coalesce(F.sum(counts), F.lit(0))
+def total(counts: str, where: str | None = None) -> str:
+    """Aggregate: the sum of counts, of all rows or of those that meet a condition; 0 if there are none."""
+    return f"coalesce(sum(if({where}, {counts}, 0)), 0)" if where else f"coalesce(sum({counts}), 0)"
 
 
-def total_micros(micros: Column | str) -> Column:
+def total_micros(micros: str) -> str:
     """Aggregate: the exact sum of durations.
 
     A 64-bit sum of microseconds overflows after some ten million tickets, and decimal sums are
     slow, so seconds and their fractions are summed apart and combined at the end.
     """
-    micros = as_column(micros)
-    return F.sum(quotient(micros, SECOND)).cast("decimal(19,0)") * SECOND + F.sum(micros % SECOND)
+    return f"(cast(sum(div({micros}, {SECOND})) AS decimal(19,0)) * {SECOND} + sum({micros} % {SECOND}))"
 
 
-def mean_micros(micros: Column | str) -> Column:
+def mean_micros(micros: str) -> str:
     """Aggregate: the mean duration as a decimal, so that equal means compare equal."""
-    return F.try_divide(total_micros(micros).cast(EXACT_MEAN), F.count(micros)).cast(EXACT_MEAN)
+    return f"cast(try_divide(cast({total_micros(micros)} AS {EXACT_MEAN}), count({micros})) AS {EXACT_MEAN})"
 
 
-def mean_hours(micros: Column | str) -> Column:
+def mean_hours(micros: str) -> str:
     """Aggregate: the mean duration in fractional hours; null without durations."""
     return to_hours(mean_micros(micros))
 
 
-def rounded_mean_hours(micros: Column | str) -> Column:
+def rounded_mean_hours(micros: str) -> str:
     """Aggregate: the mean duration in hours, to two decimals, halves away from zero."""
-    return rounded_ratio(total_micros(micros), F.count(micros).cast("decimal(19,0)") * HOUR)
+    return rounded_hours(total_micros(micros), f"count({micros})")
+
+
+def _from_hundredths(hundredths: str) -> str:
+    return f"cast(cast({hundredths} AS decimal(18,0)) * 0.01BD AS decimal(18,2))"

@@ -1,101 +1,83 @@
-"""The desk's business rules as column expressions. Text is always compared exactly."""
+"""The desk's business rules. Text is always compared exactly, case and white space included."""
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Collection
 
 from deskmart import vocabulary
-from deskmart.functions.times import as_column
-
-
-def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
-    """The result of the first case whose condition holds, else `default`."""
-    (condition, result), *others = cases
-    choice = F.when(condition, result)
-    for condition, result in others:
-        choice = choice.when(condition, result)
-    return choice.otherwise(default)
-
-
-def label_on_scale(value: Column | str, scale: Sequence[tuple[int | None, str]]) -> Column:
-    """The label of the first step of `scale` that reaches up to `value`; null for null."""
-    value = as_column(value)
-    return first_match((value.isNotNull() if limit is None else value <= limit, label) for limit, label in scale)
+from deskmart.functions.expressions import Constant, first_match, literal, one_of
 
 
-def _priority_field(code: Column | str, field: str, default: object = None) -> Column:
-    code = as_column(code)
-    return first_match(((code == known.code, getattr(known, field)) for known in vocabulary.PRIORITIES), default)
-
-
-def priority_level(code: Column | str) -> Column:
+def priority_level(code: str) -> str:
     """Critical, High, Moderate or Low; Unknown for any other priority text."""
     return _priority_field(code, "level", vocabulary.UNKNOWN)
 
 
-def priority_rank(code: Column | str) -> Column:
+def priority_rank(code: str) -> str:
     """1 for the most urgent priority; unrecognised ones sort last."""
     return _priority_field(code, "rank", vocabulary.UNKNOWN_RANK)
 
 
-def target_hours(code: Column | str) -> Column:
+def target_hours(code: str) -> str:
     """Hours within which the SLA expects a resolution; null for an unrecognised priority."""
     return _priority_field(code, "target_hours")
 
 
-def due_time(code: Column | str, created: Column | str) -> Column:
+def due_time(code: str, created: str) -> str:
     """When the SLA runs out; null without a target or a creation time."""
-    return as_column(created) + F.make_dt_interval(hours=target_hours(code))
+    return f"({created} + make_dt_interval(0, {target_hours(code)}))"
 
 
-def sla_status(hours: Column | str, target: Column | str) -> Column:
+def sla_status(hours: str, target: str) -> str:
     """Unknown without hours, Met within the target, else Missed: also where there is no target."""
-    hours = as_column(hours)
-    verdict = F.when(hours <= as_column(target), vocabulary.MET).otherwise(vocabulary.MISSED)
-    return F.when(hours.isNotNull(), verdict).otherwise(vocabulary.UNKNOWN)
+    verdicts = {f"{hours} IS NULL": vocabulary.UNKNOWN, f"{hours} <= {target}": vocabulary.MET}
+    return first_match(verdicts, vocabulary.MISSED)
 
 
-def is_open(state: Column | str) -> Column:
+def is_open(state: str) -> str:
     """Whether the ticket still waits for work."""
-    return as_column(state).isin(*vocabulary.OPEN_STATES)
+    return one_of(state, vocabulary.OPEN_STATES)
 
 
-def is_closed(state: Column | str) -> Column:
+def is_closed(state: str) -> str:
     """Whether the ticket is closed, spelled exactly as the ticket system should."""
-    return as_column(state) == vocabulary.CLOSED
+    return f"({state} = {literal(vocabulary.CLOSED)})"
 
 
-def is_first_contact(hours: Column | str) -> Column:
+def is_first_contact(hours: str) -> str:
     """Whether the ticket was resolved fast enough to count as resolved at first contact."""
-    return as_column(hours) <= vocabulary.FIRST_CONTACT_HOURS
+    return f"({hours} <= {vocabulary.FIRST_CONTACT_HOURS})"
 
 
-def is_outlier(hours: Column | str) -> Column:
+def is_outlier(hours: str) -> str:
     """Whether a resolution time is negative or too long to be believed."""
-    return ~as_column(hours).between(0, vocabulary.PLAUSIBLE_HOURS)
+    return f"({hours} < 0 OR {hours} > {vocabulary.PLAUSIBLE_HOURS})"
 
 
-def is_listed(value: Column | str, accepted: Sequence[str]) -> Column:
-    """Whether a value is one of `accepted`; false, not null, for a null value."""
-    return F.coalesce(as_column(value).isin(*accepted), F.lit(False))
+def is_unlisted(value: str, accepted: Collection[str]) -> str:
+    """Whether a value is null or none of `accepted`."""
+    return f"({one_of(value, accepted)} IS NOT TRUE)"
 
 
-def is_weekend(date: Column | str) -> Column:
+def is_weekend(date: str) -> str:
     """Whether a date is a Saturday or a Sunday."""
-    return F.weekday(date) >= vocabulary.WORKDAYS_PER_WEEK
+    return f"(weekday({date}) >= {vocabulary.WORKDAYS_PER_WEEK})"
 
 
-def in_business_hours(time: Column | str) -> Column:
-    """Whether a time lies in the working day. The hour in which that day ends still counts in full."""
-    return F.hour(time).between(vocabulary.WORKDAY_START_HOUR, vocabulary.WORKDAY_END_HOUR) & ~is_weekend(time)
+def in_business_hours(date: str, hour: str) -> str:
+    """Whether an hour of a date lies in the working day. The hour in which that day ends counts in full."""
+    staffed = f"{hour} >= {vocabulary.WORKDAY_START_HOUR} AND {hour} <= {vocabulary.WORKDAY_END_HOUR}"
+    return f"({staffed} AND NOT {is_weekend(date)})"
 
 
-def weekend_flag(date: Column | str) -> Column:
+def weekend_flag(date: str) -> str:
     """Weekend for Saturday and Sunday, else Weekday."""
-    return F.when(is_weekend(date), vocabulary.WEEKEND).otherwise(vocabulary.WEEKDAY)
+    return first_match({is_weekend(date): vocabulary.WEEKEND}, vocabulary.WEEKDAY)
+
+
+def check_status(findings: str, alarm: str) -> str:
+    """The word `alarm` if a check found anything, else 'pass'."""
+    return first_match({f"{findings} > 0": alarm}, "pass")
 
 
-def check_status(findings: Column | str, alarm: str) -> Column:
-    """`alarm` if a check found anything, else 'pass'."""
-    return F.when(as_column(findings) > 0, alarm).otherwise("pass")
+def _priority_field(code: str, field: str, default: Constant = None) -> str:
+    known = {f"{code} = {literal(priority.code)}": getattr(priority, field) for priority in vocabulary.PRIORITIES}
+    return first_match(known, default)

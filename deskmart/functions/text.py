@@ -1,45 +1,44 @@
-"""Column expressions on free text."""
+"""Expressions on free text in any script. Each reads the whole text, in time linear in its length."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from deskmart.functions.expressions import literal
 
-from deskmart.functions.times import as_column
-
-_DIGEST_LENGTH = 64
+_LONG_TEXT_BYTES = 256
 
 _LETTER = r"\p{L}\p{M}"
 _WORD = rf"(?<![{_LETTER}\p{{N}}])[{_LETTER}]++(?!\p{{N}})"
-_CODE = rf"(?<![{_LETTER}])[{_LETTER}]*+\p{{N}}[{_LETTER}\p{{N}}]*+"
+_SENTENCE_END = r"[.!?;]\s|[\r\n。！？]"
+_DOT_ABOVE = "\N{COMBINING DOT ABOVE}"
 
 
-def fingerprint(text: Column | str) -> Column:
+def fingerprint(text: str) -> str:
     """A short stand-in that is equal for equal texts only, so that long ones need not be shuffled.
 
-    A long text becomes the SHA-256 digest of all of it. A text shorter than a digest stays.
+    A long text becomes the SHA-256 digest of all of it. A short one stays, marked so that it
+    cannot pass for a digest.
     """
-    text = as_column(text)
-    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    return f"if(octet_length({text}) < {_LONG_TEXT_BYTES}, concat('=', {text}), sha2({text}, 256))"
+
 
+def folded(text: str) -> str:
+    """A text in lower case, and the same whatever the case in which it was written."""
+    # Folding both ways also unites ß with SS; the dot is all that would still tell İ from i.
+    return f"replace(lower(upper(lower({text}))), {literal(_DOT_ABOVE)})"
 
-def words(text: Column | str) -> Column:
-    """The words of a text in any script, folded to one letter case; none for null.
+
+def words(text: str) -> str:
+    """The words of a text; none for null.
 
     Codes and numbers are no words: each is rare, and together they would crowd out the language.
     """
-    # Folding both ways also unites ß with SS; the dot is all that would still tell İ from i.
-    folded = F.replace(F.upper(F.lower(as_column(text))), F.lit("\N{COMBINING DOT ABOVE}"), F.lit(""))
-    return F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(_WORD), 0)
+    return f"regexp_extract_all(coalesce({text}, ''), {literal(_WORD)}, 0)"
 
 
-def sentences(text: Column | str) -> Column:
-    """The sentences and lines of a text, each as its lower-case words with single spaces between."""
-    marked = F.regexp_replace(F.lower(as_column(text)), r"[.!?;]+(?=\s|\z)|[\r\n。！？]", "\n")
-    plain = F.regexp_replace(marked, rf"(?:[^{_LETTER}\p{{N}}\n]++|{_CODE})++", " ")
-    return F.regexp_extract_all(plain, F.lit(r"[^\n ](?:[^\n]*[^\n ])?"), 0)
+def sentences(text: str) -> str:
+    """The sentences and lines of a text."""
+    return f"split({text}, {literal(_SENTENCE_END)})"
 
 
-def phrases(words_in_order: Column, length: int) -> Column:
-    """Every run of that many consecutive words, joined by spaces."""
-    count = F.size(words_in_order) - length + 1
-    runs = F.transform(F.sequence(F.lit(1), count), lambda start: F.array_join(F.slice(words_in_order, start, length), " "))
-    return F.when(count > 0, runs).otherwise(F.array())
+def phrases(words_in_order: str, length: int) -> str:
+    """Every run of that many consecutive words, joined by spaces. Fewer words make one short phrase."""
+    starts = f"sequence(1, greatest(size({words_in_order}) - {length - 1}, 1))"
+    return f"transform({starts}, place -> array_join(slice({words_in_order}, place, {length}), ' '))"

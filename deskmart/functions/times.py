@@ -6,9 +6,7 @@ fractional hours only for output.
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from deskmart.functions.expressions import literal
 from deskmart.vocabulary import WORKDAY_HOURS, WORKDAY_START_HOUR, WORKDAYS_PER_WEEK
 
 SECOND = 1_000_000
@@ -17,89 +15,54 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-NO_MONTH = "none"
-
 _A_MONDAY = datetime(2001, 1, 1)
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def moment(value: datetime) -> Column:
-    """A wall-clock literal; `F.lit` would tie the value to a time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: str) -> str:
     """The time written exactly as `yyyy-MM-dd HH:mm:ss`; null for anything else, 30 February too."""
-    text = as_column(text)
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
-
+    return f"if({text} RLIKE {literal(_TIME_TEXT)}, try_cast({text} AS timestamp_ntz), NULL)"
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, truncated toward zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
 
-
-def floor_quotient(dividend: Column, divisor: int) -> Column:
-    """Integer division that goes down for negative values too."""
-    return quotient(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
-
-
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> str:
     """Microseconds from `start` to `end`; negative if `end` is earlier, null if either is null."""
-    return quotient(as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))
+    return f"div({end} - {start}, INTERVAL 1 MICROSECOND)"
 
 
-def to_hours(micros: Column | str) -> Column:
+def to_hours(micros: str) -> str:
     """Microseconds as fractional hours."""
-    return as_column(micros).cast("double") / float(HOUR)
+    return f"(double({micros}) / {HOUR})"
 
 
-def hours_between(start: Column | str, end: Column | str) -> Column:
+def hours_between(start: str, end: str) -> str:
     """Fractional hours from `start` to `end`."""
     return to_hours(micros_between(start, end))
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
+def days_between(start: str, end: str) -> str:
     """Whole 24-hour days from `start` to `end`, truncated toward zero."""
-    return quotient(micros_between(start, end), DAY).cast("int")
+    return f"int(div({end} - {start}, INTERVAL 1 DAY))"
 
 
-def clock_micros(time: Column | str) -> Column:
+def clock_micros(time: str) -> str:
     """A time as microseconds since the start of a fixed Monday."""
-    return micros_between(moment(_A_MONDAY), time)
-
-
-def time_slot(time: Column | str, width: int = HOUR) -> Column:
-    """Number of the slot, `width` microseconds wide, in which a time lies."""
-    return floor_quotient(clock_micros(time), width)
-
-
-def month_text(time: Column | str) -> Column:
-    """The calendar month of a time or date as `yyyy-MM`."""
-    return F.date_format(as_column(time).cast("date"), "yyyy-MM")
+    return micros_between(literal(_A_MONDAY), time)
 
 
-def month_partition(time: Column | str) -> Column:
-    """The value under which stored tables file a row by month; never null."""
-    return F.coalesce(month_text(time), F.lit(NO_MONTH))
+def slot_number(micros: str, width: int) -> str:
+    """Which slot of that width holds a value of `clock_micros`; negative values round down too."""
+    return f"div({micros} - pmod({micros}, {width}), {width})"
 
 
-def working_micros_between(start: Column | str, end: Column | str) -> Column:
-    """The part of an interval that lies in working hours, Monday to Friday."""
-    return _working_clock(end) - _working_clock(start)
+def month_number(time: str) -> str:
+    """The month of a time or date as a number such as 202401; 0 for null."""
+    return f"coalesce(year({time}) * 100 + month({time}), 0)"
 
 
-def _working_clock(time: Column | str) -> Column:
-    """Working microseconds since the fixed Monday: a clock that stops at night and at weekends."""
-    workday = F.lit(WORKDAY_HOURS * HOUR)
-    elapsed = clock_micros(time)
-    weekday = quotient(F.pmod(elapsed, F.lit(WEEK)), DAY)
-    since_opening = F.pmod(elapsed, F.lit(DAY)) - WORKDAY_START_HOUR * HOUR
-    this_week = weekday * workday + F.least(F.greatest(since_opening, F.lit(0)), workday)
-    workweek = workday * WORKDAYS_PER_WEEK
-    return floor_quotient(elapsed, WEEK) * workweek + F.least(this_week, workweek)
+def working_micros(micros: str) -> str:
+    """A value of `clock_micros` on a clock that stops at night and at weekends."""
+    workday = WORKDAY_HOURS * HOUR
+    workweek = WORKDAYS_PER_WEEK * workday
+    today = f"least(greatest(pmod({micros}, {DAY}) - {WORKDAY_START_HOUR * HOUR}, 0), {workday})"
+    this_week = f"least(div(pmod({micros}, {WEEK}), {DAY}) * {workday} + {today}, {workweek})"
+    return f"({slot_number(micros, WEEK)} * {workweek} + {this_week})"

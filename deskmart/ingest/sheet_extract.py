@@ -25,7 +25,10 @@ def stage_sheet(sheet_rows: DataFrame, warehouse: Warehouse) -> None:
     rejected = split_sheet(cells).rejected
     run_together(
         warehouse.spark,
-        [lambda: publish_csv(accepted, warehouse, STAGED_FILES), lambda: warehouse.replace(REJECTED_ROWS_TABLE, rejected)],
+        [
+            lambda: publish_csv(accepted, warehouse, STAGED_FILES),
+            lambda: warehouse.replace(REJECTED_ROWS_TABLE, rejected),
+        ],
     )
     counts = profile.get
     log.info("the sheet has %d rows and the columns %s", counts["total_rows"], list(TICKET_COLUMNS))

@@ -4,15 +4,14 @@ from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmart.defaults import LEARN_UNTIL
-from deskmart.functions.rules import first_match
-from deskmart.functions.text import phrases, words
+from deskmart.functions.expressions import array_of
+from deskmart.functions.text import folded, phrases, words
 from deskmart.learning.hashed_models import learn_and_predict
-from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
+from deskmart.learning.incidents import NUMBER, Evaluation, Examples, report, split_incidents
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import overall
+from deskmart.operators.combine import derive, with_overall
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
 from deskmart.vocabulary import CATEGORIES
@@ -32,22 +31,25 @@ def ticket_category_classifier(
     rows agree on one accepted category.
     """
     warehouse = Warehouse(spark, output_dir)
-    index = first_match((F.col("category") == name, float(index)) for index, name in enumerate(CATEGORIES))
+    index = f"nullif(array_position({array_of(CATEGORIES)}, category), 0) - 1"
     examples = split_incidents(
-        read_staged(spark, data_dir),
+        derive(read_staged(spark, data_dir), category_index=index),
         learn_until,
         [],
-        words=F.max(words("short_description")),
-        label=F.when(F.min(index) == F.max(index), F.min(index)),
+        description=f"max(trim({folded('short_description')}))",
+        label="if(min(category_index) = max(category_index), min(category_index), NULL)",
+    )
+    predicted = learn_and_predict(
+        Examples(*(derive(part, words=words("description")) for part in examples)),
+        f"concat(words, {phrases('words', 2)})",
+        lambda _: NaiveBayes(smoothing=_SMOOTHING),
+        range(len(CATEGORIES)),
+        warehouse,
+        MODEL,
     )
-    terms = F.concat("words", phrases(F.col("words"), 2))
-    every_label = [float(index) for index in range(len(CATEGORIES))]
-    predicted = learn_and_predict(examples, terms, lambda _: NaiveBayes(smoothing=_SMOOTHING), every_label, warehouse, MODEL)
     scored = materialize(predicted.select(NUMBER, "prediction", "label"))
 
-    compared = scored.withColumn("commonest", overall(examples.earlier, F.mode("label", deterministic=True)))
-    accuracies = (F.avg((F.col(guess) == F.col("label")).cast("int")) for guess in ("prediction", "commonest"))
-    report(warehouse, MODEL, Evaluation("accuracy", *compared.agg(F.count("label"), *accuracies).first()))
-
-    category = F.get(F.lit(list(CATEGORIES)), F.col("prediction").cast("int"))
-    return scored.select(NUMBER, category.alias("predicted_category"))
+    compared = with_overall(scored, examples.earlier, commonest="mode(label, true)")
+    figures = compared.selectExpr("count(label)", "avg(int(prediction = label))", "avg(int(commonest = label))")
+    report(warehouse, MODEL, Evaluation("accuracy", *figures.first()))
+    return scored.selectExpr(NUMBER, f"{array_of(CATEGORIES)}[int(prediction)] AS predicted_category")

@@ -1,14 +1,14 @@
 """Forecasting the daily ticket volume of each category."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmart.defaults import FORECAST_FROM
+from deskmart.functions.expressions import ROWS, literal
 from deskmart.learning.incidents import Evaluation, report
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, join_on_keys
+from deskmart.operators.combine import aggregate, derive, join_on_keys
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
 
@@ -25,47 +25,42 @@ def daily_volume_forecast(
     The forecast is the desk's usual volume on that weekday times the category's usual share of it.
     Both are medians of the preceding eight weeks, so that outages and holidays do not carry over.
     """
-    day, tickets = F.col("day"), F.col("tickets")
     calendar = materialize(_tickets_per_day(read_staged(spark, data_dir), start, days))
-    history = calendar.where(day < start)
+    history, horizon = calendar.where("days_ahead < 0"), calendar.where("days_ahead >= 0")
 
-    desk_days = aggregate(history, [day, "weekday"], tickets=F.sum(tickets))
-    weekdays = aggregate(desk_days, ["weekday"], usual_volume=F.median(tickets))
+    desk_days = aggregate(history, ["days_ahead", "weekday"], tickets="sum(tickets)")
+    weekdays = aggregate(desk_days, ["weekday"], usual_volume="median(tickets)")
     categories = aggregate(
         history.join(weekdays, "weekday"),
         ["category"],
-        usual_share=F.median(F.try_divide(tickets, "usual_volume")),
-        recent_mean=F.avg(F.when(day >= start - timedelta(days=BASELINE_DAYS), tickets)),
+        usual_share="median(try_divide(tickets, usual_volume))",
+        recent_mean=f"avg(if(days_ahead >= -{BASELINE_DAYS}, tickets, NULL))",
     )
     forecast = materialize(
-        join_on_keys(calendar.where(day >= start).join(weekdays, "weekday"), categories, ["category"]).select(
+        join_on_keys(horizon.join(weekdays, "weekday"), categories, ["category"]).selectExpr(
             "category",
-            day.alias("forecast_date"),
-            F.zeroifnull(F.col("usual_share") * F.col("usual_volume")).alias("forecast_incidents"),
-            tickets.alias("actual_incidents"),
+            f"{literal(start)} + days_ahead AS forecast_date",
+            "coalesce(usual_share * usual_volume, 0) AS forecast_incidents",
+            "tickets AS actual_incidents",
             "recent_mean",
         )
     )
-    errors = (F.sum(F.abs(F.col(guess) - F.col("actual_incidents"))) for guess in ("forecast_incidents", "recent_mean"))
-    figures = forecast.agg(F.count("*"), *errors).first()
+    errors = (f"sum(abs({guess} - actual_incidents))" for guess in ("forecast_incidents", "recent_mean"))
+    figures = forecast.selectExpr(ROWS, *errors).first()
     report(Warehouse(spark, output_dir), MODEL, Evaluation("summed absolute error", *figures))
     return forecast.drop("recent_mean")
 
 
 def _tickets_per_day(staged: DataFrame, start: date, days: int) -> DataFrame:
     """Every day of history and horizon, empty ones too, for each category seen before `start`."""
-    first, last = start - timedelta(days=HISTORY_DAYS), start + timedelta(days=days - 1)
-    created = F.col("created_date")
-    categories = aggregate(
-        staged.where(created <= last).groupBy("category", created).count(),
-        ["category"],
-        first_seen=F.min(created),
-        counts=F.map_from_entries(F.collect_list(F.when(created >= first, F.struct(created, "count")))),
-    )
-    day = F.explode(F.sequence(F.lit(first), F.lit(last)))
-    return (
-        categories.where(F.col("first_seen") < start)
-        .withColumn("day", day)
-        .select("category", "day", F.weekday("day").alias("weekday"), F.try_element_at("counts", "day").alias("tickets"))
-        .fillna({"tickets": 0})
+    counts = aggregate(staged, ["category", f"datediff(created_date, {literal(start)}) AS days_ahead"], tickets=ROWS)
+    # The list holds at most one entry for each day of the calendar.
+    entries = f"collect_list(if(days_ahead BETWEEN -{HISTORY_DAYS} AND {days - 1}, struct(days_ahead, tickets), NULL))"
+    categories = aggregate(counts, ["category"], first_seen="min(days_ahead)", counts=f"map_from_entries({entries})")
+    calendar = derive(categories.where("first_seen < 0"), days_ahead=f"explode(sequence(-{HISTORY_DAYS}, {days - 1}))")
+    return calendar.selectExpr(
+        "category",
+        "days_ahead",
+        "pmod(days_ahead, 7) AS weekday",
+        "coalesce(try_element_at(counts, days_ahead), 0) AS tickets",
     )

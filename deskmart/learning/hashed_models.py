@@ -8,19 +8,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from deskmart.functions.expressions import array_of
 from deskmart.learning.incidents import Examples
+from deskmart.operators.combine import constant_rows, derive
+from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
 
-# The number of hash buckets follows the number of examples between these powers of two.
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 20
+# There are some eight hash buckets for each different term, as a power of two within these limits.
+_MIN_HASH_BITS, _MAX_HASH_BITS = 10, 20
 
 
 def learn_and_predict(
     examples: Examples,
-    terms: Column,
+    terms: str,
     estimator: Callable[[int], Estimator],
     prior_labels: Sequence[float],
     warehouse: Warehouse,
@@ -31,19 +33,19 @@ def learn_and_predict(
     `estimator` is given the number of examples. Each of `prior_labels` counts as one more example
     without terms, so that a model exists and knows every label however little there is to learn from.
     """
-    no_terms = F.array().cast("array<string>").alias("terms")
-    prior = warehouse.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(prior_labels))), no_terms)
-    labelled = examples.earlier.where(F.col("label").isNotNull())
-    training = labelled.select(F.col("label").cast("double"), terms.alias("terms")).union(prior)
+    prior = constant_rows(warehouse.spark, f"explode({array_of(prior_labels)})", "cast(array() AS array<string>)")
+    labelled = examples.earlier.where("label IS NOT NULL").selectExpr("double(label) AS label", f"{terms} AS terms")
+    training = materialize(labelled.union(prior))
 
-    size = training.count()
-    bits = min(max(size.bit_length() - 2, _MIN_HASH_BITS), _MAX_HASH_BITS)
+    used = training.selectExpr("posexplode_outer(terms) AS (place, term)")
+    [(size, variety)] = used.selectExpr("count_if(coalesce(place, 0) = 0)", "approx_count_distinct(term)").collect()
+    bits = min(max(variety.bit_length() + 3, _MIN_HASH_BITS), _MAX_HASH_BITS)
     model = estimator(size).fit(_hashed(training, 2**bits))
     path = warehouse.path(f"models/{name}")
     model.write().overwrite().save(path)
 
     stored = type(model).load(path)
-    return stored.transform(_hashed(examples.later.withColumn("terms", terms), stored.numFeatures))
+    return stored.transform(_hashed(derive(examples.later, terms=terms), stored.numFeatures))
 
 
 def _hashed(rows: DataFrame, buckets: int) -> DataFrame:

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from deskmart.functions.times import moment
+from deskmart.functions.expressions import literal, struct_of
 from deskmart.operators.combine import aggregate
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
@@ -34,20 +33,20 @@ class Evaluation(NamedTuple):
     baseline: float | None
 
 
-def split_incidents(staged: DataFrame, learn_until: datetime, known: Sequence[str], /, **facts: Column) -> Examples:
+def split_incidents(staged: DataFrame, learn_until: datetime, known: Sequence[str], /, **facts: str) -> Examples:
     """One row per number: `created_at` and the `known` columns of its first row, and `facts` of all its rows."""
-    incidents = aggregate(staged, [NUMBER], first=F.min(F.struct("created_at", *known)), **facts)
-    incidents = materialize(incidents.select(NUMBER, "first.*", *facts))
-    is_earlier = F.col("created_at") < moment(learn_until)
-    return Examples(incidents.where(is_earlier), incidents.where(~is_earlier))
+    incidents = aggregate(staged, [NUMBER], first_row=f"min({struct_of('created_at', *known)})", **facts)
+    incidents = materialize(incidents.select(NUMBER, "first_row.*", *facts))
+    is_earlier = f"created_at < {literal(learn_until)}"
+    return Examples(incidents.where(is_earlier), incidents.where(f"NOT {is_earlier}"))
 
 
 def report(warehouse: Warehouse, model: str, evaluation: Evaluation) -> None:
     """Log an evaluation and keep it beside the model."""
     log.info("%s: %s over %d cases is %s, against %s for the baseline", model, *evaluation)
-    warehouse.save_note(f"models/{model}.evaluation", evaluation._asdict())
+    warehouse.notes.save(f"models/{model}.evaluation", evaluation._asdict())
 
 
 def last_evaluation(warehouse: Warehouse, model: str) -> Evaluation:
     """What `report` last kept for a model."""
-    return Evaluation(**warehouse.load_note(f"models/{model}.evaluation"))
+    return Evaluation(**warehouse.notes.load(f"models/{model}.evaluation"))

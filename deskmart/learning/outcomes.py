@@ -10,19 +10,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart import vocabulary
 from deskmart.defaults import LEARN_UNTIL
+from deskmart.functions.expressions import first_match, literal
 from deskmart.functions.rules import in_business_hours
-from deskmart.functions.text import words
+from deskmart.functions.text import folded, words
 from deskmart.functions.times import to_hours
 from deskmart.learning.hashed_models import learn_and_predict
 from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
-from deskmart.marts.measures import closed_duration
+from deskmart.marts.measures import CLOSED_DURATION
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import overall
+from deskmart.operators.combine import derive, with_overall
 from deskmart.operators.percentiles import exact_percentiles
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
@@ -30,6 +31,11 @@ from deskmart.sources.warehouse import Warehouse
 _TRAITS = ("priority_level", "category", "business_service", "assignment_group")
 _KNOWN_AT_CREATION = (*_TRAITS, "short_description")
 
+# An incident is described by its traits, by whether the desk was staffed, and by its words.
+_TRAIT_TERMS = ", ".join(f"concat_ws('=', {literal(name)}, {name})" for name in _TRAITS)
+_ARRIVAL_TERM = first_match({in_business_hours("created_at", "hour(created_at)"): "staffed=yes"}, "staffed=no")
+_TERMS = f"concat(array({_TRAIT_TERMS}, {_ARRIVAL_TERM}), {words(folded('short_description'))})"
+
 # Ridge penalty on the summed loss: a term seen in few incidents gets little weight.
 _PENALTY = 5.0
 _FITTING = {"standardization": False, "maxIter": 25, "tol": 1e-4}
@@ -39,19 +45,19 @@ def sla_miss_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_until: datetime = LEARN_UNTIL
 ) -> DataFrame:
     """Give each later incident its probability of missing the SLA, so that groups can act early."""
-    warehouse, status = Warehouse(spark, output_dir), F.col("sla_status")
-    missed = F.bool_or(F.when(status != vocabulary.UNKNOWN, status == vocabulary.MISSED)).cast("double")
+    warehouse = Warehouse(spark, output_dir)
+    missed = f"double(bool_or(if(resolved_at IS NULL, NULL, sla_status = {literal(vocabulary.MISSED)})))"
     examples = split_incidents(read_staged(spark, data_dir), learn_until, _KNOWN_AT_CREATION, label=missed)
 
     def estimator(size: int) -> LogisticRegression:
         return LogisticRegression(regParam=_PENALTY / size, **_FITTING)
 
-    predicted = learn_and_predict(examples, _terms(), estimator, [0.0, 1.0], warehouse, "sla_miss_risk")
+    predicted = learn_and_predict(examples, _TERMS, estimator, [0.0, 1.0], warehouse, "sla_miss_risk")
     probability = F.round(vector_to_array("probability")[1], 4).alias("miss_probability")
     scored = materialize(predicted.select(NUMBER, probability, "label"))
 
     labelled = scored.dropna(subset="label")
-    cases, outcomes = labelled.agg(F.count("*"), F.size(F.collect_set("label"))).first()
+    cases, outcomes = labelled.selectExpr("count(label)", "size(collect_set(label))").first()
     area = BinaryClassificationEvaluator(rawPredictionCol="miss_probability", numBins=0)
     value = area.evaluate(labelled) if outcomes == 2 else None
     report(warehouse, "sla_miss_risk", Evaluation("area under the ROC curve", cases, value, baseline=0.5))
@@ -66,29 +72,20 @@ def resolution_time_estimate(
     Times range from minutes to months, so the model is fitted and judged on ln(1 + hours).
     """
     warehouse = Warehouse(spark, output_dir)
-    took = F.max(F.when(closed_duration() >= 0, closed_duration()))
-    examples = split_incidents(
-        read_staged(spark, data_dir), learn_until, _KNOWN_AT_CREATION, took=took, label=F.log1p(to_hours(took))
-    )
+    timed = derive(read_staged(spark, data_dir), took=f"if(resolved_at >= created_at, {CLOSED_DURATION}, NULL)")
+    label = f"log1p({to_hours('max(took)')})"
+    examples = split_incidents(timed, learn_until, _KNOWN_AT_CREATION, took="max(took)", label=label)
 
     def estimator(size: int) -> LinearRegression:
         return LinearRegression(regParam=_PENALTY / size, solver="l-bfgs", **_FITTING)
 
-    predicted = learn_and_predict(examples, _terms(), estimator, [0.0], warehouse, "resolution_time_estimate")
-    hours = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), 2).alias("predicted_hours")
-    scored = materialize(predicted.select(NUMBER, hours, "label"))
-
-    def error(guess: str) -> Column:
-        return F.avg(F.abs(F.log1p(guess) - F.col("label")))
+    predicted = learn_and_predict(examples, _TERMS, estimator, [0.0], warehouse, "resolution_time_estimate")
+    hours = "round(expm1(greatest(prediction, 0)), 2) AS predicted_hours"
+    scored = materialize(predicted.selectExpr(NUMBER, hours, "label"))
 
-    median = exact_percentiles(examples.earlier, [], F.col("took"), {"median": 0.5})
-    compared = scored.withColumn("usual_hours", overall(median, to_hours(F.max("median"))))
-    figures = compared.agg(F.count("label"), error("predicted_hours"), error("usual_hours")).first()
+    median = exact_percentiles(examples.earlier, [], "took", {"median": 0.5})
+    compared = with_overall(scored, median, usual_hours=to_hours("max(median)"))
+    errors = (f"avg(abs(log1p({guess}) - label))" for guess in ("predicted_hours", "usual_hours"))
+    figures = compared.selectExpr("count(label)", *errors).first()
     report(warehouse, "resolution_time_estimate", Evaluation("mean absolute error of ln(1 + hours)", *figures))
     return scored.drop("label")
-
-
-def _terms() -> Column:
-    traits = [F.concat_ws("=", F.lit(name), name) for name in _TRAITS]
-    arrival = F.when(in_business_hours("created_at"), "arrival=staffed").otherwise("arrival=unstaffed")
-    return F.concat(F.array(*traits, arrival), words("short_description"))

@@ -7,12 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.functions.expressions import ROWS
 from deskmart.marts import measures
-from deskmart.marts.group_performance import large_enough, with_group
 from deskmart.marts.staging import read_staged
 from deskmart.operators.combine import aggregate
 from deskmart.session import materialize, run_together
-from deskmart.vocabulary import MAIN_CATEGORIES
 
 PEER_SETS = 5
 
@@ -26,7 +25,8 @@ def assign_peer_sets(profiles: DataFrame, key: str, sets: int = PEER_SETS) -> Da
     profiles = materialize(profiles)
     few = sorted(row[0] for row in profiles.select(point).distinct().take(sets + 1))
     if len(few) <= sets:
-        return profiles.withColumn("peer_set", F.array_position(F.lit(few).cast("array<array<double>>"), point).cast("int"))
+        every_profile = F.lit(few).cast("array<array<double>>")
+        return profiles.withColumn("peer_set", F.array_position(every_profile, point).cast("int"))
 
     # A seed repeats a choice only among rows in the same places, so the data alone decides these.
     placed = profiles.repartition(profiles.count() // _PROFILES_PER_TASK + 1, key).sortWithinPartitions(key)
@@ -37,15 +37,11 @@ def assign_peer_sets(profiles: DataFrame, key: str, sets: int = PEER_SETS) -> Da
 
 def group_peer_clusters(spark: SparkSession, data_dir: str, sets: int = PEER_SETS) -> DataFrame:
     """Sort the groups of the group mart into sets with a similar mix of categories and urgency."""
-    tickets = F.count("*")
-    profiles = aggregate(
-        with_group(read_staged(spark, data_dir)),
-        ["assignment_group"],
-        tickets=tickets,
-        **{f"{label.lower()}_share": measures.rows_with("category", name) / tickets for label, name in MAIN_CATEGORIES.items()},
-        urgent_share=measures.urgent_rows() / tickets,
-    )
-    return assign_peer_sets(profiles.where(large_enough("tickets")).drop("tickets"), "assignment_group", sets)
+    counts = {**measures.CATEGORY_COUNTS, "urgent_incidents": measures.URGENT_ROWS}
+    shares = {name.replace("_incidents", "_share"): f"{count} / {ROWS}" for name, count in counts.items()}
+    tickets = read_staged(spark, data_dir).where(measures.HAS_GROUP)
+    groups = aggregate(tickets, ["assignment_group"], tickets=ROWS, **shares)
+    return assign_peer_sets(groups.where(measures.large_enough("tickets")).drop("tickets"), "assignment_group", sets)
 
 
 def _best_model(points: DataFrame, sets: int) -> KMeansModel:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmart.defaults import LEARN_UNTIL
+from deskmart.functions.expressions import ROWS
 from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
-from deskmart.marts.group_performance import with_group
+from deskmart.marts.measures import HAS_GROUP
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, overall
+from deskmart.operators.combine import aggregate, derive, with_overall
+from deskmart.operators.skew import broadcast_if_small
 from deskmart.session import materialize, run_together
 from deskmart.sources.warehouse import Warehouse
 
@@ -28,13 +30,11 @@ _LIKENESSES = {
 _OVERALL = "overall"
 
 
-def train_router(assigned: DataFrame, warehouse: Warehouse) -> None:
-    """Store the favourite groups of every kind of incident; `assigned` has a row per incident and group."""
-    tables = {**_LIKENESSES, _OVERALL: ()}
-    run_together(
-        warehouse.spark,
-        (partial(warehouse.replace, f"models/{MODEL}/{name}", _favourites(assigned, keys)) for name, keys in tables.items()),
-    )
+def train_router(handled: DataFrame, warehouse: Warehouse) -> None:
+    """Store the favourite groups of every kind of incident; `handled` counts `incidents` by kind and group."""
+    models = {name: _favourites(handled, keys) for name, keys in {**_LIKENESSES, _OVERALL: ()}.items()}
+    writes = (partial(warehouse.replace, f"models/{MODEL}/{name}", rows) for name, rows in models.items())
+    run_together(warehouse.spark, writes)
 
 
 def suggest_groups(incidents: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -44,10 +44,10 @@ def suggest_groups(incidents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     for name, keys in _LIKENESSES.items():
         favourites = warehouse.read(f"models/{MODEL}/{name}").withColumnRenamed("groups", name)
-        incidents = incidents.join(favourites, list(keys), "left")
-    incidents = incidents.withColumn(_OVERALL, overall(warehouse.read(f"models/{MODEL}/{_OVERALL}"), F.max("groups")))
-    in_order = F.flatten(F.array_compact(F.array(*_LIKENESSES, _OVERALL)))
-    return incidents.select(NUMBER, F.slice(F.array_distinct(in_order), 1, CHOICES).alias("suggestions"), _OVERALL)
+        incidents = incidents.join(broadcast_if_small(favourites), list(keys), "left")
+    incidents = with_overall(incidents, warehouse.read(f"models/{MODEL}/{_OVERALL}"), overall="max(groups)")
+    in_order = f"flatten(array_compact(array({', '.join(_LIKENESSES)}, overall)))"
+    return incidents.selectExpr(NUMBER, f"slice(array_distinct({in_order}), 1, {CHOICES}) AS suggestions", "overall")
 
 
 def assignment_group_router(
@@ -57,21 +57,23 @@ def assignment_group_router(
     warehouse, staged = Warehouse(spark, output_dir), read_staged(spark, data_dir)
     known = sorted({key for keys in _LIKENESSES.values() for key in keys})
     earlier, later = split_incidents(staged, learn_until, known)
-    assignments = with_group(staged).select(NUMBER, _GROUP).distinct()
-    train_router(materialize(assignments.join(earlier, NUMBER).select(*known, _GROUP)), warehouse)
+    assignments = materialize(staged.where(HAS_GROUP).select(NUMBER, _GROUP).distinct())
+    handled = aggregate(assignments.join(earlier, NUMBER), [*known, _GROUP], incidents=ROWS)
+    train_router(materialize(handled), warehouse)
     suggested = materialize(suggest_groups(later, warehouse))
 
-    hits = {name: F.max(F.array_contains(name, F.col(_GROUP)).cast("int")) for name in ("suggestions", _OVERALL)}
-    figures = aggregate(assignments.join(suggested, NUMBER), [NUMBER], **hits).agg(F.count("*"), *map(F.avg, hits))
+    hits = {name: f"max(int(array_contains({name}, {_GROUP})))" for name in ("suggestions", "overall")}
+    judged = aggregate(assignments.join(suggested, NUMBER), [NUMBER], **hits)
+    figures = judged.selectExpr(ROWS, "avg(suggestions)", "avg(overall)")
     report(warehouse, MODEL, Evaluation("share of incidents hit", *figures.first()))
 
-    choices = suggested.select(NUMBER, F.posexplode("suggestions").alias("choice_no", "suggested_group"))
-    return choices.withColumn("choice_no", F.col("choice_no") + 1)
+    choices = suggested.selectExpr(NUMBER, "posexplode(suggestions) AS (choice_no, suggested_group)")
+    return derive(choices, choice_no="choice_no + 1")
 
 
-def _favourites(assigned: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    counts = assigned.groupBy(*keys, _GROUP).count()
+def _favourites(handled: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    counts = aggregate(handled, [*keys, _GROUP], incidents="sum(incidents)")
     # Spark applies this limit within each task before it shuffles.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("count"), _GROUP))
-    leading = counts.withColumn("place", place).where(F.col("place") <= CHOICES)
-    return aggregate(leading, keys, groups=F.sort_array(F.collect_list(F.struct("place", _GROUP)))[_GROUP])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("incidents"), _GROUP))
+    leading = counts.withColumn("place", place).where(f"place <= {CHOICES}")
+    return aggregate(leading, keys, groups=f"sort_array(collect_list(struct(place, {_GROUP}))).{_GROUP}")

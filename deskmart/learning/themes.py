@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.functions.rules import is_closed
-from deskmart.functions.text import phrases, sentences
+from deskmart.functions.text import folded, phrases, sentences, words
+from deskmart.marts.measures import IS_CLOSED
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, greatest_row, overall
+from deskmart.operators.combine import aggregate, derive, greatest_row, with_overall
+from deskmart.session import materialize
 from deskmart.vocabulary import OTHER_CLOSE_CODE
 
 PHRASE_WORDS = 3
@@ -21,35 +22,32 @@ def close_note_themes(spark: SparkSession, data_dir: str, close_code: str = OTHE
     Greetings, sign-offs and pasted logs are as common under every code, and cancel out. Phrases
     that stand out are grouped by the sentence in which they most often occur, which names the
     `theme`. Each row has the theme's commonest `key_phrase`, its `mentions` under this code and
-    `other_mentions` under the others, the mentions per 100 incidents with this code, and the
+    `other_mentions` under the others, the mentions per 100 notes with this code, and the
     `lift`: how many times likelier the phrase is with this code than without.
     """
+    closed = read_staged(spark, data_dir).where(f"{IS_CLOSED} AND close_code IS NOT NULL AND close_notes IS NOT NULL")
     is_target = (F.col("close_code") == close_code).alias("is_target")
-    notes = (
-        read_staged(spark, data_dir)
-        .where(is_closed("current_state"))
-        .dropna(subset=["close_code", "close_notes"])
-        .select("incident_number", is_target, "close_notes")
-    )
-    here, elsewhere = F.count_if("is_target"), F.count_if(~F.col("is_target"))
-    incidents = notes.select("incident_number", "is_target").distinct()
+    notes = materialize(closed.select("incident_number", is_target, "close_notes").distinct().drop("incident_number"))
+    here, elsewhere = "count_if(is_target)", "count_if(NOT is_target)"
 
-    # Notes repeat whole sentences, so phrases are cut from each different sentence just once.
-    said = notes.select("incident_number", "is_target", F.explode(sentences("close_notes")).alias("sentence")).distinct()
+    # Notes repeat whole sentences, so each different sentence is cut into phrases just once.
+    said = notes.selectExpr("is_target", f"explode(array_distinct({sentences('close_notes')})) AS sentence")
     by_sentence = aggregate(said, ["sentence"], mentions=here, other_mentions=elsewhere)
-    words = F.split("sentence", " ")
-    cut = F.when(F.size(words) > PHRASE_WORDS, F.array_distinct(phrases(words, PHRASE_WORDS))).otherwise(F.array("sentence"))
+    cut = f"explode(array_distinct({phrases('words', PHRASE_WORDS)}))"
     by_phrase = aggregate(
-        by_sentence.withColumn("key_phrase", F.explode(cut)),
+        derive(derive(by_sentence, words=words(folded("sentence"))), key_phrase=cut).where("key_phrase != ''"),
         ["key_phrase"],
-        theme=F.max_by("sentence", F.struct("mentions", "sentence")),
-        mentions=F.sum("mentions"),
-        other_mentions=F.sum("other_mentions"),
-    ).withColumn("incidents", overall(incidents, F.struct(here.alias("here"), elsewhere.alias("elsewhere"))))
-
-    rate = F.try_divide("mentions", "incidents.here")
-    lift = rate * (F.col("incidents.elsewhere") + 1) / (F.col("other_mentions") + 1)
-    telling = by_phrase.where((F.col("mentions") >= MIN_MENTIONS) & (rate >= MIN_SHARE) & (lift >= MIN_LIFT)).select(
-        "theme", "key_phrase", "mentions", "other_mentions", (100 * rate).alias("per_100_incidents"), lift.alias("lift")
+        theme="array_join(max(struct(mentions, words)).words, ' ')",
+        mentions="sum(mentions)",
+        other_mentions="sum(other_mentions)",
+    )
+    rated = with_overall(by_phrase, notes, notes=f"struct({here} AS here, {elsewhere} AS elsewhere)").selectExpr(
+        "theme",
+        "key_phrase",
+        "mentions",
+        "other_mentions",
+        "100 * try_divide(mentions, notes.here) AS per_100_notes",
+        "per_100_notes / 100 * (notes.elsewhere + 1) / (other_mentions + 1) AS lift",
     )
+    telling = rated.where(f"mentions >= {MIN_MENTIONS} AND per_100_notes >= {100 * MIN_SHARE} AND lift >= {MIN_LIFT}")
     return greatest_row(telling, ["theme"], ["mentions"]).orderBy(F.desc("mentions"), "theme")

@@ -3,71 +3,71 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmart import vocabulary
 from deskmart.defaults import AS_OF
-from deskmart.functions.ratios import mean_hours, percentage
+from deskmart.functions.expressions import ROWS, literal
+from deskmart.functions.ratios import percentage
 from deskmart.functions.rules import weekend_flag
-from deskmart.functions.times import moment, to_hours
+from deskmart.functions.times import to_hours
 from deskmart.marts import measures
 from deskmart.marts.incident_summary import read_summary
-from deskmart.marts.measures import MART_PERCENTILES, rows_with
-from deskmart.marts.staging import CALENDAR_PARTS
-from deskmart.operators.combine import aggregate, placed_after
+from deskmart.marts.measures import CLOSED_DURATION, CLOSED_ROWS, MART_PERCENTILES, rows_with
+from deskmart.marts.staging import CALENDAR_COLUMNS
+from deskmart.operators.combine import aggregate, derive, placed_after
 from deskmart.sources.warehouse import Warehouse
 
 DAILY_TABLE = "daily_kpis"
 
+_FIRST_CONTACT_ROWS = f"count_if({measures.IS_FIRST_CONTACT})"
+_SAME_DAY_ROWS = rows_with("resolution_timeframe", vocabulary.SAME_DAY)
+_BUSINESS_HOURS_ROWS = rows_with("created_during_business_hours", vocabulary.BUSINESS_HOURS)
 
-def daily_figures(summary: DataFrame) -> DataFrame:
-    """The KPIs that one aggregation per date gives: all but the percentiles.
+# All columns that one aggregation per date gives, in their published order. First-contact and
+# same-day resolutions count in any state but are rated against closed tickets, so their rates can
+# exceed 100.
+_FIGURES = {
+    **{name: CALENDAR_COLUMNS[name] for name in ("created_year", "created_month", "created_week")},
+    "weekend_flag": weekend_flag("created_date"),
+    "total_incidents": ROWS,
+    "incidents_closed": CLOSED_ROWS,
+    "incidents_open": measures.OPEN_ROWS,
+    **measures.PRIORITY_COUNTS,
+    **measures.CATEGORY_COUNTS,
+    "avg_resolution_time_hours": measures.MEAN_CLOSED_HOURS,
+    "min_resolution_time_hours": to_hours(f"min({CLOSED_DURATION})"),
+    "max_resolution_time_hours": to_hours(f"max({CLOSED_DURATION})"),
+    "sla_met_count": measures.SLA_MET_ROWS,
+    "sla_missed_count": f"{measures.SLA_APPLICABLE_ROWS} - {measures.SLA_MET_ROWS}",
+    "sla_applicable_count": measures.SLA_APPLICABLE_ROWS,
+    "sla_compliance_pct": measures.SLA_COMPLIANCE,
+    "fcr_count": _FIRST_CONTACT_ROWS,
+    "fcr_rate_pct": percentage(_FIRST_CONTACT_ROWS, CLOSED_ROWS),
+    "same_day_resolutions": _SAME_DAY_ROWS,
+    "same_day_resolution_pct": percentage(_SAME_DAY_ROWS, CLOSED_ROWS),
+    "business_hours_incidents": _BUSINESS_HOURS_ROWS,
+    "off_hours_incidents": f"{ROWS} - {_BUSINESS_HOURS_ROWS}",
+    "closure_rate_pct": percentage(CLOSED_ROWS, ROWS),
+    "critical_incident_pct": percentage(measures.PRIORITY_COUNTS["critical_incidents"], ROWS),
+    "high_priority_incident_pct": percentage(measures.URGENT_ROWS, ROWS),
+}
 
-    First-contact and same-day resolutions count in any state but are rated against closed
-    tickets, so their rates can exceed 100.
-    """
-    date, total, closed = F.col("created_date"), F.count("*"), measures.closed_rows()
-    took = measures.closed_duration()
-    first_contact = rows_with("fcr_flag", vocabulary.FCR)
-    same_day = rows_with("resolution_timeframe", vocabulary.SAME_DAY)
-    in_business_hours = rows_with("created_during_business_hours", vocabulary.BUSINESS_HOURS)
-    met, applicable = measures.sla_met_rows(), measures.sla_applicable_rows()
-    by_priority = measures.priority_counts([priority.level for priority in vocabulary.PRIORITIES])
-    return aggregate(
-        summary,
-        ["created_date"],
-        **{name: CALENDAR_PARTS[name](date) for name in ("created_year", "created_month", "created_week")},
-        weekend_flag=weekend_flag(date),
-        total_incidents=total,
-        incidents_closed=closed,
-        incidents_open=measures.open_rows(),
-        **by_priority,
-        **measures.category_counts(),
-        avg_resolution_time_hours=mean_hours(took),
-        min_resolution_time_hours=to_hours(F.min(took)),
-        max_resolution_time_hours=to_hours(F.max(took)),
-        sla_met_count=met,
-        sla_missed_count=applicable - met,
-        sla_applicable_count=applicable,
-        sla_compliance_pct=percentage(met, applicable),
-        fcr_count=first_contact,
-        fcr_rate_pct=percentage(first_contact, closed),
-        same_day_resolutions=same_day,
-        same_day_resolution_pct=percentage(same_day, closed),
-        business_hours_incidents=in_business_hours,
-        off_hours_incidents=total - in_business_hours,
-        closure_rate_pct=percentage(closed, total),
-        critical_incident_pct=percentage(by_priority["critical_incidents"], total),
-        high_priority_incident_pct=percentage(measures.urgent_rows(), total),
-    )
+
+def daily_figures(tickets: DataFrame, *names: str) -> DataFrame:
+    """One row per creation date with these columns of the mart, at the cost of just these."""
+    plain = {name: _FIGURES[name] for name in names if name not in MART_PERCENTILES}
+    fractions = {name: MART_PERCENTILES[name] for name in names if name in MART_PERCENTILES}
+    figures = aggregate(tickets, ["created_date"], **plain)
+    if not fractions:
+        return figures
+    figures = measures.with_hour_percentiles(figures, tickets, ["created_date"], fractions)
+    return figures.selectExpr("created_date", *names)
 
 
 def daily_kpis(summary: DataFrame, as_of: datetime) -> DataFrame:
     """The mart's rows for every date in `summary`."""
-    kpis = measures.with_hour_percentiles(
-        daily_figures(summary), summary, ["created_date"], measures.closed_duration(), MART_PERCENTILES
-    )
-    return placed_after(kpis, avg_resolution_time_hours=MART_PERCENTILES).withColumn("refreshed_at", moment(as_of))
+    kpis = derive(daily_figures(summary, *_FIGURES, *MART_PERCENTILES), refreshed_at=literal(as_of))
+    return placed_after(kpis, avg_resolution_time_hours=MART_PERCENTILES)
 
 
 def store_daily_kpis(summary: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:

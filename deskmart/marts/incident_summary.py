@@ -2,14 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart import vocabulary
 from deskmart.defaults import AS_OF
 from deskmart.functions import rules
-from deskmart.functions.times import days_between, moment
-from deskmart.marts.staging import CALENDAR_PARTS, RESOLUTION_COLUMNS, read_staged
+from deskmart.functions.expressions import first_match, label_on_scale, literal
+from deskmart.functions.times import days_between
+from deskmart.marts.measures import IS_FIRST_CONTACT, IS_OPEN
+from deskmart.marts.staging import CALENDAR_COLUMNS, RESOLUTION_COLUMNS, read_staged
+from deskmart.operators.combine import derive
 from deskmart.sources.warehouse import Warehouse
 
 SUMMARY_TABLE = "incident_summary"
@@ -27,28 +29,29 @@ _KEPT_COLUMNS = (
     "close_code",
     "created_at",
     "resolved_at",
+    "resolution_time_hours",
     *RESOLUTION_COLUMNS,
-    *CALENDAR_PARTS,
+    *CALENDAR_COLUMNS,
 )
 
 
 def summarize_incidents(staged: DataFrame, as_of: datetime) -> DataFrame:
     """Label each staged row by how fast it was resolved, when it came in and how old it is."""
-    hours = F.col("resolution_time_hours")
-    speed = rules.label_on_scale(hours, vocabulary.RESOLUTION_HOURS_SCALE)
-    staffed = rules.in_business_hours("created_at")
-    age = F.when(rules.is_open("current_state"), days_between("created_at", moment(as_of)))
-    return staged.select(*_KEPT_COLUMNS).withColumns(
-        {
-            "resolution_timeframe": _timeframe(),
-            "resolution_time_bucket": F.coalesce(speed, F.lit(vocabulary.UNRESOLVED)),
-            "fcr_flag": F.when(rules.is_first_contact(hours), vocabulary.FCR).otherwise(vocabulary.NON_FCR),
-            "created_during_business_hours": F.when(staffed, vocabulary.BUSINESS_HOURS).otherwise(vocabulary.OFF_HOURS),
-            "days_open": age,
-            "aging_bucket": rules.label_on_scale(age, vocabulary.AGE_DAYS_SCALE),
-            "time_of_day_created": rules.label_on_scale("created_hour", vocabulary.HOUR_OF_DAY_SCALE),
-            "weekend_flag": rules.weekend_flag("created_date"),
-        }
+    days_later = "datediff(resolved_at, created_date)"
+    timeframes = {f"{days_later} = 0": vocabulary.SAME_DAY, "resolved_at IS NOT NULL": vocabulary.MULTI_DAY}
+    staffed = rules.in_business_hours("created_date", "created_hour")
+    return derive(
+        staged.selectExpr(*_KEPT_COLUMNS),
+        resolution_timeframe=first_match(timeframes, vocabulary.UNRESOLVED),
+        resolution_time_bucket=label_on_scale(
+            "resolution_time_hours", vocabulary.RESOLUTION_HOURS_SCALE, vocabulary.UNRESOLVED
+        ),
+        fcr_flag=first_match({IS_FIRST_CONTACT: vocabulary.FCR}, vocabulary.NON_FCR),
+        created_during_business_hours=first_match({staffed: vocabulary.BUSINESS_HOURS}, vocabulary.OFF_HOURS),
+        days_open=f"if({IS_OPEN}, {days_between('created_at', literal(as_of))}, NULL)",
+        aging_bucket=label_on_scale("days_open", vocabulary.AGE_DAYS_SCALE),
+        time_of_day_created=label_on_scale("created_hour", vocabulary.HOUR_OF_DAY_SCALE),
+        weekend_flag=rules.weekend_flag("created_date"),
     )
 
 
@@ -68,9 +71,3 @@ def incident_summary_mart(
 ) -> DataFrame:
     """Rebuild the incident summary, the ticket-level table behind the other marts and most charts."""
     return store_summary(read_staged(spark, data_dir), Warehouse(spark, output_dir), as_of)
-
-
-def _timeframe() -> Column:
-    days_later = F.datediff("resolved_at", "created_date")
-    cases = [(days_later == 0, vocabulary.SAME_DAY), (days_later != 0, vocabulary.MULTI_DAY)]
-    return rules.first_match(cases, vocabulary.UNRESOLVED)

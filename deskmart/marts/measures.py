@@ -2,77 +2,62 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from deskmart.functions.ratios import percentage
-from deskmart.functions.rules import is_closed, is_open
+from deskmart import vocabulary
+from deskmart.functions import rules
+from deskmart.functions.expressions import literal, one_of
+from deskmart.functions.ratios import mean_hours, percentage
 from deskmart.functions.times import micros_between, to_hours
-from deskmart.operators.combine import join_on_keys
+from deskmart.operators.combine import derive, join_on_keys
 from deskmart.operators.percentiles import exact_percentiles
-from deskmart.vocabulary import MAIN_CATEGORIES, MET, UNKNOWN, URGENT_LEVELS
 
-MART_PERCENTILES = {"median_resolution_time_hours": 0.5, "p90_resolution_time_hours": 0.9}
-
-
-def duration() -> Column:
-    """Microseconds from a row's creation to its resolution, in any state."""
-    return micros_between("created_at", "resolved_at")
-
-
-def closed_duration() -> Column:
-    """The duration of a closed row, else null: speed is only judged on finished work."""
-    return F.when(is_closed("current_state"), duration())
 
-
-def rows_with(column: str, value: str) -> Column:
+def rows_with(column: str, value: str) -> str:
     """Aggregate: how many rows have exactly that value."""
-    return F.count_if(F.col(column) == value)
-
-
-def closed_rows() -> Column:
-    """Aggregate: how many rows are closed."""
-    return F.count_if(is_closed("current_state"))
-
-
-def open_rows() -> Column:
-    """Aggregate: how many rows still wait for work."""
-    return F.count_if(is_open("current_state"))
+    return f"count_if({column} = {literal(value)})"
+
+
+# Facts about one row. Speed is only judged on finished work, hence the second duration.
+IS_CLOSED = rules.is_closed("current_state")
+IS_OPEN = rules.is_open("current_state")
+IS_FIRST_CONTACT = rules.is_first_contact("resolution_time_hours")
+HAS_GROUP = "assignment_group IS NOT NULL"
+DURATION = micros_between("created_at", "resolved_at")
+CLOSED_DURATION = f"if({IS_CLOSED}, {DURATION}, NULL)"
+
+# Aggregates. A row is applicable if it has a resolution time to hold against a target.
+CLOSED_ROWS = f"count_if({IS_CLOSED})"
+OPEN_ROWS = f"count_if({IS_OPEN})"
+URGENT_ROWS = f"count_if({one_of('priority_level', vocabulary.URGENT_LEVELS)})"
+SLA_MET_ROWS = rows_with("sla_status", vocabulary.MET)
+SLA_APPLICABLE_ROWS = "count(resolution_time_hours)"
+SLA_COMPLIANCE = percentage(SLA_MET_ROWS, SLA_APPLICABLE_ROWS)
+MEAN_CLOSED_HOURS = mean_hours(CLOSED_DURATION)
+
+PRIORITY_COUNTS = {
+    f"{priority.level.lower()}_incidents": rows_with("priority_level", priority.level)
+    for priority in vocabulary.PRIORITIES
+}
+CATEGORY_COUNTS = {
+    f"{label.lower()}_incidents": rows_with("category", name) for label, name in vocabulary.MAIN_CATEGORIES.items()
+}
 
-
-def urgent_rows() -> Column:
-    """Aggregate: how many rows have critical or high priority."""
-    return F.count_if(F.col("priority_level").isin(*URGENT_LEVELS))
-
-
-def sla_met_rows() -> Column:
-    """Aggregate: how many rows were resolved within their target."""
-    return rows_with("sla_status", MET)
-
-
-def sla_applicable_rows() -> Column:
-    """Aggregate: how many rows have a resolution time to hold against a target."""
-    return F.count_if(F.col("sla_status") != UNKNOWN)
-
-
-def sla_compliance() -> Column:
-    """Aggregate: the percentage of applicable rows that met their SLA."""
-    return percentage(sla_met_rows(), sla_applicable_rows())
-
-
-def priority_counts(levels: Sequence[str]) -> dict[str, Column]:
-    """Aggregates: one `<level>_incidents` count for each of the priority levels."""
-    return {f"{level.lower()}_incidents": rows_with("priority_level", level) for level in levels}
+MART_PERCENTILES = {"median_resolution_time_hours": 0.5, "p90_resolution_time_hours": 0.9}
 
 
-def category_counts() -> dict[str, Column]:
-    """Aggregates: one `<label>_incidents` count for each main category."""
-    return {f"{label.lower()}_incidents": rows_with("category", name) for label, name in MAIN_CATEGORIES.items()}
+def large_enough(tickets: str) -> str:
+    """Whether a group with that many tickets has rates that mean something."""
+    return f"({tickets} >= {vocabulary.MIN_GROUP_TICKETS})"
 
 
 def with_hour_percentiles(
-    figures: DataFrame, rows: DataFrame, keys: Sequence[str], micros: Column, fractions: Mapping[str, float]
+    figures: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    micros: str = CLOSED_DURATION,
 ) -> DataFrame:
     """Add to the `figures` of each group exact percentiles, in hours, of a duration of its `rows`."""
     joined = join_on_keys(figures, exact_percentiles(rows, keys, micros, fractions), keys, "left")
-    return joined.withColumns({name: to_hours(name) for name in fractions})
+    return derive(joined, **{name: to_hours(name) for name in fractions})

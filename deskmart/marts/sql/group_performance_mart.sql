@@ -8,7 +8,8 @@ SELECT
     high_incidents: count(*) FILTER (priority_rank = 2),
     high_priority_workload_pct: (round(avg(1e4 * (priority_rank <= 2)::INT)) / 100)::DECIMAL(18, 2),
     primary_specialization: ['Software', 'Hardware', 'Workstation', 'Network'][list_grade_up([
-        -count(*) FILTER (main = 1), -count(*) FILTER (main = 2), -count(*) FILTER (main = 3), -count(*) FILTER (main = 4)
+        -count(*) FILTER (main = 1), -count(*) FILTER (main = 2),
+        -count(*) FILTER (main = 3), -count(*) FILTER (main = 4)
     ])[1]],
     software_incidents: count(*) FILTER (main = 1),
     hardware_incidents: count(*) FILTER (main = 2),

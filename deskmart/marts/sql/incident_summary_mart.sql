@@ -3,7 +3,9 @@ WITH speed_scale(up_to, label) AS (
            ('infinity'::DOUBLE, '> 1 week')
 ),
 aged AS (
-    SELECT *, if(current_state IN ('New', 'In Progress', 'On Hold'), date_sub('day', created_at, refreshed_at), NULL) AS age
+    SELECT
+        *,
+        age: if(current_state IN ('New', 'In Progress', 'On Hold'), date_sub('day', created_at, refreshed_at), NULL)
     FROM $staging_incidents
 )
 SELECT

@@ -2,18 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.defaults import AS_OF
 from deskmart.functions import rules
-from deskmart.functions.times import moment
+from deskmart.functions.expressions import literal
+from deskmart.operators.combine import derive
 from deskmart.sources.inputs import read_raw_tickets
 from deskmart.sources.schemas import TICKET_COLUMNS
 from deskmart.vocabulary import WORKDAY_HOURS
 
 STAGING_VIEW = "staging_incidents"
 
+# Whether a raw row has the two things that every mart needs.
+IS_STAGEABLE = "(inc_number IS NOT NULL AND inc_sys_created_on IS NOT NULL)"
+
 _BUSINESS_NAMES = {name: name.removeprefix("inc_") for name in TICKET_COLUMNS} | {
     "inc_number": "incident_number",
     "inc_sys_created_on": "created_at",
@@ -21,15 +24,22 @@ _BUSINESS_NAMES = {name: name.removeprefix("inc_") for name in TICKET_COLUMNS} |
     "inc_cmdb_ci": "configuration_item",
 }
 
-CALENDAR_PARTS = {
-    "created_date": lambda time: time.cast("date"),
-    "created_year": F.year,
-    "created_month": F.month,
-    "created_week": F.weekofyear,
-    "created_day_of_week": lambda time: F.dayofweek(time) - 1,
-    "created_hour": F.hour,
+_PRIORITY_COLUMNS = {
+    "priority_level": rules.priority_level("priority"),
+    "priority_rank": rules.priority_rank("priority"),
+}
+RESOLUTION_COLUMNS = {
+    "resolution_time_business_days": f"resolution_time_hours / {WORKDAY_HOURS}",
+    "sla_status": rules.sla_status("resolution_time_hours", rules.target_hours("priority")),
+}
+CALENDAR_COLUMNS = {
+    "created_date": "date(created_at)",
+    "created_year": "year(created_date)",
+    "created_month": "month(created_date)",
+    "created_week": "weekofyear(created_date)",
+    "created_day_of_week": "dayofweek(created_date) - 1",
+    "created_hour": "hour(created_at)",
 }
-RESOLUTION_COLUMNS = ("resolution_time_hours", "resolution_time_business_days", "sla_status")
 
 # The view's columns in their published order.
 _VIEW_COLUMNS = (
@@ -37,8 +47,7 @@ _VIEW_COLUMNS = (
     "business_service",
     "category",
     "current_state",
-    "priority_level",
-    "priority_rank",
+    *_PRIORITY_COLUMNS,
     "sla_due",
     "created_at",
     "resolved_at",
@@ -49,35 +58,24 @@ _VIEW_COLUMNS = (
     "short_description",
     "close_code",
     "close_notes",
+    "resolution_time_hours",
     *RESOLUTION_COLUMNS,
-    *CALENDAR_PARTS,
+    *CALENDAR_COLUMNS,
 )
 
 
-def is_stageable() -> Column:
-    """Whether a raw row has the two things that every mart needs: a number and a creation time."""
-    return F.col("inc_number").isNotNull() & F.col("inc_sys_created_on").isNotNull()
-
-
 def stage_tickets(raw: DataFrame) -> DataFrame:
     """The stageable rows of the raw table, repeats included, with all that staging derives.
 
     Unlike the published view, these rows still have the `priority` text as it was exported.
     """
-    hours, created = F.col("resolution_time_hours"), F.col("created_at")
-    derived = {
-        "priority_level": rules.priority_level("priority"),
-        "priority_rank": rules.priority_rank("priority"),
-        "resolution_time_business_days": hours / WORKDAY_HOURS,
-        "sla_status": rules.sla_status(hours, rules.target_hours("priority")),
-        **{name: part(created) for name, part in CALENDAR_PARTS.items()},
-    }
-    return raw.where(is_stageable()).withColumnsRenamed(_BUSINESS_NAMES).withColumns(derived)
+    renamed = raw.where(IS_STAGEABLE).withColumnsRenamed(_BUSINESS_NAMES)
+    return derive(renamed, **_PRIORITY_COLUMNS, **RESOLUTION_COLUMNS, **CALENDAR_COLUMNS)
 
 
 def publish_staging_view(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Define the view `staging_incidents` over `raw` in this session, and return its rows."""
-    rows = stage_tickets(raw).select(*_VIEW_COLUMNS, moment(as_of).alias("refreshed_at"))
+    rows = stage_tickets(raw).selectExpr(*_VIEW_COLUMNS, f"{literal(as_of)} AS refreshed_at")
     rows.createOrReplaceTempView(STAGING_VIEW)
     return raw.sparkSession.table(STAGING_VIEW)
 

@@ -1,25 +1,43 @@
-"""Small ways of putting frames together."""
+"""Short forms for shaping frames with SQL expressions, and small ways of putting frames together."""
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from deskmart.functions.expressions import struct_of
 from deskmart.functions.ratios import percentage
 
-KEY = "_key"
 
+def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add the named columns, or replace those that exist. Each may use the ones added before it."""
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
 
-def packed(keys: Sequence[str]) -> Column:
-    """Key columns as one value that is never null and in which null equals null."""
-    return F.struct(*keys) if keys else F.lit(0)
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """One row per group: its `keys`, then the named aggregates. Without keys, always one row."""
+    named = (F.expr(f"{measure} AS `{name}`") for name, measure in measures.items())
+    return rows.groupBy(*map(F.expr, keys)).agg(*named)
+
+
+def constant_rows(spark: SparkSession, *columns: str) -> DataFrame:
+    """One row of constants, or several if a column explodes an array."""
+    return spark.range(0, 1, numPartitions=1).selectExpr(*columns)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows under the given schema."""
+    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return constant_rows(spark, *nulls).limit(0)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join the way `groupBy` compares: a null key is a value of its own and finds its partner."""
-    keyed_right = right.withColumn(KEY, packed(keys)).drop(*keys)
-    return left.withColumn(KEY, packed(keys)).join(keyed_right, KEY, how).drop(KEY)
+    partners = {key: f"_partner_{key}" for key in keys}
+    matches = " AND ".join(f"{key} <=> {partner}" for key, partner in partners.items())
+    return left.join(right.withColumnsRenamed(partners), F.expr(matches), how).drop(*partners.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,41 +45,36 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **measures: Column) -> DataFrame:
-    """One row per group: its `keys`, then the named aggregates. Without keys, always one row."""
-    return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
-
-
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Column) -> DataFrame:
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: str) -> DataFrame:
     """Each group's greatest row by `order`, then by its other columns; null is least.
 
-    This is an aggregation, not a window: each task passes on one candidate per group, and it
-    works on streams too. Any `measures` of the group are added to the row.
+    This is an aggregation, not a window: each task passes on one candidate per group. Any
+    `measures` of the group are added to the row.
     """
     others = [name for name in rows.columns if name not in {*keys, *order}]
-    winners = aggregate(rows, keys, _row=F.max(F.struct(*order, *others)), **measures)
-    return winners.select(*(name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns), *measures)
+    winners = aggregate(rows, keys, _row=f"max({struct_of(*order, *others)})", **measures)
+    return winners.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns), *measures)
 
 
-def overall(rows: DataFrame, measure: Column) -> Column:
-    """One aggregate over all of `rows`, usable as a constant in another query."""
-    return rows.agg(measure).scalar()
+def with_overall(rows: DataFrame, source: DataFrame, /, **measures: str) -> DataFrame:
+    """Add to every row the named aggregates over all of `source`."""
+    return rows.withColumns({name: source.selectExpr(measure).scalar() for name, measure in measures.items()})
+
+
+def with_share(counts: DataFrame, count: str, name: str) -> DataFrame:
+    """Add each row's percentage of the column total, without gathering the rows in one window."""
+    with_total = with_overall(counts, counts, _total=f"sum({count})")
+    return with_total.selectExpr(*counts.columns, f"{percentage(count, '_total')} AS {name}")
 
 
 def side_by_side(totals: Iterable[DataFrame]) -> DataFrame:
     """One row with the columns of all `totals`, each of which has at most one row."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
-    return aggregate(stacked, [], **{name: F.max(name) for name in stacked.columns})
+    return aggregate(stacked, [], **{name: f"max({name})" for name in stacked.columns})
 
 
 def placed_after(rows: DataFrame, /, **followers: Iterable[str]) -> DataFrame:
     """Reorder columns, so that each named one is directly followed by those given for it."""
     moved = {name for names in followers.values() for name in names}
     anchors = [name for name in rows.columns if name not in moved]
-    return rows.select(*(name for anchor in anchors for name in (anchor, *followers.get(anchor, ()))))
-
-
-def with_share(counts: DataFrame, count: str, name: str) -> DataFrame:
-    """Add each row's percentage of the column total, without gathering the rows in one window."""
-    with_total = counts.withColumn(name, overall(counts, F.sum(count)))
-    return with_total.withColumn(name, percentage(count, name))
+    return rows.selectExpr(*(name for anchor in anchors for name in (anchor, *followers.get(anchor, ()))))

@@ -6,9 +6,9 @@ dozen passes, each cheaper than the last. The idea follows Bögeholz, Brand and
 "In-database connected component analysis" (2020).
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from deskmart.operators.combine import aggregate, join_on_keys
 from deskmart.session import materialize
 
 
@@ -22,24 +22,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
+        for end, other_end in ("ab", "ba"):
+            edges = edges.join(leaders.toDF(end, "leader"), end).selectExpr(f"leader AS {end}", other_end)
         edges = _simplified(edges)
 
-    labels = contractions.pop() if contractions else edges.toDF("node", "component")
+    labels = contractions.pop() if contractions else edges
     for leaders in reversed(contractions):
-        labels = (
-            leaders.toDF("node", "leader")
-            .join(labels.toDF("leader", "component"), "leader", "left")
-            .select("node", F.coalesce("component", "leader"))
-        )
+        merged_later = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labels = merged_later.selectExpr("node", "coalesce(component, leader)")
     return labels.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops, cut loose from its lineage."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -48,11 +44,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     The second step collapses a whole star at once, which matters for very busy nodes.
     """
 
-    def luck(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    def luck(node: str) -> str:
+        return f"xxhash64({seed}, {node})"
 
-    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    choices = both_ways.groupBy("node").agg(F.min_by("neighbour", F.struct(luck("neighbour"), "neighbour")))
-    steps = choices.toDF("node", "first").join(choices.toDF("first", "second"), "first")
-    leader = F.when(luck("first") <= luck("second"), F.col("first")).otherwise(F.col("second"))
-    return steps.select("node", leader.alias("leader"))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    choices = aggregate(both_ways, ["node"], near=f"min(struct({luck('neighbour')}, neighbour)).neighbour")
+    steps = join_on_keys(choices, choices.toDF("near", "far"), ["near"])
+    return steps.selectExpr("node", f"if({luck('near')} <= {luck('far')}, near, far) AS leader")

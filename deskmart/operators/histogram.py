@@ -1,33 +1,28 @@
 """Histograms of whole numbers, in integer arithmetic so that a value on an edge never strays."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from deskmart.functions.times import quotient
 from deskmart.operators.combine import aggregate
 
 
-def equal_width_histogram(rows: DataFrame, value: Column, bins: int) -> DataFrame:
-    """Columns `bin` (from 1), `start`, `end` and `count`, for all bins between the extreme values.
+def equal_width_histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
+    """Columns `bin` (from 1), `low`, `high` and `size`, for all bins between the extreme values.
 
     A value on an inner edge falls into the higher bin and the greatest into the last. If all
     values are equal there is one bin, and without values there is none.
     """
-    values = rows.select(value.alias("value")).where(F.col("value").isNotNull())
-    low, high = values.agg(F.min("value"), F.max("value")).first()
-    if low is None:
-        low, high, bins = 0, 0, 0
-    elif low == high:
+    values = rows.selectExpr(f"{value} AS value").where("value IS NOT NULL")
+    [(least, width)] = values.selectExpr("min(value)", "max(value) - min(value)").collect()
+    if least is None:
+        least, width, bins = 0, 0, 0
+    elif width == 0:
         bins = 1
 
-    index = F.least(quotient((F.col("value") - low).cast("decimal(19,0)") * bins, max(high - low, 1)), F.lit(bins - 1))
-    every_bin = rows.sparkSession.range(0, bins, numPartitions=1).withColumn("count", F.lit(0))
-    counts = aggregate(every_bin.union(values.select(index, F.lit(1))), ["id"], count=F.sum("count"))
-
-    def edge(number: Column) -> Column:
-        return low + number * float(high - low) / bins
-
-    number = F.col("id") + 1
-    return counts.select(
-        number.cast("int").alias("bin"), edge(number - 1).alias("start"), edge(number).alias("end"), "count"
+    index = f"least(div(cast(value - ({least}) AS decimal(19,0)) * {bins}, {max(width, 1)}), {bins - 1})"
+    every_bin = rows.sparkSession.range(0, bins, numPartitions=1).selectExpr("id", "0 AS size")
+    return aggregate(every_bin.union(values.selectExpr(index, "1")), ["id"], size="sum(size)").selectExpr(
+        "int(id + 1) AS bin",
+        f"{least} + id * {width}D / {max(bins, 1)} AS low",
+        f"{least} + (id + 1) * {width}D / {max(bins, 1)} AS high",
+        "size",
     )

@@ -1,19 +1,20 @@
 """Sparse linear systems x = c + W·x, as they arise from absorbing Markov chains.
 
-Block Jacobi iteration: the unknowns are cut into blocks of bounded size, each task solves its
-block exactly given the other blocks' last values, and sweeps repeat until nothing moves. Loops
-inside a block, which would slow a plain iteration to a crawl, cost no extra sweeps.
+Block Jacobi iteration: the unknowns are cut into blocks of bounded size, and each task solves its
+block exactly. What the new values add to other blocks is passed on and solved for in the next
+sweep, until nothing is left to pass on. Loops inside a block, which would slow a plain iteration
+to a crawl, cost no extra sweeps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.functions.times import quotient
+from deskmart.operators.combine import aggregate, union_all
 from deskmart.operators.ordering import with_position
 from deskmart.session import materialize
 
-# A block is solved as a dense matrix; this size takes 32 MB.
-BLOCK_SIZE = 2048
+# A block is solved as a dense matrix; this size takes 8 MB.
+BLOCK_SIZE = 1024
 _TOLERANCE = 1e-13
 
 
@@ -26,51 +27,45 @@ def solve_fixed_point(
     since tight loops form among them. `terms` has `name`, `other` and `weight`, one row per
     pair. An `other` that is no unknown has the value 0.
     """
-    numbered = with_position(unknowns, [], [F.desc("traffic"), "name"])
-    index = F.col("position") - 1
-    placed = materialize(
-        numbered.select(
-            "name", "constant", quotient(index, block_size).alias("block"), (index % block_size).alias("slot")
-        )
-    )
-    places = placed.select("name", "block", "slot")
-    linked = materialize(terms.join(places, "name").join(places.toDF("other", "other_block", "other_slot"), "other"))
-    same_block = F.col("block") == F.col("other_block")
-    inner = linked.where(same_block).select("block", "slot", "other_slot", "weight")
-    outer = linked.where(~same_block).select("name", "other", "weight")
+    numbered = materialize(with_position(unknowns, [], [F.desc("traffic"), "name"], "id"))
+    ids = numbered.select("name", "id")
+    linked = terms.join(ids, "name").join(ids.toDF("other", "other_id"), "other")
+    linked = materialize(linked.select("id", "other_id", "weight"))
+    same_block = f"div(id - 1, {block_size}) = div(other_id - 1, {block_size})"
+    inner, outer = linked.where(same_block), linked.where(f"NOT {same_block}")
 
-    values = _solve_blocks(placed, inner)
-    if outer.isEmpty():
-        return values
-    values = materialize(values)
-    for _ in range(max_sweeps):
-        inflow = (
-            outer.join(values.toDF("other", "value"), "other")
-            .groupBy("name")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
-        )
-        constant = F.col("constant") + F.coalesce("inflow", F.lit(0.0))
-        updated = materialize(_solve_blocks(placed.join(inflow, "name", "left").withColumn("constant", constant), inner))
-        moved = F.abs(F.col("value") - F.col("before")) > _TOLERANCE * (1 + F.abs("value"))
-        if updated.join(values.toDF("name", "before"), "name").where(moved).isEmpty():
-            return updated
-        values = updated
-    raise ArithmeticError(f"no convergence after {max_sweeps} sweeps; allow more sweeps or larger blocks")
+    gains = [materialize(_solve_blocks(numbered.select("id", "constant"), inner, block_size))]
+    settled = outer.isEmpty()
+    while not settled:
+        if len(gains) > max_sweeps:
+            raise ArithmeticError(f"no convergence after {max_sweeps} sweeps; allow more sweeps or larger blocks")
+        passed_on = outer.join(gains[-1].toDF("other_id", "gain"), "other_id")
+        constants = aggregate(passed_on, ["id"], constant="sum(weight * gain)")
+        gains.append(materialize(_solve_blocks(constants, inner, block_size)))
+        settled = gains[-1].where(f"abs(gain) > {_TOLERANCE}").isEmpty()
+    values = aggregate(union_all(gains), ["id"], value="sum(gain)")
+    return ids.join(values, "id", "left").selectExpr("name", "coalesce(value, 0) AS value")
 
 
-def _solve_blocks(placed: DataFrame, inner: DataFrame) -> DataFrame:
+def _solve_blocks(constants: DataFrame, inner: DataFrame, size: int) -> DataFrame:
+    """The `gain` of each `id` from these constants, through the terms inside its block."""
+
     # Defined here so that it travels to the executors whole and they need not import this package.
-    def solve(unknowns, terms):
+    def solve(block, given, terms):
         import numpy
         import pyarrow
 
-        slots = unknowns["slot"].to_numpy()
-        matrix = numpy.identity(len(slots))
-        matrix[terms["slot"].to_numpy(), terms["other_slot"].to_numpy()] -= terms["weight"].to_numpy()
-        constants = numpy.empty(len(slots))
-        constants[slots] = unknowns["constant"].to_numpy()
-        return pyarrow.table({"name": unknowns["name"], "value": numpy.linalg.solve(matrix, constants)[slots]})
+        first_id = block[0].as_py() * size + 1
+        matrix, right_side = numpy.identity(size), numpy.zeros(size)
+        matrix[terms["id"].to_numpy() - first_id, terms["other_id"].to_numpy() - first_id] -= terms["weight"].to_numpy()
+        right_side[given["id"].to_numpy() - first_id] = given["constant"].to_numpy()
+        gains = numpy.linalg.solve(matrix, right_side)
+        slots = numpy.flatnonzero(gains)
+        return pyarrow.table({"id": slots + first_id, "gain": gains[slots]})
+
+    def by_block(rows: DataFrame):
+        # Every column gets a new identity, because both sides of the cogroup descend from one frame.
+        renewed = (f"{name} AS {name}" for name in rows.columns)
+        return rows.selectExpr(f"div(id - 1, {size}) AS block", *renewed).groupBy("block")
 
-    # New column identities on one side, because both sides descend from `placed`.
-    blocks = placed.select(*(F.col(name).alias(name) for name in ("name", "constant", "block", "slot")))
-    return blocks.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(solve, "name string, value double")
+    return by_block(constants).cogroup(by_block(inner)).applyInArrow(solve, "id bigint, gain double")

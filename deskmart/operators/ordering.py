@@ -1,11 +1,10 @@
 """Neighbours, running totals and positions within a key, without one task per key.
 
-A plain window sorts all rows of a key in one task. These operators cut a key's rows into
-*spans*, consecutive stretches of the order such as the hours of a timeline, work on every span
-in parallel, and pass only a row or two per span on to stitch the spans together.
+A plain window sorts all rows of a key in one task. `in_spans` cuts the rows into consecutive
+stretches of even size. Given such rows, the operators work on all spans in parallel and pass only
+a row or two per span on to stitch them together. Given other rows, they are plain windows.
 
-A `span` column must never be null and never decrease along `order`, and `order` must leave no
-ties within a key.
+`order` must leave no ties within a key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,74 +12,78 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmart.operators.combine import KEY, aggregate, packed
+from deskmart.operators.combine import aggregate, derive, join_on_keys
 from deskmart.session import materialize
 
-_SPAN = "_span"
+SPAN = "_span"
 
+Order = Sequence[Column | str]
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], span: Column, columns: Sequence[str]
-) -> DataFrame:
-    """Add `previous` and `following`: structs of the adjacent rows' `columns`, null at the ends."""
+
+def in_spans(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add the column `SPAN`, which never decreases along `keys` and `order`.
+
+    Spark's range partitioning finds spans of even size, even among masses of equal times or
+    scores. It may find other ones next time, so they are materialized for all readers to share.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SPAN, F.spark_partition_id()))
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+    """Add `previous` and `next`: structs of the adjacent rows' `columns`, null at the ends."""
     payload = F.struct(*columns)
-    inside = Window.partitionBy(*keys, _SPAN).orderBy(*order)
-    local = rows.withColumn(_SPAN, span).withColumns(
-        {"previous": F.lag(payload).over(inside), "following": F.lead(payload).over(inside)}
-    )
+    inside = Window.partitionBy(*_stretch(rows, keys)).orderBy(*order)
+    local = rows.withColumns({"previous": F.lag(payload).over(inside), "next": F.lead(payload).over(inside)})
+    if SPAN not in rows.columns:
+        return local
+
     # The first and last rows of all spans of a key meet; the others stay spread out.
-    interior = F.col("previous").isNotNull() & F.col("following").isNotNull()
-    across = Window.partitionBy(*keys, F.when(interior, F.col(_SPAN))).orderBy(*order)
+    meeting = F.expr(f"if(previous IS NULL OR next IS NULL, NULL, {SPAN})")
+    across = Window.partitionBy(*keys, meeting).orderBy(*order)
     return local.withColumns(
         {
             "previous": F.coalesce("previous", F.lag(payload).over(across)),
-            "following": F.coalesce("following", F.lead(payload).over(across)),
+            "next": F.coalesce("next", F.lead(payload).over(across)),
         }
-    ).drop(_SPAN)
+    )
 
 
-def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], span: Column, amounts: Mapping[str, Column]
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, /, **amounts: str) -> DataFrame:
     """Add, under each name in `amounts`, the sum of that amount up to and including the row."""
-    spanned = rows.withColumns({KEY: packed(keys), _SPAN: F.coalesce(span, F.lit(0))})
-    carried = {name: f"_carried_{name}" for name in amounts}
-
-    totals = spanned.groupBy(KEY, _SPAN).agg(*(F.sum(amounts[name]).alias(carried[name]) for name in amounts))
-    earlier = Window.partitionBy(KEY).orderBy(_SPAN).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in carried.values()})
+    stretch = _stretch(rows, keys)
+    inside = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumns({name: F.expr(f"sum({amount})").over(inside) for name, amount in amounts.items()})
+    if SPAN not in rows.columns:
+        return local
 
-    inside = Window.partitionBy(KEY, _SPAN).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        spanned.join(offsets, [KEY, _SPAN])
-        .withColumns({name: F.col(carried[name]) + F.sum(amounts[name]).over(inside) for name in amounts})
-        .drop(KEY, _SPAN, *carried.values())
-    )
+    carried = {name: f"_carried_{name}" for name in amounts}
+    spans = aggregate(rows, stretch, **{carried[name]: f"sum({amount})" for name, amount in amounts.items()})
+    earlier = Window.partitionBy(*keys).orderBy(SPAN).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.withColumns({name: F.sum(name).over(earlier) for name in carried.values()})
+    # Only a key that began in an earlier span carries anything over, which leaves one row per span.
+    offsets = F.broadcast(offsets.dropna(how="all", subset=list(carried.values())))
+    totals = {name: f"{name} + coalesce({carried[name]}, 0)" for name in amounts}
+    return derive(join_on_keys(local, offsets, stretch, "left"), **totals).drop(*carried.values())
 
 
 def with_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    name: str = "position",
-    cumulative: Mapping[str, Column] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position", /, **cumulative: str
 ) -> DataFrame:
-    """Number each key's rows from 1 in any `order`, and add the running totals in `cumulative`.
-
-    Spark's range partitioning picks spans of even size, even among masses of equal scores. It
-    picks them from a sample, so they are materialized: every reader must see the same ones.
-    """
-    spread = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SPAN, F.spark_partition_id()))
-    return with_running_totals(spread, keys, order, F.col(_SPAN), {name: F.lit(1), **(cumulative or {})})
+    """Number each key's rows from 1 in `order`, and add the running totals in `cumulative`."""
+    return with_running_totals(in_spans(rows, keys, order), keys, order, **{name: "1"}, **cumulative).drop(SPAN)
 
 
-def with_ranks(rows: DataFrame, key: str, scores: Mapping[str, Column]) -> DataFrame:
+def with_ranks(rows: DataFrame, key: str, scores: Mapping[str, str]) -> DataFrame:
     """Number all rows from 1 once per score: lowest first, nulls last, ties by the unique `key`.
 
     The scores must have one type, because all rankings share a single sort.
     """
     rows = materialize(rows)
-    scored = rows.withColumns(dict(scores)).unpivot(key, list(scores), "ranking", "score")
+    scored = derive(rows, **scores).unpivot(key, list(scores), "ranking", "score")
     placed = with_position(scored, ["ranking"], [F.asc_nulls_last("score"), key])
-    ranks = {name: F.max(F.when(F.col("ranking") == name, F.col("position"))) for name in scores}
+    ranks = {name: f"max(if(ranking = '{name}', position, NULL))" for name in scores}
     return rows.join(aggregate(placed, [key], **ranks), key)
+
+
+def _stretch(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [*keys, SPAN] if SPAN in rows.columns else list(keys)

@@ -1,67 +1,56 @@
 """Exact, linearly interpolated percentiles for groups of any size.
 
-Spark's `percentile` holds every distinct value of a group in one task's memory. Here values are
-first counted in narrow bands. The band counts alone tell which bands hold the wanted ranks, and
-only those few are put in order.
+Spark's `percentile` holds every distinct value of a group in one task's memory. Here a first pass
+only counts the values in narrow bands. These counts tell which bands hold the wanted ranks, and a
+second pass puts just those few bands in order.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from deskmart.operators.combine import KEY, packed
+from deskmart.functions.expressions import ROWS
+from deskmart.operators.combine import aggregate, derive, join_on_keys
+from deskmart.operators.skew import broadcast_if_small
+from deskmart.session import materialize
 
-# Bands grow with the value: each is a thousandth as wide as its distance from zero. A group
-# therefore has at most 45,000 bands on either side of zero, however many rows it has.
-_BANDS_PER_E_FOLD = 1024
+# Bands grow with the value: each is 0.8% as wide as its distance from zero. A group therefore has
+# at most 5,600 bands on either side of zero, however many rows it has.
+_BAND = "floor(signum(value) * log1p(abs(double(value))) * 128)"
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]) -> DataFrame:
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group with non-null values: `keys` and one double per entry of `fractions`.
 
     `value` is a whole number, such as a duration in microseconds.
     """
-    values = (
-        rows.select(packed(keys).alias(KEY), value.alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(KEY, "value")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("band", _band(F.col("value")))
-    )
-    bands = values.groupBy(KEY, "band").agg(F.sum("rows").alias("rows"))
-    group = Window.partitionBy(KEY)
-    located = bands.withColumns(
-        {"first_rank": _rows_before(group.orderBy("band")), "group_rows": F.sum("rows").over(group)}
-    )
-    positions = {name: (F.col("group_rows") - 1) * fraction for name, fraction in fractions.items()}
-    wanted = located.where(reduce(or_, (_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values())))
-
-    in_band = Window.partitionBy(KEY, "band").orderBy("value")
-    ranked = values.join(wanted.drop("rows"), [KEY, "band"]).withColumn(
-        "first_rank", F.col("first_rank") + _rows_before(in_band)
-    )
-    result = ranked.groupBy(KEY).agg(*(_interpolated(at).alias(name) for name, at in positions.items()))
-    return result.select(*(F.col(KEY)[key].alias(key) for key in keys), *fractions)
-
-
-def _band(value: Column) -> Column:
-    # Declared non-null, so that the join adds no filter and both its sides share one shuffle.
-    magnitude = F.log1p(F.abs(value.cast("double")))
-    return F.coalesce(F.floor(F.signum(value) * magnitude * _BANDS_PER_E_FOLD), F.lit(0))
-
-
-def _rows_before(ordered) -> Column:
-    return F.sum("rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("rows")
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("first_rank") <= rank) & (rank < F.col("first_rank") + F.col("rows"))
-
-
-def _interpolated(position: Column) -> Column:
-    below = F.max(F.when(_holds(F.floor(position)), F.col("value")))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col("value")))
-    return below + (above - below) * F.max(position % 1)
+    values = derive(rows.selectExpr(*keys, f"{value} AS value"), band=_BAND)
+    band = [*keys, "band"]
+    positions = {name: f"((group_size - 1) * {fraction}D)" for name, fraction in fractions.items()}
+
+    # Nulls are dropped by their count of 0, because a filter on the rows would compute each value twice.
+    bands = aggregate(values, band, size="count(value)").where("size > 0")
+    located = derive(bands, first_rank=_rows_before(keys, "band"), group_size=f"sum(size) OVER ({_partition(keys)})")
+    is_wanted = " OR ".join(_holds(f"{end}({at})") for at in positions.values() for end in ("floor", "ceil"))
+    wanted = broadcast_if_small(materialize(located.where(is_wanted).drop("size")))
+
+    candidates = aggregate(join_on_keys(values, wanted, band), [*wanted.columns, "value"], size=ROWS)
+    ranked = derive(candidates, first_rank=f"first_rank + {_rows_before(band, 'value')}")
+    return aggregate(ranked, keys, **{name: _interpolated(at) for name, at in positions.items()})
+
+
+def _partition(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""
+
+
+def _rows_before(keys: Sequence[str], order: str) -> str:
+    return f"sum(size) OVER ({_partition(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - size"
+
+
+def _holds(rank: str) -> str:
+    return f"(first_rank <= {rank} AND {rank} < first_rank + size)"
+
+
+def _interpolated(position: str) -> str:
+    below, above = (f"max(if({_holds(rank)}, value, NULL))" for rank in (f"floor({position})", f"ceil({position})"))
+    return f"{below} + ({above} - {below}) * max({position} % 1)"

@@ -2,31 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from deskmart.functions.times import micros_between, time_slot
-from deskmart.operators.combine import aggregate, join_on_keys
+from deskmart.functions.expressions import struct_of
+from deskmart.functions.times import clock_micros, micros_between, slot_number
+from deskmart.operators.combine import aggregate, derive, join_on_keys
+from deskmart.operators.skew import by_load
 
 
 def with_session_opener(
-    rows: DataFrame, keys: Sequence[str], time: str, max_gap: int, columns: Sequence[str] = (), min_rows: int = 1
+    rows: DataFrame, keys: Sequence[str], time: str, max_gap: int, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows of sessions with at least `min_rows`, each with its session's first row as `opener`.
+    """The distinct rows that share a session with another, each with its session's first row as `opener`.
 
     `opener` is a struct of `time`, which must not be null, and `columns`. Neighbours in a session
-    are at most `max_gap` microseconds apart. Rows in one slot of that width always belong
-    together, so only a key's slots are put in order, never its rows.
+    are at most `max_gap` microseconds apart.
     """
-    slotted, place = rows.withColumn("_slot", time_slot(time, max_gap)), [*keys, "_slot"]
-    slots = aggregate(slotted, place, first=F.min(F.struct(time, *columns)), latest=F.max(time), rows=F.count("*"))
-
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    gap = micros_between(F.lag("latest").over(in_order), F.col("first")[time])
-    sessions = (
-        slots.withColumn("opens", F.when(F.coalesce(gap > max_gap, F.lit(True)), F.col("first")))
-        .withColumn("opener", F.last("opens", ignorenulls=True).over(in_order))
-        .withColumn("session_rows", F.sum("rows").over(Window.partitionBy(*keys, "opener")))
-        .where(F.col("session_rows") >= min_rows)
-    )
-    return join_on_keys(slotted, sessions.select(*place, "opener"), place)
+    row = struct_of(time, *columns)
+
+    def in_sessions(stretches: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Join up stretches of rows, given each one's `_first` row, `_last` time and `_size`."""
+        along = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        start = f"_first.{time}"
+        adjacent = derive(stretches, _before=f"lag(_last) OVER ({along})", _after=f"lead({start}) OVER ({along})")
+        continues = f"{micros_between('_before', start)} <= {max_gap}"
+        is_continued = f"{micros_between('_last', '_after')} <= {max_gap}"
+        opener = f"last(if({continues}, NULL, _first), true) OVER ({along} ROWS UNBOUNDED PRECEDING)"
+        return derive(adjacent.where(f"_size > 1 OR {continues} OR {is_continued}"), opener=opener)
+
+    def row_by_row(ordinary: DataFrame) -> DataFrame:
+        stretches = derive(ordinary.distinct(), _first=row, _last=time, _size="1")
+        return in_sessions(stretches, [time, *columns]).select(*rows.columns, "opener")
+
+    def slot_by_slot(busy: DataFrame) -> DataFrame:
+        """Rows in one slot of the gap's width always belong together, so only slots are put in order."""
+        place = [*keys, "_slot"]
+        slotted = derive(busy.distinct(), _slot=slot_number(clock_micros(time), max_gap))
+        slots = aggregate(slotted, place, _first=f"min({row})", _last=f"max({time})", _size="count(*)")
+        openers = in_sessions(slots, ["_slot"]).select(*place, "opener")
+        return join_on_keys(slotted, openers, place).drop("_slot")
+
+    return by_load(rows, keys, row_by_row, slot_by_slot)

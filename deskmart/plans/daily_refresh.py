@@ -5,9 +5,9 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmart.defaults import AS_OF
+from deskmart.functions.expressions import ROWS, literal
 from deskmart.functions.ratios import total
 from deskmart.ingest.raw_load import RAW_TABLE, replace_raw_table
 from deskmart.ingest.sheet_extract import REJECTED_ROWS_TABLE, stage_sheet, staged_tickets
@@ -16,7 +16,7 @@ from deskmart.marts.group_performance import GROUP_TABLE
 from deskmart.marts.incident_summary import SUMMARY_TABLE, store_summary
 from deskmart.marts.models import store_aggregates, stored_models
 from deskmart.marts.staging import publish_staging_view
-from deskmart.operators.combine import aggregate, side_by_side, union_all
+from deskmart.operators.combine import aggregate, derive, side_by_side, union_all
 from deskmart.plans.stages import RETRY_DELAY_SECONDS, Stage, run_stages
 from deskmart.quality.column_tests import run_tests
 from deskmart.quality.load_checks import DUPLICATE_NUMBERS, RESOLUTION_OUTLIERS, check_load, warn_of_findings
@@ -47,9 +47,9 @@ def refresh_stages(extract: Callable[[], DataFrame], warehouse: Warehouse, as_of
 
     def test() -> None:
         raw = warehouse.read(RAW_TABLE)
-        source = run_tests(raw, SOURCE_TESTS).withColumn("model", F.lit(RAW_TABLE))
+        source = derive(run_tests(raw, SOURCE_TESTS), model=literal(RAW_TABLE))
         outcomes = run_model_tests(stored_models(raw, warehouse, as_of)).unionByName(source)
-        for failed in warehouse.replace(TESTS_TABLE, outcomes).where(F.col("failures") > 0).collect():
+        for failed in warehouse.replace(TESTS_TABLE, outcomes).where("failures > 0").collect():
             log.warning("%s.%s fails %s %d times", failed.model, failed.column_name, failed.test_name, failed.failures)
 
     return [
@@ -74,8 +74,12 @@ def daily_refresh_run(
     run. Started again with the same input and as-of time, a failed run continues where it ended.
     """
     warehouse = Warehouse(spark, output_dir)
+
+    def extract() -> None:
+        stage_sheet(read_input(spark, data_dir, "sheet_rows"), warehouse)
+
     stages = [
-        Stage("extract", lambda: stage_sheet(read_input(spark, data_dir, "sheet_rows"), warehouse), [REJECTED_ROWS_TABLE]),
+        Stage("extract", extract, [REJECTED_ROWS_TABLE]),
         *refresh_stages(lambda: staged_tickets(warehouse), warehouse, as_of),
     ]
     run_stages(warehouse, f"sheet in {data_dir} as of {as_of}", stages, retry_delay=retry_delay)
@@ -96,38 +100,38 @@ def daily_refresh_restart(
     run_stages(warehouse, run_id, stages, stop_after)
     log.info("resumed with the stages %s", run_stages(warehouse, run_id, stages))
 
-    raw, rows = warehouse.read(RAW_TABLE), F.count("*")
+    raw = warehouse.read(RAW_TABLE)
     models = stored_models(raw, warehouse, as_of)
     accounts = {
-        "raw": (raw, rows),
-        "staging": (models.staging, rows),
-        SUMMARY_TABLE: (models.summary, rows),
+        "raw": (raw, ROWS),
+        "staging": (models.staging, ROWS),
+        SUMMARY_TABLE: (models.summary, ROWS),
         DAILY_TABLE: (models.daily, total("total_incidents")),
         GROUP_TABLE: (models.groups, total("total_assigned_incidents")),
     }
     return union_all(
-        aggregate(relation, [], relation=F.lit(name), row_count=rows, ticket_rows=tickets)
+        aggregate(relation, [], relation=literal(name), row_count=ROWS, ticket_rows=tickets)
         for name, (relation, tickets) in accounts.items()
     )
 
 
 def _run_report(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    raw, rows = warehouse.read(RAW_TABLE), F.count("*")
+    raw = warehouse.read(RAW_TABLE)
     models = stored_models(raw, warehouse, as_of)
     findings = {
-        column: total(F.when(F.col("check_name") == check, F.col("found")))
+        column: total("found", where=f"check_name = {literal(check)}")
         for column, check in {"duplicate_numbers": DUPLICATE_NUMBERS, "outlier_rows": RESOLUTION_OUTLIERS}.items()
     }
     counts = side_by_side(
         [
-            aggregate(warehouse.read(REJECTED_ROWS_TABLE), [], rejected_rows=rows),
-            aggregate(raw, [], raw_rows=rows),
+            aggregate(warehouse.read(REJECTED_ROWS_TABLE), [], rejected_rows=ROWS),
+            aggregate(raw, [], raw_rows=ROWS),
             aggregate(warehouse.read(CHECKS_TABLE), [], **findings),
-            aggregate(models.staging, [], staging_rows=rows),
-            aggregate(models.summary, [], summary_rows=rows),
-            aggregate(models.daily, [], daily_rows=rows),
-            aggregate(models.groups, [], group_rows=rows),
+            aggregate(models.staging, [], staging_rows=ROWS),
+            aggregate(models.summary, [], summary_rows=ROWS),
+            aggregate(models.daily, [], daily_rows=ROWS),
+            aggregate(models.groups, [], group_rows=ROWS),
             aggregate(models.daily, [], closed_incidents=total("incidents_closed")),
         ]
     )
-    return counts.select((F.col("rejected_rows") + F.col("raw_rows")).alias("extracted_rows"), "*")
+    return counts.selectExpr("rejected_rows + raw_rows AS extracted_rows", "*")

@@ -37,22 +37,25 @@ def run_stages(
     if stop_after is not None and stop_after not in (stage.name for stage in stages):
         raise ValueError(f"there is no stage {stop_after!r}")
     finished, ran = _finished_earlier(warehouse, run_id, stages), []
-    warehouse.save_note(PROGRESS_NOTE, {"run": run_id, "finished": finished})
+    warehouse.notes.save(PROGRESS_NOTE, {"run": run_id, "finished": finished})
     for stage in stages[len(finished) :]:
         if stop_after in (*finished, *ran):
             break
         _run_with_one_retry(stage, retry_delay)
         ran.append(stage.name)
-        warehouse.save_note(PROGRESS_NOTE, {"run": run_id, "finished": [*finished, *ran]})
+        warehouse.notes.save(PROGRESS_NOTE, {"run": run_id, "finished": [*finished, *ran]})
     return ran
 
 
 def _finished_earlier(warehouse: Warehouse, run_id: str, stages: Sequence[Stage]) -> list[str]:
-    progress = warehouse.load_note(PROGRESS_NOTE)
+    progress = warehouse.notes.load(PROGRESS_NOTE)
     if not progress or progress["run"] != run_id or stages[-1].name in progress["finished"]:
         return []
-    intact = takewhile(lambda stage: stage.name in progress["finished"] and all(map(warehouse.has, stage.tables)), stages)
-    return [stage.name for stage in intact]
+
+    def is_intact(stage: Stage) -> bool:
+        return stage.name in progress["finished"] and all(map(warehouse.has, stage.tables))
+
+    return [stage.name for stage in takewhile(is_intact, stages)]
 
 
 def _run_with_one_retry(stage: Stage, delay: float) -> None:

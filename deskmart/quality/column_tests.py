@@ -1,4 +1,4 @@
-"""Tests of single columns, declared in code, and a runner that counts the failures of each."""
+"""Tests of single columns, and a runner that counts the failures of each."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -6,21 +6,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions.expressions import ROWS
 from deskmart.functions.rules import check_status
-from deskmart.operators.combine import union_all
+from deskmart.functions.text import fingerprint
+from deskmart.operators.combine import aggregate, derive, union_all
 
 
 class ColumnTest(NamedTuple):
-    """A test of one column. Rows fail where `passes` is false; without it, repeated values fail."""
+    """A test of one column. Rows fail where `fails` is true; without it, repeated values fail."""
 
     column: str
     name: str
-    passes: Callable[[Column], Column] | None
+    fails: Callable[[Column], Column] | None
 
 
 def not_null(column: str) -> ColumnTest:
     """Fails for each null. Empty text is not null."""
-    return ColumnTest(column, "not_null", lambda value: value.isNotNull())
+    return ColumnTest(column, "not_null", F.isnull)
 
 
 def unique(column: str) -> ColumnTest:
@@ -30,38 +32,44 @@ def unique(column: str) -> ColumnTest:
 
 def accepted_values(column: str, accepted: Sequence[str]) -> ColumnTest:
     """Fails for each row with a value outside the list. Nulls pass."""
-    return ColumnTest(column, "accepted_values", lambda value: value.isNull() | value.isin(*accepted))
+    return ColumnTest(column, "accepted_values", lambda value: F.isnotnull(value) & ~value.isin(*accepted))
 
 
 def in_range(column: str, low: float, high: float | None = None) -> ColumnTest:
     """Fails for each row with a value below `low` or above `high`. Nulls pass."""
-    return ColumnTest(column, "range", lambda value: value >= low if high is None else value.between(low, high))
+    return ColumnTest(column, "range", lambda value: value < low if high is None else (value < low) | (value > high))
 
 
 def expression_is_true(column: str, expression: str, condition: str = "true") -> ColumnTest:
     """Fails for each row that meets the SQL `condition` and makes the SQL `expression` false."""
-    return ColumnTest(column, "expression_is_true", lambda _: F.when(F.expr(condition), F.expr(expression)))
+    return ColumnTest(column, "expression_is_true", lambda _: F.expr(f"({condition}) AND NOT ({expression})"))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The values of a column that stand on more than one row; all nulls count as one value."""
-    return rows.groupBy(column).count().where(F.col("count") > 1)
+    """One row for each value of a column that stands on several rows; all nulls count as one value."""
+    value = fingerprint(column) if dict(rows.dtypes)[column] == "string" else column
+    return aggregate(rows, [f"{value} AS value"], copies=ROWS).where("copies > 1")
 
 
 def run_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
-    """One row per test: `column_name`, `test_name`, `failures`, `status`.
+    """One row per test: `column_name`, `test_name`, `failures`, `status`."""
+    return derive(count_failures(rows, tests).drop("test_no"), status=check_status("failures", "fail"))
+
+
+def count_failures(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
+    """One row per test: its `test_no` from 0, `column_name`, `test_name` and `failures`.
 
     All tests that look at one row at a time share a single pass over `rows`.
     """
-    row_tests = [_outcome(test, F.count_if(~test.passes(F.col(test.column)))) for test in tests if test.passes]
-    passes = [rows.agg(F.array(*row_tests).alias("outcomes"))] if row_tests else []
-    for test in tests:
-        if test.passes is None:
-            repeated = repeated_values(rows.where(F.col(test.column).isNotNull()), test.column)
-            passes.append(repeated.agg(F.array(_outcome(test, F.count("*"))).alias("outcomes")))
-    return union_all(passes).select(F.inline("outcomes")).withColumn("status", check_status("failures", "fail"))
-
-
-def _outcome(test: ColumnTest, failures: Column) -> Column:
-    names = F.lit(test.column).alias("column_name"), F.lit(test.name).alias("test_name")
-    return F.struct(*names, failures.alias("failures"))
+    row_tests, passes = [], []
+    for number, test in enumerate(tests):
+        label = map(F.lit, (number, test.column, test.name))
+        if test.fails:
+            row_tests.append(F.struct(*label, F.count_if(test.fails(rows[test.column]))))
+        else:
+            repeated = repeated_values(rows.where(F.isnotnull(test.column)), test.column)
+            passes.append(repeated.agg(F.array(F.struct(*label, F.expr(ROWS)))))
+    if row_tests:
+        passes.append(rows.agg(F.array(*row_tests)))
+    outcomes = union_all(one_pass.toDF("outcomes") for one_pass in passes)
+    return outcomes.selectExpr("inline(outcomes) AS (test_no, column_name, test_name, failures)")

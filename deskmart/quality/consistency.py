@@ -3,15 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmart.defaults import AS_OF
+from deskmart.functions.expressions import ROWS
 from deskmart.functions.ratios import total
 from deskmart.functions.rules import sla_status
-from deskmart.marts.group_performance import large_enough
+from deskmart.marts.measures import HAS_GROUP, large_enough
 from deskmart.marts.models import Models, build_models
-from deskmart.marts.staging import is_stageable, read_staged
-from deskmart.operators.combine import aggregate, side_by_side
+from deskmart.marts.staging import IS_STAGEABLE, read_staged
+from deskmart.operators.combine import aggregate, derive, side_by_side
 from deskmart.sources.inputs import read_input, read_raw_tickets
 from deskmart.sources.warehouse import Warehouse
 from deskmart.vocabulary import POLICY_IN_FORCE
@@ -19,26 +19,23 @@ from deskmart.vocabulary import POLICY_IN_FORCE
 
 def reconcile_counts(raw: DataFrame, models: Models) -> DataFrame:
     """One row with each relation's own count of tickets, and the rows it leaves out on purpose."""
-    rows, grouped = F.count("*"), F.col("assignment_group").isNotNull()
     counts = side_by_side(
         [
-            aggregate(raw, [], raw_rows=rows, dropped_rows=F.count_if(~is_stageable())),
-            aggregate(models.staging, [], staging_rows=rows),
-            aggregate(models.summary, [], summary_rows=rows),
+            aggregate(raw, [], raw_rows=ROWS, dropped_rows=f"count_if(NOT {IS_STAGEABLE})"),
+            aggregate(models.staging, [], staging_rows=ROWS),
+            aggregate(models.summary, [], summary_rows=ROWS),
             aggregate(models.daily, [], daily_total=total("total_incidents")),
             aggregate(models.groups, [], group_total=total("total_assigned_incidents")),
             aggregate(
-                models.staging.groupBy("assignment_group").count(),
+                aggregate(models.staging, ["assignment_group"], tickets=ROWS),
                 [],
-                ungrouped_rows=total(F.when(~grouped, F.col("count"))),
-                small_group_rows=total(F.when(grouped & ~large_enough("count"), F.col("count"))),
+                ungrouped_rows=total("tickets", where=f"NOT {HAS_GROUP}"),
+                small_group_rows=total("tickets", where=f"{HAS_GROUP} AND NOT {large_enough('tickets')}"),
             ),
         ]
     )
-    accounted_by_group = F.col("group_total") + F.col("ungrouped_rows") + F.col("small_group_rows")
-    claims = F.array("staging_rows", "summary_rows", "daily_total", accounted_by_group)
-    expected = F.col("raw_rows") - F.col("dropped_rows")
-    return counts.withColumn("is_consistent", F.forall(claims, lambda claim: claim == expected))
+    claims = "staging_rows", "summary_rows", "daily_total", "group_total + ungrouped_rows + small_group_rows"
+    return derive(counts, is_consistent=" AND ".join(f"{claim} = raw_rows - dropped_rows" for claim in claims))
 
 
 def incident_count_reconciliation(
@@ -55,19 +52,17 @@ def sla_logic_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     Targets are whole hours, so rows are counted by started hour first and only counts are joined.
     """
     policies = read_input(spark, data_dir, "sla_policies")
-    verdicts = read_staged(spark, data_dir).groupBy(
-        F.col("priority").alias("inc_priority"),
-        F.col("sla_status").alias("model_status"),
-        F.ceil("resolution_time_hours").alias("started_hours"),
-    )
-    compared = (
-        verdicts.count()
-        .join(policies.where(F.col("policy_name") == POLICY_IN_FORCE), "inc_priority", "left")
-        .withColumn("expected_status", sla_status("started_hours", "target_hours"))
+    verdicts = aggregate(
+        read_staged(spark, data_dir),
+        ["priority AS inc_priority", "sla_status AS model_status", "ceil(resolution_time_hours) AS started_hours"],
+        tickets=ROWS,
     )
     return aggregate(
-        compared,
+        derive(
+            verdicts.join(policies.where(policies["policy_name"] == POLICY_IN_FORCE), "inc_priority", "left"),
+            expected_status=sla_status("started_hours", "target_hours"),
+        ),
         ["inc_priority", "model_status", "expected_status"],
-        row_count=F.sum("count"),
-        agrees=F.col("model_status") == F.col("expected_status"),
+        row_count="sum(tickets)",
+        agrees="model_status = expected_status",
     )

@@ -1,54 +1,32 @@
 """Column tests that are declared as rows of a table, so that adding one needs no new code."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-from deskmart.functions.rules import check_status, first_match
-from deskmart.functions.text import fingerprint
-from deskmart.operators.combine import aggregate
-from deskmart.sources.inputs import read_input
+from pyspark.sql import DataFrame, Row, SparkSession
 
-NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
+from deskmart.functions.expressions import array_of
+from deskmart.functions.rules import check_status
+from deskmart.operators.combine import derive
+from deskmart.quality.column_tests import ColumnTest, accepted_values, count_failures, not_null, unique
+from deskmart.sources.inputs import read_input
 
 
 def apply_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """One outcome per rule. A rule that cannot be applied is `invalid` and harms no other.
 
-    The tested columns are counted by value once, whatever the number of rules; the rules are then
-    judged on these counts.
+    Rules are settings that people write and do not grow with the data. They are read first and
+    turned into the same tests that code would declare.
     """
-    column, test = F.col("column_name"), F.col("test_name")
-    text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    valid = (test.isin(NOT_NULL, UNIQUE) & column.isin(rows.columns)) | (
-        (test == ACCEPTED_VALUES) & column.isin(text_columns)
-    )
-    # At most one row per column of `rows`.
-    tested = rules.where(valid).groupBy(column).agg(F.bool_or(test != NOT_NULL)).collect()
-    counts = _value_counts(rows, dict(tested))
-
-    filled = F.col("value").isNotNull()
-    by_column = aggregate(
-        counts,
-        [column],
-        null_rows=F.sum(F.when(~filled, F.col("count"))),
-        filled_rows=F.sum(F.when(filled, F.col("count"))),
-        repeated_values=F.count_if(filled & (F.col("count") > 1)),
-    )
-    listed = rules.select("rule_id", column, F.explode("accepted").alias("value")).where(filled)
-    listed = listed.select("rule_id", F.struct(column, fingerprint("value").alias("value")).alias("entry")).distinct()
-    matched = counts.withColumn("entry", F.struct(column, "value")).join(listed, "entry")
-    by_rule = aggregate(matched, ["rule_id"], accepted_rows=F.sum("count"))
-
-    found = first_match(
-        [(test == NOT_NULL, F.col("null_rows")), (test == UNIQUE, F.col("repeated_values"))],
-        F.col("filled_rows") - F.zeroifnull("accepted_rows"),
-    )
-    return (
-        rules.join(by_column, "column_name", "left")
-        .join(by_rule, "rule_id", "left")
-        .select("rule_id", column, test, F.when(valid, F.zeroifnull(found)).alias("failures"))
-        .withColumn("status", F.when(valid, check_status("failures", "fail")).otherwise("invalid"))
-    )
+    types = dict(rows.dtypes)
+    tests = {rule.rule_id: test for rule in rules.collect() if (test := _as_test(rule, types))}
+    outcomes = rules.select("rule_id", "column_name", "test_name")
+    if tests:
+        failures = count_failures(rows, list(tests.values()))
+        by_rule = failures.selectExpr(f"bigint({array_of(tests)}[test_no]) AS rule_id", "failures")
+        outcomes = outcomes.join(by_rule, "rule_id", "left")
+    else:
+        outcomes = derive(outcomes, failures="bigint(NULL)")
+    return derive(outcomes, status=f"if(failures IS NULL, 'invalid', {check_status('failures', 'fail')})")
 
 
 def declared_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +34,12 @@ def declared_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(read_input(spark, data_dir, "raw_tickets"), read_input(spark, data_dir, "column_rules"))
 
 
-def _value_counts(rows: DataFrame, needs_values: dict[str, bool]) -> DataFrame:
-    """Rows per column and value. Where only nulls matter, all other values count as one."""
-    cells = [
-        fingerprint(F.col(name).cast("string")) if by_value else F.when(F.col(name).isNotNull(), "")
-        for name, by_value in needs_values.items()
-    ]
-    entries = F.array(*(F.struct(F.lit(name), cell) for name, cell in zip(needs_values, cells)))
-    unpivoted = rows.select(F.inline(entries.cast("array<struct<column_name: string, value: string>>")))
-    return unpivoted.groupBy("column_name", "value").count()
+def _as_test(rule: Row, types: Mapping[str, str]) -> ColumnTest | None:
+    match rule.test_name, types.get(rule.column_name):
+        case "not_null", str():
+            return not_null(rule.column_name)
+        case "unique", str():
+            return unique(rule.column_name)
+        case "accepted_values", "string":
+            return accepted_values(rule.column_name, [value for value in rule.accepted or () if value is not None])
+    return None

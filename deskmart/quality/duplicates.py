@@ -1,14 +1,13 @@
 """Incident numbers that stand on several rows: where they differ, what they distort, and a cure."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from deskmart.functions.expressions import ROWS, all_matches
 from deskmart.functions.ratios import percentage
 from deskmart.functions.text import fingerprint
 from deskmart.marts import measures
-from deskmart.marts.group_performance import with_group
-from deskmart.marts.staging import is_stageable, read_staged
-from deskmart.operators.combine import aggregate, greatest_row
+from deskmart.marts.staging import IS_STAGEABLE, read_staged
+from deskmart.operators.combine import aggregate, derive, greatest_row
 from deskmart.sources.inputs import read_input
 from deskmart.sources.schemas import FREE_TEXT_COLUMNS, TICKET_COLUMNS
 from deskmart.sources.warehouse import Warehouse
@@ -21,8 +20,8 @@ def deduplicate(tickets: DataFrame) -> DataFrame:
 
     Ties are settled by the content of the rows, so the choice never depends on their order.
     """
-    usable = tickets.where(is_stageable()).select(*TICKET_COLUMNS)
-    return greatest_row(usable, ["inc_number"], ["inc_resolved_at"], source_rows=F.count("*"))
+    usable = tickets.where(IS_STAGEABLE).selectExpr(*TICKET_COLUMNS)
+    return greatest_row(usable, ["inc_number"], ["inc_resolved_at"], source_rows=ROWS)
 
 
 def ticket_dedup_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,14 +36,14 @@ def duplicate_ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     compared = sorted(set(TICKET_COLUMNS) - {"inc_number"})
     tickets = read_input(spark, data_dir, "raw_tickets")
-    versions = tickets.withColumns({name: fingerprint(name) for name in FREE_TEXT_COLUMNS}).groupBy(*TICKET_COLUMNS)
+    compact = derive(tickets, **{name: fingerprint(name) for name in FREE_TEXT_COLUMNS})
     return aggregate(
-        versions.count(),
+        aggregate(compact, TICKET_COLUMNS, copies=ROWS),
         ["inc_number"],
-        row_count=F.sum("count"),
-        distinct_rows=F.count("*"),
-        differing_columns=F.concat_ws(",", *(F.when(_varies(name), name) for name in compared)),
-    ).where(F.col("row_count") > 1)
+        row_count="sum(copies)",
+        distinct_rows=ROWS,
+        differing_columns=all_matches({_varies(name): name for name in compared}),
+    ).where("row_count > 1")
 
 
 def duplicate_inflation_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +52,22 @@ def duplicate_inflation_by_group(spark: SparkSession, data_dir: str) -> DataFram
     An incident meets its SLA only if none of its rows in the group misses it.
     """
     incidents = aggregate(
-        with_group(read_staged(spark, data_dir)),
+        read_staged(spark, data_dir).where(measures.HAS_GROUP),
         ["assignment_group", "incident_number"],
-        rows=F.count("*"),
-        met=measures.sla_met_rows(),
-        applicable=measures.sla_applicable_rows(),
+        copies=ROWS,
+        met=measures.SLA_MET_ROWS,
+        applicable=measures.SLA_APPLICABLE_ROWS,
     )
-    met, applicable = F.col("met"), F.col("applicable")
     return aggregate(
         incidents,
         ["assignment_group"],
-        row_count=F.sum("rows"),
-        incident_count=F.count("*"),
-        sla_pct_by_row=percentage(F.sum(met), F.sum(applicable)),
-        sla_pct_by_incident=percentage(F.count_if((applicable > 0) & (met == applicable)), F.count_if(applicable > 0)),
+        row_count="sum(copies)",
+        incident_count=ROWS,
+        sla_pct_by_row=percentage("sum(met)", "sum(applicable)"),
+        sla_pct_by_incident=percentage("count_if(applicable > 0 AND met = applicable)", "count_if(applicable > 0)"),
     )
 
 
-def _varies(column: str) -> Column:
+def _varies(column: str) -> str:
     """Aggregate: whether a column holds two different values, or a value and a null."""
-    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+    return f"min({column}) != max({column}) OR count({column}) NOT IN (0, {ROWS})"

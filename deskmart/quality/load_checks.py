@@ -3,10 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from deskmart.functions.expressions import ROWS, first_match, literal
 from deskmart.functions.rules import check_status, is_outlier
-from deskmart.operators.combine import aggregate
+from deskmart.operators.combine import aggregate, derive
 from deskmart.quality.column_tests import repeated_values
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_raw_tickets
@@ -15,23 +15,21 @@ from deskmart.vocabulary import PLAUSIBLE_HOURS
 
 DUPLICATE_NUMBERS, RESOLUTION_OUTLIERS = "duplicate_numbers", "resolution_outliers"
 
+_IS_OUTLIER = is_outlier("resolution_time_hours")
+
 log = logging.getLogger(__name__)
 
 
 def check_load(raw: DataFrame) -> DataFrame:
     """Two rows: how many numbers are repeated, and how many resolution times are implausible."""
-    duplicates = aggregate(
-        repeated_values(raw, "inc_number"), [], check_name=F.lit(DUPLICATE_NUMBERS), found=F.count("*")
-    )
-    outliers = aggregate(
-        raw, [], check_name=F.lit(RESOLUTION_OUTLIERS), found=F.count_if(is_outlier("resolution_time_hours"))
-    )
-    return duplicates.unionByName(outliers).withColumn("status", check_status("found", "warn"))
+    duplicates = aggregate(repeated_values(raw, "inc_number"), [], check_name=literal(DUPLICATE_NUMBERS), found=ROWS)
+    outliers = aggregate(raw, [], check_name=literal(RESOLUTION_OUTLIERS), found=f"count_if({_IS_OUTLIER})")
+    return derive(duplicates.unionByName(outliers), status=check_status("found", "warn"))
 
 
 def warn_of_findings(checks: DataFrame) -> None:
     """Log a warning for each row of `check_load` that found something."""
-    for check in checks.where(F.col("found") > 0).collect():
+    for check in checks.where("found > 0").collect():
         log.warning("load check %s found %d", check.check_name, check.found)
 
 
@@ -44,9 +42,6 @@ def load_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_outlier_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that were resolved before they were created, or implausibly long after."""
-    hours = F.col("resolution_time_hours")
-    reason = F.when(hours < 0, "negative").otherwise(f"over_{PLAUSIBLE_HOURS}_hours").alias("reason")
-    outliers = read_raw_tickets(spark, data_dir).where(is_outlier(hours))
-    return outliers.select(
-        "inc_number", "inc_assignment_group", "inc_priority", "inc_state", *TIME_COLUMNS, hours, reason
-    )
+    shown = "inc_number", "inc_assignment_group", "inc_priority", "inc_state", *TIME_COLUMNS, "resolution_time_hours"
+    reason = first_match({"resolution_time_hours < 0": "negative"}, f"over_{PLAUSIBLE_HOURS}_hours")
+    return read_raw_tickets(spark, data_dir).where(_IS_OUTLIER).selectExpr(*shown, f"{reason} AS reason")

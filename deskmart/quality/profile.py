@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart import vocabulary
-from deskmart.functions.ratios import percentage, rounded_mean_hours, rounded_ratio
-from deskmart.functions.rules import target_hours
-from deskmart.functions.times import HOUR, micros_between
+from deskmart.functions.expressions import ROWS, literal
+from deskmart.functions.ratios import percentage, rounded_hours, rounded_mean_hours
+from deskmart.functions.rules import is_closed, target_hours
+from deskmart.functions.times import micros_between
 from deskmart.operators.combine import aggregate, union_all, with_share
 from deskmart.operators.percentiles import exact_percentiles
 from deskmart.session import materialize
@@ -41,28 +42,27 @@ _HEADLINES = {
 
 def completeness(columns: Sequence[str]) -> list[Column]:
     """Aggregates: `total_rows`, and under each column's own name its number of nulls."""
-    return [F.count("*").alias("total_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns)]
+    return [F.expr(f"{ROWS} AS total_rows"), *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in columns)]
 
 
 def breakdown(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Count and percentage of all rows for each value of a column, the commonest first."""
-    counts = aggregate(rows, [F.col(column).alias(label)], ticket_count=F.count("*"))
+    counts = aggregate(rows, [f"{column} AS {label}"], ticket_count=ROWS)
     return with_share(counts, "ticket_count", "percentage").orderBy(F.desc("ticket_count"), label)
 
 
 def headline_figures(raw: DataFrame) -> DataFrame:
     """Fourteen rows of `metric` and `value`; a figure with nothing to measure is null."""
     median = exact_percentiles(raw, [], micros_between(*TIME_COLUMNS), {"median": 0.5})
-    twice_the_median = F.max(F.col("median") * 2).cast("bigint")
     parts = [
         _single_pass_figures(raw),
-        aggregate(raw, [], incidents=F.count_distinct("inc_number")),
-        aggregate(median, [], median_hours=rounded_ratio(twice_the_median, F.lit(2 * HOUR))),
+        aggregate(raw, [], incidents="count(DISTINCT inc_number)"),
+        # A median may end in half a microsecond; twice the median is whole.
+        aggregate(median, [], median_hours=rounded_hours("bigint(2 * max(median))", "2")),
         _commonest(raw, "inc_assignment_group").toDF("top_group"),
         _commonest(raw, "inc_close_code").toDF("top_close_code"),
     ]
-    figures = union_all(part.select(F.inline(F.array(*map(_headline, part.columns)))) for part in parts)
-    return figures.orderBy("place").limit(len(_HEADLINES)).drop("place")
+    return union_all(map(_as_headlines, parts)).repartition(1).sortWithinPartitions("place").drop("place")
 
 
 def extract_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def extract_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets = read_input(spark, data_dir, "raw_tickets")
     counts = materialize(tickets.agg(*completeness(tickets.columns)))
     log.info("the extract has %d rows and the columns %s", counts.first().total_rows, tickets.columns)
-    gaps = counts.unpivot("total_rows", tickets.columns, "column_name", "null_count").where(F.col("null_count") > 0)
+    gaps = counts.unpivot("total_rows", tickets.columns, "column_name", "null_count").where("null_count > 0")
     return gaps.select("column_name", "null_count", "total_rows")
 
 
@@ -100,36 +100,34 @@ def _published(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def _single_pass_figures(raw: DataFrame) -> DataFrame:
-    def share(condition: Column, of: Column | str = "*") -> Column:
-        return F.when(F.count(of) > 0, percentage(F.count_if(condition), F.count(of)))
+    def share(condition: str, of: str = ROWS) -> str:
+        return f"if({of} > 0, {percentage(f'count_if({condition})', of)}, NULL)"
 
-    hours, priority, category = F.col("resolution_time_hours"), F.col("inc_priority"), F.col("inc_category")
-    critical, high = vocabulary.URGENT_CODES
+    critical, high = map(literal, vocabulary.URGENT_CODES)
     return aggregate(
         raw,
         [],
-        records=F.count("*"),
-        first_date=F.min("inc_sys_created_on").cast("date"),
-        last_date=F.max("inc_sys_created_on").cast("date"),
+        records=ROWS,
+        first_date="date(min(inc_sys_created_on))",
+        last_date="date(max(inc_sys_created_on))",
         mean_hours=rounded_mean_hours(micros_between(*TIME_COLUMNS)),
-        sla_met=share(hours <= target_hours(priority), of=hours),
-        critical=share(priority == critical),
-        high=share(priority == high),
-        software=share(category == vocabulary.MAIN_CATEGORIES["Software"]),
-        hardware=share(category == vocabulary.MAIN_CATEGORIES["Hardware"]),
-        closed=share(F.col("inc_state") == vocabulary.CLOSED),
+        sla_met=share(f"resolution_time_hours <= {target_hours('inc_priority')}", of="count(resolution_time_hours)"),
+        critical=share(f"inc_priority = {critical}"),
+        high=share(f"inc_priority = {high}"),
+        software=share(f"inc_category = {literal(vocabulary.MAIN_CATEGORIES['Software'])}"),
+        hardware=share(f"inc_category = {literal(vocabulary.MAIN_CATEGORIES['Hardware'])}"),
+        closed=share(is_closed("inc_state")),
     )
 
 
 def _commonest(rows: DataFrame, column: str) -> DataFrame:
     # Spark's `mode` would gather the counts of all values in one task.
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.agg(F.min_by(column, F.struct(-F.col("count"), column)))
+    counts = aggregate(rows.where(f"{column} IS NOT NULL"), [column], tickets=ROWS)
+    return counts.selectExpr(f"min_by({column}, struct(-tickets, {column}))")
 
 
-def _headline(figure: str) -> Column:
-    return F.struct(
-        F.lit(list(_HEADLINES).index(figure)).alias("place"),
-        F.lit(_HEADLINES[figure]).alias("metric"),
-        F.col(figure).cast("string").alias("value"),
-    )
+def _as_headlines(figures: DataFrame) -> DataFrame:
+    """One row for each column of a single row of figures."""
+    places = list(_HEADLINES)
+    entries = (f"struct({places.index(name)}, {literal(_HEADLINES[name])}, string({name}))" for name in figures.columns)
+    return figures.selectExpr(f"inline(array({', '.join(entries)})) AS (place, metric, value)")

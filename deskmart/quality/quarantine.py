@@ -2,29 +2,27 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart import vocabulary
-from deskmart.functions.rules import is_listed
+from deskmart.functions.expressions import all_matches
+from deskmart.functions.rules import is_unlisted
+from deskmart.operators.combine import derive
 from deskmart.session import run_together
 from deskmart.sources.inputs import read_input
 from deskmart.sources.warehouse import Warehouse
 
 CLEAN_TABLE, QUARANTINE_TABLE = "clean_tickets", "quarantined_tickets"
 
-
-def failure_reasons() -> Column:
-    """Everything that is wrong with a raw row, comma-separated; empty text if nothing is."""
-    faults = {
-        "null_number": F.col("inc_number").isNull(),
-        "null_created": F.col("inc_sys_created_on").isNull(),
-        "bad_category": ~is_listed("inc_category", vocabulary.CATEGORIES),
-        "bad_priority": ~is_listed("inc_priority", vocabulary.PRIORITY_CODES),
-        "bad_state": ~is_listed("inc_state", vocabulary.STATES),
-        "negative_hours": F.col("inc_resolved_at") < F.col("inc_sys_created_on"),
-    }
-    return F.concat_ws(",", *(F.when(fault, reason) for reason, fault in faults.items()))
+# What can be wrong with a raw row, and the reason given for it.
+_FAULTS = {
+    "inc_number IS NULL": "null_number",
+    "inc_sys_created_on IS NULL": "null_created",
+    is_unlisted("inc_category", vocabulary.CATEGORIES): "bad_category",
+    is_unlisted("inc_priority", vocabulary.PRIORITY_CODES): "bad_priority",
+    is_unlisted("inc_state", vocabulary.STATES): "bad_state",
+    "inc_resolved_at < inc_sys_created_on": "negative_hours",
+}
 
 
 def failing_ticket_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,8 +31,10 @@ def failing_ticket_quarantine(spark: SparkSession, data_dir: str, output_dir: st
     Every row lands unchanged in exactly one of the two, so it can be repaired and loaded again.
     """
     warehouse = Warehouse(spark, output_dir)
-    judged = read_input(spark, data_dir, "raw_tickets").withColumn("reasons", failure_reasons())
-    passes = F.col("reasons") == ""
-    tables = {CLEAN_TABLE: judged.where(passes).drop("reasons"), QUARANTINE_TABLE: judged.where(~passes)}
+    judged = derive(read_input(spark, data_dir, "raw_tickets"), reasons=all_matches(_FAULTS))
+    tables = {
+        CLEAN_TABLE: judged.where("reasons = ''").drop("reasons"),
+        QUARANTINE_TABLE: judged.where("reasons != ''"),
+    }
     _, quarantine = run_together(spark, (partial(warehouse.replace, name, rows) for name, rows in tables.items()))
     return quarantine

@@ -2,23 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.defaults import AS_OF
-from deskmart.functions.rules import due_time, is_open, label_on_scale
-from deskmart.functions.times import days_between, hours_between, moment
-from deskmart.marts.group_performance import with_group
+from deskmart.functions.expressions import ROWS, label_on_scale, literal, one_of
+from deskmart.functions.rules import due_time
+from deskmart.functions.times import days_between, hours_between
+from deskmart.marts.measures import HAS_GROUP, IS_OPEN
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate
+from deskmart.operators.combine import aggregate, derive
 from deskmart.operators.ordering import with_position
 from deskmart.vocabulary import AGE_DAYS_SCALE, PRIORITY_CODES
 
-
-def with_known_lifetime(staged: DataFrame) -> DataFrame:
-    """The rows of which it is known when they were outstanding: properly resolved, or still open."""
-    resolved = F.col("resolved_at")
-    return staged.where((resolved >= F.col("created_at")) | (resolved.isNull() & is_open("current_state")))
+# It is known when a row was outstanding if it was properly resolved, or is still open.
+_HAS_KNOWN_LIFETIME = f"(resolved_at >= created_at OR resolved_at IS NULL AND {IS_OPEN})"
 
 
 def group_backlog_by_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 365) -> DataFrame:
@@ -27,36 +24,24 @@ def group_backlog_by_day(spark: SparkSession, data_dir: str, as_of: datetime = A
     A ticket becomes two events, never one row per day of its life. The backlog is their running
     sum, and quiet days are filled in afterwards for as long as a backlog lasts.
     """
-    end = as_of.date()
-    eve = end - timedelta(days=days + 1)
-    date, backlog = F.col("date"), F.col("backlog")
-    one, none = F.lit(1), F.lit(0)
-
-    events = with_group(with_known_lifetime(read_staged(spark, data_dir))).select(
-        "assignment_group",
-        F.stack(F.lit(2), "created_date", one, none, F.col("resolved_at").cast("date"), none, one).alias(
-            "date", "opened", "resolved"
-        ),
+    end, eve = literal(as_of.date()), literal(as_of.date() - timedelta(days=days + 1))
+    tickets = read_staged(spark, data_dir).where(f"{HAS_GROUP} AND {_HAS_KNOWN_LIFETIME}")
+    events = tickets.selectExpr(
+        "assignment_group", "stack(2, created_date, 1, 0, date(resolved_at), 0, 1) AS (event_date, opened, resolved)"
     )
     # All that happened before the period is booked on its eve, as the opening balance.
     flows = aggregate(
-        events.where(date < end),
-        ["assignment_group", F.greatest(date, F.lit(eve)).alias("date")],
-        opened=F.sum("opened"),
-        resolved=F.sum("resolved"),
-    )
-    timeline = Window.partitionBy("assignment_group").orderBy(date)
-    steps = flows.withColumns(
-        {
-            "backlog": F.sum(F.col("opened") - F.col("resolved")).over(timeline),
-            "next_date": F.coalesce(F.lead(date).over(timeline), F.lit(end)),
-        }
+        events.where(f"event_date < {end}"),
+        ["assignment_group", f"greatest(event_date, {eve}) AS event_date"],
+        opened="sum(opened)",
+        resolved="sum(resolved)",
     )
-    last_date = F.when(backlog > 0, F.date_sub("next_date", 1)).otherwise(date)
-    filled = steps.withColumn("report_date", F.explode(F.sequence(date, last_date))).where(F.col("report_date") > eve)
-    on_the_day = F.col("report_date") == date
-    movements = (F.when(on_the_day, F.col(name)).otherwise(0).alias(name) for name in ("opened", "resolved"))
-    return filled.select("assignment_group", "report_date", *movements, backlog)
+    timeline = "OVER (PARTITION BY assignment_group ORDER BY event_date)"
+    steps = derive(flows, backlog=f"sum(opened - resolved) {timeline}", next_date=f"lead(event_date) {timeline}")
+    last_date = f"if(backlog > 0, coalesce(next_date, {end}) - 1, event_date)"
+    filled = derive(steps, report_date=f"explode(sequence(event_date, {last_date}))").where(f"report_date > {eve}")
+    movements = (f"if(report_date = event_date, {name}, 0) AS {name}" for name in ("opened", "resolved"))
+    return filled.selectExpr("assignment_group", "report_date", *movements, "backlog")
 
 
 def month_end_aging(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, months: int = 12) -> DataFrame:
@@ -64,24 +49,27 @@ def month_end_aging(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
 
     A ticket is repeated only for the turns that it lived through, which for most tickets is none.
     """
-    last_turn = F.lit(as_of.date().replace(day=1))
-    first = F.greatest(F.add_months(F.trunc("created_date", "month"), 1), F.add_months(last_turn, 1 - months))
-    last = F.least(F.trunc(F.col("resolved_at").cast("date"), "month"), last_turn)
-    turns = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    aged = (
-        with_known_lifetime(read_staged(spark, data_dir))
-        .withColumn("cutoff_date", F.explode(turns))
-        .withColumn("age", days_between("created_at", F.col("cutoff_date").cast("timestamp_ntz")))
+    latest = literal(as_of.date().replace(day=1))
+    tickets = derive(
+        read_staged(spark, data_dir).where(_HAS_KNOWN_LIFETIME),
+        first_turn=f"greatest(last_day(created_date) + 1, add_months({latest}, {1 - months}))",
+        last_turn=f"least(date(resolved_at), {latest})",
+    )
+    turns = "if(first_turn <= last_turn, sequence(first_turn, last_turn, INTERVAL 1 MONTH), NULL)"
+    age = days_between("created_at", "cast(cutoff_date AS timestamp_ntz)")
+    return aggregate(
+        derive(derive(tickets, cutoff_date=f"explode({turns})"), age=age),
+        ["cutoff_date", f"{label_on_scale('age', AGE_DAYS_SCALE)} AS aging_bucket"],
+        incident_count=ROWS,
+        max_days_open="max(age)",
     )
-    bucket = label_on_scale("age", AGE_DAYS_SCALE).alias("aging_bucket")
-    return aggregate(aged, ["cutoff_date", bucket], incident_count=F.count("*"), max_days_open=F.max("age"))
 
 
 def open_sla_watchlist(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each group's open tickets in the order in which their SLA runs out, as a queue to work from."""
-    waiting = read_staged(spark, data_dir).where(is_open("current_state") & F.col("priority").isin(*PRIORITY_CODES))
-    keys = ["assignment_group", "incident_number"]
-    deadlines = aggregate(waiting, keys, due_at=F.min(due_time("priority", "created_at")))
-    queued = with_position(deadlines, ["assignment_group"], ["due_at", "incident_number"], "queue_position")
-    left = hours_between(moment(as_of), "due_at")
-    return queued.select(*keys, "due_at", left.alias("hours_left"), (left < 0).alias("is_overdue"), "queue_position")
+    waiting = read_staged(spark, data_dir).where(f"{IS_OPEN} AND {one_of('priority', PRIORITY_CODES)}")
+    deadlines = aggregate(
+        waiting, ["assignment_group", "incident_number"], due_at=f"min({due_time('priority', 'created_at')})"
+    )
+    judged = derive(deadlines, hours_left=hours_between(literal(as_of), "due_at"), is_overdue="hours_left < 0")
+    return with_position(judged, ["assignment_group"], ["due_at", "incident_number"], "queue_position")

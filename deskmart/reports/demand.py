@@ -1,13 +1,12 @@
 """When tickets arrive: the weekly rhythm, and the days that break it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from deskmart.functions.expressions import ROWS
 from deskmart.functions.ratios import percentage, total
-from deskmart.functions.times import quotient
 from deskmart.marts import measures
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, overall
+from deskmart.operators.combine import aggregate, derive, with_overall
 
 BASELINE_WEEKS = 8
 SPIKE_DEVIATIONS = 3
@@ -20,17 +19,16 @@ def arrival_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = aggregate(
         read_staged(spark, data_dir),
         ["created_date", *cell],
-        tickets=F.count("*"),
-        met=measures.sla_met_rows(),
-        applicable=measures.sla_applicable_rows(),
+        tickets=ROWS,
+        met=measures.SLA_MET_ROWS,
+        applicable=measures.SLA_APPLICABLE_ROWS,
     )
-    number = F.col("id").cast("int")
-    blank_week = spark.range(0, 7 * 24, numPartitions=1).select(quotient(number, 24).cast("int"), number % 24)
+    blank_week = spark.range(0, 7 * 24, numPartitions=1).selectExpr("int(div(id, 24))", "int(id % 24)").toDF(*cell)
     return aggregate(
-        hours.unionByName(blank_week.toDF(*cell), allowMissingColumns=True),
+        hours.unionByName(blank_week, allowMissingColumns=True),
         cell,
         incident_count=total("tickets"),
-        peak_count=F.zeroifnull(F.max("tickets")),
+        peak_count="coalesce(max(tickets), 0)",
         sla_compliance_pct=percentage(total("met"), total("applicable")),
     )
 
@@ -41,25 +39,30 @@ def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     The test against mean plus three deviations is multiplied out into whole numbers, so that a
     count exactly on the limit is never flagged by a rounding error.
     """
-    staged, date, weeks = read_staged(spark, data_dir), F.col("created_date"), BASELINE_WEEKS
-    days = aggregate(staged, ["category", date], incident_count=F.count_distinct("incident_number"))
+    staged, weeks = read_staged(spark, data_dir), BASELINE_WEEKS
+    days = aggregate(staged, ["category", "created_date"], incident_count="count(DISTINCT incident_number)")
 
-    count = F.col("incident_count").cast("decimal(15,0)")
-    earlier = Window.partitionBy("category", "weekday").orderBy("day").rangeBetween(-7 * weeks, -1)
-    judged = (
-        days.withColumns({"weekday": F.weekday(date), "day": F.unix_date(date)})
-        .withColumns(
-            {"sum": F.zeroifnull(F.sum(count).over(earlier)), "squares": F.zeroifnull(F.sum(count * count).over(earlier))}
-        )
-        .where(date >= overall(staged, F.date_add(F.min(date), 7 * weeks)))
+    count = "cast(incident_count AS decimal(15,0))"
+    same_weekdays = (
+        "OVER (PARTITION BY category, weekday(created_date) ORDER BY unix_date(created_date)"
+        f" RANGE BETWEEN {7 * weeks} PRECEDING AND 1 PRECEDING)"
+    )
+    summed = derive(
+        days,
+        usual=f"coalesce(sum({count}) {same_weekdays}, 0)",
+        squares=f"coalesce(sum({count} * {count}) {same_weekdays}, 0)",
     )
-    excess = weeks * count - F.col("sum")
-    spread = weeks * F.col("squares") - F.col("sum") * F.col("sum")
-    stands_out = (excess > 0) & ((weeks - 1) * excess * excess > SPIKE_DEVIATIONS**2 * weeks * spread)
-    return judged.where((count >= SPIKE_MIN_INCIDENTS) & stands_out).select(
-        "category",
-        date,
-        "incident_count",
-        (F.col("sum").cast("double") / weeks).alias("baseline_mean"),
-        F.sqrt(spread.cast("double") / (weeks * (weeks - 1))).alias("baseline_stddev"),
+    judged = derive(
+        with_overall(summed, staged, first_date="date(min(created_at))"),
+        excess=f"{weeks} * {count} - usual",
+        spread=f"{weeks} * squares - usual * usual",
+    )
+    return (
+        judged.where(f"created_date >= first_date + {7 * weeks} AND incident_count >= {SPIKE_MIN_INCIDENTS}")
+        .where(f"excess > 0 AND {weeks - 1} * excess * excess > {SPIKE_DEVIATIONS**2 * weeks} * spread")
+        .selectExpr(
+            *days.columns,
+            f"double(usual) / {weeks} AS baseline_mean",
+            f"sqrt(double(spread) / {weeks * (weeks - 1)}) AS baseline_stddev",
+        )
     )

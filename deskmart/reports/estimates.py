@@ -1,12 +1,11 @@
 """Estimates from sketches: one pass, bounded memory per group, and a known margin of error."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.functions.rules import first_match, is_closed
-from deskmart.marts.group_performance import with_group
+from deskmart.functions.expressions import ROWS, array_of, literal
+from deskmart.marts.measures import HAS_GROUP, IS_CLOSED
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate
+from deskmart.operators.combine import aggregate, derive
 from deskmart.sources.warehouse import Warehouse
 
 SKETCH_TABLE = "daily_distinct_sketches"
@@ -25,24 +24,26 @@ _TRACKED_VALUES = 10_000
 _MOST_FREQUENT = 250
 _DIMENSIONS = {"item": "configuration_item", "caller": "caller_id"}
 
+# Every input task makes a sketch. They are merged in this many piles first, not all by one task.
+_SKETCH_PILES = 512
+
 
 def daily_sketches(staged: DataFrame) -> DataFrame:
     """One small row per date from which distinct incidents and callers of any period follow."""
     return aggregate(
-        staged, ["created_date"], row_count=F.count("*"), incidents=_sketch("incident_number"), callers=_sketch("caller_id")
+        staged, ["created_date"], row_count=ROWS, incidents=_sketch("incident_number"), callers=_sketch("caller_id")
     )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Combine daily sketches into estimates for each day, each month and their whole period."""
-    period, date = F.col("period"), F.col("created_date")
-    start = first_match([(period == "day", date), (period == "month", F.trunc(date, "month"))])
+    periods = "stack(3, 'day', created_date, 'month', trunc(created_date, 'month'), 'all', NULL)"
     return aggregate(
-        sketches.withColumn("period", F.explode(F.lit(["day", "month", "all"]))),
-        [period, start.alias("period_start")],
-        row_count=F.sum("row_count"),
-        approx_incidents=F.hll_sketch_estimate(F.hll_union_agg("incidents")),
-        approx_callers=F.hll_sketch_estimate(F.hll_union_agg("callers")),
+        sketches.selectExpr("*", f"{periods} AS (period, period_start)"),
+        ["period", "period_start"],
+        row_count="sum(row_count)",
+        approx_incidents="hll_sketch_estimate(hll_union_agg(incidents))",
+        approx_callers="hll_sketch_estimate(hll_union_agg(callers))",
     )
 
 
@@ -54,33 +55,30 @@ def approx_distinct_incidents(spark: SparkSession, data_dir: str, output_dir: st
 
 def approx_group_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each group's median and tail resolution times without shuffling its tickets."""
-    hours = F.col("resolution_time_hours")
-    closed = with_group(read_staged(spark, data_dir)).where(is_closed("current_state") & hours.isNotNull())
-    estimates = F.percentile_approx(hours, list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    quantiles = {name: estimates[index] for index, name in enumerate(QUANTILES)}
-    return aggregate(closed, ["assignment_group"], closed_count=F.count("*"), **quantiles)
+    closed = read_staged(spark, data_dir).where(f"{HAS_GROUP} AND {IS_CLOSED} AND resolved_at IS NOT NULL")
+    estimates = f"percentile_approx(resolution_time_hours, {array_of(QUANTILES.values())}, {_QUANTILE_ACCURACY})"
+    quantiles = {name: f"{estimates}[{index}]" for index, name in enumerate(QUANTILES)}
+    return aggregate(closed, ["assignment_group"], closed_count=ROWS, **quantiles)
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items and callers that flood the desk, without a counter for each of them."""
-    summaries = [
-        F.struct(
-            F.lit(dimension).alias("dimension"),
-            F.expr(f"approx_top_k({column}, {_MOST_FREQUENT}, {_TRACKED_VALUES}) FILTER (WHERE {column} IS NOT NULL)").alias(
-                "leaders"
-            ),
-            F.count(column).alias("total_rows"),
-        )
-        for dimension, column in _DIMENSIONS.items()
-    ]
+    pairs = ", ".join(f"{literal(dimension)}, {column}" for dimension, column in _DIMENSIONS.items())
+    values = read_staged(spark, data_dir).selectExpr(f"stack({len(_DIMENSIONS)}, {pairs}) AS (dimension, value)")
+    piles = aggregate(
+        derive(values.where("value IS NOT NULL"), pile=f"spark_partition_id() % {_SKETCH_PILES}"),
+        ["dimension", "pile"],
+        sketch=f"approx_top_k_accumulate(value, {_TRACKED_VALUES})",
+        tickets=ROWS,
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {_MOST_FREQUENT})"
     return (
-        aggregate(read_staged(spark, data_dir), [], summaries=F.array(*summaries))
-        .select(F.inline("summaries"))
-        .select("dimension", F.inline("leaders").alias("value", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= FREQUENT_SHARE * F.col("total_rows"))
+        aggregate(piles, ["dimension"], leaders=leaders, total_rows="sum(tickets)")
+        .selectExpr("dimension", "inline(leaders) AS (value, approx_rows)", "total_rows")
+        .where(f"approx_rows >= {FREQUENT_SHARE} * total_rows")
     )
 
 
-def _sketch(column: str) -> Column:
+def _sketch(column: str) -> str:
     # Hashed first, because the sketch would skip empty text.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
+    return f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_REGISTER_BITS})"

@@ -1,48 +1,49 @@
-"""Causes behind the tickets: troublesome items, outages, related incidents and fixes that fail."""
+"""Causes behind the tickets: troublesome items, outages and related incidents."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.functions.ratios import percentage, total
-from deskmart.functions.rules import is_closed, is_first_contact
-from deskmart.functions.times import MINUTE, WEEK, clock_micros, floor_quotient
-from deskmart.marts.group_performance import with_group
+from deskmart.functions.expressions import ROWS
+from deskmart.functions.ratios import percentage
+from deskmart.functions.times import MINUTE
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, join_on_keys, overall
+from deskmart.operators.combine import aggregate, derive, with_overall
 from deskmart.operators.components import connected_components
 from deskmart.operators.ordering import with_position
 from deskmart.operators.sessions import with_session_opener
+from deskmart.operators.skew import broadcast_if_small
 from deskmart.session import materialize
 
 NUMBER, ITEM, CALLER = "incident_number", "configuration_item", "caller_id"
 
 RELATED_WITHIN = 30 * MINUTE
 BURST_MIN_INCIDENTS = 5
-RECURS_WITHIN = WEEK
+
+# Clusters of this size are so few that their members need not be brought together to learn of them.
+_LARGE_CLUSTER = 10_000
 
 
 def problem_item_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All configuration items by number of incidents, with the running share of the total."""
-    tickets = read_staged(spark, data_dir).where(F.col(ITEM).isNotNull())
-    items = aggregate(tickets, [ITEM], incident_count=F.count_distinct(NUMBER))
-    count = F.col("incident_count")
-    ranked = with_position(items, [], [count.desc(), ITEM], cumulative={"cumulative_incidents": count})
-    with_total = ranked.withColumn("cumulative_pct", overall(ranked, F.sum(count)))
-    return with_total.withColumn("cumulative_pct", percentage("cumulative_incidents", "cumulative_pct"))
+    tickets = read_staged(spark, data_dir).where(f"{ITEM} IS NOT NULL")
+    items = materialize(aggregate(tickets, [ITEM], incident_count=f"count(DISTINCT {NUMBER})"))
+    ranked = with_position(items, [], [F.desc("incident_count"), ITEM], cumulative_incidents="incident_count")
+    with_total = with_overall(ranked, items, all_incidents="sum(incident_count)")
+    return derive(with_total, cumulative_pct=percentage("cumulative_incidents", "all_incidents")).drop("all_incidents")
 
 
 def incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely outages: runs of incidents on one item in which no pause exceeds half an hour."""
-    tickets = read_staged(spark, data_dir).where(F.col(ITEM).isNotNull())
-    in_runs = with_session_opener(tickets, [ITEM], "created_at", RELATED_WITHIN, min_rows=BURST_MIN_INCIDENTS)
+    tickets = read_staged(spark, data_dir).where(f"{ITEM} IS NOT NULL")
+    tickets = tickets.select(ITEM, "created_at", NUMBER, CALLER, "assignment_group")
     return aggregate(
-        in_runs,
-        [ITEM, F.col("opener.created_at").alias("first_created_at")],
-        last_created_at=F.max("created_at"),
-        incident_count=F.count_distinct(NUMBER),
-        caller_count=F.count_distinct(CALLER),
-        group_count=F.count_distinct("assignment_group"),
-    ).where(F.col("incident_count") >= BURST_MIN_INCIDENTS)
+        with_session_opener(tickets, [ITEM], "created_at", RELATED_WITHIN),
+        [ITEM, "opener.created_at AS first_created_at"],
+        last_created_at="max(created_at)",
+        incident_count=f"count(DISTINCT {NUMBER})",
+        caller_count=f"count(DISTINCT {CALLER})",
+        group_count="count(DISTINCT assignment_group)",
+    ).where(f"incident_count >= {BURST_MIN_INCIDENTS}")
 
 
 def related_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,69 +53,19 @@ def related_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ticket that opened the run: one link per row instead of one per pair.
     """
     staged = read_staged(spark, data_dir)
-    mentions = staged.unpivot([NUMBER, "created_at"], [ITEM, CALLER], "kind", "name").where(F.col("name").isNotNull())
-    in_runs = with_session_opener(mentions, ["kind", "name"], "created_at", RELATED_WITHIN, [NUMBER], min_rows=2)
-    links = in_runs.select(F.col(NUMBER).alias("a"), F.col("opener")[NUMBER].alias("b"))
-
-    members = materialize(connected_components(links)).toDF(NUMBER, "component")
-    clusters = aggregate(members, ["component"], cluster_id=F.min(NUMBER), cluster_size=F.count("*"))
-    return (
-        staged.select(NUMBER)
-        .distinct()
-        .join(join_on_keys(members, clusters, ["component"]), NUMBER, "left")
-        .select(
-            NUMBER,
-            F.coalesce("cluster_id", NUMBER).alias("cluster_id"),
-            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        )
-    )
-
-
-def repeat_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the caller comes back about the same item within a week of a group's fix."""
-    reports = read_staged(spark, data_dir).where(F.col(CALLER).isNotNull() & F.col(ITEM).isNotNull())
-    fixed_at, hours = F.col("fixed_at"), F.col("resolution_time_hours")
-    fixes = aggregate(
-        with_group(reports).where(is_closed("current_state") & (hours >= 0)),
-        ["assignment_group", CALLER, ITEM, NUMBER, clock_micros("resolved_at").alias("fixed_at")],
-        fixes=F.count("*"),
-        quick_fixes=F.count_if(is_first_contact(hours)),
-    ).withColumn("slot", floor_quotient(fixed_at, RECURS_WITHIN))
-
-    recurred = F.exists(
-        "witnesses",
-        lambda report: (report[NUMBER] != F.col(NUMBER)) & (report["time"] - fixed_at).between(1, RECURS_WITHIN),
-    )
-    judged = join_on_keys(fixes, _witnesses(reports), [CALLER, ITEM, "slot"], "left").withColumn("recurred", recurred)
-    failed_fixes = total(F.when(F.col("recurred"), F.col("fixes")))
-    return aggregate(
-        judged,
-        ["assignment_group"],
-        fix_count=F.sum("fixes"),
-        recurred_count=failed_fixes,
-        recurrence_pct=percentage(failed_fixes, F.sum("fixes")),
-        fcr_count=F.sum("quick_fixes"),
-        fcr_recurred_count=total(F.when(F.col("recurred"), F.col("quick_fixes"))),
-    )
-
-
-def _witnesses(reports: DataFrame) -> DataFrame:
-    """For each caller, item and week-long slot, the reports that decide every fix made in that slot.
-
-    The week after a fix covers the end of its slot and the start of the next. If any report lies
-    in it, so does the last of that slot or the first of the next. One of those may be the fixed
-    incident itself, so the last two and the first two incidents settle the question exactly.
-    """
-    time, slot = F.col("time"), F.col("slot")
-    timed = reports.withColumn("time", clock_micros("created_at"))
-    incidents = aggregate(
-        timed, [CALLER, ITEM, floor_quotient(time, RECURS_WITHIN).alias("slot"), NUMBER], first=F.min(time), last=F.max(time)
-    )
-    as_last = F.struct(slot, F.lit(-1).alias("direction"), F.col("last").alias("time"))
-    as_first = F.struct((slot - 1).alias("slot"), F.lit(1).alias("direction"), F.col("first").alias("time"))
-    candidates = incidents.select(CALLER, ITEM, NUMBER, F.inline(F.array(as_last, as_first)))
-
-    # Spark applies this limit within each task before it shuffles, so a busy caller costs no more.
-    nearest = Window.partitionBy(CALLER, ITEM, slot, "direction").orderBy(F.col("direction") * time, NUMBER)
-    deciding = candidates.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= 2)
-    return aggregate(deciding, [CALLER, ITEM, slot], witnesses=F.collect_list(F.struct(NUMBER, time)))
+    mentions = staged.selectExpr(NUMBER, "created_at", f"posexplode(array({ITEM}, {CALLER})) AS (kind, name)")
+    mentions = mentions.where("name IS NOT NULL")
+    in_runs = with_session_opener(mentions, ["kind", "name"], "created_at", RELATED_WITHIN, [NUMBER])
+    members = materialize(connected_components(in_runs.selectExpr(f"{NUMBER} AS a", f"opener.{NUMBER} AS b")))
+
+    sightings = staged.selectExpr(NUMBER, "false AS is_linked").union(members.selectExpr("node", "true"))
+    alone = aggregate(sightings, [NUMBER], is_linked="bool_or(is_linked)").where("NOT is_linked")
+    return alone.selectExpr(NUMBER, f"{NUMBER} AS cluster_id", "1L AS cluster_size").union(_with_cluster(members))
+
+
+def _with_cluster(members: DataFrame) -> DataFrame:
+    """Each `node` with the first node and the size of its component, however much one component holds."""
+    clusters = materialize(aggregate(members, ["component"], cluster_id="min(node)", cluster_size=ROWS))
+    large = broadcast_if_small(clusters.where(f"cluster_size >= {_LARGE_CLUSTER}"))
+    in_small = members.join(large, "component", "left_anti").join(clusters, "component")
+    return members.join(large, "component").unionByName(in_small).drop("component")

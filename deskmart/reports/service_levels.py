@@ -2,18 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.defaults import AS_OF
+from deskmart.functions.expressions import ROWS, array_of, literal
 from deskmart.functions.ratios import percentage, total
-from deskmart.functions.rules import is_closed, is_open
-from deskmart.functions.times import HOUR, MINUTE, micros_between, moment, quotient, to_hours, working_micros_between
-from deskmart.marts import measures
-from deskmart.marts.group_performance import with_group
+from deskmart.functions.times import HOUR, clock_micros, micros_between, to_hours, working_micros
+from deskmart.marts.measures import CLOSED_DURATION, CLOSED_ROWS, HAS_GROUP, IS_OPEN
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, overall
-from deskmart.operators.ordering import with_running_totals
+from deskmart.operators.combine import aggregate, derive, with_overall
+from deskmart.operators.ordering import in_spans, with_running_totals
 from deskmart.sources.inputs import read_input
 from deskmart.vocabulary import POLICY_IN_FORCE, WORKDAY_HOURS
 
@@ -22,14 +21,16 @@ SURVIVAL_LIMIT_HOURS = (1, 4, 24, 72, 168, 720)
 
 def working_hours_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resolved ticket's time in true working hours, without the nights and weekends in between."""
-    created, resolved = F.col("created_at"), F.col("resolved_at")
-    working = F.when(resolved >= created, to_hours(working_micros_between(created, resolved)))
-    return (
-        read_staged(spark, data_dir)
-        .where(resolved.isNotNull())
-        .select("incident_number", created, resolved, F.col("resolution_time_hours").alias("elapsed_hours"))
-        .withColumn("working_hours", working)
-        .withColumn("working_days", F.col("working_hours") / WORKDAY_HOURS)
+    resolved = read_staged(spark, data_dir).where("resolved_at IS NOT NULL")
+    clocked = derive(resolved, began=clock_micros("created_at"), ended=clock_micros("resolved_at"))
+    working_hours = to_hours(f"{working_micros('ended')} - {working_micros('began')}")
+    return clocked.selectExpr(
+        "incident_number",
+        "created_at",
+        "resolved_at",
+        f"{to_hours('ended - began')} AS elapsed_hours",
+        f"if(ended >= began, {working_hours}, NULL) AS working_hours",
+        f"working_hours / {WORKDAY_HOURS} AS working_days",
     )
 
 
@@ -39,32 +40,28 @@ def sla_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Targets are whole hours, so tickets are counted by started hour before the policies are tried.
     """
     policies = read_input(spark, data_dir, "sla_policies").withColumnRenamed("inc_priority", "priority")
-    in_force = policies.where(F.col("policy_name") == POLICY_IN_FORCE)
-    resolved = with_group(read_staged(spark, data_dir)).where(F.col("resolved_at").isNotNull())
+    in_force = policies.where(policies["policy_name"] == POLICY_IN_FORCE)
+    resolved = read_staged(spark, data_dir).where(f"{HAS_GROUP} AND resolved_at IS NOT NULL")
+    counts = aggregate(
+        resolved, ["assignment_group", "priority", "ceil(resolution_time_hours) AS started_hours"], tickets=ROWS
+    )
     tried = (
-        resolved.groupBy("assignment_group", "priority", F.ceil("resolution_time_hours").alias("started_hours"))
-        .count()
-        .join(in_force.select("priority", F.col("target_hours").alias("target_in_force")), "priority", "left")
-        .withColumn("policy_names", overall(policies, F.collect_set("policy_name")))
-        .withColumn("policy_name", F.explode("policy_names"))
+        with_overall(counts, policies, policy_names="collect_set(policy_name)")
+        .join(in_force.selectExpr("priority", "target_hours AS target_in_force"), "priority", "left")
+        .selectExpr(*counts.columns, "target_in_force", "explode(policy_names) AS policy_name")
         .join(policies, ["policy_name", "priority"], "left")
     )
-
-    def meets(target: str) -> Column:
-        return F.coalesce(F.col("started_hours") <= F.col(target), F.lit(False))
-
-    def tickets(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
-
-    met, met_today = meets("target_hours"), meets("target_in_force")
+    judged = derive(
+        tried, met="(started_hours <= target_hours) IS TRUE", met_today="(started_hours <= target_in_force) IS TRUE"
+    )
     return aggregate(
-        tried,
+        judged,
         ["policy_name", "assignment_group"],
-        applicable_count=F.sum("count"),
-        met_count=tickets(met),
-        sla_compliance_pct=percentage(tickets(met), F.sum("count")),
-        newly_missed=tickets(met_today & ~met),
-        newly_met=tickets(met & ~met_today),
+        applicable_count="sum(tickets)",
+        met_count=total("tickets", where="met"),
+        sla_compliance_pct=percentage(total("tickets", where="met"), "sum(tickets)"),
+        newly_missed=total("tickets", where="met_today AND NOT met"),
+        newly_met=total("tickets", where="met AND NOT met_today"),
     )
 
 
@@ -74,27 +71,24 @@ def resolution_survival_curve(spark: SparkSession, data_dir: str, as_of: datetim
     Averages over closed tickets flatter the desk, because the slowest tickets are still open. The
     Kaplan-Meier estimate counts an open ticket as unresolved for as long as it has been waiting.
     """
-    age = F.when(is_open("current_state"), micros_between("created_at", moment(as_of)))
-    observed = read_staged(spark, data_dir).withColumn("micros", F.coalesce(measures.closed_duration(), age))
-    micros, resolved = F.col("micros"), F.col("resolved")
-    beyond_all_limits = F.lit(max(SURVIVAL_LIMIT_HOURS) * HOUR + 1)
+    waited = f"if({IS_OPEN}, {micros_between('created_at', literal(as_of))}, {CLOSED_DURATION})"
+    beyond_all_limits = max(SURVIVAL_LIMIT_HOURS) * HOUR + 1
     steps = aggregate(
-        observed.where(micros >= 0),
-        ["priority_level", F.least(micros, beyond_all_limits).alias("micros")],
-        tickets=F.count("*"),
-        resolved=F.count_if(is_closed("current_state")),
-    )
-    steps = with_running_totals(
-        steps, ["priority_level"], [micros.desc()], -quotient(micros, MINUTE), {"at_risk": F.col("tickets")}
-    )
-
-    reached = micros <= F.col("limit_hours").cast("bigint") * HOUR
-    log_survival = F.sum(F.when(reached, F.log1p(-resolved / F.col("at_risk"))).otherwise(0.0))
-    none_left = F.bool_or(reached & (resolved == F.col("at_risk")))
+        read_staged(spark, data_dir),
+        ["priority_level", f"least(coalesce({waited}, -1), {beyond_all_limits}) AS waited"],
+        tickets=ROWS,
+        resolved=CLOSED_ROWS,
+    ).where("waited >= 0")
+    longest_first = ["priority_level"], [F.desc("waited")]
+    steps = with_running_totals(in_spans(steps, *longest_first), *longest_first, at_risk="tickets")
+
+    steps = derive(steps, log_survival="log1p(-resolved / at_risk)")
+    reached = f"waited <= limit_hours * {HOUR}"
+    none_left = f"bool_or({reached} AND resolved = at_risk)"
     return aggregate(
-        steps.withColumn("limit_hours", F.explode(F.lit(list(SURVIVAL_LIMIT_HOURS)))),
+        derive(steps, limit_hours=f"explode({array_of(SURVIVAL_LIMIT_HOURS)})"),
         ["priority_level", "limit_hours"],
-        resolved_count=total(F.when(reached, resolved)),
-        remaining_count=total(F.when(~reached, F.col("tickets"))),
-        unresolved_share=F.when(none_left, 0.0).otherwise(F.exp(log_survival)),
+        resolved_count=total("resolved", where=reached),
+        remaining_count=total("tickets", where=f"NOT {reached}"),
+        unresolved_share=f"if({none_left}, 0, exp({total('log_survival', where=reached)}))",
     )

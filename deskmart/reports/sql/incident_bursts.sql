@@ -1,10 +1,12 @@
 WITH paused AS (
-    SELECT *, pause: inc_sys_created_on - lag(inc_sys_created_on) OVER (PARTITION BY inc_cmdb_ci ORDER BY inc_sys_created_on)
+    SELECT *, pause: inc_sys_created_on - lag(inc_sys_created_on)
+        OVER (PARTITION BY inc_cmdb_ci ORDER BY inc_sys_created_on)
     FROM $staged_tickets
     WHERE inc_cmdb_ci IS NOT NULL
 ),
 runs AS (
-    SELECT *, run: count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY inc_cmdb_ci ORDER BY inc_sys_created_on)
+    SELECT *, run: count(*) FILTER (pause > INTERVAL 30 MINUTES)
+        OVER (PARTITION BY inc_cmdb_ci ORDER BY inc_sys_created_on)
     FROM paused
 )
 SELECT

@@ -6,7 +6,8 @@ verdicts AS (
         policy_name,
         inc_assignment_group,
         meets: coalesce(hours <= targets[inc_priority], false),
-        meets_today: coalesce(hours <= (SELECT targets FROM policies WHERE policy_name = 'current')[inc_priority], false)
+        meets_today:
+            coalesce(hours <= (SELECT targets FROM policies WHERE policy_name = 'current')[inc_priority], false)
     FROM (SELECT *, policy_name: unnest((SELECT list(policy_name) FROM policies)) FROM $staged_tickets)
     JOIN policies USING (policy_name)
     WHERE hours IS NOT NULL AND inc_assignment_group IS NOT NULL

@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from deskmart.functions.expressions import first_match, one_of
 from deskmart.functions.times import parse_time
+from deskmart.operators.combine import derive
 from deskmart.sources.inputs import with_resolution_hours
-from deskmart.sources.schemas import TICKET_COLUMNS, TIME_COLUMNS
+from deskmart.sources.schemas import RAW_TABLE_SCHEMA, TICKET_COLUMNS, TIME_COLUMNS
 
 EXTRACT_SHEET = "Raw Data"
 
@@ -22,31 +23,27 @@ class Extract(NamedTuple):
     rejected: DataFrame
 
 
-def time_problems() -> Column:
-    """Which time cells are filled but unreadable, as comma-separated reasons; null if none is."""
-    problems = [
-        F.when(F.col(name).isNotNull() & parse_time(name).isNull(), f"unreadable_{name}") for name in TIME_COLUMNS
-    ]
-    return F.nullif(F.concat_ws(",", *problems), F.lit(""))
+def time_faults() -> dict[str, str]:
+    """For each time cell, the condition that it is filled but unreadable, and the reason to give."""
+    return {f"{name} IS NOT NULL AND {parse_time(name)} IS NULL": f"unreadable_{name}" for name in TIME_COLUMNS}
 
 
 def typed_tickets(cells: DataFrame, *kept: str) -> DataFrame:
     """Text cells in the shape of the raw table, followed by the columns in `kept`."""
-    typed = with_resolution_hours(cells.withColumns({name: parse_time(name) for name in TIME_COLUMNS}))
-    return typed.select(*TICKET_COLUMNS, "resolution_time_hours", *kept)
+    typed = with_resolution_hours(derive(cells, **{name: parse_time(name) for name in TIME_COLUMNS}))
+    return typed.selectExpr(*RAW_TABLE_SCHEMA.names, *kept)
 
 
 def sheet_cells(sheet_rows: DataFrame, sheet: str = EXTRACT_SHEET) -> DataFrame:
     """The rows of the extract's sheet in every workbook, with missing values as nulls."""
-    return sheet_rows.where(F.col("sheet_name") == sheet).withColumns(
-        {name: F.when(~F.col(name).isin(*MISSING_CELLS), F.col(name)) for name in TICKET_COLUMNS}
-    )
+    cleaned = {name: f"if({one_of(name, MISSING_CELLS)}, NULL, {name})" for name in TICKET_COLUMNS}
+    return derive(sheet_rows.where(sheet_rows["sheet_name"] == sheet), **cleaned)
 
 
 def split_sheet(cells: DataFrame) -> Extract:
     """Type the rows of `sheet_cells`; a rejected row keeps its place in the workbook and its cells."""
-    judged = cells.withColumn("reason", time_problems())
+    judged = derive(cells, reason=first_match(time_faults()))
     return Extract(
-        accepted=typed_tickets(judged.where(F.col("reason").isNull())),
-        rejected=judged.where(F.col("reason").isNotNull()).select("row_id", "workbook", "reason", *TICKET_COLUMNS),
+        accepted=typed_tickets(judged.where("reason IS NULL")),
+        rejected=judged.where("reason IS NOT NULL").selectExpr("row_id", "workbook", "reason", *TICKET_COLUMNS),
     )

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskmart.sources.cells import Extract, time_problems, typed_tickets
+from deskmart.functions.expressions import array_of, first_match
+from deskmart.operators.combine import derive
+from deskmart.sources.cells import Extract, time_faults, typed_tickets
 from deskmart.sources.schemas import TICKET_CELLS, TICKET_COLUMNS
 from deskmart.sources.warehouse import Warehouse
 
@@ -83,14 +85,11 @@ def stream_ticket_files(
 
 def split_records(records: DataFrame) -> Extract:
     """Type the records of ticket files. Both parts keep the `file_name`."""
-    reason = F.when(F.col(_MALFORMED).isNotNull(), "wrong_field_count").otherwise(time_problems())
-    judged = records.withColumn("reason", reason)
+    judged = derive(records, reason=first_match({f"{_MALFORMED} IS NOT NULL": "wrong_field_count", **time_faults()}))
     record_text = F.coalesce(_MALFORMED, F.to_csv(F.struct(*TICKET_COLUMNS), DIALECT))
     return Extract(
-        accepted=typed_tickets(judged.where(F.col("reason").isNull()), "file_name"),
-        rejected=judged.where(F.col("reason").isNotNull()).select(
-            "file_name", "reason", record_text.alias("record_text")
-        ),
+        accepted=typed_tickets(judged.where("reason IS NULL"), "file_name"),
+        rejected=judged.where("reason IS NOT NULL").select("file_name", "reason", record_text.alias("record_text")),
     )
 
 
@@ -99,8 +98,8 @@ def _ticket_records(reader, folder: str, line_end: str) -> DataFrame:
     schema = StructType([*TICKET_CELLS, StructField(_MALFORMED, StringType())])
     options = DIALECT | {"lineSep": line_end, "columnNameOfCorruptRecord": _MALFORMED}
     records = reader.schema(schema).options(**options, multiLine=True, recursiveFileLookup=True).csv(folder)
-    is_header = F.array(*TICKET_COLUMNS).eqNullSafe(F.lit(list(TICKET_COLUMNS))) & F.col(_MALFORMED).isNull()
-    return records.select("*", _file_name().alias("file_name")).where(~is_header)
+    is_header = f"array({', '.join(TICKET_COLUMNS)}) <=> {array_of(TICKET_COLUMNS)} AND {_MALFORMED} IS NULL"
+    return records.select("*", _file_name().alias("file_name")).where(f"NOT ({is_header})")
 
 
 def _file_name() -> Column:

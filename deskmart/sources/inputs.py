@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.functions.times import hours_between
-from deskmart.sources.schemas import INPUT_TABLES
+from deskmart.operators.combine import derive
+from deskmart.sources.schemas import INPUT_TABLES, TIME_COLUMNS
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -27,7 +28,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def with_resolution_hours(tickets: DataFrame) -> DataFrame:
     """Add the raw table's one derived column: hours from creation to resolution, in any state."""
-    return tickets.withColumn("resolution_time_hours", hours_between("inc_sys_created_on", "inc_resolved_at"))
+    return derive(tickets, resolution_time_hours=hours_between(*TIME_COLUMNS))
 
 
 def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,59 @@
+"""Small JSON values, such as the progress of a run, on any file system that Spark can write.
+
+A note has two files that are written in turn, each with a serial number. If a write is cut short,
+the other file still holds the value before it, so saving either happens or does not.
+"""
+
+import json
+
+from pyspark.sql import SparkSession
+
+
+class Notes:
+    """The notes in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        files = self._to_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        # On plain disks Hadoop adds a checksum file, which would turn a cut-short note into a read error.
+        has_checksums = spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(files)
+        self._files = files.getRawFileSystem() if has_checksums else files
+
+    def load(self, name: str) -> object:
+        """The value last saved under that name; None if there is none."""
+        return self._latest(name)["value"]
+
+    def save(self, name: str, value: object) -> None:
+        """Keep `value` under that name."""
+        serial = self._latest(name)["serial"] + 1
+        stream = self._files.create(self._path(f"{name}.{serial % 2}.json"), True)
+        try:
+            stream.write(json.dumps({"serial": serial, "value": value}).encode())
+        finally:
+            stream.close()
+
+    def entries(self, name: str = "") -> list[str]:
+        """The names of what lies in the folder, or in its subfolder of that name."""
+        folder = self._path(name)
+        found = self._files.listStatus(folder) if self._files.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in found)
+
+    def _latest(self, name: str) -> dict:
+        versions = (self._read(f"{name}.{turn}.json") for turn in (0, 1))
+        return max(versions, key=lambda version: version["serial"])
+
+    def _read(self, file_name: str) -> dict:
+        path, nothing = self._path(file_name), {"serial": -1, "value": None}
+        if not self._files.exists(path):
+            return nothing
+        stream = self._files.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError:
+            return nothing
+        finally:
+            stream.close()
+
+    def _path(self, name: str) -> object:
+        return self._to_path(f"{self._folder}/{name}")

@@ -1,196 +1,191 @@
 """The warehouse: named Parquet tables in one folder, written so that any run can be repeated.
 
-A table's folder holds plain Parquet files and, once they are all there, a `_table.json` with the
-schema. A folder without it counts as absent, so a half-written table is never read. One writer
-per table at a time is assumed.
+A table's folder holds plain Parquet files and, once they are all there, a note with the schema.
+A folder without it counts as absent, so a half-written table is never read. One writer per table
+at a time is assumed. There are three ways to write:
+
+* `replace` rebuilds a table as a whole.
+* `append` adds numbered loads to a log.
+* `upsert` changes single rows of a table that is filed by month.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from deskmart.operators.combine import join_on_keys
+from deskmart.functions.expressions import one_of
+from deskmart.operators.combine import aggregate, derive, empty_frame
+from deskmart.operators.skew import broadcast_if_small
 from deskmart.session import scratch_folder
+from deskmart.sources.notes import Notes
 
 MONTH = "month"
 LOAD_ID = "load_id"
 
+# Every month has two folders, of which the table's note names the current one.
+_COPY = "copy"
+
 
 class IncompleteTable(LookupError):
     """The table was never written, or its last write did not finish."""
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows under the given schema."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
-
 class Warehouse:
     """Tables under `location`: any folder Spark can write, by default a new one in the shared folder."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or scratch_folder(spark)).rstrip("/")
+        self.notes = Notes(spark, self.location)
 
     def path(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.location}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the table was written to the end at some time."""
-        return self._description(name) is not None
+        """Whether the table is there and complete."""
+        return self.notes.load(_note(name)) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, with columns in their written order."""
-        description = self._description(name)
-        if description is None or self.load_note(_pending(name)):
-            raise IncompleteTable(self.path(name))
-        schema = StructType.fromJson(description["schema"])
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self._rows(name, self._description(name))
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make `rows` the table's whole content and return them as stored; `sort_by` orders each file."""
-        if self.has(name):
-            self.save_note(_table(name), None)
-        if self.load_note(_pending(name)):
-            self.save_note(_pending(name), None)
-        arranged = _clustered(rows, partition_by)
-        if sort_by:
-            arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-        _writer(arranged, partition_by).parquet(self.path(name))
-        self._describe(name, rows.schema, partition_by)
-        return self.read(name)
+        """Make `rows` the table's whole content and return them as stored; `sort_by` orders each file.
+
+        Nothing is shuffled. A task writes one file per partition that it meets, so these must be few.
+        """
+        arranged = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+        self._overwrite(name, arranged, partition_by)
+        return self._rows(name, self._describe(name, rows.schema, partition_by))
 
     def create_if_absent(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare an empty table, unless there is one already."""
-        if self.has(name):
-            return
-        files, folder = self._locate(self.path(name))
-        if files.exists(folder):
-            self.replace(name, empty_frame(self.spark, schema), partition_by)
-        else:
+        if not self.has(name):
+            if self.notes.entries(name):
+                self._overwrite(name, empty_frame(self.spark, schema), partition_by)
             self._describe(name, schema, partition_by)
 
     def replace_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the rows of an existing table, which keeps its columns, types and partitioning."""
-        declared = self.read(name).schema
-        conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
-        return self.replace(name, conformed, self._description(name)["partition_by"])
+        description = self._description(name)
+        return self.replace(name, rows.to(self._rows(name, description).schema), description["partition_by"])
 
     def create_log_if_absent(self, name: str, schema: StructType) -> None:
         """Declare a table that grows by `append`, unless there is one already."""
         self.create_if_absent(name, StructType([*schema, StructField(LOAD_ID, LongType())]), [LOAD_ID])
 
-    def append(self, name: str, rows: DataFrame, load_id: int) -> None:
-        """Add one load's rows under its `load_id`. Repeating a load replaces what it wrote before."""
+    def append(self, name: str, rows: DataFrame, load_id: int) -> DataFrame:
+        """Add one load's rows and return them as stored. Repeating a load replaces what it wrote before."""
         self.create_log_if_absent(name, rows.schema)
-        _writer(rows).parquet(f"{self.path(name)}/{LOAD_ID}={load_id}")
+        folder = f"{self.path(name)}/{LOAD_ID}={load_id}"
+        _writer(rows).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def create_monthly_if_absent(self, name: str, schema: StructType) -> None:
+        """Declare an empty table with these columns and a `month` that takes `upsert`, unless there is one."""
+        if not self.has(name):
+            filing = [StructField(column, IntegerType()) for column in (MONTH, _COPY)]
+            self._describe(name, StructType([*schema, *filing]), [_COPY, MONTH], copies={})
+
+    def file_by_month(self, name: str, rows: DataFrame) -> None:
+        """Make `rows`, which have a `month`, the whole content of a table that takes `upsert`."""
+        filed = derive(rows, **{_COPY: "0"})
+        self._overwrite(name, filed, [_COPY, MONTH])
+        months = (folder.removeprefix(f"{MONTH}=") for folder in self.notes.entries(f"{name}/{_COPY}=0"))
+        self._describe(name, filed.schema, [_COPY, MONTH], copies=dict.fromkeys(months, 0))
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Put `rows` in the place of all stored rows that match `keys`, in a table partitioned by `month`.
+        """Put `rows` in the place of all stored rows that match `keys`; a key without new rows disappears.
 
-        A key without new rows disappears. Only months that lose or gain a row are rewritten. Their
-        new content is saved in full beforehand, so `recover` can finish an interrupted upsert.
-        Both frames are read twice and should be materialized.
+        Only the months that lose or gain a row are rewritten, each into its spare folder. Saving
+        the note then switches them all at once, so an upsert that stops midway has changed nothing.
+        Both frames are read more than once and should be materialized.
         """
-        self.recover(name)
-        stored = self.read(name) if self.has(name) else None
-        if stored is None or not stored.inputFiles():
-            self.replace(name, rows, [MONTH])
+        description = self.notes.load(_note(name))
+        if description is None or not description["copies"]:
+            self.file_by_month(name, rows.hint("rebalance", MONTH))
             return
-        touched = join_on_keys(stored, keys, keys.columns, "left_semi").select(MONTH).union(rows.select(MONTH))
-        months = sorted(row[MONTH] for row in touched.distinct().collect())
-        if months:
-            kept = join_on_keys(stored.where(F.col(MONTH).isin(months)), keys, keys.columns, "left_anti")
-            self.replace(_draft(name), _clustered(kept.unionByName(rows), [MONTH]))
-            self.save_note(_pending(name), months)
-            self.recover(name)
-
-    def recover(self, name: str) -> None:
-        """Finish the table's last upsert, if it is not finished yet."""
-        months = self.load_note(_pending(name))
-        if not months:
+        stored, keys, copies = self._rows(name, description), broadcast_if_small(keys), description["copies"]
+        touched = _touched_months(stored, rows, keys)
+        if not touched:
             return
-        draft = self.read(_draft(name))
-        _writer(draft, [MONTH], scope="dynamic").parquet(self.path(name))
-        filled = {row[MONTH] for row in draft.select(MONTH).distinct().collect()}
-        for month in set(months) - filled:
-            _writer(draft.drop(MONTH).limit(0)).parquet(f"{self.path(name)}/{MONTH}={month}")
-        self.save_note(_pending(name), None)
+
+        kept = stored.where(one_of(MONTH, touched)).join(keys, keys.columns, "left_anti")
+        content = derive(kept.unionByName(rows.hint("rebalance", MONTH)), **{_COPY: f"int({_kept_in(copies, 0)})"})
+        _writer(content, [_COPY, MONTH], scope="dynamic").parquet(self.path(name))
+
+        untouched = {month: copy for month, copy in copies.items() if int(month) not in touched}
+        switched = {str(month): int(copies.get(str(month)) == 0) for month, has_rows in touched.items() if has_rows}
+        self.notes.save(_note(name), description | {"copies": untouched | switched})
 
     def register(self, database: str) -> list[str]:
-        """Enter the finished tables in Spark's catalog as external tables, and return their names."""
-        files, folder = self._locate(self.location)
-        entries = files.listStatus(folder) if files.exists(folder) else []
-        names = sorted(name for name in (entry.getPath().getName() for entry in entries) if self.has(name))
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        """Enter the complete tables, as they are now, in Spark's catalog, and return their names."""
+        names = [name for name in self.notes.entries() if name.isidentifier() and self.has(name)]
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         for name in names:
-            table, partition_by = f"{database}.{name}", self._description(name)["partition_by"]
-            partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.read(name).schema.toDDL()})"
-                f" USING parquet {partitioning} LOCATION :path",
-                {"table": table, "path": self.path(name)},
-            )
-            if partition_by:
-                self.spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
-            self.spark.catalog.refreshTable(table)
+            table, description = f"{database}.{name}", self._description(name)
+            if "copies" in description:
+                self._register_files(f"{table}_files", name, description)
+                current = f"SELECT * EXCEPT ({_COPY}) FROM {table}_files WHERE {_is_current(description['copies'])}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {current}")
+            else:
+                self._register_files(table, name, description)
         return names
 
-    def save_note(self, name: str, content: object) -> None:
-        """Keep a small JSON value, such as the progress of a run, next to the tables."""
-        files, path = self._locate(f"{self.path(name)}.json")
-        stream = files.create(path, True)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+    def _register_files(self, table: str, name: str, description: dict) -> None:
+        columns, partition_by = StructType.fromJson(description["schema"]).toDDL(), description["partition_by"]
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        statement = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} LOCATION :path"
+        self.spark.sql(statement, {"path": self.path(name)})
+        if partition_by:
+            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(table)
 
-    def load_note(self, name: str) -> object:
-        """A saved note; None if there is none or if saving it was cut short."""
-        files, path = self._locate(f"{self.path(name)}.json")
-        if not files.exists(path) or files.getFileStatus(path).getLen() == 0:
-            return None
-        stream = files.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        except json.JSONDecodeError:
-            return None
-        finally:
-            stream.close()
+    def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if self.has(name):
+            self.notes.save(_note(name), None)
+        _writer(rows, partition_by).parquet(self.path(name))
 
-    def _description(self, name: str) -> dict | None:
-        return self.load_note(_table(name))
+    def _describe(self, name: str, schema: StructType, partition_by: Sequence[str], **more: object) -> dict:
+        description = {"schema": schema.jsonValue(), "partition_by": list(partition_by), **more}
+        self.notes.save(_note(name), description)
+        return description
 
-    def _describe(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        self.save_note(_table(name), {"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+    def _description(self, name: str) -> dict:
+        description = self.notes.load(_note(name))
+        if description is None:
+            raise IncompleteTable(self.path(name))
+        return description
 
-    def _locate(self, path: str) -> tuple:
-        """The Hadoop file system of a path, and the path in its terms."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
+    def _rows(self, name: str, description: dict) -> DataFrame:
+        schema = StructType.fromJson(description["schema"])
+        rows = self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+        return rows.where(_is_current(description["copies"])).drop(_COPY) if "copies" in description else rows
 
 
-def _table(name: str) -> str:
-    return f"{name}/_table"
+def _note(table: str) -> str:
+    return f"{table}/_table"
 
 
-def _draft(name: str) -> str:
-    return f"drafts/{name}"
+def _kept_in(copies: Mapping[str, int], wanted: int) -> str:
+    return one_of(MONTH, [int(month) for month, copy in copies.items() if copy == wanted])
 
 
-def _pending(name: str) -> str:
-    return f"drafts/{name}.pending"
+def _is_current(copies: Mapping[str, int]) -> str:
+    return f"if({_COPY} = 0, {_kept_in(copies, 0)}, {_kept_in(copies, 1)})"
 
 
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows into few, well-sized files; Spark splits the very large ones."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def _touched_months(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> dict[int, bool]:
+    """The months that an upsert changes, and whether each still has rows afterwards."""
+    marked = stored.join(derive(keys, _replaced="true"), keys.columns, "left")
+    fates = marked.selectExpr(MONTH, "_replaced IS NOT NULL AS changes", "_replaced IS NULL AS remains")
+    fates = fates.union(rows.selectExpr(MONTH, "true", "true"))
+    months = aggregate(fates, [MONTH], changes="bool_or(changes)", has_rows="bool_or(remains)")
+    return dict(months.where("changes").select(MONTH, "has_rows").collect())
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str] = (), scope: str = "static") -> DataFrameWriter:

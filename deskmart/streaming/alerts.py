@@ -8,13 +8,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deskmart.changes.timeline import NUMBER, VERSION, each_change_once, with_adjacent_changes
+from deskmart.changes.timeline import IS_NUMBERED, IS_WAITING, NUMBER, VERSION, along_timelines, with_adjacent_changes
 from deskmart.defaults import CHANGES_UNTIL
-from deskmart.functions.rules import due_time, is_open
-from deskmart.functions.times import moment, month_partition
-from deskmart.marts.staging import is_stageable
-from deskmart.operators.combine import aggregate, join_on_keys
+from deskmart.functions.expressions import literal, one_of, struct_of
+from deskmart.functions.rules import due_time
+from deskmart.functions.times import month_number
+from deskmart.marts.staging import IS_STAGEABLE
+from deskmart.operators.combine import aggregate, derive
+from deskmart.operators.skew import broadcast_if_small
 from deskmart.session import materialize
 from deskmart.sources.inputs import stream_input
 from deskmart.sources.warehouse import MONTH, Warehouse
@@ -28,10 +31,14 @@ SURGE_MIN_INCIDENTS = 3
 SURGE_WINDOW, SURGE_SLIDE = "60 minutes", "15 minutes"
 
 _SIGHTING_LOG = "urgent_sightings"
-_SURGE_KEY = ("business_service", "window_start", "window_end")
+_SURGE_COLUMNS = "business_service string, window_start timestamp_ntz, window_end timestamp_ntz, incident_count bigint"
 
 _DEADLINE_LOG = "sla_deadlines"
 _DEADLINE_FIELDS = ("inc_priority", "inc_assignment_group", "due_at")
+_BREACH_COLUMNS = (
+    "inc_number string, change_id bigint, inc_priority string, inc_assignment_group string,"
+    " due_at timestamp_ntz, breached_at timestamp_ntz"
+)
 _CLOCK_NOTE = f"{BREACH_TABLE}.clock"
 
 
@@ -40,24 +47,26 @@ def stream_urgent_surge(
 ) -> DataFrame:
     """Keep a table of the sliding hours in which a business service got several urgent incidents."""
     warehouse = Warehouse(spark, output_dir)
-    sightings = (
-        stream_input(spark, data_dir, "raw_tickets", files_per_batch)
-        .where(is_stageable() & F.col("inc_priority").isin(*URGENT_CODES))
-        .select("inc_business_service", NUMBER, "inc_sys_created_on", F.col("inc_sys_created_on").cast("date"))
-        .toDF("business_service", NUMBER, "created_at", "created_date")
+    tickets = stream_input(spark, data_dir, "raw_tickets", files_per_batch)
+    sightings = tickets.where(f"{IS_STAGEABLE} AND {one_of('inc_priority', URGENT_CODES)}").selectExpr(
+        "inc_business_service AS business_service",
+        NUMBER,
+        "inc_sys_created_on AS created_at",
+        "unix_date(date(inc_sys_created_on)) AS day_number",
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        warehouse.append(_SIGHTING_LOG, batch.distinct(), number)
-        first, last = batch.agg(F.min("created_date"), F.max("created_date")).first()
-        nearby = F.col("created_date").between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
-        touched = _in_windows(batch).select(*_SURGE_KEY).distinct()
-        evidence = join_on_keys(_in_windows(warehouse.read(_SIGHTING_LOG).where(nearby)), touched, _SURGE_KEY, "left_semi")
-        surges = materialize(_surges(evidence))
-        warehouse.upsert(SURGE_TABLE, surges, surges.select(*_SURGE_KEY))
-
-    warehouse.create_log_if_absent(_SIGHTING_LOG, sightings.schema)
-    warehouse.create_if_absent(SURGE_TABLE, _surges(_in_windows(warehouse.read(_SIGHTING_LOG))).schema, [MONTH])
+        logged = warehouse.append(_SIGHTING_LOG, batch, number)
+        new_days = [day for (day,) in logged.select("day_number").distinct().collect()]
+        # A window may reach across midnight, so it can start a day before a sighting in it.
+        start_days = {day - back for day in new_days for back in (0, 1)}
+        nearby_days = {day + ahead for day in start_days for ahead in (0, 1)}
+        surges = _surges(warehouse.read(_SIGHTING_LOG).where(one_of("day_number", nearby_days)))
+        surges = materialize(surges.where(one_of("unix_date(date(window_start))", start_days)))
+        # Counts only grow, so all stored alerts of these windows are among the new ones.
+        warehouse.upsert(SURGE_TABLE, surges, surges.select("window_start").distinct())
+
+    warehouse.create_monthly_if_absent(SURGE_TABLE, StructType.fromDDL(_SURGE_COLUMNS))
     drain(sightings, warehouse, SURGE_TABLE, store)
     return warehouse.read(SURGE_TABLE).drop(MONTH)
 
@@ -75,54 +84,49 @@ def stream_sla_breach_alerts(
     whether or not those tickets have changed.
     """
     warehouse = Warehouse(spark, output_dir)
-    waiting = ~F.col("is_deleted") & is_open("inc_state")
-    deadlines = (
-        stream_input(spark, data_dir, "ticket_changes", files_per_batch)
-        .withColumn("due_at", F.when(waiting, due_time("inc_priority", "inc_sys_created_on")))
-        .select(NUMBER, *VERSION, *_DEADLINE_FIELDS)
-    )
+    changes = stream_input(spark, data_dir, "ticket_changes", files_per_batch).where(IS_NUMBERED)
+    deadlines = derive(changes, due_at=f"if({IS_WAITING}, {due_time('inc_priority', 'inc_sys_created_on')}, NULL)")
+    deadlines = deadlines.select(NUMBER, *VERSION, *_DEADLINE_FIELDS)
 
-    def judge(changes: DataFrame) -> None:
-        tickets = changes.select(NUMBER).distinct()
-        evidence = join_on_keys(warehouse.read(_DEADLINE_LOG), tickets, [NUMBER], "left_semi")
-        warehouse.upsert(BREACH_TABLE, materialize(_first_breaches(evidence, until)), tickets)
+    def judge_tickets_of(logged: DataFrame) -> None:
+        tickets = materialize(logged.select(NUMBER).distinct())
+        evidence = warehouse.read(_DEADLINE_LOG).join(broadcast_if_small(tickets), NUMBER, "left_semi")
+        warehouse.upsert(BREACH_TABLE, materialize(_first_breaches(materialize(evidence), until)), tickets)
 
     def store(batch: DataFrame, number: int) -> None:
-        warehouse.append(_DEADLINE_LOG, each_change_once(batch, *_DEADLINE_FIELDS), number)
-        judge(batch)
+        judge_tickets_of(warehouse.append(_DEADLINE_LOG, batch, number))
 
     warehouse.create_log_if_absent(_DEADLINE_LOG, deadlines.schema)
-    if not warehouse.has(BREACH_TABLE):
-        warehouse.create_if_absent(BREACH_TABLE, _first_breaches(warehouse.read(_DEADLINE_LOG), until).schema, [MONTH])
+    warehouse.create_monthly_if_absent(BREACH_TABLE, StructType.fromDDL(_BREACH_COLUMNS))
 
     # The note lists every clock by which stored alerts may have been judged, stopped runs included.
-    clocks = sorted({*(warehouse.load_note(_CLOCK_NOTE) or ()), until.isoformat()})
-    warehouse.save_note(_CLOCK_NOTE, clocks)
+    clocks = sorted({*(warehouse.notes.load(_CLOCK_NOTE) or ()), until.isoformat()})
+    warehouse.notes.save(_CLOCK_NOTE, clocks)
     drain(deadlines, warehouse, BREACH_TABLE, store)
     if len(clocks) > 1:
-        earliest, latest = (moment(datetime.fromisoformat(clock)) for clock in (clocks[0], clocks[-1]))
-        judge(warehouse.read(_DEADLINE_LOG).where(F.greatest("due_at", "updated_at").between(earliest, latest)))
-        warehouse.save_note(_CLOCK_NOTE, [until.isoformat()])
+        earliest, latest = (literal(datetime.fromisoformat(clock)) for clock in (clocks[0], clocks[-1]))
+        fell_due = f"due_at IS NOT NULL AND greatest(due_at, updated_at) BETWEEN {earliest} AND {latest}"
+        judge_tickets_of(warehouse.read(_DEADLINE_LOG).where(fell_due))
+        warehouse.notes.save(_CLOCK_NOTE, [until.isoformat()])
     return warehouse.read(BREACH_TABLE).drop(MONTH)
 
 
-def _in_windows(sightings: DataFrame) -> DataFrame:
-    windowed = sightings.withColumn("window", F.window("created_at", SURGE_WINDOW, SURGE_SLIDE))
-    return windowed.select("business_service", "window.*", NUMBER).toDF(*_SURGE_KEY, NUMBER)
-
-
-def _surges(in_windows: DataFrame) -> DataFrame:
-    counts = aggregate(in_windows, _SURGE_KEY, incident_count=F.count_distinct(NUMBER))
-    return counts.where(F.col("incident_count") >= SURGE_MIN_INCIDENTS).withColumn(MONTH, month_partition("window_start"))
+def _surges(sightings: DataFrame) -> DataFrame:
+    windows = aggregate(
+        sightings.withColumn("period", F.window("created_at", SURGE_WINDOW, SURGE_SLIDE)),
+        ["business_service", "period.start AS window_start", "period.end AS window_end"],
+        incident_count=f"count(DISTINCT {NUMBER})",
+    )
+    return derive(windows.where(f"incident_count >= {SURGE_MIN_INCIDENTS}"), month=month_number("window_start"))
 
 
 def _first_breaches(deadlines: DataFrame, until: datetime) -> DataFrame:
     """Each ticket's first change that was still in force when its deadline had passed."""
-    holds_until = F.least("following.updated_at", moment(until))
-    breaching = (
-        with_adjacent_changes(each_change_once(deadlines, *_DEADLINE_FIELDS), "updated_at")
-        .withColumn("breached_at", F.greatest("due_at", "updated_at"))
-        .where(F.col("due_at").isNotNull() & (F.col("breached_at") < holds_until))
-    )
-    first = aggregate(breaching, [NUMBER], breach=F.min(F.struct(*VERSION, *_DEADLINE_FIELDS, "breached_at")))
-    return first.select(NUMBER, "breach.*").drop("updated_at").withColumn(MONTH, month_partition("breached_at"))
+
+    def first_breach(timelines: DataFrame) -> DataFrame:
+        timed = derive(with_adjacent_changes(timelines, "updated_at"), breached_at="greatest(due_at, updated_at)")
+        breaching = timed.where(f"due_at IS NOT NULL AND breached_at < least(next.updated_at, {literal(until)})")
+        return aggregate(breaching, [NUMBER], breach=f"min({struct_of(*VERSION, *_DEADLINE_FIELDS, 'breached_at')})")
+
+    alerts = along_timelines(deadlines, _DEADLINE_FIELDS, first_breach).select(NUMBER, "breach.*").drop("updated_at")
+    return derive(alerts, month=month_number("breached_at"))

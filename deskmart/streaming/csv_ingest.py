@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmart.operators.combine import aggregate
 from deskmart.session import materialize, run_together
@@ -28,7 +27,7 @@ def ingest_folder(folder: str, warehouse: Warehouse, line_end: str = "\n", files
         warehouse.create_log_if_absent(table, rows.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        parts = zip(tables, split_records(batch))
+        parts = zip(tables, split_records(materialize(batch)))
         run_together(warehouse.spark, (partial(warehouse.append, table, rows, number) for table, rows in parts))
 
     drain(records, warehouse, STREAMED_TABLE, store)
@@ -36,16 +35,15 @@ def ingest_folder(folder: str, warehouse: Warehouse, line_end: str = "\n", files
 
 def ingest_report(warehouse: Warehouse) -> DataFrame:
     """Per file, the records loaded and rejected so far and the span of creation times loaded."""
-    created = F.col("inc_sys_created_on")
-    loaded = warehouse.read(STREAMED_TABLE).select("file_name", created)
+    loaded = warehouse.read(STREAMED_TABLE).select("file_name", "inc_sys_created_on")
     rejected = warehouse.read(REJECTED_TABLE).select("file_name", "reason")
     return aggregate(
         loaded.unionByName(rejected, allowMissingColumns=True),
         ["file_name"],
-        loaded_rows=F.count_if(F.isnull("reason")),
-        rejected_rows=F.count("reason"),
-        first_created_at=F.min(created),
-        last_created_at=F.max(created),
+        loaded_rows="count_if(reason IS NULL)",
+        rejected_rows="count(reason)",
+        first_created_at="min(inc_sys_created_on)",
+        last_created_at="max(inc_sys_created_on)",
     )
 
 
@@ -61,10 +59,10 @@ def stream_csv_ingest(
 
 def _land_new_files(records: DataFrame, warehouse: Warehouse) -> None:
     """Unpack the files that no finished delivery holds. A delivery that broke off is written anew."""
-    delivery = warehouse.load_note(_DELIVERIES_NOTE) or 0
+    delivery = warehouse.notes.load(_DELIVERIES_NOTE) or 0
     if delivery:
-        landed = materialize(warehouse.read(_LANDED_TABLE).where(F.col(LOAD_ID) < delivery))
+        landed = materialize(warehouse.read(_LANDED_TABLE).where(f"{LOAD_ID} < {delivery}"))
         records = records.join(landed, "file_name", "left_anti")
     unpack_records(records, warehouse, f"{_LANDING}/{delivery}")
     warehouse.append(_LANDED_TABLE, records.select("file_name").distinct(), delivery)
-    warehouse.save_note(_DELIVERIES_NOTE, delivery + 1)
+    warehouse.notes.save(_DELIVERIES_NOTE, delivery + 1)

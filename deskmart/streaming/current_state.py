@@ -1,26 +1,27 @@
 """Tables of how tickets stand now, fed by resent and out-of-order changes.
 
-The stream's state holds each ticket's latest change, deletions included. A batch therefore brings
-only the true latest version of the tickets it touches, and storing it twice does no harm.
+The stored table remembers each ticket's version, deletions included. The streams therefore keep no
+state of their own that would grow with the tickets, and storing a batch twice does no harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskmart.changes.timeline import NUMBER, VERSION, latest_changes, numbered
-from deskmart.functions.rules import is_listed, is_open
-from deskmart.functions.times import month_partition
+from deskmart.changes.merge import TicketTable
+from deskmart.changes.timeline import IS_NUMBERED, NUMBER, VERSION
+from deskmart.functions.expressions import ROWS, one_of
+from deskmart.functions.rules import is_open
 from deskmart.operators.combine import aggregate
 from deskmart.sources.inputs import read_input, stream_input
-from deskmart.sources.warehouse import MONTH, Warehouse
+from deskmart.sources.schemas import TICKET_COLUMNS
+from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.runner import drain
 from deskmart.vocabulary import URGENT_CODES
 
 CURRENT_TABLE = "current_tickets"
-OPEN_TABLE = "open_tickets"
 BACKLOG_TABLE = "open_backlog"
 
-_BACKLOG_FIELDS = ("inc_state", "inc_priority", "inc_assignment_group", "inc_sys_created_on")
+_TRACKED_TABLE = "backlog_tickets"
+_TRACKED_COLUMNS = (NUMBER, "inc_state", "inc_priority", "inc_assignment_group", "inc_sys_created_on")
 
 
 def stream_current_tickets(
@@ -28,17 +29,11 @@ def stream_current_tickets(
 ) -> DataFrame:
     """Keep a table of the latest version of every changed ticket, inserting, updating and deleting rows."""
     warehouse = Warehouse(spark, output_dir)
-    latest = latest_changes(stream_input(spark, data_dir, "ticket_changes", files_per_batch).drop("extract_date"))
-
-    def as_stored(changes: DataFrame) -> DataFrame:
-        return _surviving(changes).withColumn(MONTH, month_partition("updated_at"))
-
-    def store(batch: DataFrame, _: int) -> None:
-        warehouse.upsert(CURRENT_TABLE, as_stored(batch), batch.select(NUMBER))
-
-    warehouse.create_if_absent(CURRENT_TABLE, as_stored(latest).schema, [MONTH])
-    drain(latest, warehouse, CURRENT_TABLE, store, "update")
-    return warehouse.read(CURRENT_TABLE).drop(MONTH)
+    tickets = TicketTable(warehouse, CURRENT_TABLE)
+    tickets.start_empty()
+    changes = stream_input(spark, data_dir, "ticket_changes", files_per_batch)
+    drain(changes, warehouse, CURRENT_TABLE, lambda batch, _: tickets.merge(batch))
+    return tickets.rows().selectExpr("change_id", "updated_at", *TICKET_COLUMNS)
 
 
 def stream_open_backlog(
@@ -46,44 +41,37 @@ def stream_open_backlog(
 ) -> DataFrame:
     """Keep a live count of each group's open tickets, starting from the full extract.
 
-    Only open tickets are stored, so a batch costs in proportion to the backlog, not to history.
+    Of that extract only the open tickets are stored, so no batch has to read the closed history.
     """
     warehouse = Warehouse(spark, output_dir)
+    tickets = TicketTable(warehouse, _TRACKED_TABLE, _TRACKED_COLUMNS)
 
     def recount() -> None:
-        backlog = aggregate(
-            warehouse.read(OPEN_TABLE),
-            ["assignment_group"],
-            open_incidents=F.count("*"),
-            urgent_incidents=F.count_if("is_urgent"),
-            oldest_created_at=F.min("created_at"),
-        )
-        warehouse.replace(BACKLOG_TABLE, backlog)
+        warehouse.replace(BACKLOG_TABLE, _backlog(tickets.rows()))
 
     def store(batch: DataFrame, _: int) -> None:
-        warehouse.upsert(OPEN_TABLE, _open_incidents(_surviving(batch)), batch.select(NUMBER))
+        tickets.merge(batch)
         recount()
 
-    if not warehouse.has(OPEN_TABLE):
-        warehouse.replace(OPEN_TABLE, _open_incidents(read_input(spark, data_dir, "raw_tickets")), [MONTH])
+    tickets.start_from(read_input(spark, data_dir, "raw_tickets").where(f"{IS_NUMBERED} AND {is_open('inc_state')}"))
     changes = stream_input(spark, data_dir, "ticket_changes", files_per_batch)
-    latest = latest_changes(changes.select(NUMBER, *VERSION, "is_deleted", *_BACKLOG_FIELDS))
-    drain(latest, warehouse, BACKLOG_TABLE, store, "update")
+    drain(changes.select(*_TRACKED_COLUMNS, *VERSION, "is_deleted"), warehouse, BACKLOG_TABLE, store)
     if not warehouse.has(BACKLOG_TABLE):
         recount()
     return warehouse.read(BACKLOG_TABLE)
 
 
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("is_deleted")).drop("is_deleted")
-
-
-def _open_incidents(tickets: DataFrame) -> DataFrame:
-    """One row per open incident and group that holds it."""
+def _backlog(tickets: DataFrame) -> DataFrame:
     incidents = aggregate(
-        numbered(tickets).where(is_open("inc_state")),
-        [NUMBER, F.col("inc_assignment_group").alias("assignment_group")],
-        is_urgent=F.bool_or(is_listed("inc_priority", URGENT_CODES)),
-        created_at=F.min("inc_sys_created_on"),
+        tickets.where(is_open("inc_state")),
+        [NUMBER, "inc_assignment_group AS assignment_group"],
+        is_urgent=f"bool_or({one_of('inc_priority', URGENT_CODES)})",
+        created_at="min(inc_sys_created_on)",
+    )
+    return aggregate(
+        incidents,
+        ["assignment_group"],
+        open_incidents=ROWS,
+        urgent_incidents="count_if(is_urgent)",
+        oldest_created_at="min(created_at)",
     )
-    return incidents.withColumn(MONTH, month_partition("created_at"))

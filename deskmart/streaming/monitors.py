@@ -2,23 +2,37 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from deskmart.functions.ratios import mean_hours
-from deskmart.functions.rules import check_status, is_first_contact, is_listed, is_outlier
-from deskmart.marts import measures
-from deskmart.marts.staging import is_stageable, stage_tickets
-from deskmart.operators.combine import aggregate
+from pyspark.sql import DataFrame, SparkSession
+
+from deskmart.functions.expressions import ROWS
+from deskmart.functions.rules import check_status, is_outlier, is_unlisted
+from deskmart.marts.daily_kpis import daily_figures
+from deskmart.marts.staging import IS_STAGEABLE, stage_tickets
+from deskmart.operators.combine import aggregate, derive, empty_frame
 from deskmart.sources.inputs import stream_input, with_resolution_hours
-from deskmart.sources.warehouse import Warehouse, empty_frame
+from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.runner import drain
 from deskmart.vocabulary import STATES
 
 LIVE_KPI_TABLE = "live_daily_kpis"
 EXTRACT_CHECKS_TABLE = "extract_checks"
 
-_FAULTS = ("missing_keys", "bad_states", "resolution_outliers")
+_LIVE_KPIS = (
+    "total_incidents",
+    "incidents_closed",
+    "incidents_open",
+    "avg_resolution_time_hours",
+    "fcr_count",
+    "sla_compliance_pct",
+)
+
+# What the monitor counts. Lateness is reported, but only a fault raises a warning.
+_FAULTS = {
+    "missing_keys": f"NOT is_deleted AND NOT {IS_STAGEABLE}",
+    "bad_states": f"NOT is_deleted AND {is_unlisted('inc_state', STATES)}",
+    "resolution_outliers": f"NOT is_deleted AND {is_outlier('resolution_time_hours')}",
+}
+_FINDINGS = {"late_changes": "datediff(extract_date, updated_at) > 1", **_FAULTS}
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +43,13 @@ def stream_daily_kpis(
     """Keep each day's volume, speed and SLA compliance current between two rebuilds of the daily mart."""
     warehouse = Warehouse(spark, output_dir)
     tickets = with_resolution_hours(stream_input(spark, data_dir, "raw_tickets", files_per_batch))
-    days = aggregate(
-        stage_tickets(tickets),
-        ["created_date"],
-        total_incidents=F.count("*"),
-        incidents_closed=measures.closed_rows(),
-        incidents_open=measures.open_rows(),
-        avg_resolution_time_hours=mean_hours(measures.closed_duration()),
-        fcr_count=F.count_if(is_first_contact("resolution_time_hours")),
-        sla_compliance_pct=measures.sla_compliance(),
-    )
+    days = daily_figures(stage_tickets(tickets), *_LIVE_KPIS)
+
+    def store(batch: DataFrame, _: int) -> None:
+        warehouse.replace(LIVE_KPI_TABLE, batch.hint("rebalance"))
+
     warehouse.create_if_absent(LIVE_KPI_TABLE, days.schema)
-    drain(days, warehouse, LIVE_KPI_TABLE, lambda batch, _: warehouse.replace(LIVE_KPI_TABLE, batch), "complete")
+    drain(days, warehouse, LIVE_KPI_TABLE, store, "complete")
     return warehouse.read(LIVE_KPI_TABLE)
 
 
@@ -53,7 +62,7 @@ def stream_quality_monitor(
 
     def store(batch: DataFrame, _: int) -> None:
         checks = warehouse.replace(EXTRACT_CHECKS_TABLE, _extract_checks(batch))
-        faulty, latest = checks.where(F.col("status") == "warn").agg(F.count("*"), F.max("extract_date")).first()
+        [(faulty, latest)] = checks.where("status = 'warn'").selectExpr(ROWS, "string(max(extract_date))").collect()
         if faulty:
             log.warning("%d extracts hold faulty changes, most recently that of %s", faulty, latest)
 
@@ -68,31 +77,21 @@ def _seen_changes(changes: DataFrame) -> DataFrame:
     Setting a bit twice changes nothing, so resent copies count once. Unlike `dropDuplicates`, this
     combines copies before the shuffle, and the state is a fraction of the size.
     """
-    own_bit = F.expr("shiftleft(1L, int(change_id & 63))")
-    live = ~F.col("is_deleted")
-
-    def bits(finding: Column) -> Column:
-        return F.bit_or(F.when(finding, own_bit).otherwise(0))
-
     return aggregate(
-        changes,
-        ["extract_date", F.shiftright("change_id", 6).alias("id_block")],
-        delivered_rows=F.count("*"),
-        changes=F.bit_or(own_bit),
-        late_changes=bits(F.datediff("extract_date", "updated_at") > 1),
-        missing_keys=bits(live & ~is_stageable()),
-        bad_states=bits(live & ~is_listed("inc_state", STATES)),
-        resolution_outliers=bits(live & is_outlier("resolution_time_hours")),
+        derive(changes, own_bit="shiftleft(1L, int(change_id & 63))"),
+        ["extract_date", "shiftright(change_id, 6) AS id_block"],
+        delivered=ROWS,
+        seen="bit_or(own_bit)",
+        **{name: f"bit_or(if({finding}, own_bit, 0))" for name, finding in _FINDINGS.items()},
     )
 
 
 def _extract_checks(seen: DataFrame) -> DataFrame:
-    counts = {name: F.sum(F.bit_count(name)) for name in ("late_changes", *_FAULTS)}
-    return aggregate(
+    counts = aggregate(
         seen,
         ["extract_date"],
-        delivered_rows=F.sum("delivered_rows"),
-        resent_rows=F.sum("delivered_rows") - F.sum(F.bit_count("changes")),
-        **counts,
-        status=check_status(sum(counts[name] for name in _FAULTS), "warn"),
+        delivered_rows="sum(delivered)",
+        resent_rows="sum(delivered - bit_count(seen))",
+        **{name: f"sum(bit_count({name}))" for name in _FINDINGS},
     )
+    return derive(counts, status=check_status(" + ".join(_FAULTS), "warn"))

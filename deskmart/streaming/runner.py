@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from deskmart.session import materialize
-from deskmart.sources.warehouse import Warehouse, empty_frame
+from deskmart.operators.combine import empty_frame
+from deskmart.sources.warehouse import Warehouse
 
 
 def drain(
@@ -14,12 +14,13 @@ def drain(
     """Hand every waiting batch of `stream`, with its number, to `store`.
 
     After a failure Spark repeats the last batch, so `store` must have the same effect if repeated.
+    A batch is computed anew each time it is read, so `store` should read it once.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Computed once, however often `store` reads it. The union moves it out of the stream's own
-        # session, in which adaptive execution, and with it the splitting of skewed joins, is off.
-        store(empty_frame(warehouse.spark, batch.schema).union(materialize(batch)), number)
+        # The union moves the batch out of the stream's own session, in which adaptive execution,
+        # and with it the splitting of skewed joins, may be off.
+        store(empty_frame(warehouse.spark, batch.schema).union(batch), number)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
     query = writer.foreachBatch(handle).trigger(availableNow=True).start()

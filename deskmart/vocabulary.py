@@ -104,12 +104,12 @@ HOUR_OF_DAY_SCALE = (
 
 class Tier(NamedTuple):
     label: str
-    min_sla_pct: int | None = None
-    min_fcr_pct: int | None = None
+    min_sla_pct: int = 0
+    min_fcr_pct: int = 0
     max_mean_hours: int | None = None
 
 
-# Performance tiers of assignment groups, best first. None sets no requirement.
+# Performance tiers of assignment groups, best first, with what each requires.
 TIERS = (
     Tier("High Performer", min_sla_pct=90, min_fcr_pct=20, max_mean_hours=48),
     Tier("Good Performer", min_sla_pct=80, max_mean_hours=72),
