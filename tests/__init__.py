@@ -1 +1,5 @@
 """Tests of deskmart. All tickets, names and notes that they build are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -3,14 +3,12 @@
 All text, the misspelled and corrupted included, is made up for the tests.
 """
 
-import csv
-import io
 import random
 from datetime import date, datetime, timedelta
 
 from deskmart import vocabulary
 from deskmart.sources.schemas import TICKET_COLUMNS
-from tests.support import change, deletion, ticket
+from tests.support import change, csv_line, deletion, ticket
 
 ODD_TEXTS = (
     None,
@@ -60,12 +58,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
-def csv_line(cells: list) -> str:
-    line = io.StringIO()
-    csv.writer(line).writerow(cells)
-    return line.getvalue().removesuffix("\r\n")
-
-
 def _with_copies(rows: list[dict], chance: random.Random) -> list[dict]:
     repeated = rows + chance.choices(rows, k=len(rows) // 3) + rows[:1] * 40
     return chance.sample(repeated, len(repeated))
@@ -127,7 +119,7 @@ def _csv_records(chance: random.Random) -> list[dict]:
     header = ",".join(TICKET_COLUMNS)
     odd_lines = ["", header, "," * 14, '"",' * 14 + '""', "too,few", "," * 15, "a," * 20, "# not a comment", " "]
     files = {
-        name: [header, *odd_lines, *(csv_line(list(_cells(chance).values())) for _ in range(40))]
+        name: [header, *odd_lines, *(csv_line(_cells(chance)) for _ in range(40))]
         for name in ("plain.csv", "with space+plus%20.csv", "_dir/ü=1:*.csv")
     } | {"only header.csv": [header], "all bad.csv": [header, "too,few"]}
     lines = [(name, line) for name, file_lines in files.items() for line in file_lines]

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from deskmart.session import build_session
 from deskmart.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import STRAINED, deliver, session_with
 
 
 @pytest.fixture(scope="session")
@@ -31,11 +31,36 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark) -> SparkSession:
+    return session_with(spark, STRAINED)
+
+
+@pytest.fixture(params=["spark", "strained_spark"])
+def any_spark(request) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,8 +1,11 @@
 """Building small input tables, and comparing results with each other or with their SQL statements."""
 
+import csv
+import io
 import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -29,6 +32,14 @@ STRAINED = {
 }
 
 
+class Crash(Exception):
+    """Stands in for a lost machine."""
+
+
+def crash(*_: object) -> None:
+    raise Crash
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     session = spark.newSession()
     for name, value in settings.items():
@@ -62,6 +73,21 @@ def deletion(change_id: int, at: datetime, number: str | None, days_late: int =
     return change(change_id, at, {"inc_number": number}, days_late) | {"is_deleted": True}
 
 
+def sheet_row(row_id: int, row: dict) -> dict:
+    cells = {name: None if value is None else str(value) for name, value in row.items()}
+    return cells | {"row_id": row_id, "workbook": "export.xlsx", "sheet_name": "Raw Data"}
+
+
+def csv_line(row: dict) -> str:
+    line = io.StringIO()
+    csv.writer(line).writerow(row.values())
+    return line.getvalue().removesuffix("\r\n")
+
+
+def archived(file_name: str, lines: Sequence[str]) -> list[dict]:
+    return [{"record_id": place, "file_name": file_name, "record_text": line} for place, line in enumerate(lines)]
+
+
 def deliver(folder: Path, **tables: Sequence[dict]) -> str:
     """Add one file to each named input table in `folder`; the other tables stay as they are, or empty."""
     for name, schema in INPUT_TABLES.items():
@@ -90,6 +116,23 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return keyed
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
+def clusters_of(links: Iterable[tuple]) -> list[list]:
+    """The connected sets of nodes, all sorted, found by merging sets link by link."""
+    cluster_of = {}
+    for ends in links:
+        smaller, larger = sorted((cluster_of.setdefault(node, {node}) for node in ends), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            cluster_of |= dict.fromkeys(smaller, larger)
+    return sorted(sorted(cluster) for node, cluster in cluster_of.items() if node == min(cluster))
+
+
 def ask(data_dir: str, statement: str) -> list[dict]:
     """The answer of DuckDB to a statement over the input tables."""
     with duckdb.connect() as database:

@@ -6,7 +6,6 @@ import pytest
 
 from deskmart.jobs import all_jobs
 from deskmart.specifications import has_specification
-from tests.awkward import awkward_tables
 from tests.support import STRAINED, assert_same_rows, deliver, records, session_with, specified
 
 JOBS = all_jobs()
@@ -14,12 +13,8 @@ SETTINGS = {"sample": {}, "awkward": STRAINED, "empty": {}}
 
 
 @pytest.fixture(scope="module")
-def inputs(sample_dir, tmp_path_factory):
-    return {
-        "sample": sample_dir,
-        "awkward": deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": deliver(tmp_path_factory.mktemp("empty")),
-    }
+def inputs(sample_dir, awkward_dir, tmp_path_factory):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": deliver(tmp_path_factory.mktemp("empty"))}
 
 
 @pytest.fixture(scope="module")
