@@ -12,7 +12,7 @@ from deskmart.marts.daily_kpis import daily_figures
 from deskmart.marts.measures import MART_PERCENTILES
 from deskmart.marts.staging import stage_tickets
 from deskmart.operators.combine import constant_rows, derive
-from deskmart.operators.skew import broadcast_if_small
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_changes, read_input, with_resolution_hours
 from deskmart.sources.schemas import TIME_COLUMNS
@@ -52,7 +52,7 @@ def incremental_daily_kpis(
 
 def _update(tickets: TicketTable, changes: DataFrame, warehouse: Warehouse) -> None:
     news = tickets.news_in(changes)
-    replaced = tickets.rows().join(broadcast_if_small(news.select(NUMBER)), NUMBER, "left_semi")
+    replaced = look_up(tickets.rows(), news.select(NUMBER), [NUMBER], "left_semi")
     touched = replaced.selectExpr(_DAY, MONTH).union(news.selectExpr(_DAY, MONTH)).distinct().dropna()
 
     # Noted before the merge erases the old dates, so that a run which stops can still catch up.

@@ -8,7 +8,11 @@ from datetime import date, datetime
 
 from deskmart.dashboard.charts import Choice
 from deskmart.dashboard.filters import TimeRange
+from deskmart.defaults import AS_OF
+from deskmart.ingest.raw_load import RAW_TABLE
 from deskmart.jobs import Job, all_jobs
+from deskmart.marts.staging import register_staging_view
+from deskmart.plans.daily_refresh import refresh_from_csv
 from deskmart.session import build_session
 from deskmart.sources.csv_files import DIALECT
 from deskmart.sources.warehouse import Warehouse
@@ -51,9 +55,18 @@ def _run(options: argparse.Namespace) -> None:
         result.write.options(**settings).save(options.save_to, options.format)
 
 
+def _refresh_from_csv(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(options.master), options.output_dir)
+    refresh_from_csv(options.folder, warehouse, options.as_of, "\r\n" if options.crlf else "\n").show()
+
+
 def _register(options: argparse.Namespace) -> None:
-    for name in Warehouse(build_session(options.master), options.output_dir).register(options.database):
+    spark = build_session(options.master)
+    names = Warehouse(spark, options.output_dir).register(options.database)
+    for name in names:
         print(f"{options.database}.{name}")
+    if RAW_TABLE in names:
+        print(register_staging_view(spark, options.database, RAW_TABLE, options.as_of))
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -72,10 +85,18 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         _add_options(jobs.add_parser(name, description=inspect.getdoc(job)), job)
 
+    refresh = commands.add_parser("refresh-from-csv", help="run the daily refresh on a folder of exported CSV files")
+    refresh.add_argument("folder")
+    refresh.add_argument("--crlf", action="store_true", help="records end in CR LF, as on Windows")
+    refresh.set_defaults(action=_refresh_from_csv)
+
     register = commands.add_parser("register", help="enter the stored tables in Spark's catalog for SQL and BI tools")
-    register.add_argument("--output-dir", required=True)
     register.add_argument("--database", required=True)
     register.set_defaults(action=_register)
+
+    for command in (refresh, register):
+        command.add_argument("--output-dir", required=True)
+        command.add_argument("--as-of", **_OPTIONS[datetime], default=AS_OF)
     return parser
 
 

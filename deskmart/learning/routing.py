@@ -12,7 +12,7 @@ from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incide
 from deskmart.marts.measures import HAS_GROUP
 from deskmart.marts.staging import read_staged
 from deskmart.operators.combine import aggregate, derive, with_overall
-from deskmart.operators.skew import broadcast_if_small
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize, run_together
 from deskmart.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def suggest_groups(incidents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     for name, keys in _LIKENESSES.items():
         favourites = warehouse.read(f"models/{MODEL}/{name}").withColumnRenamed("groups", name)
-        incidents = incidents.join(broadcast_if_small(favourites), list(keys), "left")
+        incidents = look_up(incidents, favourites, keys, "left")
     incidents = with_overall(incidents, warehouse.read(f"models/{MODEL}/{_OVERALL}"), overall="max(groups)")
     in_order = f"flatten(array_compact(array({', '.join(_LIKENESSES)}, overall)))"
     return incidents.selectExpr(NUMBER, f"slice(array_distinct({in_order}), 1, {CHOICES}) AS suggestions", "overall")
@@ -72,7 +72,7 @@ def assignment_group_router(
 
 
 def _favourites(handled: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    counts = aggregate(handled, [*keys, _GROUP], incidents="sum(incidents)")
+    counts = aggregate(handled, [*keys, _GROUP], incidents="sum(incidents)").dropna()
     # Spark applies this limit within each task before it shuffles.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("incidents"), _GROUP))
     leading = counts.withColumn("place", place).where(f"place <= {CHOICES}")

@@ -56,9 +56,8 @@ def summarize_incidents(staged: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def store_summary(staged: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Replace the summary table. It is filed by month and sorted by date, so periods read little."""
-    summary = summarize_incidents(staged, as_of)
-    return warehouse.replace(SUMMARY_TABLE, summary, ["created_year", "created_month"], sort_by=["created_date"])
+    """Replace the summary table. It is filed by month, so that a short period reads little of it."""
+    return warehouse.replace(SUMMARY_TABLE, summarize_incidents(staged, as_of), ["created_year", "created_month"])
 
 
 def read_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -80,6 +80,22 @@ def publish_staging_view(raw: DataFrame, as_of: datetime) -> DataFrame:
     return raw.sparkSession.table(STAGING_VIEW)
 
 
+def register_staging_view(spark: SparkSession, database: str, raw_table: str, as_of: datetime) -> str:
+    """Define the same view for all sessions, over a table of Spark's catalog, and return its name."""
+    derived = _PRIORITY_COLUMNS | RESOLUTION_COLUMNS | CALENDAR_COLUMNS
+    renamed = ", ".join(f"{raw_name} AS {name}" for raw_name, name in _BUSINESS_NAMES.items())
+    shown = ", ".join(f"{derived[name]} AS {name}" if name in derived else name for name in _VIEW_COLUMNS)
+    view = f"{database}.{STAGING_VIEW}"
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT {shown}, {literal(as_of)} AS refreshed_at
+        FROM (SELECT {renamed}, resolution_time_hours FROM {database}.{raw_table} WHERE {IS_STAGEABLE})
+        """
+    )
+    return view
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of the full ticket extract, where most reports start."""
     return stage_tickets(read_raw_tickets(spark, data_dir))

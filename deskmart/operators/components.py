@@ -8,14 +8,15 @@ dozen passes, each cheaper than the last. The idea follows Bögeholz, Brand and
 
 from pyspark.sql import DataFrame
 
-from deskmart.operators.combine import aggregate, join_on_keys
+from deskmart.operators.combine import aggregate
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that `edges` (columns `a`, `b`) links to another one.
 
-    Returns `node` and `component`, which is one of the component's nodes.
+    Returns `node` and `component`, which is one of the component's nodes, already materialized.
     """
     edges = _simplified(edges)
     contractions = []
@@ -23,13 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         for end, other_end in ("ab", "ba"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).selectExpr(f"leader AS {end}", other_end)
+            edges = look_up(edges, leaders.toDF(end, "leader"), [end]).selectExpr(f"leader AS {end}", other_end)
         edges = _simplified(edges)
 
     labels = contractions.pop() if contractions else edges
     for leaders in reversed(contractions):
-        merged_later = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = merged_later.selectExpr("node", "coalesce(component, leader)")
+        merged_later = look_up(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = materialize(merged_later.selectExpr("node", "coalesce(component, leader)"))
     return labels.toDF("node", "component")
 
 
@@ -48,6 +49,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return f"xxhash64({seed}, {node})"
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    choices = aggregate(both_ways, ["node"], near=f"min(struct({luck('neighbour')}, neighbour)).neighbour")
-    steps = join_on_keys(choices, choices.toDF("near", "far"), ["near"])
+    luckiest = f"min(struct({luck('neighbour')}, neighbour)).neighbour"
+    choices = materialize(aggregate(both_ways, ["node"], near=luckiest))
+    steps = look_up(choices, choices.toDF("near", "far"), ["near"])
     return steps.selectExpr("node", f"if({luck('near')} <= {luck('far')}, near, far) AS leader")

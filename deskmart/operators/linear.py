@@ -13,8 +13,8 @@ from deskmart.operators.combine import aggregate, union_all
 from deskmart.operators.ordering import with_position
 from deskmart.session import materialize
 
-# A block is solved as a dense matrix; this size takes 8 MB.
-BLOCK_SIZE = 1024
+# A block is solved as a dense matrix; this size takes 32 MB.
+BLOCK_SIZE = 2048
 _TOLERANCE = 1e-13
 
 
@@ -44,24 +44,24 @@ def solve_fixed_point(
         gains.append(materialize(_solve_blocks(constants, inner, block_size)))
         settled = gains[-1].where(f"abs(gain) > {_TOLERANCE}").isEmpty()
     values = aggregate(union_all(gains), ["id"], value="sum(gain)")
-    return ids.join(values, "id", "left").selectExpr("name", "coalesce(value, 0) AS value")
+    return ids.join(values, "id").drop("id")
 
 
 def _solve_blocks(constants: DataFrame, inner: DataFrame, size: int) -> DataFrame:
     """The `gain` of each `id` from these constants, through the terms inside its block."""
 
     # Defined here so that it travels to the executors whole and they need not import this package.
-    def solve(block, given, terms):
+    def solve(given, terms):
         import numpy
         import pyarrow
 
-        first_id = block[0].as_py() * size + 1
-        matrix, right_side = numpy.identity(size), numpy.zeros(size)
-        matrix[terms["id"].to_numpy() - first_id, terms["other_id"].to_numpy() - first_id] -= terms["weight"].to_numpy()
-        right_side[given["id"].to_numpy() - first_id] = given["constant"].to_numpy()
-        gains = numpy.linalg.solve(matrix, right_side)
-        slots = numpy.flatnonzero(gains)
-        return pyarrow.table({"id": slots + first_id, "gain": gains[slots]})
+        mentioned = [column.to_numpy() for column in (given["id"], terms["id"], terms["other_id"])]
+        ids = numpy.unique(numpy.concatenate(mentioned))
+        given_at, rows, columns = (numpy.searchsorted(ids, some_ids) for some_ids in mentioned)
+        matrix, right_side = numpy.identity(len(ids)), numpy.zeros(len(ids))
+        matrix[rows, columns] -= terms["weight"].to_numpy()
+        right_side[given_at] = given["constant"].to_numpy()
+        return pyarrow.table({"id": ids, "gain": numpy.linalg.solve(matrix, right_side)})
 
     def by_block(rows: DataFrame):
         # Every column gets a new identity, because both sides of the cogroup descend from one frame.

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from deskmart.functions.expressions import ROWS
-from deskmart.operators.combine import aggregate, derive, join_on_keys
-from deskmart.operators.skew import broadcast_if_small
+from deskmart.operators.combine import aggregate, derive
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 
 # Bands grow with the value: each is 0.8% as wide as its distance from zero. A group therefore has
@@ -32,9 +32,9 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
     bands = aggregate(values, band, size="count(value)").where("size > 0")
     located = derive(bands, first_rank=_rows_before(keys, "band"), group_size=f"sum(size) OVER ({_partition(keys)})")
     is_wanted = " OR ".join(_holds(f"{end}({at})") for at in positions.values() for end in ("floor", "ceil"))
-    wanted = broadcast_if_small(materialize(located.where(is_wanted).drop("size")))
+    wanted = materialize(located.where(is_wanted).drop("size"))
 
-    candidates = aggregate(join_on_keys(values, wanted, band), [*wanted.columns, "value"], size=ROWS)
+    candidates = aggregate(look_up(values, wanted, band), [*wanted.columns, "value"], size=ROWS)
     ranked = derive(candidates, first_rank=f"first_rank + {_rows_before(band, 'value')}")
     return aggregate(ranked, keys, **{name: _interpolated(at) for name, at in positions.items()})
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from deskmart.functions.expressions import struct_of
 from deskmart.functions.times import clock_micros, micros_between, slot_number
-from deskmart.operators.combine import aggregate, derive, join_on_keys
-from deskmart.operators.skew import by_load
+from deskmart.operators.combine import aggregate, derive
+from deskmart.operators.skew import by_load, look_up
+from deskmart.session import materialize
 
 
 def with_session_opener(
@@ -37,9 +38,9 @@ def with_session_opener(
     def slot_by_slot(busy: DataFrame) -> DataFrame:
         """Rows in one slot of the gap's width always belong together, so only slots are put in order."""
         place = [*keys, "_slot"]
-        slotted = derive(busy.distinct(), _slot=slot_number(clock_micros(time), max_gap))
+        slotted = materialize(derive(busy.distinct(), _slot=slot_number(clock_micros(time), max_gap)))
         slots = aggregate(slotted, place, _first=f"min({row})", _last=f"max({time})", _size="count(*)")
-        openers = in_sessions(slots, ["_slot"]).select(*place, "opener")
-        return join_on_keys(slotted, openers, place).drop("_slot")
+        openers = materialize(in_sessions(slots, ["_slot"]).select(*place, "opener"))
+        return look_up(slotted, openers, place).drop("_slot")
 
     return by_load(rows, keys, row_by_row, slot_by_slot)

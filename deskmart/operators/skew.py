@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.expressions import ROWS, one_of
 from deskmart.functions.ratios import total
-from deskmart.operators.combine import aggregate
+from deskmart.operators.combine import aggregate, derive, join_on_keys
 
 BUSY_ROWS_SETTING, BUSY_ROWS = "spark.deskmart.busyKeyRows", 10_000
 BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.deskmart.broadcastBytes", 32 * 2**20
@@ -15,6 +15,9 @@ BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.deskmart.broadcastBytes", 32 *
 # A key that is not among this many busiest holds at most one part in this many of the rows.
 _BUSIEST_KEYS = 8192
 
+# The rows of a busy key are joined in up to this many tasks.
+_SALTS = 2048
+
 # What a field takes in memory beyond the length of its value written as text.
 _FIELD_BYTES = 16
 
@@ -28,25 +31,44 @@ def by_load(rows: DataFrame, keys: Sequence[str], ordinary: Steps, busy: Steps)
     to need. `ordinary` gets its rows already partitioned by key, so that all its windows and
     aggregations within a key share that one shuffle. Both must compute the same thing.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    limit = _setting(rows, BUSY_ROWS_SETTING, BUSY_ROWS)
-    large = aggregate(rows, [f"{digest} AS digest"], size=ROWS).where(f"size > {limit}")
-    busiest = [key.digest for key in large.orderBy(F.desc("size")).take(_BUSIEST_KEYS)]
-    if not busiest:
+    is_busy = _busy_keys(rows, keys)
+    if is_busy is None:
         return ordinary(rows.repartition(*keys))
-    is_busy = one_of(digest, busiest)
     return ordinary(rows.where(f"NOT {is_busy}").repartition(*keys)).unionByName(busy(rows.where(is_busy)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast if they measure small; otherwise a join will shuffle them as usual.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join, semi and anti too, of unevenly spread `rows` with a `table` of one row per key.
 
-    Left to itself, Spark learns their size only after it has shuffled the large side. They are
-    read once more for the measuring, so they should be materialized or stored.
+    A table that measures small is broadcast; left to itself, Spark would learn that only after it
+    had shuffled `rows`. A larger one is shuffled, with the busy keys salted so that no task gets
+    all rows of a key. The table is read twice and should be materialized. Null matches null.
     """
+    if _size_in_bytes(table) <= _setting(rows, BROADCAST_BYTES_SETTING, BROADCAST_BYTES):
+        return join_on_keys(rows, F.broadcast(table), keys, how)
+    is_busy = _busy_keys(rows, keys)
+    if is_busy is None:
+        return join_on_keys(rows, table, keys, how)
+
+    # The partition number also parts exact copies and, unlike a random one, is the same on a retry.
+    salted = derive(rows, _salt=f"if({is_busy}, spark_partition_id() % {_SALTS}, 0)")
+    copies = derive(table, _salt=f"explode(sequence(0, if({is_busy}, {_SALTS - 1}, 0)))")
+    return join_on_keys(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition that holds for the busiest keys; None if no key is busy."""
+    digest = f"xxhash64({', '.join(keys)})"
+    sizes = aggregate(rows, [f"{digest} AS digest"], size=ROWS)
+    large = sizes.where(f"size > {_setting(rows, BUSY_ROWS_SETTING, BUSY_ROWS)}")
+    busiest = [key.digest for key in large.orderBy(F.desc("size")).take(_BUSIEST_KEYS)]
+    return one_of(digest, busiest) if busiest else None
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
     row_bytes = f"{_FIELD_BYTES * len(rows.columns)} + octet_length(string(struct(*)))"
     [(size,)] = rows.selectExpr(total(row_bytes)).collect()
-    return F.broadcast(rows) if size <= _setting(rows, BROADCAST_BYTES_SETTING, BROADCAST_BYTES) else rows
+    return size
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmart.defaults import AS_OF
 from deskmart.functions.expressions import ROWS, literal
 from deskmart.functions.ratios import total
-from deskmart.ingest.raw_load import RAW_TABLE, replace_raw_table
+from deskmart.ingest.raw_load import RAW_TABLE, REJECTED_RECORDS_TABLE, load_csv_folder, replace_raw_table
 from deskmart.ingest.sheet_extract import REJECTED_ROWS_TABLE, stage_sheet, staged_tickets
 from deskmart.marts.daily_kpis import DAILY_TABLE
 from deskmart.marts.group_performance import GROUP_TABLE
@@ -30,11 +30,8 @@ TESTS_TABLE = "test_results"
 log = logging.getLogger(__name__)
 
 
-def refresh_stages(extract: Callable[[], DataFrame], warehouse: Warehouse, as_of: datetime) -> list[Stage]:
-    """The stages from typed tickets to tested marts. Each reads only what earlier ones stored."""
-
-    def load() -> None:
-        replace_raw_table(extract(), warehouse)
+def refresh_stages(load: Callable[[], object], warehouse: Warehouse, as_of: datetime) -> list[Stage]:
+    """The stages from `load`, which replaces the raw table, to tested marts. Each reads only what is stored."""
 
     def check() -> None:
         warn_of_findings(warehouse.replace(CHECKS_TABLE, check_load(warehouse.read(RAW_TABLE))))
@@ -80,10 +77,17 @@ def daily_refresh_run(
 
     stages = [
         Stage("extract", extract, [REJECTED_ROWS_TABLE]),
-        *refresh_stages(lambda: staged_tickets(warehouse), warehouse, as_of),
+        *refresh_stages(lambda: replace_raw_table(staged_tickets(warehouse), warehouse), warehouse, as_of),
     ]
     run_stages(warehouse, f"sheet in {data_dir} as of {as_of}", stages, retry_delay=retry_delay)
-    return _run_report(warehouse, as_of)
+    return _run_report(warehouse, REJECTED_ROWS_TABLE, as_of)
+
+
+def refresh_from_csv(folder: str, warehouse: Warehouse, as_of: datetime, line_end: str = "\n") -> DataFrame:
+    """The same refresh as `daily_refresh_run`, for a desk that exports its tickets as CSV files."""
+    stages = refresh_stages(lambda: load_csv_folder(folder, warehouse, line_end), warehouse, as_of)
+    run_stages(warehouse, f"files in {folder} as of {as_of}", stages)
+    return _run_report(warehouse, REJECTED_RECORDS_TABLE, as_of)
 
 
 def daily_refresh_restart(
@@ -95,7 +99,7 @@ def daily_refresh_restart(
 ) -> DataFrame:
     """Rehearse a restart: refresh from the full extract, stop midway, resume, and count each relation."""
     warehouse = Warehouse(spark, output_dir)
-    stages = refresh_stages(lambda: read_raw_tickets(spark, data_dir), warehouse, as_of)
+    stages = refresh_stages(lambda: replace_raw_table(read_raw_tickets(spark, data_dir), warehouse), warehouse, as_of)
     run_id = f"tickets in {data_dir} as of {as_of}"
     run_stages(warehouse, run_id, stages, stop_after)
     log.info("resumed with the stages %s", run_stages(warehouse, run_id, stages))
@@ -115,7 +119,7 @@ def daily_refresh_restart(
     )
 
 
-def _run_report(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def _run_report(warehouse: Warehouse, rejected_table: str, as_of: datetime) -> DataFrame:
     raw = warehouse.read(RAW_TABLE)
     models = stored_models(raw, warehouse, as_of)
     findings = {
@@ -124,7 +128,7 @@ def _run_report(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     }
     counts = side_by_side(
         [
-            aggregate(warehouse.read(REJECTED_ROWS_TABLE), [], rejected_rows=ROWS),
+            aggregate(warehouse.read(rejected_table), [], rejected_rows=ROWS),
             aggregate(raw, [], raw_rows=ROWS),
             aggregate(warehouse.read(CHECKS_TABLE), [], **findings),
             aggregate(models.staging, [], staging_rows=ROWS),

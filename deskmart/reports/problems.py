@@ -11,7 +11,7 @@ from deskmart.operators.combine import aggregate, derive, with_overall
 from deskmart.operators.components import connected_components
 from deskmart.operators.ordering import with_position
 from deskmart.operators.sessions import with_session_opener
-from deskmart.operators.skew import broadcast_if_small
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 
 NUMBER, ITEM, CALLER = "incident_number", "configuration_item", "caller_id"
@@ -19,9 +19,6 @@ NUMBER, ITEM, CALLER = "incident_number", "configuration_item", "caller_id"
 RELATED_WITHIN = 30 * MINUTE
 BURST_MIN_INCIDENTS = 5
 
-# Clusters of this size are so few that their members need not be brought together to learn of them.
-_LARGE_CLUSTER = 10_000
-
 
 def problem_item_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All configuration items by number of incidents, with the running share of the total."""
@@ -56,16 +53,10 @@ def related_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = staged.selectExpr(NUMBER, "created_at", f"posexplode(array({ITEM}, {CALLER})) AS (kind, name)")
     mentions = mentions.where("name IS NOT NULL")
     in_runs = with_session_opener(mentions, ["kind", "name"], "created_at", RELATED_WITHIN, [NUMBER])
-    members = materialize(connected_components(in_runs.selectExpr(f"{NUMBER} AS a", f"opener.{NUMBER} AS b")))
+    members = connected_components(in_runs.selectExpr(f"{NUMBER} AS a", f"opener.{NUMBER} AS b"))
+    clusters = materialize(aggregate(members, ["component"], cluster_id="min(node)", cluster_size=ROWS))
+    clustered = look_up(members, clusters, ["component"]).drop("component")
 
     sightings = staged.selectExpr(NUMBER, "false AS is_linked").union(members.selectExpr("node", "true"))
     alone = aggregate(sightings, [NUMBER], is_linked="bool_or(is_linked)").where("NOT is_linked")
-    return alone.selectExpr(NUMBER, f"{NUMBER} AS cluster_id", "1L AS cluster_size").union(_with_cluster(members))
-
-
-def _with_cluster(members: DataFrame) -> DataFrame:
-    """Each `node` with the first node and the size of its component, however much one component holds."""
-    clusters = materialize(aggregate(members, ["component"], cluster_id="min(node)", cluster_size=ROWS))
-    large = broadcast_if_small(clusters.where(f"cluster_size >= {_LARGE_CLUSTER}"))
-    in_small = members.join(large, "component", "left_anti").join(clusters, "component")
-    return members.join(large, "component").unionByName(in_small).drop("component")
+    return alone.selectExpr(NUMBER, f"{NUMBER} AS cluster_id", "1L AS cluster_size").union(clustered)

@@ -9,8 +9,8 @@ from deskmart.functions.ratios import percentage
 from deskmart.functions.times import WEEK, clock_micros, slot_number
 from deskmart.marts.measures import HAS_GROUP, IS_CLOSED, IS_FIRST_CONTACT
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, derive, join_on_keys
-from deskmart.operators.skew import broadcast_if_small, by_load
+from deskmart.operators.combine import aggregate, derive
+from deskmart.operators.skew import by_load, look_up
 from deskmart.session import materialize
 
 RECURS_WITHIN = WEEK
@@ -78,7 +78,7 @@ def _judged_by_witnesses(tickets: DataFrame) -> DataFrame:
     witnesses = aggregate(deciding, place, witnesses="collect_list(struct(incident_number, moment))")
 
     fixes = derive(tickets.where("fixed_at IS NOT NULL"), slot=slot_number("fixed_at", RECURS_WITHIN))
-    heard = join_on_keys(fixes, broadcast_if_small(materialize(witnesses)), place, "left")
+    heard = look_up(fixes, materialize(witnesses), place, "left")
     return _verdicts(heard, [f"get(witnesses, {index})" for index in range(4)])
 
 

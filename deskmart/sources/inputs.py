@@ -1,20 +1,19 @@
-"""The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
+"""The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them.
+
+A folder without the suffix serves too, so that jobs can read the raw table of a warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.functions.times import hours_between
 from deskmart.operators.combine import derive
+from deskmart.sources.folders import Folder
 from deskmart.sources.schemas import INPUT_TABLES, TIME_COLUMNS
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where the input table `name` lies."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{_entry(spark, data_dir, name)}")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,7 +22,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make a pattern that matches just this name: a stream takes no plain path to a file.
-    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{_entry(spark, data_dir, name)}}}")
 
 
 def with_resolution_hours(tickets: DataFrame) -> DataFrame:
@@ -39,3 +38,8 @@ def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily extracts: one row per delivered version of a ticket."""
     return read_input(spark, data_dir, "ticket_changes")
+
+
+def _entry(spark: SparkSession, data_dir: str, name: str) -> str:
+    folder, usual = Folder(spark, data_dir), f"{name}.parquet"
+    return usual if folder.holds(usual) or not folder.holds(name) else name

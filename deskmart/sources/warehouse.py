@@ -16,9 +16,9 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from deskmart.functions.expressions import one_of
 from deskmart.operators.combine import aggregate, derive, empty_frame
-from deskmart.operators.skew import broadcast_if_small
+from deskmart.operators.skew import look_up
 from deskmart.session import scratch_folder
-from deskmart.sources.notes import Notes
+from deskmart.sources.folders import Folder, Notes
 
 MONTH = "month"
 LOAD_ID = "load_id"
@@ -37,7 +37,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or scratch_folder(spark)).rstrip("/")
-        self.notes = Notes(spark, self.location)
+        self._folder = Folder(spark, self.location)
+        self.notes = Notes(self._folder)
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -51,21 +52,18 @@ class Warehouse:
         """The table's rows, with columns in their written order."""
         return self._rows(name, self._description(name))
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Make `rows` the table's whole content and return them as stored; `sort_by` orders each file.
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the table's whole content and return them as stored.
 
         Nothing is shuffled. A task writes one file per partition that it meets, so these must be few.
         """
-        arranged = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
-        self._overwrite(name, arranged, partition_by)
+        self._overwrite(name, rows, partition_by)
         return self._rows(name, self._describe(name, rows.schema, partition_by))
 
     def create_if_absent(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Declare an empty table, unless there is one already."""
         if not self.has(name):
-            if self.notes.entries(name):
+            if self._folder.entries(name):
                 self._overwrite(name, empty_frame(self.spark, schema), partition_by)
             self._describe(name, schema, partition_by)
 
@@ -95,7 +93,7 @@ class Warehouse:
         """Make `rows`, which have a `month`, the whole content of a table that takes `upsert`."""
         filed = derive(rows, **{_COPY: "0"})
         self._overwrite(name, filed, [_COPY, MONTH])
-        months = (folder.removeprefix(f"{MONTH}=") for folder in self.notes.entries(f"{name}/{_COPY}=0"))
+        months = (folder.removeprefix(f"{MONTH}=") for folder in self._folder.entries(f"{name}/{_COPY}=0"))
         self._describe(name, filed.schema, [_COPY, MONTH], copies=dict.fromkeys(months, 0))
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
@@ -109,12 +107,12 @@ class Warehouse:
         if description is None or not description["copies"]:
             self.file_by_month(name, rows.hint("rebalance", MONTH))
             return
-        stored, keys, copies = self._rows(name, description), broadcast_if_small(keys), description["copies"]
+        stored, copies = self._rows(name, description), description["copies"]
         touched = _touched_months(stored, rows, keys)
         if not touched:
             return
 
-        kept = stored.where(one_of(MONTH, touched)).join(keys, keys.columns, "left_anti")
+        kept = look_up(stored.where(one_of(MONTH, touched)), keys, keys.columns, "left_anti")
         content = derive(kept.unionByName(rows.hint("rebalance", MONTH)), **{_COPY: f"int({_kept_in(copies, 0)})"})
         _writer(content, [_COPY, MONTH], scope="dynamic").parquet(self.path(name))
 
@@ -124,7 +122,7 @@ class Warehouse:
 
     def register(self, database: str) -> list[str]:
         """Enter the complete tables, as they are now, in Spark's catalog, and return their names."""
-        names = [name for name in self.notes.entries() if name.isidentifier() and self.has(name)]
+        names = [name for name in self._folder.entries() if name.isidentifier() and self.has(name)]
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         for name in names:
             table, description = f"{database}.{name}", self._description(name)
@@ -181,7 +179,7 @@ def _is_current(copies: Mapping[str, int]) -> str:
 
 def _touched_months(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> dict[int, bool]:
     """The months that an upsert changes, and whether each still has rows afterwards."""
-    marked = stored.join(derive(keys, _replaced="true"), keys.columns, "left")
+    marked = look_up(stored.select(MONTH, *keys.columns), derive(keys, _replaced="true"), keys.columns, "left")
     fates = marked.selectExpr(MONTH, "_replaced IS NOT NULL AS changes", "_replaced IS NULL AS remains")
     fates = fates.union(rows.selectExpr(MONTH, "true", "true"))
     months = aggregate(fates, [MONTH], changes="bool_or(changes)", has_rows="bool_or(remains)")

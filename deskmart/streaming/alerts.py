@@ -17,7 +17,7 @@ from deskmart.functions.rules import due_time
 from deskmart.functions.times import month_number
 from deskmart.marts.staging import IS_STAGEABLE
 from deskmart.operators.combine import aggregate, derive
-from deskmart.operators.skew import broadcast_if_small
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 from deskmart.sources.inputs import stream_input
 from deskmart.sources.warehouse import MONTH, Warehouse
@@ -90,7 +90,7 @@ def stream_sla_breach_alerts(
 
     def judge_tickets_of(logged: DataFrame) -> None:
         tickets = materialize(logged.select(NUMBER).distinct())
-        evidence = warehouse.read(_DEADLINE_LOG).join(broadcast_if_small(tickets), NUMBER, "left_semi")
+        evidence = look_up(warehouse.read(_DEADLINE_LOG), tickets, [NUMBER], "left_semi")
         warehouse.upsert(BREACH_TABLE, materialize(_first_breaches(materialize(evidence), until)), tickets)
 
     def store(batch: DataFrame, number: int) -> None:

@@ -28,7 +28,8 @@ PRIORITY_LEVELS = (*(priority.level for priority in PRIORITIES), UNKNOWN)
 POLICY_IN_FORCE = "current"
 
 # Ticket states. A canceled ticket is neither open nor closed.
-OPEN_STATES = ("New", "In Progress", "On Hold")
+ON_HOLD = "On Hold"
+OPEN_STATES = ("New", "In Progress", ON_HOLD)
 CLOSED = "Closed"
 STATES = (*OPEN_STATES, CLOSED, "Canceled")
 

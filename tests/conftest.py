@@ -12,15 +12,24 @@ from deskmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import STRAINED, deliver, session_with
 
+# The tests run many short queries, for which a JVM that starts fast beats one that peaks high.
+QUICK_START = (
+    "-XX:+UseParallelGC",
+    "-Xmn512m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "3g",
-        # The tests run many short queries, for which a JVM that starts fast beats one that peaks high.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START),
         "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.ui.showConsoleProgress": "false",

@@ -6,7 +6,8 @@ import pytest
 
 from deskmart.cli import main
 from deskmart.jobs import all_jobs
-from tests.support import deliver, ticket
+from deskmart.marts.staging import staging_incidents
+from tests.support import csv_line, deliver, records, ticket
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -26,13 +27,19 @@ def test_options_reach_the_job_and_its_result_is_saved(tmp_path):
     assert json.loads(file.read_text()) == {"category": "Network", "incident_count": 1}
 
 
-def test_a_stored_table_can_be_registered_and_queried(spark, tmp_path, capsys):
-    output = ["--output-dir", str(tmp_path / "warehouse")]
-    main(["run", "monthly_ticket_summary", "--data-dir", deliver(tmp_path, raw_tickets=[ticket()]), *output])
-    assert "2024-01" in capsys.readouterr().out
+def test_from_exported_files_to_reports_and_sql(spark, tmp_path, warehouse, capsys):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "tickets.csv").write_bytes(f"{csv_line(ticket(close_notes='done'))}\r\n".encode() * 2)
+    output = ["--output-dir", warehouse.location]
+    main(["refresh-from-csv", str(tmp_path / "export"), "--crlf", *output])
+
+    main(["run", "daily_volume_and_sla", "--data-dir", warehouse.location])
+    assert "2024-01-08" in capsys.readouterr().out
 
     main(["register", *output, "--database", "reporting"])
-    assert spark.table("reporting.monthly_ticket_summary").first().total_tickets == 1
+    assert spark.table("reporting.daily_kpis").first().total_incidents == 2
+    assert records(spark.table("reporting.staging_incidents")) == records(staging_incidents(spark, warehouse.location))
+    assert spark.table("reporting.staging_incidents").first().close_notes == "done"
 
 
 def test_a_malformed_option_is_refused_before_spark_starts():

@@ -5,6 +5,7 @@ import logging
 import pytest
 
 from deskmart.defaults import AS_OF
+from deskmart.ingest.raw_load import replace_raw_table
 from deskmart.marts.daily_kpis import DAILY_TABLE
 from deskmart.marts.group_performance import GROUP_TABLE
 from deskmart.marts.incident_summary import SUMMARY_TABLE
@@ -57,7 +58,7 @@ def test_a_finished_stage_whose_table_is_incomplete_runs_again(warehouse):
 
 def test_a_refresh_that_stops_after_every_stage_ends_with_the_right_marts(spark, tmp_path, warehouse):
     data_dir = deliver(tmp_path, **awkward_tables())
-    stages = refresh_stages(lambda: read_raw_tickets(spark, data_dir), warehouse, AS_OF)
+    stages = refresh_stages(lambda: replace_raw_table(read_raw_tickets(spark, data_dir), warehouse), warehouse, AS_OF)
     for stage in stages:
         assert run_stages(warehouse, "monday", stages, stop_after=stage.name) == [stage.name]
     for table in (SUMMARY_TABLE, DAILY_TABLE, GROUP_TABLE):

@@ -17,7 +17,7 @@ from deskmart.operators.linear import solve_fixed_point
 from deskmart.operators.ordering import SPAN, in_spans, with_neighbours, with_position, with_ranks
 from deskmart.operators.percentiles import exact_percentiles
 from deskmart.operators.sessions import with_session_opener
-from deskmart.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING, broadcast_if_small, by_load
+from deskmart.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING, by_load, look_up
 from tests.support import MONDAY, assert_same_rows, by_key, clusters_of, frame, plan_of, records, session_with
 
 
@@ -148,10 +148,29 @@ def test_every_row_takes_one_path_and_only_busy_keys_the_busy_one(spark):
 @pytest.mark.parametrize(("note", "is_broadcast"), [("short", True), ("long" * 300, False)])
 def test_a_broadcast_depends_on_measured_bytes(spark, note, is_broadcast):
     session = session_with(spark, {BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    joined = session.range(9).join(broadcast_if_small(frame(session, id=[1], notes=[[note]])), "id")
+    joined = look_up(session.range(9), frame(session, id=[1], notes=[[note]]), ["id"])
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(
+    ("how", "expected"),
+    [
+        ("inner", {"hot": 399, "mild": 1}),
+        ("left", {"hot": 399, "mild": 1, None: 400}),
+        ("left_semi", {"hot": 399, "mild": 1}),
+        ("left_anti", {None: 400}),
+    ],
+)
+def test_a_look_up_without_broadcast_spreads_exact_copies_and_keeps_them_all(strained_spark, how, expected):
+    copies = strained_spark.range(0, 800, numPartitions=20)
+    rows = copies.selectExpr("CASE WHEN id = 0 THEN 'mild' WHEN id % 2 = 0 THEN 'hot' END AS key")
+    joined = look_up(rows, frame(strained_spark, key=["hot", "mild", "unused"]), ["key"], how)
+
+    shares = derive(joined, task="spark_partition_id()").groupBy("key", "task").count().collect()
+    assert max(share["count"] for share in shares) < 300
+    assert by_key(joined.groupBy("key").count(), "key", "count") == expected
+
+
 def test_null_keys_find_their_partner_and_differ_from_empty_text(spark):
     joined = join_on_keys(frame(spark, key=[None, ""], a=[1, 2]), frame(spark, key=["", None], b=[20, 10]), ["key"])
     assert by_key(joined, "a", "b") == {1: 10, 2: 20}

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from deskmart.operators.combine import derive
 from deskmart.session import SHARED_FOLDER_SETTING, shared_folder
-from deskmart.sources.notes import Notes
+from deskmart.sources.folders import Notes
 from deskmart.sources.warehouse import IncompleteTable, Warehouse
 from tests.support import Crash, by_key, crash, frame
 
