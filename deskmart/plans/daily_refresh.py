@@ -21,7 +21,7 @@ from deskmart.plans.stages import RETRY_DELAY_SECONDS, Stage, run_stages
 from deskmart.quality.column_tests import run_tests
 from deskmart.quality.load_checks import DUPLICATE_NUMBERS, RESOLUTION_OUTLIERS, check_load, warn_of_findings
 from deskmart.quality.suites import SOURCE_TESTS, run_model_tests
-from deskmart.sources.inputs import read_input, read_raw_tickets
+from deskmart.sources.inputs import input_path, read_input, read_raw_tickets
 from deskmart.sources.warehouse import Warehouse
 
 CHECKS_TABLE = "load_checks"
@@ -99,6 +99,8 @@ def daily_refresh_restart(
 ) -> DataFrame:
     """Rehearse a restart: refresh from the full extract, stop midway, resume, and count each relation."""
     warehouse = Warehouse(spark, output_dir)
+    if input_path(spark, data_dir, "raw_tickets") == warehouse.path(RAW_TABLE):
+        raise ValueError("the raw table cannot be reloaded from itself; choose another output_dir")
     stages = refresh_stages(lambda: replace_raw_table(read_raw_tickets(spark, data_dir), warehouse), warehouse, as_of)
     run_id = f"tickets in {data_dir} as of {as_of}"
     run_stages(warehouse, run_id, stages, stop_after)

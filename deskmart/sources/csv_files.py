@@ -4,13 +4,14 @@ Fields are separated by commas and may stand in double quotes, with inner quotes
 breaks allowed. A backslash is plain text, and white space is never trimmed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskmart.functions.expressions import array_of, first_match
+from deskmart.functions.expressions import array_of, first_match, literal
 from deskmart.operators.combine import derive
 from deskmart.sources.cells import Extract, time_faults, typed_tickets
+from deskmart.sources.inputs import file_stream
 from deskmart.sources.schemas import TICKET_CELLS, TICKET_COLUMNS
 from deskmart.sources.warehouse import Warehouse
 
@@ -27,6 +28,9 @@ DIALECT = {
 # into parts that can be read in parallel.
 RECORDS_PER_PART = 500_000
 
+# How Spark names the folder of an empty partition value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 _MALFORMED = "_malformed_record"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -79,8 +83,7 @@ def stream_ticket_files(
     spark: SparkSession, folder: str, line_end: str = "\n", files_per_batch: int | None = None
 ) -> DataFrame:
     """The same as `read_ticket_files`, as a stream that takes up each file once."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _ticket_records(reader, folder, line_end)
+    return _ticket_records(file_stream(spark, files_per_batch), folder, line_end)
 
 
 def split_records(records: DataFrame) -> Extract:
@@ -99,16 +102,20 @@ def _ticket_records(reader, folder: str, line_end: str) -> DataFrame:
     options = DIALECT | {"lineSep": line_end, "columnNameOfCorruptRecord": _MALFORMED}
     records = reader.schema(schema).options(**options, multiLine=True, recursiveFileLookup=True).csv(folder)
     is_header = f"array({', '.join(TICKET_COLUMNS)}) <=> {array_of(TICKET_COLUMNS)} AND {_MALFORMED} IS NULL"
-    return records.select("*", _file_name().alias("file_name")).where(f"NOT ({is_header})")
+    return derive(records, file_name=_file_name()).where(f"NOT ({is_header})")
 
 
-def _file_name() -> Column:
+def _file_name() -> str:
     """The name of a record's file, or of the file that its part belongs to."""
-    parts_folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(parts_folder != "", _unescaped(_unescaped(parts_folder))).otherwise(
-        _unescaped(F.col("_metadata.file_name"))
-    )
+    parts_folder = "regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$')"
+    return f"""
+        CASE {parts_folder}
+            WHEN '' THEN {_unescaped("_metadata.file_name")}
+            WHEN {literal(_EMPTY_NAME)} THEN ''
+            ELSE {_unescaped(_unescaped(parts_folder))}
+        END
+    """
 
 
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"

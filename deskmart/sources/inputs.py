@@ -4,6 +4,7 @@ A folder without the suffix serves too, so that jobs can read the raw table of a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from deskmart.functions.times import hours_between
 from deskmart.operators.combine import derive
@@ -11,18 +12,29 @@ from deskmart.sources.folders import Folder
 from deskmart.sources.schemas import INPUT_TABLES, TIME_COLUMNS
 
 
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the input table `name` lies."""
+    folder, usual = Folder(spark, data_dir), f"{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{usual if folder.holds(usual) or not folder.holds(name) else name}"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{_entry(spark, data_dir, name)}")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(spark, data_dir, name))
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes up each file once, as it appears."""
+    # By default Spark would skip a file that is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream that takes up each of its files once, as it appears."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of its files."""
     # The braces make a pattern that matches just this name: a stream takes no plain path to a file.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{_entry(spark, data_dir, name)}}}")
+    folder, _, entry = input_path(spark, data_dir, name).rpartition("/")
+    return file_stream(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(f"{folder}/{{{entry}}}")
 
 
 def with_resolution_hours(tickets: DataFrame) -> DataFrame:
@@ -38,8 +50,3 @@ def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily extracts: one row per delivered version of a ticket."""
     return read_input(spark, data_dir, "ticket_changes")
-
-
-def _entry(spark: SparkSession, data_dir: str, name: str) -> str:
-    folder, usual = Folder(spark, data_dir), f"{name}.parquet"
-    return usual if folder.holds(usual) or not folder.holds(name) else name

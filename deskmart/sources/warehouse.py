@@ -105,7 +105,7 @@ class Warehouse:
         """
         description = self.notes.load(_note(name))
         if description is None or not description["copies"]:
-            self.file_by_month(name, rows.hint("rebalance", MONTH))
+            self.file_by_month(name, rows)
             return
         stored, copies = self._rows(name, description), description["copies"]
         touched = _touched_months(stored, rows, keys)
@@ -113,7 +113,7 @@ class Warehouse:
             return
 
         kept = look_up(stored.where(one_of(MONTH, touched)), keys, keys.columns, "left_anti")
-        content = derive(kept.unionByName(rows.hint("rebalance", MONTH)), **{_COPY: f"int({_kept_in(copies, 0)})"})
+        content = derive(kept.unionByName(rows), **{_COPY: f"int({_kept_in(copies, 0)})"})
         _writer(content, [_COPY, MONTH], scope="dynamic").parquet(self.path(name))
 
         untouched = {month: copy for month, copy in copies.items() if int(month) not in touched}
@@ -122,8 +122,10 @@ class Warehouse:
 
     def register(self, database: str) -> list[str]:
         """Enter the complete tables, as they are now, in Spark's catalog, and return their names."""
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is no plain name for a database")
         names = [name for name in self._folder.entries() if name.isidentifier() and self.has(name)]
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name in names:
             table, description = f"{database}.{name}", self._description(name)
             if "copies" in description:

@@ -1,22 +1,26 @@
-"""Figures per day that stay current while rows arrive. Spark keeps the running sums as stream state."""
+"""Figures per day that stay current while rows arrive."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.functions.expressions import ROWS
+from deskmart.functions.expressions import ROWS, one_of
 from deskmart.functions.rules import check_status, is_outlier, is_unlisted
+from deskmart.functions.times import month_number
 from deskmart.marts.daily_kpis import daily_figures
 from deskmart.marts.staging import IS_STAGEABLE, stage_tickets
 from deskmart.operators.combine import aggregate, derive, empty_frame
+from deskmart.session import materialize
 from deskmart.sources.inputs import stream_input, with_resolution_hours
-from deskmart.sources.warehouse import Warehouse
+from deskmart.sources.warehouse import MONTH, Warehouse
 from deskmart.streaming.runner import drain
 from deskmart.vocabulary import STATES
 
 LIVE_KPI_TABLE = "live_daily_kpis"
 EXTRACT_CHECKS_TABLE = "extract_checks"
 
+_SEEN_LOG = "seen_changes"
+
 _LIVE_KPIS = (
     "total_incidents",
     "incidents_closed",
@@ -40,7 +44,10 @@ log = logging.getLogger(__name__)
 def stream_daily_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each day's volume, speed and SLA compliance current between two rebuilds of the daily mart."""
+    """Keep each day's volume, speed and SLA compliance current between two rebuilds of the daily mart.
+
+    Spark keeps the running sums as the stream's state, one row per date.
+    """
     warehouse = Warehouse(spark, output_dir)
     tickets = with_resolution_hours(stream_input(spark, data_dir, "raw_tickets", files_per_batch))
     days = daily_figures(stage_tickets(tickets), *_LIVE_KPIS)
@@ -56,42 +63,51 @@ def stream_daily_kpis(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Check changes as they arrive and keep the findings per daily extract; faults only raise warnings."""
-    warehouse = Warehouse(spark, output_dir)
-    seen = _seen_changes(with_resolution_hours(stream_input(spark, data_dir, "ticket_changes", files_per_batch)))
+    """Check changes as they arrive and keep the findings per daily extract; faults only raise warnings.
 
-    def store(batch: DataFrame, _: int) -> None:
-        checks = warehouse.replace(EXTRACT_CHECKS_TABLE, _extract_checks(batch))
+    Each batch logs which changes it brought, and only the extracts that it touches are counted anew.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    changes = with_resolution_hours(stream_input(spark, data_dir, "ticket_changes", files_per_batch))
+    checked = derive(changes, **_FINDINGS).select("extract_date", "change_id", *_FINDINGS)
+
+    def store(batch: DataFrame, number: int) -> None:
+        logged = warehouse.append(_SEEN_LOG, _seen_changes(batch), number)
+        dates = [date for (date,) in logged.select("extract_date").distinct().collect()]
+        checks = materialize(_extract_checks(warehouse.read(_SEEN_LOG).where(one_of("extract_date", dates))))
+        warehouse.upsert(EXTRACT_CHECKS_TABLE, checks, checks.select("extract_date"))
         [(faulty, latest)] = checks.where("status = 'warn'").selectExpr(ROWS, "string(max(extract_date))").collect()
         if faulty:
             log.warning("%d extracts hold faulty changes, most recently that of %s", faulty, latest)
 
-    warehouse.create_if_absent(EXTRACT_CHECKS_TABLE, _extract_checks(empty_frame(spark, seen.schema)).schema)
-    drain(seen, warehouse, EXTRACT_CHECKS_TABLE, store, "complete")
-    return warehouse.read(EXTRACT_CHECKS_TABLE)
+    no_checks = _extract_checks(_seen_changes(empty_frame(spark, checked.schema)))
+    warehouse.create_monthly_if_absent(EXTRACT_CHECKS_TABLE, no_checks.drop(MONTH).schema)
+    drain(checked, warehouse, EXTRACT_CHECKS_TABLE, store)
+    return warehouse.read(EXTRACT_CHECKS_TABLE).drop(MONTH)
 
 
-def _seen_changes(changes: DataFrame) -> DataFrame:
+def _seen_changes(checked: DataFrame) -> DataFrame:
     """Which changes were seen, and with which finding: one bit each, 64 consecutive ids to a row.
 
     Setting a bit twice changes nothing, so resent copies count once. Unlike `dropDuplicates`, this
-    combines copies before the shuffle, and the state is a fraction of the size.
+    combines copies before the shuffle, and needs no state that grows with every change.
     """
     return aggregate(
-        derive(changes, own_bit="shiftleft(1L, int(change_id & 63))"),
+        derive(checked, own_bit="shiftleft(1L, int(change_id & 63))"),
         ["extract_date", "shiftright(change_id, 6) AS id_block"],
         delivered=ROWS,
         seen="bit_or(own_bit)",
-        **{name: f"bit_or(if({finding}, own_bit, 0))" for name, finding in _FINDINGS.items()},
+        **{name: f"bit_or(if({name}, own_bit, 0))" for name in _FINDINGS},
     )
 
 
 def _extract_checks(seen: DataFrame) -> DataFrame:
+    bitmaps = {name: f"bit_or({name})" for name in ("seen", *_FINDINGS)}
     counts = aggregate(
-        seen,
+        aggregate(seen, ["extract_date", "id_block"], delivered="sum(delivered)", **bitmaps),
         ["extract_date"],
         delivered_rows="sum(delivered)",
         resent_rows="sum(delivered - bit_count(seen))",
         **{name: f"sum(bit_count({name}))" for name in _FINDINGS},
     )
-    return derive(counts, status=check_status(" + ".join(_FAULTS), "warn"))
+    return derive(counts, status=check_status(" + ".join(_FAULTS), "warn"), month=month_number("extract_date"))

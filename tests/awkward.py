@@ -21,18 +21,33 @@ ODD_TEXTS = (
     "carriage\r\nreturn",
     "C:\\temp\\",
     "#comment",
+    "lone\rreturn\r",
+    '"',
+    '""',
+    "\0 nul\t",
+    "\ufeffbom\u2028",
     "Süd 東京 🙂",
     "it's ${HOME}",
     "log line; " * 400,
 )
-UNREADABLE_TIMES = ("2023-02-30 10:00:00", "2023-05-01 25:00:00", "01/05/2023", "45000.5", " 2023-05-01 10:00:00")
+UNREADABLE_TIMES = (
+    "2023-02-30 10:00:00",
+    "2023-05-01 24:00:00",
+    "2023-05-01 23:59:60",
+    "2023-5-1 10:00:00",
+    " 2023-05-01 10:00:00",
+    "45000.5",
+)
 
 _LIMIT_HOURS = (0, 1, 4, 24, 72, 168, 720)
 _HOURS = (None, None, -3, 0.25, 1500, *_LIMIT_HOURS, *(limit + 1 / 3600 for limit in _LIMIT_HOURS))
 _DAYS = [
     datetime.fromisoformat(day)
-    for day in "2021-01-01 2023-01-31 2023-03-12 2023-11-05 2023-11-08 2023-11-09 2023-12-31 2024-01-01 2024-01-02"
-    " 2024-01-13 2024-01-24 2024-01-24 2024-01-24 2024-01-31 2024-01-31 2024-02-01 2024-02-03".split()
+    for day in """
+        0001-01-02 1582-10-10 1969-12-31 2021-01-01 2023-01-31 2023-03-12 2023-11-05 2023-11-08 2023-11-09
+        2023-12-31 2024-01-01 2024-01-02 2024-01-13 2024-01-24 2024-01-24 2024-01-24 2024-01-31 2024-01-31
+        2024-02-01 2024-02-03 9999-06-01
+    """.split()
 ]
 _MINUTES = (0, 150, 359, 360, 539, 540, 570, 600, 601, 630, 779, 780, 1020, 1079, 1080, 1140, 1439)
 
@@ -104,6 +119,7 @@ def _change(change_id: int, chance: random.Random) -> dict:
 
 def _cells(chance: random.Random) -> dict:
     cells = {name: None if value is None else str(value) for name, value in _ticket(chance).items()}
+    cells["inc_business_service"] = chance.choice(ODD_TEXTS)
     if chance.random() < 0.15:
         cells[chance.choice(["inc_sys_created_on", "inc_resolved_at"])] = chance.choice([*UNREADABLE_TIMES, "NULL", ""])
     return cells
@@ -117,10 +133,10 @@ def _sheet_row(row_id: int, chance: random.Random) -> dict:
 
 def _csv_records(chance: random.Random) -> list[dict]:
     header = ",".join(TICKET_COLUMNS)
-    odd_lines = ["", header, "," * 14, '"",' * 14 + '""', "too,few", "," * 15, "a," * 20, "# not a comment", " "]
+    odd_lines = ["", header, "," * 14, '"",' * 14 + '""', "too,few", "," * 15, "a," * 20, "# no comment", " ", '""']
     files = {
         name: [header, *odd_lines, *(csv_line(_cells(chance)) for _ in range(40))]
-        for name in ("plain.csv", "with space+plus%20.csv", "_dir/ü=1:*.csv")
+        for name in ("plain.csv", "with space+plus%20.csv", "_dir/ü=1:*.csv", "")
     } | {"only header.csv": [header], "all bad.csv": [header, "too,few"]}
     lines = [(name, line) for name, file_lines in files.items() for line in file_lines]
     return [{"record_id": number, "file_name": name, "record_text": line} for number, (name, line) in enumerate(lines)]

@@ -1,6 +1,8 @@
 """The command line reaches every job and passes its options on."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert described.keys() == all_jobs().keys()
 
 
+def test_the_documentation_names_every_job():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| \[`(\w+)`\]", documentation, re.MULTILINE)) == all_jobs().keys()
+
+
 @pytest.mark.usefixtures("spark")
 def test_options_reach_the_job_and_its_result_is_saved(tmp_path):
     tickets = [ticket(category="Network", priority="2 - High"), ticket(category="Finance")]

@@ -9,7 +9,7 @@ from deskmart.ingest.raw_load import replace_raw_table
 from deskmart.marts.daily_kpis import DAILY_TABLE
 from deskmart.marts.group_performance import GROUP_TABLE
 from deskmart.marts.incident_summary import SUMMARY_TABLE
-from deskmart.plans.daily_refresh import TESTS_TABLE, daily_refresh_run, refresh_stages
+from deskmart.plans.daily_refresh import TESTS_TABLE, daily_refresh_restart, daily_refresh_run, refresh_stages
 from deskmart.plans.stages import Stage, run_stages
 from deskmart.sources.inputs import read_raw_tickets
 from tests.awkward import awkward_tables
@@ -65,6 +65,13 @@ def test_a_refresh_that_stops_after_every_stage_ends_with_the_right_marts(spark,
         assert_same_rows(records(warehouse.read(table)), specified(f"{table}_mart", data_dir))
 
 
+def test_a_refresh_refuses_to_overwrite_its_own_input(spark, tmp_path, warehouse):
+    raw = replace_raw_table(read_raw_tickets(spark, deliver(tmp_path, raw_tickets=[ticket()])), warehouse)
+    with pytest.raises(ValueError, match="from itself"):
+        daily_refresh_restart(spark, warehouse.location, warehouse.location)
+    assert raw.count() == 1
+
+
 def test_findings_are_reported_without_stopping_and_a_second_run_changes_nothing(spark, tmp_path, warehouse, caplog):
     data_dir = deliver(tmp_path, sheet_rows=[sheet_row(place, ticket(hours=-1)) for place in range(5)])
     with caplog.at_level(logging.WARNING, "deskmart"):

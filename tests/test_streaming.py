@@ -1,6 +1,7 @@
 """Streams end with the result of the batch statement, whatever the order, the batches and the stops."""
 
 import logging
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -101,6 +102,15 @@ def test_a_group_leaves_the_backlog_with_its_last_open_ticket(spark, tmp_path, w
     assert backlog() == {None: 1}
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path, warehouse):
+    data_dir = deliver(tmp_path, raw_tickets=[ticket()])
+    stream_daily_kpis(spark, data_dir, warehouse.location)
+
+    deliver(tmp_path, raw_tickets=[ticket()])
+    os.utime(max(tmp_path.glob("raw_tickets.parquet/*"), key=os.path.getmtime), (1, 1))
+    assert stream_daily_kpis(spark, data_dir, warehouse.location).first().total_incidents == 2
+
+
 def test_a_faulty_change_raises_a_warning(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING, "deskmart"):
         stream_quality_monitor(spark, deliver(tmp_path, ticket_changes=[change(1, NOON, ticket(state="Resolved"))]))
