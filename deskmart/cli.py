@@ -28,6 +28,7 @@ def _time_range(text: str) -> TimeRange:
 # How a parameter of each type is given on the command line.
 _OPTIONS = {
     str: {},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},

@@ -1 +1,6 @@
-"""Jobs that learn from past tickets: risks, estimates, suggestions, forecasts, peer sets and themes."""
+"""Jobs that learn from past tickets: risks, estimates, suggestions, forecasts, peer sets and themes.
+
+A job with a model learns from the incidents before `learn_until`, stores the model, answers the later
+incidents from the stored one, and reports how it did. With `retrain=False` it uses the model that an
+earlier run left in the same `output_dir`.
+"""

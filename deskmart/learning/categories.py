@@ -2,28 +2,32 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.defaults import LEARN_UNTIL
 from deskmart.functions.expressions import array_of
 from deskmart.functions.text import folded, phrases, words
-from deskmart.learning.hashed_models import learn_and_predict
-from deskmart.learning.incidents import NUMBER, Evaluation, Examples, report, split_incidents
+from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
+from deskmart.learning.term_models import TermModel
 from deskmart.marts.staging import read_staged
 from deskmart.operators.combine import derive, with_overall
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
 from deskmart.vocabulary import CATEGORIES
 
-MODEL = "ticket_category_classifier"
-
 # Most hash buckets stay empty; the usual smoothing of 1 would drown the small categories in them.
-_SMOOTHING = 0.1
+CLASSIFIER = TermModel(
+    "ticket_category_classifier", NaiveBayesModel, lambda _: NaiveBayes(smoothing=0.1), range(len(CATEGORIES))
+)
 
 
 def ticket_category_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_until: datetime = LEARN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learn_until: datetime = LEARN_UNTIL,
+    retrain: bool = True,
 ) -> DataFrame:
     """Suggest an accepted category for each later incident, also where its own is missing or invalid.
 
@@ -32,24 +36,22 @@ def ticket_category_classifier(
     """
     warehouse = Warehouse(spark, output_dir)
     index = f"nullif(array_position({array_of(CATEGORIES)}, category), 0) - 1"
-    examples = split_incidents(
+    earlier, later = split_incidents(
         derive(read_staged(spark, data_dir), category_index=index),
         learn_until,
         [],
         description=f"max(trim({folded('short_description')}))",
         label="if(min(category_index) = max(category_index), min(category_index), NULL)",
     )
-    predicted = learn_and_predict(
-        Examples(*(derive(part, words=words("description")) for part in examples)),
-        f"concat(words, {phrases('words', 2)})",
-        lambda _: NaiveBayes(smoothing=_SMOOTHING),
-        range(len(CATEGORIES)),
-        warehouse,
-        MODEL,
-    )
-    scored = materialize(predicted.select(NUMBER, "prediction", "label"))
+    if retrain:
+        CLASSIFIER.train(_with_terms(earlier), warehouse)
+    scored = materialize(CLASSIFIER.predict(_with_terms(later), warehouse).select(NUMBER, "prediction", "label"))
 
-    compared = with_overall(scored, examples.earlier, commonest="mode(label, true)")
+    compared = with_overall(scored, earlier, commonest="mode(label, true)")
     figures = compared.selectExpr("count(label)", "avg(int(prediction = label))", "avg(int(commonest = label))")
-    report(warehouse, MODEL, Evaluation("accuracy", *figures.first()))
+    report(warehouse, CLASSIFIER.name, Evaluation("accuracy", *figures.first()))
     return scored.selectExpr(NUMBER, f"{array_of(CATEGORIES)}[int(prediction)] AS predicted_category")
+
+
+def _with_terms(incidents: DataFrame) -> DataFrame:
+    return derive(derive(incidents, words=words("description")), terms=f"concat(words, {phrases('words', 2)})")

@@ -6,10 +6,10 @@ Predictions are rounded, so that the order in which tasks finish leaves no trace
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,8 @@ from deskmart.functions.expressions import first_match, literal
 from deskmart.functions.rules import in_business_hours
 from deskmart.functions.text import folded, words
 from deskmart.functions.times import to_hours
-from deskmart.learning.hashed_models import learn_and_predict
 from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
+from deskmart.learning.term_models import TermModel
 from deskmart.marts.measures import CLOSED_DURATION
 from deskmart.marts.staging import read_staged
 from deskmart.operators.combine import derive, with_overall
@@ -40,19 +40,34 @@ _TERMS = f"concat(array({_TRAIT_TERMS}, {_ARRIVAL_TERM}), {words(folded('short_d
 _PENALTY = 5.0
 _FITTING = {"standardization": False, "maxIter": 25, "tol": 1e-4}
 
+RISK = TermModel(
+    "sla_miss_risk",
+    LogisticRegressionModel,
+    lambda size: LogisticRegression(regParam=_PENALTY / size, **_FITTING),
+    prior_labels=[0, 1],
+)
+DURATION = TermModel(
+    "resolution_time_estimate",
+    LinearRegressionModel,
+    lambda size: LinearRegression(regParam=_PENALTY / size, solver="l-bfgs", **_FITTING),
+    prior_labels=[0],
+)
+
 
 def sla_miss_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_until: datetime = LEARN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learn_until: datetime = LEARN_UNTIL,
+    retrain: bool = True,
 ) -> DataFrame:
     """Give each later incident its probability of missing the SLA, so that groups can act early."""
     warehouse = Warehouse(spark, output_dir)
     missed = f"double(bool_or(if(resolved_at IS NULL, NULL, sla_status = {literal(vocabulary.MISSED)})))"
-    examples = split_incidents(read_staged(spark, data_dir), learn_until, _KNOWN_AT_CREATION, label=missed)
-
-    def estimator(size: int) -> LogisticRegression:
-        return LogisticRegression(regParam=_PENALTY / size, **_FITTING)
-
-    predicted = learn_and_predict(examples, _TERMS, estimator, [0.0, 1.0], warehouse, "sla_miss_risk")
+    earlier, later = split_incidents(read_staged(spark, data_dir), learn_until, _KNOWN_AT_CREATION, label=missed)
+    if retrain:
+        RISK.train(derive(earlier, terms=_TERMS), warehouse)
+    predicted = RISK.predict(derive(later, terms=_TERMS), warehouse)
     probability = F.round(vector_to_array("probability")[1], 4).alias("miss_probability")
     scored = materialize(predicted.select(NUMBER, probability, "label"))
 
@@ -60,12 +75,16 @@ def sla_miss_risk(
     cases, outcomes = labelled.selectExpr("count(label)", "size(collect_set(label))").first()
     area = BinaryClassificationEvaluator(rawPredictionCol="miss_probability", numBins=0)
     value = area.evaluate(labelled) if outcomes == 2 else None
-    report(warehouse, "sla_miss_risk", Evaluation("area under the ROC curve", cases, value, baseline=0.5))
+    report(warehouse, RISK.name, Evaluation("area under the ROC curve", cases, value, baseline=0.5))
     return scored.drop("label")
 
 
 def resolution_time_estimate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_until: datetime = LEARN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learn_until: datetime = LEARN_UNTIL,
+    retrain: bool = True,
 ) -> DataFrame:
     """Predict each later incident's hours to resolution, to give callers a realistic expectation.
 
@@ -74,18 +93,16 @@ def resolution_time_estimate(
     warehouse = Warehouse(spark, output_dir)
     timed = derive(read_staged(spark, data_dir), took=f"if(resolved_at >= created_at, {CLOSED_DURATION}, NULL)")
     label = f"log1p({to_hours('max(took)')})"
-    examples = split_incidents(timed, learn_until, _KNOWN_AT_CREATION, took="max(took)", label=label)
-
-    def estimator(size: int) -> LinearRegression:
-        return LinearRegression(regParam=_PENALTY / size, solver="l-bfgs", **_FITTING)
-
-    predicted = learn_and_predict(examples, _TERMS, estimator, [0.0], warehouse, "resolution_time_estimate")
+    earlier, later = split_incidents(timed, learn_until, _KNOWN_AT_CREATION, took="max(took)", label=label)
+    if retrain:
+        DURATION.train(derive(earlier, terms=_TERMS), warehouse)
+    predicted = DURATION.predict(derive(later, terms=_TERMS), warehouse)
     hours = "round(expm1(greatest(prediction, 0)), 2) AS predicted_hours"
     scored = materialize(predicted.selectExpr(NUMBER, hours, "label"))
 
-    median = exact_percentiles(examples.earlier, [], "took", {"median": 0.5})
+    median = exact_percentiles(earlier, [], "took", {"median": 0.5})
     compared = with_overall(scored, median, usual_hours=to_hours("max(median)"))
     errors = (f"avg(abs(log1p({guess}) - label))" for guess in ("predicted_hours", "usual_hours"))
     figures = compared.selectExpr("count(label)", *errors).first()
-    report(warehouse, "resolution_time_estimate", Evaluation("mean absolute error of ln(1 + hours)", *figures))
+    report(warehouse, DURATION.name, Evaluation("mean absolute error of ln(1 + hours)", *figures))
     return scored.drop("label")

@@ -51,15 +51,20 @@ def suggest_groups(incidents: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def assignment_group_router(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_until: datetime = LEARN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learn_until: datetime = LEARN_UNTIL,
+    retrain: bool = True,
 ) -> DataFrame:
     """Suggest the three likeliest groups for each later incident, best first, to cut misrouting."""
     warehouse, staged = Warehouse(spark, output_dir), read_staged(spark, data_dir)
     known = sorted({key for keys in _LIKENESSES.values() for key in keys})
     earlier, later = split_incidents(staged, learn_until, known)
     assignments = materialize(staged.where(HAS_GROUP).select(NUMBER, _GROUP).distinct())
-    handled = aggregate(assignments.join(earlier, NUMBER), [*known, _GROUP], incidents=ROWS)
-    train_router(materialize(handled), warehouse)
+    if retrain:
+        handled = aggregate(assignments.join(earlier, NUMBER), [*known, _GROUP], incidents=ROWS)
+        train_router(materialize(handled), warehouse)
     suggested = materialize(suggest_groups(later, warehouse))
 
     hits = {name: f"max(int(array_contains({name}, {_GROUP})))" for name in ("suggestions", "overall")}

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        for end, other_end in ("ab", "ba"):
+        for end, other_end in (("a", "b"), ("b", "a")):
             edges = look_up(edges, leaders.toDF(end, "leader"), [end]).selectExpr(f"leader AS {end}", other_end)
         edges = _simplified(edges)
 

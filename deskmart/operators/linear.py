@@ -6,7 +6,7 @@ sweep, until nothing is left to pass on. Loops inside a block, which would slow
 to a crawl, cost no extra sweeps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from deskmart.operators.combine import aggregate, union_all
@@ -63,7 +63,7 @@ def _solve_blocks(constants: DataFrame, inner: DataFrame, size: int) -> DataFram
         right_side[given_at] = given["constant"].to_numpy()
         return pyarrow.table({"id": ids, "gain": numpy.linalg.solve(matrix, right_side)})
 
-    def by_block(rows: DataFrame):
+    def by_block(rows: DataFrame) -> GroupedData:
         # Every column gets a new identity, because both sides of the cogroup descend from one frame.
         renewed = (f"{name} AS {name}" for name in rows.columns)
         return rows.selectExpr(f"div(id - 1, {size}) AS block", *renewed).groupBy("block")

@@ -26,12 +26,12 @@ def unaccepted_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
         f"stack({len(_ACCEPTED)}, {', '.join(cells)}) AS (column_name, found)"
     )
     repairs = {
-        f"column_name = {literal(name)} AND {_bare('found')} = {_bare(literal(value))}": value
+        f"column_name = {literal(name)} AND bare = {_bare(literal(value))}": value
         for name, accepted in _ACCEPTED.items()
         for value in accepted
     }
     counts = aggregate(strays.where("found IS NOT NULL"), ["column_name", "found"], row_count=ROWS)
-    return derive(counts, repair=first_match(repairs))
+    return derive(counts, bare=_bare("found"), repair=first_match(repairs)).drop("bare")
 
 
 def _bare(text: str) -> str:

@@ -4,8 +4,9 @@ Fields are separated by commas and may stand in double quotes, with inner quotes
 breaks allowed. A backslash is plain text, and white space is never trimmed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deskmart.functions.expressions import array_of, first_match, literal
@@ -96,7 +97,7 @@ def split_records(records: DataFrame) -> Extract:
     )
 
 
-def _ticket_records(reader, folder: str, line_end: str) -> DataFrame:
+def _ticket_records(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str) -> DataFrame:
     # Headers are recognised by content, not position: files get concatenated and cut into parts.
     schema = StructType([*TICKET_CELLS, StructField(_MALFORMED, StringType())])
     options = DIALECT | {"lineSep": line_end, "columnNameOfCorruptRecord": _MALFORMED}

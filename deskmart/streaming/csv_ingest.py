@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators.combine import aggregate
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize, run_together
 from deskmart.sources.csv_files import csv_folder, split_records, stream_ticket_files, unpack_records
 from deskmart.sources.inputs import read_input
@@ -62,7 +63,7 @@ def _land_new_files(records: DataFrame, warehouse: Warehouse) -> None:
     delivery = warehouse.notes.load(_DELIVERIES_NOTE) or 0
     if delivery:
         landed = materialize(warehouse.read(_LANDED_TABLE).where(f"{LOAD_ID} < {delivery}"))
-        records = records.join(landed, "file_name", "left_anti")
+        records = look_up(records, landed, ["file_name"], "left_anti")
     unpack_records(records, warehouse, f"{_LANDING}/{delivery}")
     warehouse.append(_LANDED_TABLE, records.select("file_name").distinct(), delivery)
     warehouse.notes.save(_DELIVERIES_NOTE, delivery + 1)

@@ -46,18 +46,20 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Keep each day's volume, speed and SLA compliance current between two rebuilds of the daily mart.
 
-    Spark keeps the running sums as the stream's state, one row per date.
+    Spark keeps the running sums as the stream's state, one row per date, and passes on the
+    dates that a batch has changed.
     """
     warehouse = Warehouse(spark, output_dir)
     tickets = with_resolution_hours(stream_input(spark, data_dir, "raw_tickets", files_per_batch))
     days = daily_figures(stage_tickets(tickets), *_LIVE_KPIS)
 
     def store(batch: DataFrame, _: int) -> None:
-        warehouse.replace(LIVE_KPI_TABLE, batch.hint("rebalance"))
+        updated = materialize(derive(batch, month=month_number("created_date")).hint("rebalance", MONTH))
+        warehouse.upsert(LIVE_KPI_TABLE, updated, updated.select("created_date"))
 
-    warehouse.create_if_absent(LIVE_KPI_TABLE, days.schema)
-    drain(days, warehouse, LIVE_KPI_TABLE, store, "complete")
-    return warehouse.read(LIVE_KPI_TABLE)
+    warehouse.create_monthly_if_absent(LIVE_KPI_TABLE, days.schema)
+    drain(days, warehouse, LIVE_KPI_TABLE, store, "update")
+    return warehouse.read(LIVE_KPI_TABLE).drop(MONTH)
 
 
 def stream_quality_monitor(

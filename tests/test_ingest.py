@@ -49,12 +49,12 @@ def test_files_of_another_writer_load_and_a_second_load_replaces_the_first(tmp_p
     lines = [",".join(TICKET_COLUMNS), *map(csv_line, tickets), "too,few"]
     folder = tmp_path / "export"
     folder.mkdir()
-    (folder / "week 1.csv").write_bytes(line_end.join(lines).encode())
+    (folder / "1% a+b.csv").write_bytes(line_end.join(lines).encode())
 
     for _ in range(2):
         raw = load_csv_folder(str(folder), warehouse, line_end)
     assert by_key(raw, "inc_number", "inc_close_notes") == {f"INC{place}": note for place, note in enumerate(NOTES)}
-    assert by_key(warehouse.read(REJECTED_RECORDS_TABLE), "file_name", "reason") == {"week 1.csv": "wrong_field_count"}
+    assert by_key(warehouse.read(REJECTED_RECORDS_TABLE), "file_name", "reason") == {"1% a+b.csv": "wrong_field_count"}
 
 
 def test_a_record_with_broken_quoting_does_not_swallow_its_neighbours(spark, tmp_path, warehouse):

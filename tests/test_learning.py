@@ -105,6 +105,17 @@ def test_every_later_incident_is_answered_whatever_its_outcome_and_the_row_order
     assert_same_rows(records(job(spark, deliver(tmp_path / "hidden", raw_tickets=hidden))), answers)
 
 
+def test_a_stored_model_answers_new_tickets_in_any_letter_case(spark, tmp_path, warehouse):
+    known = {"Network": "tunnel is down", "Finance": "invoice is wrong"}
+    past = [ticket(name, datetime(2023, 1, 2), category=name, short_description=text) for name, text in known.items()]
+    ticket_category_classifier(spark, deliver(tmp_path / "past", raw_tickets=past), warehouse.location)
+
+    new = [ticket(name, category=None, short_description=f" {text.upper()} ") for name, text in known.items()]
+    data_dir = deliver(tmp_path / "new", raw_tickets=new)
+    suggestions = ticket_category_classifier(spark, data_dir, warehouse.location, retrain=False)
+    assert by_key(suggestions, "incident_number", "predicted_category") == {name: name for name in known}
+
+
 def test_the_forecast_keeps_the_weekly_rhythm_and_forgets_an_outage(spark, tmp_path):
     days = [datetime(2023, 10, 2) + timedelta(days=day) for day in range(91)]
     usual = [ticket(created=day, category=None) for day in days for _ in range(5 if day.weekday() < 5 else 1)]
