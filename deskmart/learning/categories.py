@@ -6,12 +6,12 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.defaults import LEARN_UNTIL
-from deskmart.functions.expressions import array_of
+from deskmart.functions.expressions import ROWS, array_of
 from deskmart.functions.text import folded, phrases, words
 from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
 from deskmart.learning.term_models import TermModel
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import derive, with_overall
+from deskmart.operators.combine import aggregate, derive, with_overall
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
 from deskmart.vocabulary import CATEGORIES
@@ -44,7 +44,7 @@ def ticket_category_classifier(
         label="if(min(category_index) = max(category_index), min(category_index), NULL)",
     )
     if retrain:
-        CLASSIFIER.train(_with_terms(earlier), warehouse)
+        CLASSIFIER.train(_with_terms(aggregate(earlier, ["description", "label"], weight=ROWS)), warehouse)
     scored = materialize(CLASSIFIER.predict(_with_terms(later), warehouse).select(NUMBER, "prediction", "label"))
 
     compared = with_overall(scored, earlier, commonest="mode(label, true)")

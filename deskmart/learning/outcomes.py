@@ -66,7 +66,7 @@ def sla_miss_risk(
     missed = f"double(bool_or(if(resolved_at IS NULL, NULL, sla_status = {literal(vocabulary.MISSED)})))"
     earlier, later = split_incidents(read_staged(spark, data_dir), learn_until, _KNOWN_AT_CREATION, label=missed)
     if retrain:
-        RISK.train(derive(earlier, terms=_TERMS), warehouse)
+        RISK.train(derive(earlier, terms=_TERMS, weight="1"), warehouse)
     predicted = RISK.predict(derive(later, terms=_TERMS), warehouse)
     probability = F.round(vector_to_array("probability")[1], 4).alias("miss_probability")
     scored = materialize(predicted.select(NUMBER, probability, "label"))
@@ -95,7 +95,7 @@ def resolution_time_estimate(
     label = f"log1p({to_hours('max(took)')})"
     earlier, later = split_incidents(timed, learn_until, _KNOWN_AT_CREATION, took="max(took)", label=label)
     if retrain:
-        DURATION.train(derive(earlier, terms=_TERMS), warehouse)
+        DURATION.train(derive(earlier, terms=_TERMS, weight="1"), warehouse)
     predicted = DURATION.predict(derive(later, terms=_TERMS), warehouse)
     hours = "round(expm1(greatest(prediction, 0)), 2) AS predicted_hours"
     scored = materialize(predicted.selectExpr(NUMBER, hours, "label"))

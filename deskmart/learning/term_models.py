@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
 from deskmart.functions.expressions import array_of
+from deskmart.functions.ratios import total
 from deskmart.operators.combine import constant_rows
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
@@ -33,15 +34,20 @@ class TermModel(NamedTuple):
     prior_labels: Sequence[float]
 
     def train(self, examples: DataFrame, warehouse: Warehouse) -> None:
-        """Fit on the `terms` of the examples that have a `label`, and replace the stored model."""
-        prior = constant_rows(warehouse.spark, f"explode({array_of(self.prior_labels)})", "array()")
-        labelled = examples.where("label IS NOT NULL").selectExpr("double(label) AS label", "terms")
+        """Fit on the `terms` of the examples that have a `label`, and replace the stored model.
+
+        A row stands for `weight` equal examples.
+        """
+        prior = constant_rows(warehouse.spark, f"explode({array_of(self.prior_labels)})", "array()", "1")
+        labelled = examples.where("label IS NOT NULL").selectExpr("double(label) AS label", "terms", "weight")
         training = materialize(labelled.union(prior))
 
-        used = training.selectExpr("posexplode_outer(terms) AS (place, term)")
-        [(size, variety)] = used.selectExpr("count_if(coalesce(place, 0) = 0)", "approx_count_distinct(term)").collect()
+        used = training.selectExpr("weight", "posexplode_outer(terms) AS (place, term)")
+        each_example_once = total("weight", where="coalesce(place, 0) = 0")
+        [(size, variety)] = used.selectExpr(each_example_once, "approx_count_distinct(term)").collect()
         bits = min(max(variety.bit_length() + 3, _MIN_HASH_BITS), _MAX_HASH_BITS)
-        self.estimator(size).fit(_hashed(training, 2**bits)).write().overwrite().save(self._path(warehouse))
+        model = self.estimator(size).setWeightCol("weight").fit(_hashed(training, 2**bits))
+        model.write().overwrite().save(self._path(warehouse))
 
     def predict(self, cases: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Add what the stored model makes of each case's `terms`."""

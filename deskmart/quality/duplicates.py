@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.functions.expressions import ROWS, all_matches
+from deskmart.functions.expressions import ROWS, all_matches, struct_of
 from deskmart.functions.ratios import percentage
 from deskmart.functions.text import fingerprint
 from deskmart.marts import measures
 from deskmart.marts.staging import IS_STAGEABLE, read_staged
 from deskmart.operators.combine import aggregate, derive, greatest_row
+from deskmart.operators.ordering import in_spans, with_neighbours
+from deskmart.operators.skew import by_load
 from deskmart.sources.inputs import read_input
 from deskmart.sources.schemas import FREE_TEXT_COLUMNS, TICKET_COLUMNS
 from deskmart.sources.warehouse import Warehouse
 
 UNIQUE_TABLE = "unique_tickets"
 
+_FIELDS = sorted(set(TICKET_COLUMNS) - {"inc_number"})
+
 
 def deduplicate(tickets: DataFrame) -> DataFrame:
     """Of each number the row resolved last, and in `source_rows` how many rows there were.
@@ -34,16 +38,13 @@ def duplicate_ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exact copies are harmless next to rows that disagree, and the report tells the two apart.
     """
-    compared = sorted(set(TICKET_COLUMNS) - {"inc_number"})
     tickets = read_input(spark, data_dir, "raw_tickets")
-    compact = derive(tickets, **{name: fingerprint(name) for name in FREE_TEXT_COLUMNS})
-    return aggregate(
-        aggregate(compact, TICKET_COLUMNS, copies=ROWS),
+    return by_load(
+        derive(tickets, **{name: fingerprint(name) for name in FREE_TEXT_COLUMNS}),
         ["inc_number"],
-        row_count="sum(copies)",
-        distinct_rows=ROWS,
-        differing_columns=all_matches({_varies(name): name for name in compared}),
-    ).where("row_count > 1")
+        ordinary=lambda rows: _differences(derive(rows, copies="1")),
+        busy=lambda rows: _differences(in_spans(aggregate(rows, TICKET_COLUMNS, copies=ROWS), ["inc_number"], _FIELDS)),
+    )
 
 
 def duplicate_inflation_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,13 @@ def duplicate_inflation_by_group(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _varies(column: str) -> str:
-    """Aggregate: whether a column holds two different values, or a value and a null."""
-    return f"min({column}) != max({column}) OR count({column}) NOT IN (0, {ROWS})"
+def _differences(versions: DataFrame) -> DataFrame:
+    """Sorted by content, a number's copies stand together, and every difference shows between two neighbours."""
+    varies = {f"bool_or(previous IS NOT NULL AND NOT {name} <=> previous.{name})": name for name in _FIELDS}
+    return aggregate(
+        with_neighbours(versions, ["inc_number"], _FIELDS, _FIELDS),
+        ["inc_number"],
+        row_count="sum(copies)",
+        distinct_rows=f"count_if(NOT previous <=> {struct_of(*_FIELDS)})",
+        differing_columns=all_matches(varies),
+    ).where("row_count > 1")
