@@ -11,12 +11,13 @@ from deskmart.functions.times import month_number
 from deskmart.marts.daily_kpis import daily_figures
 from deskmart.marts.measures import MART_PERCENTILES
 from deskmart.marts.staging import stage_tickets
-from deskmart.operators.combine import constant_rows, derive
+from deskmart.operators.combine import constant_rows
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_changes, read_input, with_resolution_hours
+from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.schemas import TIME_COLUMNS
-from deskmart.sources.warehouse import MONTH, Warehouse
+from deskmart.sources.warehouse import Warehouse
 
 KPI_TABLE = "incremental_daily_kpis"
 
@@ -28,6 +29,7 @@ _TICKET_COLUMNS = (NUMBER, "inc_priority", "inc_state", *TIME_COLUMNS)
 
 _STALE_NOTE = f"{KPI_TABLE}.stale_days"
 _DAY = "unix_date(date(inc_sys_created_on))"
+_MONTH = month_number("inc_sys_created_on")
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +45,18 @@ def incremental_daily_kpis(
     warehouse = Warehouse(spark, output_dir)
     tickets = TicketTable(warehouse, _TICKET_TABLE, _TICKET_COLUMNS)
     tickets.start_from(read_input(spark, data_dir, "raw_tickets"))
-    if not warehouse.has(KPI_TABLE):
-        warehouse.file_by_month(KPI_TABLE, _kpis(tickets.rows()))
+    kpis = MonthlyTable(warehouse, KPI_TABLE, filed_by="created_date")
+    if not kpis.exists():
+        kpis.replace(_kpis(tickets.rows()))
     for load in split_into_loads(read_changes(spark, data_dir), loads):
-        _update(tickets, load, warehouse)
-    return warehouse.read(KPI_TABLE).drop(MONTH)
+        _update(kpis, tickets, load, warehouse)
+    return kpis.read()
 
 
-def _update(tickets: TicketTable, changes: DataFrame, warehouse: Warehouse) -> None:
+def _update(kpis: MonthlyTable, tickets: TicketTable, changes: DataFrame, warehouse: Warehouse) -> None:
     news = tickets.news_in(changes)
     replaced = look_up(tickets.rows(), news.select(NUMBER), [NUMBER], "left_semi")
-    touched = replaced.selectExpr(_DAY, MONTH).union(news.selectExpr(_DAY, MONTH)).distinct().dropna()
+    touched = replaced.selectExpr(_DAY, _MONTH).union(news.selectExpr(_DAY, _MONTH)).distinct().dropna()
 
     # Noted before the merge erases the old dates, so that a run which stops can still catch up.
     month_of_stale_day = dict([*(warehouse.notes.load(_STALE_NOTE) or ()), *touched.collect()])
@@ -63,13 +66,12 @@ def _update(tickets: TicketTable, changes: DataFrame, warehouse: Warehouse) -> N
     days, months = sorted(month_of_stale_day), set(month_of_stale_day.values())
     log.info("recomputing the KPIs of %d dates", len(days))
     if days:
-        affected = tickets.rows().where(f"{one_of(MONTH, months)} AND {one_of(_DAY, days)}")
+        affected = tickets.rows(months).where(one_of(_DAY, days))
         dates = constant_rows(warehouse.spark, f"explode({array_of(days)}) AS stale_day")
         dates = dates.selectExpr("date_from_unix_date(stale_day) AS created_date")
-        warehouse.upsert(KPI_TABLE, materialize(_kpis(affected)), dates)
+        kpis.upsert(materialize(_kpis(affected)), dates)
         warehouse.notes.save(_STALE_NOTE, [])
 
 
 def _kpis(tickets: DataFrame) -> DataFrame:
-    days = daily_figures(stage_tickets(with_resolution_hours(tickets)), *_KPIS)
-    return derive(days, month=month_number("created_date"))
+    return daily_figures(stage_tickets(with_resolution_hours(tickets)), *_KPIS)

@@ -1,6 +1,6 @@
 """Keeping a stored ticket table current by merging changes into it, instead of reloading it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from itertools import pairwise
 
@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 
 from deskmart.changes.timeline import IS_NUMBERED, NUMBER, VERSION, latest_changes
 from deskmart.functions.expressions import literal, struct_of
-from deskmart.functions.times import month_number
 from deskmart.operators.combine import derive
 from deskmart.session import materialize, run_together
 from deskmart.sources.inputs import read_changes, read_input
+from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.schemas import INPUT_TABLES, TICKET_COLUMNS
-from deskmart.sources.warehouse import MONTH, Warehouse
+from deskmart.sources.warehouse import Warehouse
 
 MERGED_TABLE = "merged_tickets"
 UNNUMBERED_TABLE = "unnumbered_changes"
@@ -28,23 +28,20 @@ class TicketTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[str] = TICKET_COLUMNS):
-        self.warehouse = warehouse
-        self.name = name
-        self.columns = columns
+        self._table = MonthlyTable(warehouse, name, filed_by="inc_sys_created_on")
+        self._columns = (*columns, *VERSION, "is_deleted")
 
     def start_from(self, tickets: DataFrame) -> None:
         """Load a full extract, unless the table exists already."""
-        if not self.warehouse.has(self.name):
+        if not self._table.exists():
             unchanged = derive(
                 tickets, updated_at="cast(NULL AS timestamp_ntz)", change_id="bigint(NULL)", is_deleted="false"
             )
-            self.warehouse.file_by_month(self.name, self._as_stored(unchanged))
+            self._table.replace(unchanged.selectExpr(*self._columns))
 
     def start_empty(self) -> None:
         """Declare the table without any tickets, unless it exists already."""
-        changes = INPUT_TABLES["ticket_changes"]
-        columns = StructType([changes[name] for name in (*self.columns, *VERSION, "is_deleted")])
-        self.warehouse.create_monthly_if_absent(self.name, columns)
+        self._table.create_if_absent(StructType([INPUT_TABLES["ticket_changes"][name] for name in self._columns]))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply one load of changes, completely or not at all."""
@@ -53,22 +50,18 @@ class TicketTable:
     def news_in(self, changes: DataFrame) -> DataFrame:
         """Each ticket's latest change, if the table holds nothing as recent; input for `apply`."""
         version = struct_of(*VERSION)
-        held = self.warehouse.read(self.name).where("change_id IS NOT NULL").selectExpr(NUMBER, f"{version} AS held")
-        offered = latest_changes(changes.selectExpr(*self.columns, *VERSION, "is_deleted"))
+        held = self._table.read().where("change_id IS NOT NULL").selectExpr(NUMBER, f"{version} AS held")
+        offered = latest_changes(changes.selectExpr(*self._columns))
         news = offered.join(held, NUMBER, "left").where(f"held IS NULL OR {version} > held")
-        return materialize(self._as_stored(news))
+        return materialize(news.selectExpr(*self._columns))
 
     def apply(self, news: DataFrame) -> None:
         """Replace all rows of the tickets in `news`. Only the months that hold them are rewritten."""
-        self.warehouse.upsert(self.name, news, news.select(NUMBER))
+        self._table.upsert(news, news.select(NUMBER))
 
-    def rows(self) -> DataFrame:
-        """The current tickets, with the version that last replaced them, if any, and their `month`."""
-        return self.warehouse.read(self.name).where("NOT is_deleted").drop("is_deleted")
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        month = month_number("inc_sys_created_on")
-        return rows.selectExpr(*self.columns, *VERSION, "is_deleted", f"{month} AS {MONTH}")
+    def rows(self, months: Collection[int] | None = None) -> DataFrame:
+        """The current tickets, of all or some months, with the version that last replaced them, if any."""
+        return self._table.read(months).where("NOT is_deleted").drop("is_deleted")
 
 
 def split_into_loads(changes: DataFrame, loads: int) -> list[DataFrame]:
@@ -98,10 +91,9 @@ def ticket_changes_merge(
     run_together(spark, [lambda: table.start_from(tickets), lambda: _keep_unnumbered(changes, warehouse)])
     for load in split_into_loads(changes, loads):
         table.merge(load)
-    return table.rows().drop("updated_at", MONTH)
+    return table.rows().drop("updated_at")
 
 
 def _keep_unnumbered(changes: DataFrame, warehouse: Warehouse) -> None:
-    strays = changes.where(f"NOT {IS_NUMBERED}").distinct()
-    strays = materialize(derive(strays, month=month_number("extract_date")))
-    warehouse.upsert(UNNUMBERED_TABLE, strays, strays.select("change_id"))
+    strays = materialize(changes.where(f"NOT {IS_NUMBERED}").distinct())
+    MonthlyTable(warehouse, UNNUMBERED_TABLE, filed_by="extract_date").upsert(strays, strays.select("change_id"))

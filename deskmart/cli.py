@@ -14,6 +14,7 @@ from deskmart.jobs import Job, all_jobs
 from deskmart.marts.staging import register_staging_view
 from deskmart.plans.daily_refresh import refresh_from_csv
 from deskmart.session import build_session
+from deskmart.sources.catalog import register_tables
 from deskmart.sources.csv_files import DIALECT
 from deskmart.sources.warehouse import Warehouse
 
@@ -62,12 +63,11 @@ def _refresh_from_csv(options: argparse.Namespace) -> None:
 
 
 def _register(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    names = Warehouse(spark, options.output_dir).register(options.database)
-    for name in names:
-        print(f"{options.database}.{name}")
-    if RAW_TABLE in names:
-        print(register_staging_view(spark, options.database, RAW_TABLE, options.as_of))
+    warehouse = Warehouse(build_session(options.master), options.output_dir)
+    for name in register_tables(warehouse, options.database):
+        print(name)
+    if warehouse.has(RAW_TABLE):
+        print(register_staging_view(warehouse.spark, options.database, RAW_TABLE, options.as_of))
 
 
 def _list(_: argparse.Namespace) -> None:

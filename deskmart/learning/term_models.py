@@ -47,16 +47,13 @@ class TermModel(NamedTuple):
         [(size, variety)] = used.selectExpr(each_example_once, "approx_count_distinct(term)").collect()
         bits = min(max(variety.bit_length() + 3, _MIN_HASH_BITS), _MAX_HASH_BITS)
         model = self.estimator(size).setWeightCol("weight").fit(_hashed(training, 2**bits))
-        model.write().overwrite().save(self._path(warehouse))
+        model.write().overwrite().save(warehouse.claim(f"models/{self.name}"))
 
     def predict(self, cases: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Add what the stored model makes of each case's `terms`."""
-        stored = self.model_type.load(self._path(warehouse))
+        stored = self.model_type.load(warehouse.path(f"models/{self.name}"))
         return stored.transform(_hashed(cases, stored.numFeatures))
 
-    def _path(self, warehouse: Warehouse) -> str:
-        return warehouse.path(f"models/{self.name}")
-
 
 def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True).transform(rows)

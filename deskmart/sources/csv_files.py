@@ -32,6 +32,7 @@ RECORDS_PER_PART = 500_000
 # How Spark names the folder of an empty partition value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+_CSV_FOLDERS = "csv"
 _MALFORMED = "_malformed_record"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -39,13 +40,13 @@ _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 def csv_folder(warehouse: Warehouse, name: str) -> str:
     """Where the warehouse keeps the CSV files of that name."""
-    return warehouse.path(f"csv/{name}")
+    return warehouse.path(f"{_CSV_FOLDERS}/{name}")
 
 
 def publish_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> None:
     """Replace the CSV files of that name. Each has a header, and file names follow the row order."""
     writer = rows.write.mode("overwrite").options(**DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_PART)
-    writer.csv(csv_folder(warehouse, name))
+    writer.csv(warehouse.claim(f"{_CSV_FOLDERS}/{name}"))
 
 
 def read_csv(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
@@ -61,7 +62,7 @@ def unpack_records(records: DataFrame, warehouse: Warehouse, name: str) -> str:
     written and read by many tasks. A record with broken quoting would swallow those after it; it
     is written as a single quoted field, which the reader then rejects by itself.
     """
-    folder, text = csv_folder(warehouse, name), F.col("record_text")
+    folder, text = warehouse.claim(f"{_CSV_FOLDERS}/{name}"), F.col("record_text")
     enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     (
         records.repartitionByRange("file_name", "record_id")

@@ -2,30 +2,20 @@
 
 A table's folder holds plain Parquet files and, once they are all there, a note with the schema.
 A folder without it counts as absent, so a half-written table is never read. One writer per table
-at a time is assumed. There are three ways to write:
-
-* `replace` rebuilds a table as a whole.
-* `append` adds numbered loads to a log.
-* `upsert` changes single rows of a table that is filed by month.
+at a time is assumed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
-from deskmart.functions.expressions import one_of
-from deskmart.operators.combine import aggregate, derive, empty_frame
-from deskmart.operators.skew import look_up
+from deskmart.operators.combine import empty_frame
 from deskmart.session import scratch_folder
 from deskmart.sources.folders import Folder, Notes
 
-MONTH = "month"
 LOAD_ID = "load_id"
 
-# Every month has two folders, of which the table's note names the current one.
-_COPY = "copy"
-
 
 class IncompleteTable(LookupError):
     """The table was never written, or its last write did not finish."""
@@ -37,40 +27,68 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or scratch_folder(spark)).rstrip("/")
-        self._folder = Folder(spark, self.location)
-        self.notes = Notes(self._folder)
+        self.folder = Folder(spark, self.location)
+        self.notes = Notes(self.folder)
 
     def path(self, name: str) -> str:
-        """The folder of a table."""
+        """The folder of a table, or of any other output."""
         return f"{self.location}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The same path, for overwriting. That is refused if it holds files that no job has put there."""
+        mark = f"_claims/{name}.claim"
+        if not self.folder.holds(mark):
+            if self.folder.entries(name):
+                raise FileExistsError(f"{self.path(name)} holds other files; choose another output folder")
+            self.folder.write(mark, b"")
+        return self.path(name)
+
     def has(self, name: str) -> bool:
         """Whether the table is there and complete."""
         return self.notes.load(_note(name)) is not None
 
+    def tables(self) -> list[str]:
+        """The names of the complete tables at the top of the warehouse."""
+        return [name for name in self.folder.entries() if name.isidentifier() and self.has(name)]
+
     def read(self, name: str) -> DataFrame:
         """The table's rows, with columns in their written order."""
-        return self._rows(name, self._description(name))
+        schema = self.schema(name)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+
+    def schema(self, name: str) -> StructType:
+        """The table's columns and their types."""
+        return StructType.fromJson(self._description(name)["schema"])
+
+    def partitioning(self, name: str) -> list[str]:
+        """The columns by which the table is cut into folders."""
+        return self._description(name)["partition_by"]
+
+    def create_if_absent(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Declare an empty table, unless there is a complete one already."""
+        if self.has(name):
+            return
+        self.claim(name)
+        if self.folder.entries(name):
+            self.replace(name, empty_frame(self.spark, schema), partition_by)
+        else:
+            self._describe(name, schema, partition_by)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored.
 
         Nothing is shuffled. A task writes one file per partition that it meets, so these must be few.
         """
-        self._overwrite(name, rows, partition_by)
-        return self._rows(name, self._describe(name, rows.schema, partition_by))
-
-    def create_if_absent(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Declare an empty table, unless there is one already."""
-        if not self.has(name):
-            if self._folder.entries(name):
-                self._overwrite(name, empty_frame(self.spark, schema), partition_by)
-            self._describe(name, schema, partition_by)
+        path = self.claim(name)
+        if self.has(name):
+            self.notes.save(_note(name), None)
+        rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, "overwrite")
+        self._describe(name, rows.schema, partition_by)
+        return self.read(name)
 
     def replace_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the rows of an existing table, which keeps its columns, types and partitioning."""
-        description = self._description(name)
-        return self.replace(name, rows.to(self._rows(name, description).schema), description["partition_by"])
+        return self.replace(name, rows.to(self.schema(name)), self.partitioning(name))
 
     def create_log_if_absent(self, name: str, schema: StructType) -> None:
         """Declare a table that grows by `append`, unless there is one already."""
@@ -79,81 +97,12 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, load_id: int) -> DataFrame:
         """Add one load's rows and return them as stored. Repeating a load replaces what it wrote before."""
         self.create_log_if_absent(name, rows.schema)
-        folder = f"{self.path(name)}/{LOAD_ID}={load_id}"
-        _writer(rows).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def create_monthly_if_absent(self, name: str, schema: StructType) -> None:
-        """Declare an empty table with these columns and a `month` that takes `upsert`, unless there is one."""
-        if not self.has(name):
-            filing = [StructField(column, IntegerType()) for column in (MONTH, _COPY)]
-            self._describe(name, StructType([*schema, *filing]), [_COPY, MONTH], copies={})
-
-    def file_by_month(self, name: str, rows: DataFrame) -> None:
-        """Make `rows`, which have a `month`, the whole content of a table that takes `upsert`."""
-        filed = derive(rows, **{_COPY: "0"})
-        self._overwrite(name, filed, [_COPY, MONTH])
-        months = (folder.removeprefix(f"{MONTH}=") for folder in self._folder.entries(f"{name}/{_COPY}=0"))
-        self._describe(name, filed.schema, [_COPY, MONTH], copies=dict.fromkeys(months, 0))
-
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Put `rows` in the place of all stored rows that match `keys`; a key without new rows disappears.
-
-        Only the months that lose or gain a row are rewritten, each into its spare folder. Saving
-        the note then switches them all at once, so an upsert that stops midway has changed nothing.
-        Both frames are read more than once and should be materialized.
-        """
-        description = self.notes.load(_note(name))
-        if description is None or not description["copies"]:
-            self.file_by_month(name, rows)
-            return
-        stored, copies = self._rows(name, description), description["copies"]
-        touched = _touched_months(stored, rows, keys)
-        if not touched:
-            return
-
-        kept = look_up(stored.where(one_of(MONTH, touched)), keys, keys.columns, "left_anti")
-        content = derive(kept.unionByName(rows), **{_COPY: f"int({_kept_in(copies, 0)})"})
-        _writer(content, [_COPY, MONTH], scope="dynamic").parquet(self.path(name))
-
-        untouched = {month: copy for month, copy in copies.items() if int(month) not in touched}
-        switched = {str(month): int(copies.get(str(month)) == 0) for month, has_rows in touched.items() if has_rows}
-        self.notes.save(_note(name), description | {"copies": untouched | switched})
-
-    def register(self, database: str) -> list[str]:
-        """Enter the complete tables, as they are now, in Spark's catalog, and return their names."""
-        if not database.isidentifier():
-            raise ValueError(f"{database!r} is no plain name for a database")
-        names = [name for name in self._folder.entries() if name.isidentifier() and self.has(name)]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name in names:
-            table, description = f"{database}.{name}", self._description(name)
-            if "copies" in description:
-                self._register_files(f"{table}_files", name, description)
-                current = f"SELECT * EXCEPT ({_COPY}) FROM {table}_files WHERE {_is_current(description['copies'])}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {current}")
-            else:
-                self._register_files(table, name, description)
-        return names
-
-    def _register_files(self, table: str, name: str, description: dict) -> None:
-        columns, partition_by = StructType.fromJson(description["schema"]).toDDL(), description["partition_by"]
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        statement = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} LOCATION :path"
-        self.spark.sql(statement, {"path": self.path(name)})
-        if partition_by:
-            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(table)
-
-    def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        if self.has(name):
-            self.notes.save(_note(name), None)
-        _writer(rows, partition_by).parquet(self.path(name))
+        load = f"{self.path(name)}/{LOAD_ID}={load_id}"
+        rows.write.parquet(load, "overwrite")
+        return self.spark.read.schema(rows.schema).parquet(load)
 
-    def _describe(self, name: str, schema: StructType, partition_by: Sequence[str], **more: object) -> dict:
-        description = {"schema": schema.jsonValue(), "partition_by": list(partition_by), **more}
-        self.notes.save(_note(name), description)
-        return description
+    def _describe(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        self.notes.save(_note(name), {"schema": schema.jsonValue(), "partition_by": list(partition_by)})
 
     def _description(self, name: str) -> dict:
         description = self.notes.load(_note(name))
@@ -161,32 +110,6 @@ class Warehouse:
             raise IncompleteTable(self.path(name))
         return description
 
-    def _rows(self, name: str, description: dict) -> DataFrame:
-        schema = StructType.fromJson(description["schema"])
-        rows = self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
-        return rows.where(_is_current(description["copies"])).drop(_COPY) if "copies" in description else rows
-
 
 def _note(table: str) -> str:
     return f"{table}/_table"
-
-
-def _kept_in(copies: Mapping[str, int], wanted: int) -> str:
-    return one_of(MONTH, [int(month) for month, copy in copies.items() if copy == wanted])
-
-
-def _is_current(copies: Mapping[str, int]) -> str:
-    return f"if({_COPY} = 0, {_kept_in(copies, 0)}, {_kept_in(copies, 1)})"
-
-
-def _touched_months(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> dict[int, bool]:
-    """The months that an upsert changes, and whether each still has rows afterwards."""
-    marked = look_up(stored.select(MONTH, *keys.columns), derive(keys, _replaced="true"), keys.columns, "left")
-    fates = marked.selectExpr(MONTH, "_replaced IS NOT NULL AS changes", "_replaced IS NULL AS remains")
-    fates = fates.union(rows.selectExpr(MONTH, "true", "true"))
-    months = aggregate(fates, [MONTH], changes="bool_or(changes)", has_rows="bool_or(remains)")
-    return dict(months.where("changes").select(MONTH, "has_rows").collect())
-
-
-def _writer(rows: DataFrame, partition_by: Sequence[str] = (), scope: str = "static") -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by)

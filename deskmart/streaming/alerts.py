@@ -14,13 +14,13 @@ from deskmart.changes.timeline import IS_NUMBERED, IS_WAITING, NUMBER, VERSION,
 from deskmart.defaults import CHANGES_UNTIL
 from deskmart.functions.expressions import literal, one_of, struct_of
 from deskmart.functions.rules import due_time
-from deskmart.functions.times import month_number
 from deskmart.marts.staging import IS_STAGEABLE
 from deskmart.operators.combine import aggregate, derive
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 from deskmart.sources.inputs import stream_input
-from deskmart.sources.warehouse import MONTH, Warehouse
+from deskmart.sources.monthly import MonthlyTable
+from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.runner import drain
 from deskmart.vocabulary import URGENT_CODES
 
@@ -47,6 +47,7 @@ def stream_urgent_surge(
 ) -> DataFrame:
     """Keep a table of the sliding hours in which a business service got several urgent incidents."""
     warehouse = Warehouse(spark, output_dir)
+    alerts = MonthlyTable(warehouse, SURGE_TABLE, filed_by="window_start")
     tickets = stream_input(spark, data_dir, "raw_tickets", files_per_batch)
     sightings = tickets.where(f"{IS_STAGEABLE} AND {one_of('inc_priority', URGENT_CODES)}").selectExpr(
         "inc_business_service AS business_service",
@@ -64,11 +65,11 @@ def stream_urgent_surge(
         surges = _surges(warehouse.read(_SIGHTING_LOG).where(one_of("day_number", nearby_days)))
         surges = materialize(surges.where(one_of("unix_date(date(window_start))", start_days)))
         # Counts only grow, so all stored alerts of these windows are among the new ones.
-        warehouse.upsert(SURGE_TABLE, surges, surges.select("window_start").distinct())
+        alerts.upsert(surges, surges.select("window_start").distinct())
 
-    warehouse.create_monthly_if_absent(SURGE_TABLE, StructType.fromDDL(_SURGE_COLUMNS))
+    alerts.create_if_absent(StructType.fromDDL(_SURGE_COLUMNS))
     drain(sightings, warehouse, SURGE_TABLE, store)
-    return warehouse.read(SURGE_TABLE).drop(MONTH)
+    return alerts.read()
 
 
 def stream_sla_breach_alerts(
@@ -84,6 +85,7 @@ def stream_sla_breach_alerts(
     whether or not those tickets have changed.
     """
     warehouse = Warehouse(spark, output_dir)
+    alerts = MonthlyTable(warehouse, BREACH_TABLE, filed_by="breached_at")
     changes = stream_input(spark, data_dir, "ticket_changes", files_per_batch).where(IS_NUMBERED)
     deadlines = derive(changes, due_at=f"if({IS_WAITING}, {due_time('inc_priority', 'inc_sys_created_on')}, NULL)")
     deadlines = deadlines.select(NUMBER, *VERSION, *_DEADLINE_FIELDS)
@@ -91,13 +93,13 @@ def stream_sla_breach_alerts(
     def judge_tickets_of(logged: DataFrame) -> None:
         tickets = materialize(logged.select(NUMBER).distinct())
         evidence = look_up(warehouse.read(_DEADLINE_LOG), tickets, [NUMBER], "left_semi")
-        warehouse.upsert(BREACH_TABLE, materialize(_first_breaches(materialize(evidence), until)), tickets)
+        alerts.upsert(materialize(_first_breaches(materialize(evidence), until)), tickets)
 
     def store(batch: DataFrame, number: int) -> None:
         judge_tickets_of(warehouse.append(_DEADLINE_LOG, batch, number))
 
     warehouse.create_log_if_absent(_DEADLINE_LOG, deadlines.schema)
-    warehouse.create_monthly_if_absent(BREACH_TABLE, StructType.fromDDL(_BREACH_COLUMNS))
+    alerts.create_if_absent(StructType.fromDDL(_BREACH_COLUMNS))
 
     # The note lists every clock by which stored alerts may have been judged, stopped runs included.
     clocks = sorted({*(warehouse.notes.load(_CLOCK_NOTE) or ()), until.isoformat()})
@@ -108,7 +110,7 @@ def stream_sla_breach_alerts(
         fell_due = f"due_at IS NOT NULL AND greatest(due_at, updated_at) BETWEEN {earliest} AND {latest}"
         judge_tickets_of(warehouse.read(_DEADLINE_LOG).where(fell_due))
         warehouse.notes.save(_CLOCK_NOTE, [until.isoformat()])
-    return warehouse.read(BREACH_TABLE).drop(MONTH)
+    return alerts.read()
 
 
 def _surges(sightings: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def _surges(sightings: DataFrame) -> DataFrame:
         ["business_service", "period.start AS window_start", "period.end AS window_end"],
         incident_count=f"count(DISTINCT {NUMBER})",
     )
-    return derive(windows.where(f"incident_count >= {SURGE_MIN_INCIDENTS}"), month=month_number("window_start"))
+    return windows.where(f"incident_count >= {SURGE_MIN_INCIDENTS}")
 
 
 def _first_breaches(deadlines: DataFrame, until: datetime) -> DataFrame:
@@ -128,5 +130,4 @@ def _first_breaches(deadlines: DataFrame, until: datetime) -> DataFrame:
         breaching = timed.where(f"due_at IS NOT NULL AND breached_at < least(next.updated_at, {literal(until)})")
         return aggregate(breaching, [NUMBER], breach=f"min({struct_of(*VERSION, *_DEADLINE_FIELDS, 'breached_at')})")
 
-    alerts = along_timelines(deadlines, _DEADLINE_FIELDS, first_breach).select(NUMBER, "breach.*").drop("updated_at")
-    return derive(alerts, month=month_number("breached_at"))
+    return along_timelines(deadlines, _DEADLINE_FIELDS, first_breach).select(NUMBER, "breach.*").drop("updated_at")

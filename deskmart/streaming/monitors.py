@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.functions.expressions import ROWS, one_of
 from deskmart.functions.rules import check_status, is_outlier, is_unlisted
-from deskmart.functions.times import month_number
 from deskmart.marts.daily_kpis import daily_figures
 from deskmart.marts.staging import IS_STAGEABLE, stage_tickets
 from deskmart.operators.combine import aggregate, derive, empty_frame
 from deskmart.session import materialize
 from deskmart.sources.inputs import stream_input, with_resolution_hours
-from deskmart.sources.warehouse import MONTH, Warehouse
+from deskmart.sources.monthly import MonthlyTable
+from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.runner import drain
 from deskmart.vocabulary import STATES
 
@@ -50,16 +50,17 @@ def stream_daily_kpis(
     dates that a batch has changed.
     """
     warehouse = Warehouse(spark, output_dir)
+    table = MonthlyTable(warehouse, LIVE_KPI_TABLE, filed_by="created_date")
     tickets = with_resolution_hours(stream_input(spark, data_dir, "raw_tickets", files_per_batch))
     days = daily_figures(stage_tickets(tickets), *_LIVE_KPIS)
 
     def store(batch: DataFrame, _: int) -> None:
-        updated = materialize(derive(batch, month=month_number("created_date")).hint("rebalance", MONTH))
-        warehouse.upsert(LIVE_KPI_TABLE, updated, updated.select("created_date"))
+        updated = materialize(batch.hint("rebalance"))
+        table.upsert(updated, updated.select("created_date"))
 
-    warehouse.create_monthly_if_absent(LIVE_KPI_TABLE, days.schema)
+    table.create_if_absent(days.schema)
     drain(days, warehouse, LIVE_KPI_TABLE, store, "update")
-    return warehouse.read(LIVE_KPI_TABLE).drop(MONTH)
+    return table.read()
 
 
 def stream_quality_monitor(
@@ -70,6 +71,7 @@ def stream_quality_monitor(
     Each batch logs which changes it brought, and only the extracts that it touches are counted anew.
     """
     warehouse = Warehouse(spark, output_dir)
+    table = MonthlyTable(warehouse, EXTRACT_CHECKS_TABLE, filed_by="extract_date")
     changes = with_resolution_hours(stream_input(spark, data_dir, "ticket_changes", files_per_batch))
     checked = derive(changes, **_FINDINGS).select("extract_date", "change_id", *_FINDINGS)
 
@@ -77,15 +79,14 @@ def stream_quality_monitor(
         logged = warehouse.append(_SEEN_LOG, _seen_changes(batch), number)
         dates = [date for (date,) in logged.select("extract_date").distinct().collect()]
         checks = materialize(_extract_checks(warehouse.read(_SEEN_LOG).where(one_of("extract_date", dates))))
-        warehouse.upsert(EXTRACT_CHECKS_TABLE, checks, checks.select("extract_date"))
+        table.upsert(checks, checks.select("extract_date"))
         [(faulty, latest)] = checks.where("status = 'warn'").selectExpr(ROWS, "string(max(extract_date))").collect()
         if faulty:
             log.warning("%d extracts hold faulty changes, most recently that of %s", faulty, latest)
 
-    no_checks = _extract_checks(_seen_changes(empty_frame(spark, checked.schema)))
-    warehouse.create_monthly_if_absent(EXTRACT_CHECKS_TABLE, no_checks.drop(MONTH).schema)
+    table.create_if_absent(_extract_checks(_seen_changes(empty_frame(spark, checked.schema))).schema)
     drain(checked, warehouse, EXTRACT_CHECKS_TABLE, store)
-    return warehouse.read(EXTRACT_CHECKS_TABLE).drop(MONTH)
+    return table.read()
 
 
 def _seen_changes(checked: DataFrame) -> DataFrame:
@@ -112,4 +113,4 @@ def _extract_checks(seen: DataFrame) -> DataFrame:
         resent_rows="sum(delivered - bit_count(seen))",
         **{name: f"sum(bit_count({name}))" for name in _FINDINGS},
     )
-    return derive(counts, status=check_status(" + ".join(_FAULTS), "warn"), month=month_number("extract_date"))
+    return derive(counts, status=check_status(" + ".join(_FAULTS), "warn"))

@@ -12,6 +12,7 @@ from deskmart.changes import incremental_kpis
 from deskmart.changes.handoffs import expected_handoffs
 from deskmart.changes.incremental_kpis import incremental_daily_kpis
 from deskmart.changes.merge import UNNUMBERED_TABLE, ticket_changes_merge
+from deskmart.sources.monthly import MonthlyTable
 from tests.awkward import awkward_tables
 from tests.support import (
     MONDAY,
@@ -52,7 +53,7 @@ def test_the_merged_table_does_not_depend_on_how_changes_arrive(spark, tmp_path,
         merged = ticket_changes_merge(spark, deliver(tmp_path, ticket_changes=delivery), warehouse.location)
 
     assert_same_rows(records(merged), specified("ticket_changes_merge", data_dir))
-    strays = by_key(warehouse.read(UNNUMBERED_TABLE), "change_id", "inc_number")
+    strays = by_key(MonthlyTable(warehouse, UNNUMBERED_TABLE, "extract_date").read(), "change_id", "inc_number")
     assert strays == {row["change_id"]: None for row in changes if row["inc_number"] is None}
 
 

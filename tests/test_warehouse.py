@@ -1,5 +1,6 @@
 """Stored tables are complete or absent, and a write that stops midway can be repeated."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,17 +9,30 @@ from pyspark.errors import PySparkException
 
 from deskmart.operators.combine import derive
 from deskmart.session import SHARED_FOLDER_SETTING, shared_folder
+from deskmart.sources.catalog import register_tables
 from deskmart.sources.folders import Notes
+from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.warehouse import IncompleteTable, Warehouse
 from tests.support import Crash, by_key, crash, frame
 
 
-def upsert(warehouse, keys, **rows):
-    warehouse.upsert("things", frame(warehouse.spark, **rows), frame(warehouse.spark, name=keys))
+def upsert(warehouse, keys, month, **columns):
+    rows = frame(warehouse.spark, day=[date(2024, number, 1) for number in month], **columns)
+    MonthlyTable(warehouse, "things", "day").upsert(rows, frame(warehouse.spark, name=keys))
 
 
 def things(warehouse):
-    return by_key(warehouse.read("things"), "name", "month", "size")
+    rows = MonthlyTable(warehouse, "things", "day").read()
+    return by_key(derive(rows, month="month(day)"), "name", "month", "size")
+
+
+def test_files_that_no_job_has_written_are_never_overwritten(spark, tmp_path):
+    foreign = tmp_path / "numbers" / "precious.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("keep")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).replace("numbers", spark.range(3))
+    assert foreign.read_text() == "keep"
 
 
 def test_a_half_written_table_counts_as_absent(spark, warehouse):
@@ -55,11 +69,11 @@ def test_repeating_a_load_doubles_nothing(spark, warehouse):
 def test_an_upsert_inserts_moves_and_deletes_and_leaves_other_months_alone(any_spark, tmp_path):
     warehouse = Warehouse(any_spark, str(tmp_path))
     upsert(warehouse, ["a"], name=["a", "b", "c", "d", None], month=[1, 2, 2, 3, 2], size=[0] * 5)
-    untouched = set(tmp_path.glob("things/*/month=3/*"))
+    untouched = set(tmp_path.glob("things*/*/month=202403/*"))
 
     upsert(warehouse, ["a", "b", "e"], name=["b", "e"], month=[4, 2], size=[1, 1])
     assert things(warehouse) == {"b": (4, 1), "c": (2, 0), "d": (3, 0), "e": (2, 1), None: (2, 0)}
-    assert untouched and set(tmp_path.glob("things/*/month=3/*")) == untouched
+    assert untouched and set(tmp_path.glob("things*/*/month=202403/*")) == untouched
 
     upsert(warehouse, ["b", "c"], name=["c"], month=[1], size=[2])
     assert things(warehouse) == {"c": (1, 2), "d": (3, 0), "e": (2, 1), None: (2, 0)}
@@ -89,10 +103,10 @@ def test_a_note_that_was_cut_short_gives_way_to_the_one_before(warehouse):
 def test_registered_tables_answer_sql(spark, warehouse):
     warehouse.replace("plain", frame(spark, name=["a", "b"], part=[1, 2]), ["part"])
     upsert(warehouse, ["a"], name=["a", "b"], month=[1, 1], size=[0, 0])
-    warehouse.register("desk")
+    register_tables(warehouse, "desk")
     upsert(warehouse, ["a"], name=["a"], month=[2], size=[5])
 
-    assert warehouse.register("desk") == ["plain", "things"]
+    assert register_tables(warehouse, "desk") == ["desk.plain", "desk.things"]
     assert by_key(spark.table("desk.plain"), "name", "part") == {"a": 1, "b": 2}
     assert by_key(spark.table("desk.things"), "name", "size") == {"a": 5, "b": 0}
 
