@@ -38,6 +38,21 @@ _OPTIONS = {
     Choice: {"nargs": "+"},
 }
 
+_MEANINGS = {
+    "data_dir": "folder of the input tables",
+    "output_dir": "folder of the warehouse; by default a new one in the shared folder",
+    "as_of": "when the full extract was taken",
+    "until": "how far the daily extracts reach",
+    "learn_until": "learn from the incidents before this time and answer the later ones",
+    "retrain": "train a new model, or use the stored one",
+    "time_range": "creation dates from START up to but not including END; either may be left out",
+    "priorities": "priority levels to keep, such as Critical; by default all",
+    "categories": "categories to keep; by default all",
+    "files_per_batch": "at most this many new files in one batch; by default all",
+    "loads": "apply the changes in this many loads",
+    "retry_delay": "seconds before a failed stage is tried again",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, by default those of the process, describe."""
@@ -71,8 +86,7 @@ def _register(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:36} {_summary(job)}")
+    print("\n".join(f"{name:36} {_summary(job)}" for name, job in all_jobs().items()))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,19 +110,20 @@ def _parser() -> argparse.ArgumentParser:
     register.set_defaults(action=_register)
 
     for command in (refresh, register):
-        command.add_argument("--output-dir", required=True)
-        command.add_argument("--as-of", **_OPTIONS[datetime], default=AS_OF)
+        command.add_argument("--output-dir", required=True, help="folder of the warehouse")
+        command.add_argument("--as-of", **_OPTIONS[datetime], default=AS_OF, help=_MEANINGS["as_of"])
     return parser
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for parameter in _parameters(job):
         reading = next(how for kind, how in _OPTIONS.items() if parameter.annotation in (kind, kind | None))
+        flag, meaning = f"--{parameter.name.replace('_', '-')}", _MEANINGS.get(parameter.name, "")
         if parameter.default is parameter.empty:
-            need = {"required": True}
+            parser.add_argument(flag, **reading, required=True, help=meaning)
         else:
-            need = {"default": parameter.default, "help": "default: %(default)s" if parameter.default else None}
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **reading, **need)
+            shown_default = " (default: %(default)s)" if parameter.default else ""
+            parser.add_argument(flag, **reading, default=parameter.default, help=meaning + shown_default)
     parser.add_argument("--save-to", help="a new folder for the whole result; without it the first rows are shown")
     parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     parser.set_defaults(action=_run, job=job)

@@ -18,6 +18,9 @@ class TimeRange(NamedTuple):
     start: date | None = None
     end: date | None = None
 
+    def __str__(self) -> str:
+        return f"{self.start or ''}..{self.end or ''}"
+
 
 def last_days(as_of: datetime, days: int = DEFAULT_DAYS) -> TimeRange:
     """The complete days before the day of `as_of`."""

@@ -7,7 +7,6 @@ from deskmart.functions.text import folded, phrases, sentences, words
 from deskmart.marts.measures import IS_CLOSED
 from deskmart.marts.staging import read_staged
 from deskmart.operators.combine import aggregate, derive, greatest_row, with_overall
-from deskmart.session import materialize
 from deskmart.vocabulary import OTHER_CLOSE_CODE
 
 PHRASE_WORDS = 3
@@ -27,7 +26,7 @@ def close_note_themes(spark: SparkSession, data_dir: str, close_code: str = OTHE
     """
     closed = read_staged(spark, data_dir).where(f"{IS_CLOSED} AND close_code IS NOT NULL AND close_notes IS NOT NULL")
     is_target = (F.col("close_code") == close_code).alias("is_target")
-    notes = materialize(closed.select("incident_number", is_target, "close_notes").distinct().drop("incident_number"))
+    notes = closed.select("incident_number", is_target, "close_notes").distinct()
     here, elsewhere = "count_if(is_target)", "count_if(NOT is_target)"
 
     # Notes repeat whole sentences, so each different sentence is cut into phrases just once.

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.functions.expressions import ROWS, all_matches, struct_of
+from deskmart.functions.expressions import ROWS, all_matches
 from deskmart.functions.ratios import percentage
 from deskmart.functions.text import fingerprint
 from deskmart.marts import measures
 from deskmart.marts.staging import IS_STAGEABLE, read_staged
 from deskmart.operators.combine import aggregate, derive, greatest_row
-from deskmart.operators.ordering import in_spans, with_neighbours
 from deskmart.operators.skew import by_load
 from deskmart.sources.inputs import read_input
 from deskmart.sources.schemas import FREE_TEXT_COLUMNS, TICKET_COLUMNS
@@ -39,12 +38,9 @@ def duplicate_ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact copies are harmless next to rows that disagree, and the report tells the two apart.
     """
     tickets = read_input(spark, data_dir, "raw_tickets")
-    return by_load(
-        derive(tickets, **{name: fingerprint(name) for name in FREE_TEXT_COLUMNS}),
-        ["inc_number"],
-        ordinary=lambda rows: _differences(derive(rows, copies="1")),
-        busy=lambda rows: _differences(in_spans(aggregate(rows, TICKET_COLUMNS, copies=ROWS), ["inc_number"], _FIELDS)),
-    )
+    compact = derive(tickets, **{name: fingerprint(name) for name in FREE_TEXT_COLUMNS})
+    # The same two aggregations either way; for ordinary numbers they share one shuffle of these wide rows.
+    return by_load(compact, ["inc_number"], ordinary=_differences, busy=_differences)
 
 
 def duplicate_inflation_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +65,13 @@ def duplicate_inflation_by_group(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _differences(versions: DataFrame) -> DataFrame:
-    """Sorted by content, a number's copies stand together, and every difference shows between two neighbours."""
-    varies = {f"bool_or(previous IS NOT NULL AND NOT {name} <=> previous.{name})": name for name in _FIELDS}
+def _differences(tickets: DataFrame) -> DataFrame:
+    # A column varies if it holds two different values, or a value and a null.
+    varies = {f"min({name}) != max({name}) OR count({name}) NOT IN (0, {ROWS})": name for name in _FIELDS}
     return aggregate(
-        with_neighbours(versions, ["inc_number"], _FIELDS, _FIELDS),
+        aggregate(tickets, TICKET_COLUMNS, copies=ROWS),
         ["inc_number"],
         row_count="sum(copies)",
-        distinct_rows=f"count_if(NOT previous <=> {struct_of(*_FIELDS)})",
+        distinct_rows=ROWS,
         differing_columns=all_matches(varies),
     ).where("row_count > 1")

@@ -14,7 +14,7 @@ def drain(
     """Hand every waiting batch of `stream`, with its number, to `store`.
 
     After a failure Spark repeats the last batch, so `store` must have the same effect if repeated.
-    A batch is computed anew each time it is read, so `store` should read it once.
+    A batch is computed anew each time it is read.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
