@@ -78,5 +78,6 @@ def store_daily_kpis(summary: DataFrame, warehouse: Warehouse, as_of: datetime)
 def daily_kpis_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild the daily KPI table, from which trends in volume, speed and SLA compliance are read."""
-    return store_daily_kpis(read_summary(spark, data_dir, as_of), Warehouse(spark, output_dir), as_of)
+    """Rebuild the daily KPI table, which shows trends in volume, speed and SLA compliance, newest day first."""
+    stored = store_daily_kpis(read_summary(spark, data_dir, as_of), Warehouse(spark, output_dir), as_of)
+    return stored.orderBy("created_date", ascending=False)

@@ -1,36 +1,42 @@
 """Entering a warehouse's tables in Spark's catalog, where SQL users and BI tools find them."""
 
+from deskmart.sources.editions import all_on_show
 from deskmart.sources.monthly import COPIES_SUFFIX, FILING, current_copies, is_among
 from deskmart.sources.warehouse import Warehouse
 
 
 def register_tables(warehouse: Warehouse, database: str) -> list[str]:
-    """Enter the complete tables as they are now, and return their full names. No data is moved."""
+    """Enter the complete tables as they are now, and return their full names. No data is moved.
+
+    A table that is stored in several copies or editions becomes a view of the current one.
+    """
     if not database.isidentifier():
         raise ValueError(f"{database!r} is no plain name for a database")
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    registered = []
+
+    tables, views = [], {}
     for stored_name in warehouse.tables():
-        _register_files(warehouse, stored_name, f"{database}.{stored_name}")
-        name = stored_name.removesuffix(COPIES_SUFFIX)
-        if name != stored_name:
-            warehouse.spark.sql(
-                f"""
-                CREATE OR REPLACE VIEW {database}.{name} AS
-                SELECT * EXCEPT ({", ".join(FILING)})
-                FROM {database}.{stored_name}
-                WHERE {is_among(current_copies(warehouse, name) or {})}
-                """
-            )
-        registered.append(f"{database}.{name}")
-    return registered
-
-
-def _register_files(warehouse: Warehouse, name: str, table: str) -> None:
-    spark, columns, partition_by = warehouse.spark, warehouse.schema(name).toDDL(), warehouse.partitioning(name)
+        files, name = _register_files(warehouse, stored_name, database), stored_name.removesuffix(COPIES_SUFFIX)
+        if name == stored_name:
+            tables.append(files)
+        else:
+            is_current = is_among(current_copies(warehouse, name) or {})
+            views[f"{database}.{name}"] = f"SELECT * EXCEPT ({', '.join(FILING)}) FROM {files} WHERE {is_current}"
+    for name, stored_name in all_on_show(warehouse).items():
+        views[f"{database}.{name}"] = f"SELECT * FROM {_register_files(warehouse, stored_name, database)}"
+
+    for view, query in views.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    return sorted([*tables, *views])
+
+
+def _register_files(warehouse: Warehouse, name: str, database: str) -> str:
+    spark, table = warehouse.spark, f"{database}.{name.replace('/', '_')}"
+    columns, partition_by = warehouse.schema(name).toDDL(), warehouse.partitioning(name)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     statement = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} LOCATION :path"
-    spark.sql(statement, {"path": warehouse.path(name)})
+    spark.sql(statement, {"path": warehouse.folder.address(name)})
     if partition_by:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
+    return table

@@ -16,6 +16,10 @@ class Folder:
         has_checksums = spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(files)
         self._files = files.getRawFileSystem() if has_checksums else files
 
+    def address(self, name: str) -> str:
+        """The full address of an entry, which means the same from any working directory."""
+        return self._files.makeQualified(self._path(name)).toString()
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._path(name))

@@ -11,6 +11,7 @@ from deskmart.changes.timeline import IS_NUMBERED, NUMBER, VERSION
 from deskmart.functions.expressions import ROWS, one_of
 from deskmart.functions.rules import is_open
 from deskmart.operators.combine import aggregate
+from deskmart.sources.editions import Editions
 from deskmart.sources.inputs import read_input, stream_input
 from deskmart.sources.schemas import TICKET_COLUMNS
 from deskmart.sources.warehouse import Warehouse
@@ -45,9 +46,10 @@ def stream_open_backlog(
     """
     warehouse = Warehouse(spark, output_dir)
     tickets = TicketTable(warehouse, _TRACKED_TABLE, _TRACKED_COLUMNS)
+    counts = Editions(warehouse, BACKLOG_TABLE)
 
     def recount() -> None:
-        warehouse.replace(BACKLOG_TABLE, _backlog(tickets.rows()))
+        counts.publish({BACKLOG_TABLE: lambda: _backlog(tickets.rows())})
 
     def store(batch: DataFrame, _: int) -> None:
         tickets.merge(batch)
@@ -56,9 +58,9 @@ def stream_open_backlog(
     tickets.start_from(read_input(spark, data_dir, "raw_tickets").where(f"{IS_NUMBERED} AND {is_open('inc_state')}"))
     changes = stream_input(spark, data_dir, "ticket_changes", files_per_batch)
     drain(changes.select(*_TRACKED_COLUMNS, *VERSION, "is_deleted"), warehouse, BACKLOG_TABLE, store)
-    if not warehouse.has(BACKLOG_TABLE):
+    if not counts.on_show():
         recount()
-    return warehouse.read(BACKLOG_TABLE)
+    return counts.read(BACKLOG_TABLE)
 
 
 def _backlog(tickets: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Reports that SQL cannot state: clusters against brute force, and estimates against exact figures."""
+"""What the SQL statements leave open: the order of rows, clusters, and the error of estimates."""
 
 import math
 from collections import Counter, defaultdict
 
+import pytest
+
+from deskmart.jobs import all_jobs
 from deskmart.reports.estimates import (
     QUANTILES,
     approx_distinct_incidents,
@@ -13,6 +16,22 @@ from deskmart.reports.problems import related_incident_clusters
 from tests.support import ask, by_key, clusters_of, deliver, records, specified, ticket
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "descending"),
+    [
+        ("daily_kpis_mart", "created_date", True),
+        ("daily_volume_and_sla", "created_date", True),
+        ("group_performance_mart", "total_assigned_incidents", True),
+        ("top_groups_by_sla", "sla_compliance_pct", True),
+        ("chart_close_codes", "incident_count", True),
+        ("monthly_ticket_summary", "ticket_month", False),
+    ],
+)
+def test_rows_come_in_reading_order(strained_spark, sample_dir, job, column, descending):
+    values = [row[column] for row in records(all_jobs()[job](strained_spark, sample_dir)) if row[column] is not None]
+    assert values == sorted(values, reverse=descending)
+
+
 def test_clusters_equal_those_from_comparing_all_pairs(any_spark, any_tables):
     links = " UNION ".join(
         f"""

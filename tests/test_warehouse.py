@@ -1,6 +1,8 @@
 """Stored tables are complete or absent, and a write that stops midway can be repeated."""
 
+import os
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +12,7 @@ from pyspark.errors import PySparkException
 from deskmart.operators.combine import derive
 from deskmart.session import SHARED_FOLDER_SETTING, shared_folder
 from deskmart.sources.catalog import register_tables
+from deskmart.sources.editions import Editions
 from deskmart.sources.folders import Notes
 from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.warehouse import IncompleteTable, Warehouse
@@ -100,15 +103,17 @@ def test_a_note_that_was_cut_short_gives_way_to_the_one_before(warehouse):
     assert warehouse.notes.load("progress") == "second"
 
 
-def test_registered_tables_answer_sql(spark, warehouse):
+def test_registered_tables_answer_sql_with_their_current_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "a folder"))
     warehouse.replace("plain", frame(spark, name=["a", "b"], part=[1, 2]), ["part"])
     upsert(warehouse, ["a"], name=["a", "b"], month=[1, 1], size=[0, 0])
-    register_tables(warehouse, "desk")
-    upsert(warehouse, ["a"], name=["a"], month=[2], size=[5])
-
-    assert register_tables(warehouse, "desk") == ["desk.plain", "desk.things"]
+    for size in (3, 4, 5):
+        upsert(warehouse, ["a"], name=["a"], month=[2], size=[size])
+        Editions(warehouse, "board").publish({"counter": partial(spark.range, size)})
+        assert register_tables(warehouse, "desk") == ["desk.counter", "desk.plain", "desk.things"]
+        assert by_key(spark.table("desk.things"), "name", "size") == {"a": size, "b": 0}
+        assert spark.table("desk.counter").count() == size
     assert by_key(spark.table("desk.plain"), "name", "part") == {"a": 1, "b": 2}
-    assert by_key(spark.table("desk.things"), "name", "size") == {"a": 5, "b": 0}
 
 
 def test_tables_go_to_the_shared_folder_by_default(spark):
