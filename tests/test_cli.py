@@ -20,7 +20,7 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 
 def test_the_documentation_names_every_job():
     documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert set(re.findall(r"^\| \[`(\w+)`\]", documentation, re.MULTILINE)) == all_jobs().keys()
+    assert set(re.findall(r"^### \[`(\w+)`\]", documentation, re.MULTILINE)) == all_jobs().keys()
 
 
 @pytest.mark.usefixtures("spark")
