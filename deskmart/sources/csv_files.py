@@ -19,6 +19,8 @@ from deskmart.sources.warehouse import Warehouse
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,13 +31,17 @@ DIALECT = {
 # into parts that can be read in parallel.
 RECORDS_PER_PART = 500_000
 
+# Spark's reader gives up on a whole file if one record has more fields than this.
+_MAX_FIELDS = 100_000
+
 # How Spark names the folder of an empty partition value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _CSV_FOLDERS = "csv"
 _MALFORMED = "_malformed_record"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
-_SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{0,{_MAX_FIELDS - 2}}}+\z"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def csv_folder(warehouse: Warehouse, name: str) -> str:
@@ -62,12 +68,15 @@ def unpack_records(records: DataFrame, warehouse: Warehouse, name: str) -> str:
     written and read by many tasks. A record with broken quoting would swallow those after it; it
     is written as a single quoted field, which the reader then rejects by itself.
     """
-    folder, text = warehouse.claim(f"{_CSV_FOLDERS}/{name}"), F.col("record_text")
-    enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    folder = warehouse.claim(f"{_CSV_FOLDERS}/{name}")
+    enclosed = """concat('"', replace(record_text, '"', '""'), '"')"""
+    harmless = f"if(record_text RLIKE {literal(_SOUND_RECORD)}, record_text, {enclosed})"
+    # The reader strips a byte order mark from the start of a part, but not after an empty line.
+    shield = f"if(startswith(record_text, {literal(_BYTE_ORDER_MARK)}), {literal(DIALECT['lineSep'])}, '')"
     (
         records.repartitionByRange("file_name", "record_id")
         .sortWithinPartitions("file_name", "record_id")
-        .select("file_name", F.when(text.rlike(_SOUND_RECORD), text).otherwise(enclosed))
+        .selectExpr("file_name", f"concat({shield}, {harmless}) AS line")
         .write.mode("overwrite")
         .options(maxRecordsPerFile=RECORDS_PER_PART, partitionOverwriteMode="static")
         .partitionBy("file_name")
@@ -101,7 +110,7 @@ def split_records(records: DataFrame) -> Extract:
 def _ticket_records(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str) -> DataFrame:
     # Headers are recognised by content, not position: files get concatenated and cut into parts.
     schema = StructType([*TICKET_CELLS, StructField(_MALFORMED, StringType())])
-    options = DIALECT | {"lineSep": line_end, "columnNameOfCorruptRecord": _MALFORMED}
+    options = DIALECT | {"lineSep": line_end, "maxColumns": _MAX_FIELDS, "columnNameOfCorruptRecord": _MALFORMED}
     records = reader.schema(schema).options(**options, multiLine=True, recursiveFileLookup=True).csv(folder)
     is_header = f"array({', '.join(TICKET_COLUMNS)}) <=> {array_of(TICKET_COLUMNS)} AND {_MALFORMED} IS NULL"
     return derive(records, file_name=_file_name()).where(f"NOT ({is_header})")

@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -57,9 +58,20 @@ def test_files_of_another_writer_load_and_a_second_load_replaces_the_first(tmp_p
     assert by_key(warehouse.read(REJECTED_RECORDS_TABLE), "file_name", "reason") == {"1% a+b.csv": "wrong_field_count"}
 
 
-def test_a_record_with_broken_quoting_does_not_swallow_its_neighbours(spark, tmp_path, warehouse):
-    # The corrupted record is made up for the test.
-    lines = [csv_line(ticket("INC1")), 'a,"never closed', csv_line(ticket("INC2"))]
+@pytest.mark.parametrize("job", [extract_sheet_to_csv, load_csv_to_raw_table])
+def test_every_short_run_of_special_characters_survives(spark, tmp_path, job):
+    texts = ["".join(run) for length in (1, 2, 3) for run in product('\ufeff",\n\r\0\\ #a', repeat=length)]
+    tickets = [ticket(text, business_service=text, close_notes=text) for text in texts]
+    sheet = [sheet_row(place, row) for place, row in enumerate(tickets)]
+    data_dir = deliver(tmp_path, sheet_rows=sheet, csv_records=archived("a.csv", list(map(csv_line, tickets))))
+    found = by_key(job(spark, data_dir), "inc_number", "inc_business_service", "inc_close_notes")
+    assert found == {text: (text, text) for text in texts}
+
+
+# The corrupted records are made up for the test.
+@pytest.mark.parametrize("corrupted", ['a,"never closed', "," * 99_998, "," * 200_000], ids=len)
+def test_a_corrupted_record_is_rejected_without_harming_its_neighbours(spark, tmp_path, warehouse, corrupted):
+    lines = [csv_line(ticket("INC1")), corrupted, csv_line(ticket("INC2"))]
     raw = load_csv_to_raw_table(spark, deliver(tmp_path, csv_records=archived("a.csv", lines)), warehouse.location)
     assert by_key(raw, "inc_number", "resolution_time_hours") == {"INC1": 2, "INC2": 2}
     assert warehouse.read(REJECTED_RECORDS_TABLE).count() == 1
