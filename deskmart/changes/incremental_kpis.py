@@ -1,6 +1,7 @@
 """Keeping the daily KPIs current by recomputing only the dates that changes touch."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +36,13 @@ log = logging.getLogger(__name__)
 
 
 def incremental_daily_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 1, since: date | None = None
 ) -> DataFrame:
     """Bring the stored daily KPIs up to date with the daily extracts, and return them.
 
     The first run stores the KPIs of the full extract. After that, a date is recomputed only if a
-    changed ticket had it before or has it now, and the outcome equals a full rebuild.
+    changed ticket had it before or has it now, and the outcome equals a full rebuild. Extracts
+    that were applied before do no harm; `since` saves the work of reading them again.
     """
     warehouse = Warehouse(spark, output_dir)
     tickets = TicketTable(warehouse, _TICKET_TABLE, _TICKET_COLUMNS)
@@ -48,7 +50,7 @@ def incremental_daily_kpis(
     kpis = MonthlyTable(warehouse, KPI_TABLE, filed_by="created_date")
     if not kpis.exists():
         kpis.replace(_kpis(tickets.rows()))
-    for load in split_into_loads(read_changes(spark, data_dir), loads):
+    for load in split_into_loads(read_changes(spark, data_dir, since), loads):
         _update(kpis, tickets, load, warehouse)
     return kpis.read()
 

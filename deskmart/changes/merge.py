@@ -1,7 +1,7 @@
 """Keeping a stored ticket table current by merging changes into it, instead of reloading it."""
 
 from collections.abc import Collection, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +78,15 @@ def split_into_loads(changes: DataFrame, loads: int) -> list[DataFrame]:
 
 
 def ticket_changes_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2, since: date | None = None
 ) -> DataFrame:
     """Merge the daily extracts into the stored ticket table, load by load, and return the table.
 
     The first run starts the table from the full extract. Changes without a number cannot be
     applied and are kept in a table of their own. A run that stopped midway is simply repeated.
+    Extracts that were merged before do no harm; `since` saves the work of reading them again.
     """
-    warehouse, changes = Warehouse(spark, output_dir), read_changes(spark, data_dir)
+    warehouse, changes = Warehouse(spark, output_dir), read_changes(spark, data_dir, since)
     table = TicketTable(warehouse, MERGED_TABLE)
     tickets = read_input(spark, data_dir, "raw_tickets")
     run_together(spark, [lambda: table.start_from(tickets), lambda: _keep_unnumbered(changes, warehouse)])

@@ -50,6 +50,7 @@ _MEANINGS = {
     "categories": "categories to keep; by default all",
     "files_per_batch": "at most this many new files in one batch; by default all",
     "loads": "apply the changes in this many loads",
+    "since": "leave out the daily extracts before this date",
     "retry_delay": "seconds before a failed stage is tried again",
 }
 

@@ -3,6 +3,8 @@
 A folder without the suffix serves too, so that jobs can read the raw table of a warehouse.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -47,6 +49,7 @@ def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_resolution_hours(read_input(spark, data_dir, "raw_tickets"))
 
 
-def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily extracts: one row per delivered version of a ticket."""
-    return read_input(spark, data_dir, "ticket_changes")
+def read_changes(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The daily extracts, all or from that of `since` on: one row per delivered version of a ticket."""
+    changes = read_input(spark, data_dir, "ticket_changes")
+    return changes.where(changes["extract_date"] >= since) if since else changes

@@ -57,6 +57,13 @@ def test_the_merged_table_does_not_depend_on_how_changes_arrive(spark, tmp_path,
     assert strays == {row["change_id"]: None for row in changes if row["inc_number"] is None}
 
 
+def test_extracts_before_a_given_date_are_not_read(spark, tmp_path):
+    changes = [change(1, FEBRUARY, ticket("early")), change(2, FEBRUARY, ticket("late"), days_late=1)]
+    data_dir = deliver(tmp_path, ticket_changes=changes)
+    merged = ticket_changes_merge(spark, data_dir, loads=1, since=changes[1]["extract_date"])
+    assert by_key(merged, "inc_number", "change_id") == {"late": 2}
+
+
 def test_only_touched_dates_are_recomputed_even_if_a_run_stops_after_the_merge(
     spark, tmp_path, warehouse, monkeypatch, caplog
 ):
