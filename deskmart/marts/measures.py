@@ -51,6 +51,13 @@ def large_enough(tickets: str) -> str:
     return f"({tickets} >= {vocabulary.MIN_GROUP_TICKETS})"
 
 
+def hour_percentiles(
+    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], micros: str = CLOSED_DURATION
+) -> DataFrame:
+    """Each group's exact percentiles of a duration, in hours."""
+    return derive(exact_percentiles(rows, keys, micros, fractions), **{name: to_hours(name) for name in fractions})
+
+
 def with_hour_percentiles(
     figures: DataFrame,
     rows: DataFrame,
@@ -58,6 +65,5 @@ def with_hour_percentiles(
     fractions: Mapping[str, float],
     micros: str = CLOSED_DURATION,
 ) -> DataFrame:
-    """Add to the `figures` of each group exact percentiles, in hours, of a duration of its `rows`."""
-    joined = join_on_keys(figures, exact_percentiles(rows, keys, micros, fractions), keys, "left")
-    return derive(joined, **{name: to_hours(name) for name in fractions})
+    """Add to the `figures` of each group the `hour_percentiles` of its `rows`; null if it has no durations."""
+    return join_on_keys(figures, hour_percentiles(rows, keys, fractions, micros), keys, "left")
