@@ -16,8 +16,11 @@ from deskmart.sources.schemas import INPUT_TABLES, TIME_COLUMNS
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the input table `name` lies."""
-    folder, usual = Folder(spark, data_dir), f"{name}.parquet"
-    return f"{data_dir.rstrip('/')}/{usual if folder.holds(usual) or not folder.holds(name) else name}"
+    folder = Folder(spark, data_dir)
+    for entry in (f"{name}.parquet", name):
+        if folder.holds(entry):
+            return f"{data_dir.rstrip('/')}/{entry}"
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -111,6 +111,11 @@ def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path, wareho
     assert stream_daily_kpis(spark, data_dir, warehouse.location).first().total_incidents == 2
 
 
+def test_a_missing_input_table_is_an_error_not_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_tickets"):
+        stream_urgent_surge(spark, str(tmp_path))
+
+
 def test_a_faulty_change_raises_a_warning(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING, "deskmart"):
         stream_quality_monitor(spark, deliver(tmp_path, ticket_changes=[change(1, NOON, ticket(state="Resolved"))]))
