@@ -30,6 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for these settings, which leave `spark` itself untouched."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    changed = {name: value for name, value in spark.conf.getAll.items() if initial.get(name) != value}
+    for name, value in {**changed, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from deskmart.functions.times import hours_between
 from deskmart.operators.combine import derive
@@ -35,11 +36,18 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def parquet_stream(
+    spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or a folder of them, as a stream."""
+    # The braces make a pattern that matches just this name: a stream takes no plain path to a file.
+    folder, slash, entry = location.rstrip("/").rpartition("/")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{folder}{slash}{{{entry}}}")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files."""
-    # The braces make a pattern that matches just this name: a stream takes no plain path to a file.
-    folder, _, entry = input_path(spark, data_dir, name).rpartition("/")
-    return file_stream(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(f"{folder}/{{{entry}}}")
+    return parquet_stream(spark, input_path(spark, data_dir, name), INPUT_TABLES[name], files_per_batch)
 
 
 def with_resolution_hours(tickets: DataFrame) -> DataFrame:

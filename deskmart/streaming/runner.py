@@ -1,17 +1,17 @@
-"""Running a stream into the warehouse, one repeatable batch at a time."""
+"""Running a stream until it has caught up, one repeatable batch at a time."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators.combine import empty_frame
 from deskmart.sources.warehouse import Warehouse
 
+Store = Callable[[DataFrame, int], object]
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], object], mode: str = "append"
-) -> None:
-    """Hand every waiting batch of `stream`, with its number, to `store`.
+
+def run_batches(stream: DataFrame, spark: SparkSession, checkpoint: str, store: Store, mode: str = "append") -> None:
+    """Hand every waiting batch of `stream`, as a frame of `spark` and with its number, to `store`.
 
     After a failure Spark repeats the last batch, so `store` must have the same effect if repeated.
     A batch is computed anew each time it is read.
@@ -20,11 +20,16 @@ def drain(
     def handle(batch: DataFrame, number: int) -> None:
         # The union moves the batch out of the stream's own session, in which adaptive execution,
         # and with it the splitting of skewed joins, may be off.
-        store(empty_frame(warehouse.spark, batch.schema).union(batch), number)
+        store(empty_frame(spark, batch.schema).union(batch), number)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, store: Store, mode: str = "append") -> None:
+    """Run the waiting batches of a stream whose progress the warehouse keeps under `name`."""
+    run_batches(stream, warehouse.spark, warehouse.path(f"checkpoints/{name}"), store, mode)
