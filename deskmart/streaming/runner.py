@@ -5,10 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators.combine import empty_frame
+from deskmart.session import session_with
 from deskmart.sources.warehouse import Warehouse
 
 Store = Callable[[DataFrame, int], object]
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session for streams whose state grows: it is kept in RocksDB, and a batch saves only what it changed."""
+    return session_with(spark, _STATE_ON_DISK)
+
 
 def run_batches(stream: DataFrame, spark: SparkSession, checkpoint: str, store: Store, mode: str = "append") -> None:
     """Hand every waiting batch of `stream`, as a frame of `spark` and with its number, to `store`.
