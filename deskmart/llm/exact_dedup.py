@@ -14,19 +14,10 @@ from pyspark.sql import functions as F
 from deskmart.llm.corpus import packed, whole_text, write_scratch_table
 from deskmart.operators.combine import aggregate
 from deskmart.operators.skew import look_up
-from deskmart.session import materialize, scratch_folder, session_with
+from deskmart.session import materialize, scratch_folder
 from deskmart.sources.folders import Folder
 from deskmart.sources.inputs import file_stream, parquet_stream
-from deskmart.streaming.runner import run_batches
-
-# The state is kept on disk behind a bounded cache, and each batch saves only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-}
+from deskmart.streaming.runner import run_batches, with_state_on_disk
 
 _LOCATOR = ["file", "row"]
 _DOCUMENT = "doc_id bigint, text string"
@@ -55,7 +46,7 @@ class StreamingDeduplicator:
 
     def catch_up(self) -> None:
         """Work off the files that have arrived since the last call."""
-        streaming = session_with(self._spark, STATE_SETTINGS)
+        streaming = with_state_on_disk(self._spark)
         documents = parquet_stream(streaming, self._corpus, _DOCUMENT)
         digests = documents.select("doc_id", self._digest(_normalised()).alias("digest"), *_locator())
         run_batches(digests, self._spark, f"{self._folder}/progress", self._log_sightings)
