@@ -7,6 +7,8 @@ one word changed is another licence. As a document mostly states its licence amo
 each entire paragraph and each entire line is looked up besides the entire text.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,16 +121,16 @@ def _units(text: Column) -> Column:
 def _canonical_lines(text: Column) -> Column:
     """Each line's canonical `text`, and whether it is blank or front matter: a title, a copyright or a reservation."""
 
-    def describe(line: Column, canonical: Column) -> Column:
-        is_copyright = line.rlike(_COPYRIGHT_LINE)
+    def describe(line: Column, place: Column, canonical: Column) -> Column:
+        is_copyright, is_title = line.rlike(_COPYRIGHT_LINE), (place == 0) & line.rlike(_TITLE_LINE)
         return F.struct(
             F.when(is_copyright & canonical.endswith(_RESERVATION), _RESERVATION).otherwise(canonical).alias("text"),
             (canonical == "").alias("is_blank"),
-            (is_copyright | line.rlike(_TITLE_LINE) | (canonical == _RESERVATION)).alias("is_front_matter"),
+            (is_copyright | is_title | (canonical == _RESERVATION)).alias("is_front_matter"),
         )
 
-    lines = F.split(F.lower(text), "\n")
-    return F.transform(lines, lambda line: let(_canonical(line), lambda canonical: describe(line, canonical)))
+    lines = F.split(F.lower(F.ltrim(text, F.lit(" \t\r\n/*#"))), "\n")
+    return F.transform(lines, lambda line, place: let(_canonical(line), partial(describe, line, place)))
 
 
 def _canonical(line: Column) -> Column:
