@@ -32,19 +32,24 @@ class CharacterMap:
         self._values = units & 0x7FFFFFFF
         self._replacements = compiled[4 + trie_bytes :]
 
-    def rewrite(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the longest key at each place, from left to right. Returns the bytes and their origins."""
+    def rewrite(self, source: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+        """Replace the longest key at each place, from left to right.
+
+        Returns the bytes, their origins, and the first place at which a key was replaced by nothing.
+        """
         data = np.frombuffer(source, np.uint8)
         lengths, values = self._longest_keys(data)
         unchanged = _character_starts(data)
-        parts, origins, done = [], [], 0
+        parts, origins, done, first_deletion = [], [], 0, len(source)
         for start in np.flatnonzero(lengths).tolist():
             if start >= done:
                 replacement = self._replacements[values[start] : self._replacements.index(0, values[start])]
                 parts += [source[done:start], replacement]
                 origins += [unchanged[done:start], np.full(len(replacement), start, np.int32)]
                 done = start + lengths[start]
-        return np.frombuffer(b"".join([*parts, source[done:]]), np.uint8), np.concatenate([*origins, unchanged[done:]])
+                first_deletion = first_deletion if replacement else min(first_deletion, start)
+        rewritten = np.frombuffer(b"".join([*parts, source[done:]]), np.uint8)
+        return rewritten, np.concatenate([*origins, unchanged[done:]]), first_deletion
 
     def _longest_keys(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The length and value of the longest key at every place. All places walk down the trie together."""
@@ -74,10 +79,10 @@ class Normalizer:
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes, and for its end, the offset in `source`."""
         if self._map:
-            data, origins = self._map.rewrite(source)
+            data, origins, first_deletion = self._map.rewrite(source)
         else:
             data = np.frombuffer(source, np.uint8)
-            origins = _character_starts(data)
+            origins, first_deletion = _character_starts(data), len(source)
         if self._squeezes:
             is_space = data == _SPACE
             data, origins = _without(data, origins, is_space & np.r_[True, is_space][:-1])
@@ -86,7 +91,8 @@ class Normalizer:
 
         text, origins = data.tobytes(), np.append(origins, np.int32(len(source)))
         if self._adds_prefix and source:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            # The prefix stands for no text, unless some was deleted before the first word.
+            text, origins = b" " + text, np.concatenate([origins[:1].clip(max=first_deletion), origins])
         if self._squeezes:
             text = text.rstrip(b" ")
         return text, origins[: len(text) + 1]
