@@ -40,6 +40,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
+# Eight digits already exceed every character, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Node:
@@ -128,7 +131,7 @@ class TreeReader:
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._muted_depth:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def _end_block(self) -> None:

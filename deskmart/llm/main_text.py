@@ -86,7 +86,7 @@ def _article_zone(nodes: list[Node], declared: list[int], recurring: Collection[
 def _likeliest_container(nodes: list[Node], recurring: Collection[int]) -> int:
     """The element whose paragraphs have the most text that does not recur, or failing that the most text."""
     scores = {0: (0, 0)}
-    for place in _walk(nodes, lambda place: _is_furniture(nodes, place)):
+    for place in _walk(nodes, lambda place: _is_furniture(nodes, place) or _is_header(nodes[place])):
         block = nodes[place]
         if block.text:
             container = nodes[block.parent].parent if nodes[block.parent].tag == "p" else block.parent
