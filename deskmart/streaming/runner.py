@@ -15,6 +15,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition reserves megabytes of disk in advance, however little state it has.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
