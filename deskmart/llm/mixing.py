@@ -76,8 +76,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
         look_up(docs.select(packed(docs, without=MIX_COLUMNS), "source", draw), plan, ["source"]),
         epoch="explode(sequence(0L, last_epoch))",
     )
-    taken = _in_blocks(uses, recipe.seed).where("epoch < last_epoch OR struct(turn, draw) < stop")
-    placed = derive(taken, progress="(epoch + turn / pow(2, 64) + 0.5) * source_tokens / greatest(quota, 1)")
+    fits_the_rest = "quota % source_tokens > 0 AND struct(turn, draw) < stop"
+    taken = _in_blocks(uses, recipe.seed).where(f"epoch < last_epoch OR ({fits_the_rest})")
+    placed = derive(taken, progress="(epoch + turn / pow(2, 64) + 0.5) * source_tokens / quota")
     return placed.select("document.*", *MIX_COLUMNS)
 
 
