@@ -62,7 +62,14 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # A checkpoint keeps Spark's guess of its size, which every join multiplies. In a loop that number
+    # would gain digits until planning stalls, so a guess that no longer means anything is dropped.
+    plan = saved._jdf.queryExecution()
+    if int(str(plan.logical().stats().sizeInBytes())) < 2**64:
+        return saved
+    engine = rows.sparkSession._jsparkSession
+    return DataFrame(engine.internalCreateDataFrame(plan.toRdd(), saved._jdf.schema(), False), rows.sparkSession)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
