@@ -43,7 +43,7 @@ def expected_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = routes.selectExpr("stack(2, other, trips, 0L, name, 0L, trips) AS (name, came, went)")
     groups = materialize(aggregate(ends.where("name IS NOT NULL"), ["name"], stays="sum(came)", handoffs="sum(went)"))
 
-    unknowns = groups.where("handoffs > 0").selectExpr("name", "handoffs / stays AS constant", "handoffs AS traffic")
+    unknowns = groups.where("handoffs > 0").selectExpr("name", "handoffs / stays AS constant", "stays AS visits")
     terms = routes.join(groups, "name").selectExpr("name", "other", "trips / stays AS weight")
     return groups.join(solve_fixed_point(unknowns, terms), "name", "left").selectExpr(
         "name AS assignment_group",

@@ -1,71 +1,61 @@
 """Sparse linear systems x = c + W·x, as they arise from absorbing Markov chains.
 
-Block Jacobi iteration: the unknowns are cut into blocks of bounded size, and each task solves its
-block exactly. What the new values add to other blocks is passed on and solved for in the next
-sweep, until nothing is left to pass on. Loops inside a block, which would slow a plain iteration
-to a crawl, cost no extra sweeps.
+The generalised conjugate residual method (Eisenstat, Elman and Schultz, 1983): each step multiplies
+the residual by the matrix, which is one join, and then makes the residual as small as this and the
+remembered earlier directions allow. Tight loops, which would slow a plain iteration to a crawl,
+cost few extra steps. All vectors are columns of one table; only sums over it leave the executors.
 """
 
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from deskmart.operators.combine import aggregate, union_all
-from deskmart.operators.ordering import with_position
+from deskmart.operators.combine import aggregate, derive
 from deskmart.session import materialize
 
-# A block is solved as a dense matrix; this size takes 32 MB.
-BLOCK_SIZE = 2048
-_TOLERANCE = 1e-13
+_REMEMBERED_STEPS = 30
 
-
-def solve_fixed_point(
-    unknowns: DataFrame, terms: DataFrame, block_size: int = BLOCK_SIZE, max_sweeps: int = 1000
-) -> DataFrame:
-    """Solve `value[name] = constant + sum(weight * value[other])` and return `name`, `value`.
-
-    `unknowns` has `name`, `constant` and `traffic`; those with the most traffic share a block,
-    since tight loops form among them. `terms` has `name`, `other` and `weight`, one row per
-    pair. An `other` that is no unknown has the value 0.
-    """
-    numbered = materialize(with_position(unknowns, [], [F.desc("traffic"), "name"], "id"))
-    ids = numbered.select("name", "id")
-    linked = terms.join(ids, "name").join(ids.toDF("other", "other_id"), "other")
-    linked = materialize(linked.select("id", "other_id", "weight"))
-    same_block = f"div(id - 1, {block_size}) = div(other_id - 1, {block_size})"
-    inner, outer = linked.where(same_block), linked.where(f"NOT {same_block}")
-
-    gains = [materialize(_solve_blocks(numbered.select("id", "constant"), inner, block_size))]
-    settled = outer.isEmpty()
-    while not settled:
-        if len(gains) > max_sweeps:
-            raise ArithmeticError(f"no convergence after {max_sweeps} sweeps; allow more sweeps or larger blocks")
-        passed_on = outer.join(gains[-1].toDF("other_id", "gain"), "other_id")
-        constants = aggregate(passed_on, ["id"], constant="sum(weight * gain)")
-        gains.append(materialize(_solve_blocks(constants, inner, block_size)))
-        settled = gains[-1].where(f"abs(gain) > {_TOLERANCE}").isEmpty()
-    values = aggregate(union_all(gains), ["id"], value="sum(gain)")
-    return ids.join(values, "id").drop("id")
+# An equation holds if its residual is little more than the rounding of its value.
+_HOLDS = "abs(residual) <= 1e-13 * greatest(abs(value), 1)"
 
 
-def _solve_blocks(constants: DataFrame, inner: DataFrame, size: int) -> DataFrame:
-    """The `gain` of each `id` from these constants, through the terms inside its block."""
-
-    # Defined here so that it travels to the executors whole and they need not import this package.
-    def solve(given, terms):
-        import numpy
-        import pyarrow
-
-        mentioned = [column.to_numpy() for column in (given["id"], terms["id"], terms["other_id"])]
-        ids = numpy.unique(numpy.concatenate(mentioned))
-        given_at, rows, columns = (numpy.searchsorted(ids, some_ids) for some_ids in mentioned)
-        matrix, right_side = numpy.identity(len(ids)), numpy.zeros(len(ids))
-        matrix[rows, columns] -= terms["weight"].to_numpy()
-        right_side[given_at] = given["constant"].to_numpy()
-        return pyarrow.table({"id": ids, "gain": numpy.linalg.solve(matrix, right_side)})
+def solve_fixed_point(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
+    """Solve `value[name] = constant + sum(weight * value[other])` and return `name`, `value`.
 
-    def by_block(rows: DataFrame) -> GroupedData:
-        # Every column gets a new identity, because both sides of the cogroup descend from one frame.
-        renewed = (f"{name} AS {name}" for name in rows.columns)
-        return rows.selectExpr(f"div(id - 1, {size}) AS block", *renewed).groupBy("block")
+    `unknowns` has `name`, `constant` and `visits`. `terms` has `name`, `other` and `weight`, one row
+    per pair; an `other` that is no unknown has the value 0.
 
-    return by_block(constants).cogroup(by_block(inner)).applyInArrow(solve, "id bigint, gain double")
+    Errors are weighed by `visits`. If the weights are counted moves over counted visits, every step
+    then shrinks the residual by a fixed factor at least, so the steps need no limit: they go on
+    until each equation holds.
+    """
+    terms = materialize(terms)
+    nothing = "cast(array() AS array<double>)"
+    state = derive(unknowns, value="0D", residual="double(constant)", directions=nothing, images=nothing)
+    remembered = 0
+    while True:
+        state = materialize(_with_image_of_residual(state, terms))
+        overlaps = (f"sum(visits * image * images[{step}])" for step in range(remembered))
+        unmet, *shares = state.selectExpr(f"count_if(NOT {_HOLDS})", *overlaps).first()
+        if not unmet:
+            return state.select("name", "value")
+
+        state = derive(state, direction=_less("residual", "directions", shares), image=_less("image", "images", shares))
+        length, reach = state.selectExpr("sqrt(sum(visits * image * image))", "sum(visits * image * residual)").first()
+        stride = reach / length**2
+        remembered = min(remembered + 1, _REMEMBERED_STEPS)
+        state = derive(
+            state,
+            value=f"value + {stride}D * direction",
+            residual=f"residual - {stride}D * image",
+            directions=f"slice(array_prepend(directions, direction / {length}D), 1, {remembered})",
+            images=f"slice(array_prepend(images, image / {length}D), 1, {remembered})",
+        ).drop("direction", "image")
+
+
+def _with_image_of_residual(state: DataFrame, terms: DataFrame) -> DataFrame:
+    weighted = terms.join(state.selectExpr("name AS other", "residual AS passed"), "other")
+    received = aggregate(weighted, ["name"], received="sum(weight * passed)")
+    return derive(state.join(received, "name", "left"), image="residual - coalesce(received, 0)").drop("received")
+
+
+def _less(vector: str, earlier: str, shares: list[float]) -> str:
+    return vector + "".join(f" - {share}D * {earlier}[{step}]" for step, share in enumerate(shares))
