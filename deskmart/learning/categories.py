@@ -9,7 +9,7 @@ from deskmart.defaults import LEARN_UNTIL
 from deskmart.functions.expressions import ROWS, array_of
 from deskmart.functions.text import folded, phrases, words
 from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
-from deskmart.learning.term_models import TermModel
+from deskmart.learning.term_models import NUM_FEATURES, TermModel
 from deskmart.marts.staging import read_staged
 from deskmart.operators.combine import aggregate, derive, with_overall
 from deskmart.session import materialize
@@ -28,6 +28,7 @@ def ticket_category_classifier(
     output_dir: str | None = None,
     learn_until: datetime = LEARN_UNTIL,
     retrain: bool = True,
+    num_features: int = NUM_FEATURES,
 ) -> DataFrame:
     """Suggest an accepted category for each later incident, also where its own is missing or invalid.
 
@@ -44,7 +45,8 @@ def ticket_category_classifier(
         label="if(min(category_index) = max(category_index), min(category_index), NULL)",
     )
     if retrain:
-        CLASSIFIER.train(_with_terms(aggregate(earlier, ["description", "label"], weight=ROWS)), warehouse)
+        examples = aggregate(earlier, ["description", "label"], weight=ROWS)
+        CLASSIFIER.train(_with_terms(examples), warehouse, num_features)
     scored = materialize(CLASSIFIER.predict(_with_terms(later), warehouse).select(NUMBER, "prediction", "label"))
 
     compared = with_overall(scored, earlier, commonest="mode(label, true)")

@@ -20,7 +20,7 @@ from deskmart.functions.rules import in_business_hours
 from deskmart.functions.text import folded, words
 from deskmart.functions.times import to_hours
 from deskmart.learning.incidents import NUMBER, Evaluation, report, split_incidents
-from deskmart.learning.term_models import TermModel
+from deskmart.learning.term_models import NUM_FEATURES, TermModel
 from deskmart.marts.measures import CLOSED_DURATION
 from deskmart.marts.staging import read_staged
 from deskmart.operators.combine import derive, with_overall
@@ -60,13 +60,14 @@ def sla_miss_risk(
     output_dir: str | None = None,
     learn_until: datetime = LEARN_UNTIL,
     retrain: bool = True,
+    num_features: int = NUM_FEATURES,
 ) -> DataFrame:
     """Give each later incident its probability of missing the SLA, so that groups can act early."""
     warehouse = Warehouse(spark, output_dir)
     missed = f"double(bool_or(if(resolved_at IS NULL, NULL, sla_status = {literal(vocabulary.MISSED)})))"
     earlier, later = split_incidents(read_staged(spark, data_dir), learn_until, _KNOWN_AT_CREATION, label=missed)
     if retrain:
-        RISK.train(derive(earlier, terms=_TERMS, weight="1"), warehouse)
+        RISK.train(derive(earlier, terms=_TERMS, weight="1"), warehouse, num_features)
     predicted = RISK.predict(derive(later, terms=_TERMS), warehouse)
     probability = F.round(vector_to_array("probability")[1], 4).alias("miss_probability")
     scored = materialize(predicted.select(NUMBER, probability, "label"))
@@ -85,6 +86,7 @@ def resolution_time_estimate(
     output_dir: str | None = None,
     learn_until: datetime = LEARN_UNTIL,
     retrain: bool = True,
+    num_features: int = NUM_FEATURES,
 ) -> DataFrame:
     """Predict each later incident's hours to resolution, to give callers a realistic expectation.
 
@@ -95,7 +97,7 @@ def resolution_time_estimate(
     label = f"log1p({to_hours('max(took)')})"
     earlier, later = split_incidents(timed, learn_until, _KNOWN_AT_CREATION, took="max(took)", label=label)
     if retrain:
-        DURATION.train(derive(earlier, terms=_TERMS, weight="1"), warehouse)
+        DURATION.train(derive(earlier, terms=_TERMS, weight="1"), warehouse, num_features)
     predicted = DURATION.predict(derive(later, terms=_TERMS), warehouse)
     hours = "round(expm1(greatest(prediction, 0)), 2) AS predicted_hours"
     scored = materialize(predicted.selectExpr(NUMBER, hours, "label"))

@@ -17,8 +17,8 @@ from deskmart.operators.combine import constant_rows
 from deskmart.session import materialize
 from deskmart.sources.warehouse import Warehouse
 
-# There are some eight hash buckets for each different term, as a power of two within these limits.
-_MIN_HASH_BITS, _MAX_HASH_BITS = 10, 18
+# The hash buckets of every model, whatever the size of the data. Raise it for a vocabulary far beyond 10,000 terms.
+NUM_FEATURES = 2**16
 
 
 class TermModel(NamedTuple):
@@ -33,7 +33,7 @@ class TermModel(NamedTuple):
     estimator: Callable[[int], Estimator]
     prior_labels: Sequence[float]
 
-    def train(self, examples: DataFrame, warehouse: Warehouse) -> None:
+    def train(self, examples: DataFrame, warehouse: Warehouse, num_features: int = NUM_FEATURES) -> None:
         """Fit on the `terms` of the examples that have a `label`, and replace the stored model.
 
         A row stands for `weight` equal examples.
@@ -42,11 +42,8 @@ class TermModel(NamedTuple):
         labelled = examples.where("label IS NOT NULL").selectExpr("double(label) AS label", "terms", "weight")
         training = materialize(labelled.union(prior))
 
-        used = training.selectExpr("weight", "posexplode_outer(terms) AS (place, term)")
-        each_example_once = total("weight", where="coalesce(place, 0) = 0")
-        [(size, variety)] = used.selectExpr(each_example_once, "approx_count_distinct(term)").collect()
-        bits = min(max(variety.bit_length() + 3, _MIN_HASH_BITS), _MAX_HASH_BITS)
-        model = self.estimator(size).setWeightCol("weight").fit(_hashed(training, 2**bits))
+        [(size,)] = training.selectExpr(total("weight")).collect()
+        model = self.estimator(size).setWeightCol("weight").fit(_hashed(training, num_features))
         model.write().overwrite().save(warehouse.claim(f"models/{self.name}"))
 
     def predict(self, cases: DataFrame, warehouse: Warehouse) -> DataFrame:
