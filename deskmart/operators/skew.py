@@ -1,11 +1,12 @@
 """Choosing a plan by measured size. The choice decides how fast a result comes, never what it is."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.functions.expressions import ROWS, one_of
+from deskmart.functions.expressions import ROWS, array_of, one_of
 from deskmart.functions.ratios import total
 from deskmart.operators.combine import aggregate, derive, join_on_keys
 
@@ -15,8 +16,8 @@ BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.deskmart.broadcastBytes", 32 *
 # A key that is not among this many busiest holds at most one part in this many of the rows.
 _BUSIEST_KEYS = 8192
 
-# The rows of a busy key are joined in up to this many tasks.
-_SALTS = 2048
+# A key is busy only if it would also fill more than this part of an average shuffle partition.
+_PARTITION_SHARE = 0.25
 
 # What a field takes in memory beyond the length of its value written as text.
 _FIELD_BYTES = 16
@@ -31,9 +32,10 @@ def by_load(rows: DataFrame, keys: Sequence[str], ordinary: Steps, busy: Steps)
     to need. `ordinary` gets its rows already partitioned by key, so that all its windows and
     aggregations within a key share that one shuffle. Both must compute the same thing.
     """
-    is_busy = _busy_keys(rows, keys)
-    if is_busy is None:
+    portions = _busy_keys(rows, keys)
+    if not portions:
         return ordinary(rows.repartition(*keys))
+    is_busy = one_of(_digest(keys), portions)
     return ordinary(rows.where(f"NOT {is_busy}").repartition(*keys)).unionByName(busy(rows.where(is_busy)))
 
 
@@ -46,23 +48,39 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """
     if _size_in_bytes(table) <= _setting(rows, BROADCAST_BYTES_SETTING, BROADCAST_BYTES):
         return join_on_keys(rows, F.broadcast(table), keys, how)
-    is_busy = _busy_keys(rows, keys)
-    if is_busy is None:
+    portions = _busy_keys(rows, keys)
+    if not portions:
         return join_on_keys(rows, table, keys, how)
 
+    listed = f"map_from_arrays({array_of(portions)}, {array_of(portions.values())})[{_digest(keys)}]"
+    salts = f"if({one_of(_digest(keys), portions)}, {listed}, 1)"
     # The partition number also parts exact copies and, unlike a random one, is the same on a retry.
-    salted = derive(rows, _salt=f"if({is_busy}, spark_partition_id() % {_SALTS}, 0)")
-    copies = derive(table, _salt=f"explode(sequence(0, if({is_busy}, {_SALTS - 1}, 0)))")
+    salted = derive(rows, _salt=f"spark_partition_id() % {salts}")
+    copies = derive(table, _salt=f"explode(sequence(0, {salts} - 1))")
     return join_on_keys(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition that holds for the busiest keys; None if no key is busy."""
-    digest = f"xxhash64({', '.join(keys)})"
-    sizes = aggregate(rows, [f"{digest} AS digest"], size=ROWS)
-    large = sizes.where(f"size > {_setting(rows, BUSY_ROWS_SETTING, BUSY_ROWS)}")
-    busiest = [key.digest for key in large.orderBy(F.desc("size")).take(_BUSIEST_KEYS)]
-    return one_of(digest, busiest) if busiest else None
+def busy_rows(rows: DataFrame) -> int:
+    """How many rows of one key a single task may always take."""
+    return _setting(rows, BUSY_ROWS_SETTING, BUSY_ROWS)
+
+
+def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The digests of the busiest keys, each with the number of portions that would make it ordinary.
+
+    All portions together number at most a few per shuffle partition, however large the table.
+    """
+    sizes = aggregate(rows, [f"{_digest(keys)} AS digest"], size=ROWS)
+    large = sizes.where(f"size > {busy_rows(rows)}").orderBy(F.desc("size")).take(_BUSIEST_KEYS)
+    if not large:
+        return {}
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portion = max(busy_rows(rows), _PARTITION_SHARE * rows.count() / partitions)
+    return {digest: math.ceil(size / portion) for digest, size in large if size > portion}
+
+
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
