@@ -1,63 +1,79 @@
-"""What only a ticket's history reveals about a group's service: closures that fail, and time on hold."""
+"""What only a ticket's history reveals about a group's service: closures that fail, and time on hold.
+
+A history starts with how the ticket stands in the full extract. If its rows there disagree, the
+one resolved last counts, then the one created last, then the greatest state and group.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.changes.timeline import NUMBER, VERSION, along_timelines, with_adjacent_changes
+from deskmart.changes.timeline import IS_NUMBERED, NUMBER, along_timelines, with_adjacent_changes
+from deskmart.defaults import AS_OF
 from deskmart.functions.expressions import ROWS, literal
 from deskmart.functions.ratios import mean_hours, percentage, total_micros
 from deskmart.functions.rules import is_closed, is_open, target_hours
 from deskmart.functions.times import HOUR, micros_between, to_hours
-from deskmart.operators.combine import aggregate
-from deskmart.operators.ordering import with_running_totals
-from deskmart.sources.inputs import read_changes
+from deskmart.operators.combine import aggregate, derive, greatest_row
+from deskmart.operators.skew import look_up
+from deskmart.session import materialize
+from deskmart.sources.inputs import read_changes, read_input
 from deskmart.sources.schemas import TIME_COLUMNS
 from deskmart.vocabulary import ON_HOLD
 
 _GROUP = "inc_assignment_group AS assignment_group"
+_IS_ON_HOLD = f"state = {literal(ON_HOLD)}"
 
 
 def reopen_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a ticket that a group closed is opened again, which a closure rate alone would hide.
 
-    A closure is a run of consecutive changes in state Closed, and belongs to the group of its
-    first change. It is reopened if the change that ends the run has an open state.
+    A closure is an unbroken stretch in state Closed, and belongs to the group at its start. Each
+    ticket that is Closed in the full extract has one, dated by its resolution time; corrections do
+    not make it a new one. It is reopened if the change that ends it has an open state.
     """
 
     def closures(timelines: DataFrame) -> DataFrame:
         turns = with_adjacent_changes(timelines, "state").where("NOT state <=> previous.state")
-        closed = with_adjacent_changes(turns, "state", "updated_at").where(is_closed("state"))
-        lasted = micros_between("updated_at", "next.updated_at")
-        return closed.selectExpr("assignment_group", f"if({is_open('next.state')}, {lasted}, NULL) AS reopened_after")
+        closed = with_adjacent_changes(turns, "state", "since").where(is_closed("state"))
+        lasted = micros_between("since", "next.since")
+        return closed.selectExpr("assignment_group", f"{is_open('next.state')} AS reopened", f"{lasted} AS lasted")
 
-    columns = ["if(is_deleted, NULL, inc_state) AS state", _GROUP]
+    history = _history(derive(_starting_states(spark, data_dir), since="inc_resolved_at"), spark, data_dir)
     return aggregate(
-        along_timelines(read_changes(spark, data_dir), columns, closures),
+        along_timelines(history, ["state", "since", _GROUP], closures),
         ["assignment_group"],
         closure_count=ROWS,
-        reopened_count="count(reopened_after)",
-        reopened_pct=percentage("count(reopened_after)", ROWS),
-        avg_hours_to_reopening=mean_hours("reopened_after"),
+        reopened_count="count_if(reopened)",
+        reopened_pct=percentage("count_if(reopened)", ROWS),
+        avg_hours_to_reopening=mean_hours("if(reopened, lasted, NULL)"),
     )
 
 
-def hold_adjusted_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+def hold_adjusted_sla(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each group's SLA compliance as it is, and as it would be if the clock stopped while a ticket is on hold.
 
-    The gap shows how many misses come from waiting for others. A ticket counts if its latest
-    change has it closed with a resolution time, and counts for the group that it has then.
+    The gap shows how many misses come from waiting for others. Only changed tickets are covered: one
+    counts if its latest change has it closed with a resolution time, for the group that it has then.
+    A hold counts as far as it lies between creation and resolution. If it began before the full
+    extract, which does not say when, it counts from `as_of`.
     """
+    is_judged = f"updated_at IS NOT NULL AND until IS NULL AND {is_closed('state')} AND took IS NOT NULL"
 
-    def closed_tickets(timelines: DataFrame) -> DataFrame:
-        in_force = micros_between("updated_at", "next.updated_at")
-        on_hold = f"if(NOT is_deleted AND inc_state = {literal(ON_HOLD)}, {in_force}, 0)"
-        timed = with_running_totals(with_adjacent_changes(timelines, "updated_at"), [NUMBER], VERSION, held=on_hold)
-        closed = timed.where(f"next IS NULL AND NOT is_deleted AND {is_closed('inc_state')} AND took IS NOT NULL")
-        return closed.select("assignment_group", "took", "allowed", "held")
+    def holds_and_endings(timelines: DataFrame) -> DataFrame:
+        timed = derive(with_adjacent_changes(timelines, "since"), until="next.since").drop("previous", "next")
+        return derive(timed, took=micros_between(*TIME_COLUMNS)).where(f"{_IS_ON_HOLD} OR ({is_judged})")
 
-    took, allowed = micros_between(*TIME_COLUMNS), f"{target_hours('inc_priority')} * {HOUR}"
-    columns = ["is_deleted", "inc_state", _GROUP, f"{took} AS took", f"{allowed} AS allowed"]
+    held_from_the_start = derive(_starting_states(spark, data_dir).where(_IS_ON_HOLD), since=literal(as_of))
+    columns = ["state", "since", _GROUP, *TIME_COLUMNS, f"{target_hours('inc_priority')} * {HOUR} AS allowed"]
+    steps = materialize(along_timelines(_history(held_from_the_start, spark, data_dir), columns, holds_and_endings))
+
+    closed, holds = steps.where(is_judged), steps.where(_IS_ON_HOLD).select(NUMBER, "since", "until")
+    inside = micros_between("greatest(since, inc_sys_created_on)", "least(until, inc_resolved_at)")
+    bounded = look_up(holds, closed.select(NUMBER, *TIME_COLUMNS), [NUMBER])
+    credits = aggregate(bounded, [NUMBER], held=f"sum(greatest({inside}, 0))")
     return aggregate(
-        along_timelines(read_changes(spark, data_dir), columns, closed_tickets),
+        derive(closed.join(credits, NUMBER, "left"), held="coalesce(held, 0)"),
         ["assignment_group"],
         closed_tickets=ROWS,
         held_tickets="count_if(held > 0)",
@@ -65,3 +81,15 @@ def hold_adjusted_sla(spark: SparkSession, data_dir: str) -> DataFrame:
         sla_compliance_pct=percentage("count_if(took <= allowed)", ROWS),
         adjusted_compliance_pct=percentage("count_if(took - held <= allowed)", ROWS),
     )
+
+
+def _starting_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    extract = read_input(spark, data_dir, "raw_tickets").where(IS_NUMBERED)
+    rows = extract.selectExpr(NUMBER, *TIME_COLUMNS, "inc_state AS state", "inc_assignment_group")
+    return materialize(greatest_row(rows, [NUMBER], ["inc_resolved_at", "inc_sys_created_on"]))
+
+
+def _history(starts: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes, each with its `state` and the time `since` which it holds. Starts, without version, sort first."""
+    changes = derive(read_changes(spark, data_dir), state="if(is_deleted, NULL, inc_state)", since="updated_at")
+    return changes.unionByName(starts, allowMissingColumns=True)

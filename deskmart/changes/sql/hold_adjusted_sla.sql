@@ -1,13 +1,21 @@
 WITH changes AS $ordered_changes,
+holds AS (
+    SELECT inc_number, since: updated_at, until: next_at FROM changes WHERE inc_state = 'On Hold' AND NOT is_deleted
+    UNION ALL
+    SELECT inc_number, TIMESTAMP '2024-02-01', updated_at
+    FROM changes JOIN $starting_states AS start USING (inc_number)
+    WHERE step = 1 AND start.inc_state = 'On Hold'
+),
 closed AS (
     SELECT
         inc_assignment_group,
         took: epoch_us(inc_resolved_at) - epoch_us(inc_sys_created_on),
         allowed: target * 3.6e9,
         held: (
-            SELECT coalesce(sum(epoch_us(hold.next_at) - epoch_us(hold.updated_at)), 0)
-            FROM changes AS hold
-            WHERE hold.inc_number = latest.inc_number AND hold.inc_state = 'On Hold' AND NOT hold.is_deleted
+            SELECT coalesce(sum(greatest(
+                epoch_us(least(until, inc_resolved_at)) - epoch_us(greatest(since, inc_sys_created_on)), 0)), 0)
+            FROM holds
+            WHERE holds.inc_number = latest.inc_number
         )
     FROM changes AS latest
     LEFT JOIN $known_priorities ON inc_priority = code
