@@ -7,14 +7,15 @@ SELECT
     critical_incidents: count(*) FILTER (priority_rank = 1),
     high_incidents: count(*) FILTER (priority_rank = 2),
     high_priority_workload_pct: (round(avg(1e4 * (priority_rank <= 2)::INT)) / 100)::DECIMAL(18, 2),
-    primary_specialization: ['Software', 'Hardware', 'Workstation', 'Network'][list_grade_up([
-        -count(*) FILTER (main = 1), -count(*) FILTER (main = 2),
-        -count(*) FILTER (main = 3), -count(*) FILTER (main = 4)
-    ])[1]],
-    software_incidents: count(*) FILTER (main = 1),
-    hardware_incidents: count(*) FILTER (main = 2),
-    workstation_incidents: count(*) FILTER (main = 3),
-    network_incidents: count(*) FILTER (main = 4),
+    software_incidents: count(*) FILTER (inc_category = 'Software'),
+    hardware_incidents: count(*) FILTER (inc_category = 'Hardware-Infrastructure'),
+    workstation_incidents: count(*) FILTER (inc_category = 'Workstation'),
+    network_incidents: count(*) FILTER (inc_category = 'Network'),
+    primary_specialization: CASE greatest(software_incidents, hardware_incidents, workstation_incidents, network_incidents)
+        WHEN software_incidents THEN 'Software'
+        WHEN hardware_incidents THEN 'Hardware'
+        WHEN workstation_incidents THEN 'Workstation'
+        ELSE 'Network' END,
     avg_resolution_time_hours: avg(micros) FILTER (is_closed) / 3.6e9,
     median_resolution_time_hours: median(closed_hours),
     p90_resolution_time_hours: quantile_cont(closed_hours, 0.9),
@@ -27,12 +28,11 @@ SELECT
     fcr_rank: row_number() OVER (ORDER BY fcr_rate_pct DESC, inc_assignment_group),
     avg_open_age_days: avg(age) FILTER (is_open),
     max_open_age_days: max(age) FILTER (is_open),
-    performance_tier: ['High Performer', 'Good Performer', 'Average Performer', 'Needs Improvement'][list_position([
-        sla_compliance_pct >= 90 AND fcr_rate_pct >= 20 AND avg_resolution_time_hours <= 48,
-        sla_compliance_pct >= 80 AND avg_resolution_time_hours <= 72,
-        sla_compliance_pct >= 70,
-        true
-    ], true)],
+    performance_tier: CASE
+        WHEN sla_compliance_pct >= 90 AND fcr_rate_pct >= 20 AND avg_resolution_time_hours <= 48 THEN 'High Performer'
+        WHEN sla_compliance_pct >= 80 AND avg_resolution_time_hours <= 72 THEN 'Good Performer'
+        WHEN sla_compliance_pct >= 70 THEN 'Average Performer'
+        ELSE 'Needs Improvement' END,
     other_close_code: count(*) FILTER (inc_close_code = 'Other not on list'),
     training_close_code: count(*) FILTER (inc_close_code = 'User Education and Training'),
     config_change_close_code: count(*) FILTER (inc_close_code = 'Configuration Change'),
@@ -43,7 +43,6 @@ SELECT
 FROM (
     SELECT
         *,
-        main: list_position(['Software', 'Hardware-Infrastructure', 'Workstation', 'Network'], inc_category),
         age: date_sub('day', inc_sys_created_on, TIMESTAMP '2024-02-01')::INT
     FROM $staged_tickets
     WHERE inc_assignment_group IS NOT NULL

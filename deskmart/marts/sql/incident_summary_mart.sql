@@ -10,7 +10,8 @@ aged AS (
 )
 SELECT
     incident_number, category, priority_level, priority_rank, current_state, assignment_group, assigned_to,
-    business_service, close_code, COLUMNS('^(created_|resol|sla_status)'),
+    business_service, close_code, created_at, resolved_at, resolution_time_hours, resolution_time_business_days,
+    sla_status, created_date, created_year, created_month, created_week, created_day_of_week, created_hour,
     resolution_timeframe: CASE resolved_at::DATE = created_date
         WHEN true THEN 'Same Day' WHEN false THEN 'Multi-Day' ELSE 'Unresolved' END,
     resolution_time_bucket: coalesce(
