@@ -133,4 +133,6 @@ def parsed(mention: Column) -> Column:
         fields |= {"separators": F.lit(kind.separators), "is_case_sensitive": F.lit(kind.is_case_sensitive)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return F.coalesce(*(F.when(mention.rlike(f"^(?:{kind.pattern})$"), as_kind(kind)) for kind in KINDS))
+    readings = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), as_kind(kind)) for kind in KINDS)
+    # A pattern may have looked beyond its mention, which then matches no kind by itself but must still be replaced.
+    return F.coalesce(*readings, as_kind(Kind("other", ".+")))
