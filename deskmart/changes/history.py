@@ -9,7 +9,7 @@ from deskmart.defaults import CHANGES_UNTIL
 from deskmart.functions.expressions import ROWS, literal, struct_of
 from deskmart.functions.ratios import total_micros
 from deskmart.functions.times import micros_between, to_hours
-from deskmart.marts.measures import with_hour_percentiles
+from deskmart.marts.measures import figures_with_percentiles
 from deskmart.operators.combine import aggregate
 from deskmart.operators.ordering import with_running_totals
 from deskmart.session import materialize
@@ -55,5 +55,5 @@ def time_in_state(spark: SparkSession, data_dir: str, until: datetime = CHANGES_
 
     changes = read_changes(spark, data_dir).where(f"updated_at < {end}")
     tickets = materialize(along_timelines(changes, ["is_deleted", *keys], waits))
-    figures = aggregate(tickets, keys, ticket_count=ROWS, total_hours=to_hours(total_micros("waited")))
-    return with_hour_percentiles(figures, tickets, keys, {"median_hours": 0.5}, "waited")
+    figures = {"ticket_count": ROWS, "total_hours": to_hours(total_micros("waited"))}
+    return figures_with_percentiles(tickets, keys, "waited", {"median_hours": 0.5}, **figures)

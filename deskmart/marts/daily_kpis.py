@@ -57,10 +57,10 @@ def daily_figures(tickets: DataFrame, *names: str) -> DataFrame:
     """One row per creation date with these columns of the mart, at the cost of just these."""
     plain = {name: _FIGURES[name] for name in names if name not in MART_PERCENTILES}
     fractions = {name: MART_PERCENTILES[name] for name in names if name in MART_PERCENTILES}
-    figures = aggregate(tickets, ["created_date"], **plain)
     if not fractions:
-        return figures
-    figures = measures.with_hour_percentiles(figures, tickets, ["created_date"], fractions)
+        return aggregate(tickets, ["created_date"], **plain)
+    plain = plain or {"total_incidents": ROWS}
+    figures = measures.figures_with_percentiles(tickets, ["created_date"], CLOSED_DURATION, fractions, **plain)
     return figures.selectExpr("created_date", *names)
 
 

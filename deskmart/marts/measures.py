@@ -10,7 +10,7 @@ from deskmart.functions.expressions import literal, one_of
 from deskmart.functions.ratios import mean_hours, percentage
 from deskmart.functions.times import micros_between, to_hours
 from deskmart.operators.combine import derive, join_on_keys
-from deskmart.operators.percentiles import exact_percentiles
+from deskmart.operators.percentiles import Distributions
 
 
 def rows_with(column: str, value: str) -> str:
@@ -51,19 +51,14 @@ def large_enough(tickets: str) -> str:
     return f"({tickets} >= {vocabulary.MIN_GROUP_TICKETS})"
 
 
-def hour_percentiles(
-    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], micros: str = CLOSED_DURATION
-) -> DataFrame:
+def hour_percentiles(durations: Distributions, fractions: Mapping[str, float]) -> DataFrame:
     """Each group's exact percentiles of a duration, in hours."""
-    return derive(exact_percentiles(rows, keys, micros, fractions), **{name: to_hours(name) for name in fractions})
+    return derive(durations.percentiles(fractions), **{name: to_hours(name) for name in fractions})
 
 
-def with_hour_percentiles(
-    figures: DataFrame,
-    rows: DataFrame,
-    keys: Sequence[str],
-    fractions: Mapping[str, float],
-    micros: str = CLOSED_DURATION,
+def figures_with_percentiles(
+    rows: DataFrame, keys: Sequence[str], micros: str, fractions: Mapping[str, float], /, **figures: str
 ) -> DataFrame:
-    """Add to the `figures` of each group the `hour_percentiles` of its `rows`; null if it has no durations."""
-    return join_on_keys(figures, hour_percentiles(rows, keys, fractions, micros), keys, "left")
+    """Each group's `figures`, then its `hour_percentiles`, which are null without durations. Reads `rows` twice."""
+    durations = Distributions(rows, keys, micros, **figures)
+    return join_on_keys(durations.figures, hour_percentiles(durations, fractions), keys, "left")

@@ -1,10 +1,11 @@
 """The four models as one set, built in dependency order or read back from a warehouse."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.marts.daily_kpis import DAILY_TABLE, store_daily_kpis
 from deskmart.marts.group_performance import GROUP_TABLE, store_group_performance
@@ -40,3 +41,14 @@ def stored_models(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Mode
     """The marts as they are stored. The view belongs to a session, so it is defined anew."""
     marts = [warehouse.read(table) for table in (SUMMARY_TABLE, DAILY_TABLE, GROUP_TABLE)]
     return Models(publish_staging_view(raw, as_of), *marts)
+
+
+def obtain_models(raw: DataFrame, warehouse: Warehouse, as_of: datetime, rebuild: bool) -> Models:
+    """The models, rebuilt first or just as they are stored."""
+    return (build_models if rebuild else stored_models)(raw, warehouse, as_of)
+
+
+def read_mart(spark: SparkSession, data_dir: str, table: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
+    """The mart as it was last built, if `data_dir` is a warehouse that has it."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read(table) if warehouse.has(table) else otherwise()

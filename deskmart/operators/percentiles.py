@@ -1,50 +1,70 @@
 """Exact, linearly interpolated percentiles for groups of any size.
 
 Spark's `percentile` holds every distinct value of a group in one task's memory. Here a first pass
-only counts the values in narrow bands. These counts tell which bands hold the wanted ranks, and a
-second pass puts just those few bands in order.
+only counts the values in bands, and can take the group's other figures along. The counts tell
+which bands hold the wanted ranks, and a second pass puts just those few bands in order. If one of
+them is crowded, they are cut into spans that many tasks share.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from deskmart.functions.expressions import ROWS
 from deskmart.operators.combine import aggregate, derive
-from deskmart.operators.skew import look_up
+from deskmart.operators.ordering import in_spans, with_running_totals
+from deskmart.operators.skew import busy_rows, look_up
 from deskmart.session import materialize
 
-# Bands grow with the value: each is 0.8% as wide as its distance from zero. A group therefore has
-# at most 5,600 bands on either side of zero, however many rows it has.
-_BAND = "floor(signum(value) * log1p(abs(double(value))) * 128)"
+# Bands grow with the value: each is 6% as wide as its distance from zero. A group therefore has
+# at most 700 bands on either side of zero, however many rows it has.
+_BAND = "floor(signum(value) * log1p(abs(double(value))) * 16)"
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """One row per group with non-null values: `keys` and one double per entry of `fractions`.
+class Distributions:
+    """How `value`, a whole number such as a duration in microseconds, is spread within each group of `rows`.
 
-    `value` is a whole number, such as a duration in microseconds.
+    `figures` has one row for each group that has rows, with its `keys` and the named `measures`.
     """
-    values = derive(rows.selectExpr(*keys, f"{value} AS value"), band=_BAND)
-    band = [*keys, "band"]
-    positions = {name: f"((group_size - 1) * {fraction}D)" for name, fraction in fractions.items()}
-
-    # Nulls are dropped by their count of 0, because a filter on the rows would compute each value twice.
-    bands = aggregate(values, band, size="count(value)").where("size > 0")
-    located = derive(bands, first_rank=_rows_before(keys, "band"), group_size=f"sum(size) OVER ({_partition(keys)})")
-    is_wanted = " OR ".join(_holds(f"{end}({at})") for at in positions.values() for end in ("floor", "ceil"))
-    wanted = materialize(located.where(is_wanted).drop("size"))
-
-    candidates = aggregate(look_up(values, wanted, band), [*wanted.columns, "value"], size=ROWS)
-    ranked = derive(candidates, first_rank=f"first_rank + {_rows_before(band, 'value')}")
-    return aggregate(ranked, keys, **{name: _interpolated(at) for name, at in positions.items()})
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], value: str, /, **measures: str):
+        self._keys, self._band = list(keys), [*keys, "band"]
+        self._values = counted = derive(rows, value=value).selectExpr("*", f"{_BAND} AS band")
+        if measures:
+            # Every row also counts under the null band, which stands for its whole group.
+            counted = derive(counted, band="explode(if(band IS NULL, array(band), array(band, NULL)))")
+        tallies = aggregate(counted, self._band, size="count(value)", **measures)
+        tallies = materialize(tallies) if measures else tallies
+        self.figures = tallies.where("band IS NULL").select(*keys, *measures)
+        # Not a plain test of the band, which Spark would move to the rows and so compute each value twice.
+        self._bands = tallies.where("if(band IS NULL, 0, size) > 0").select(*self._band, "size")
+
+    def percentiles(self, fractions: Mapping[str, float]) -> DataFrame:
+        """One row per group with non-null values: the keys and one double per entry of `fractions`."""
+        positions = {name: f"((group_size - 1) * {fraction}D)" for name, fraction in fractions.items()}
+        wanted = materialize(self._bands_at(positions.values()))
+        values = self._values.select(*self._band, "value")
+        candidates = aggregate(look_up(values, wanted, self._band), [*wanted.columns, "value"], size=ROWS)
+        if not wanted.where(f"band_size > {busy_rows(wanted)}").isEmpty():
+            candidates = in_spans(candidates, self._band, ["value"])
+        counted = with_running_totals(candidates, self._band, ["value"], so_far="size")
+        ranked = derive(counted, first_rank="first_rank + so_far - size")
+        return aggregate(ranked, self._keys, **{name: _interpolated(at) for name, at in positions.items()})
+
+    def _bands_at(self, positions: Iterable[str]) -> DataFrame:
+        group = f"PARTITION BY {', '.join(self._keys)}" if self._keys else ""
+        located = derive(
+            self._bands,
+            first_rank=f"sum(size) OVER ({group} ORDER BY band ROWS UNBOUNDED PRECEDING) - size",
+            group_size=f"sum(size) OVER ({group})",
+        )
+        is_wanted = " OR ".join(_holds(f"{end}({at})") for at in positions for end in ("floor", "ceil"))
+        return located.where(is_wanted).withColumnRenamed("size", "band_size")
 
-def _partition(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
-
-def _rows_before(keys: Sequence[str], order: str) -> str:
-    return f"sum(size) OVER ({_partition(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - size"
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """`Distributions.percentiles`, where no other figure is needed."""
+    return Distributions(rows, keys, value).percentiles(fractions)
 
 
 def _holds(rank: str) -> str:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from deskmart import vocabulary
 from deskmart.functions.expressions import ROWS, literal
-from deskmart.functions.ratios import percentage, rounded_hours, rounded_mean_hours
+from deskmart.functions.ratios import percentage, rounded_hours, rounded_mean_hours, total
 from deskmart.functions.rules import is_closed, target_hours
 from deskmart.functions.times import micros_between
 from deskmart.operators.combine import aggregate, union_all, with_share
-from deskmart.operators.percentiles import exact_percentiles
+from deskmart.operators.percentiles import Distributions
 from deskmart.session import materialize
 from deskmart.sources.csv_files import publish_csv
 from deskmart.sources.inputs import read_input, read_raw_tickets
@@ -53,14 +53,15 @@ def breakdown(rows: DataFrame, column: str, label: str) -> DataFrame:
 
 def headline_figures(raw: DataFrame) -> DataFrame:
     """Fourteen rows of `metric` and `value`; a figure with nothing to measure is null."""
-    median = exact_percentiles(raw, [], micros_between(*TIME_COLUMNS), {"median": 0.5})
+    durations = Distributions(raw, [], micros_between(*TIME_COLUMNS), **_plain_figures())
+    # Aggregated once more, so that a table without rows gives a row too.
+    plain = {name: f"max({name})" for name in durations.figures.columns} | {"records": total("records")}
+    median = durations.percentiles({"median": 0.5})
     parts = [
-        _single_pass_figures(raw),
-        aggregate(raw, [], incidents="count(DISTINCT inc_number)"),
+        aggregate(durations.figures, [], **plain),
         # A median may end in half a microsecond; twice the median is whole.
         aggregate(median, [], median_hours=rounded_hours("bigint(2 * max(median))", "2")),
-        _commonest(raw, "inc_assignment_group").toDF("top_group"),
-        _commonest(raw, "inc_close_code").toDF("top_close_code"),
+        _value_figures(raw),
     ]
     return union_all(map(_as_headlines, parts)).repartition(1).sortWithinPartitions("place").drop("place")
 
@@ -99,33 +100,41 @@ def _published(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return rows
 
 
-def _single_pass_figures(raw: DataFrame) -> DataFrame:
+def _plain_figures() -> dict[str, str]:
     def share(condition: str, of: str = ROWS) -> str:
         return f"if({of} > 0, {percentage(f'count_if({condition})', of)}, NULL)"
 
     critical, high = map(literal, vocabulary.URGENT_CODES)
+    return {
+        "records": ROWS,
+        "first_date": "date(min(inc_sys_created_on))",
+        "last_date": "date(max(inc_sys_created_on))",
+        "mean_hours": rounded_mean_hours(micros_between(*TIME_COLUMNS)),
+        "sla_met": share(f"resolution_time_hours <= {target_hours('inc_priority')}", of="count(resolution_time_hours)"),
+        "critical": share(f"inc_priority = {critical}"),
+        "high": share(f"inc_priority = {high}"),
+        "software": share(f"inc_category = {literal(vocabulary.MAIN_CATEGORIES['Software'])}"),
+        "hardware": share(f"inc_category = {literal(vocabulary.MAIN_CATEGORIES['Hardware'])}"),
+        "closed": share(is_closed("inc_state")),
+    }
+
+
+def _value_figures(raw: DataFrame) -> DataFrame:
+    """The figures that need a count per value, from one pass. Spark's `mode` would gather all counts in one task."""
+
+    def commonest(column: str) -> str:
+        return f"min(struct(-tickets, value)) FILTER (WHERE name = {literal(column)}).value"
+
+    cells = raw.unpivot([], ["inc_number", "inc_assignment_group", "inc_close_code"], "name", "value")
     return aggregate(
-        raw,
+        aggregate(cells.where("value IS NOT NULL"), ["name", "value"], tickets=ROWS),
         [],
-        records=ROWS,
-        first_date="date(min(inc_sys_created_on))",
-        last_date="date(max(inc_sys_created_on))",
-        mean_hours=rounded_mean_hours(micros_between(*TIME_COLUMNS)),
-        sla_met=share(f"resolution_time_hours <= {target_hours('inc_priority')}", of="count(resolution_time_hours)"),
-        critical=share(f"inc_priority = {critical}"),
-        high=share(f"inc_priority = {high}"),
-        software=share(f"inc_category = {literal(vocabulary.MAIN_CATEGORIES['Software'])}"),
-        hardware=share(f"inc_category = {literal(vocabulary.MAIN_CATEGORIES['Hardware'])}"),
-        closed=share(is_closed("inc_state")),
+        incidents="count_if(name = 'inc_number')",
+        top_group=commonest("inc_assignment_group"),
+        top_close_code=commonest("inc_close_code"),
     )
 
 
-def _commonest(rows: DataFrame, column: str) -> DataFrame:
-    # Spark's `mode` would gather the counts of all values in one task.
-    counts = aggregate(rows.where(f"{column} IS NOT NULL"), [column], tickets=ROWS)
-    return counts.selectExpr(f"min_by({column}, struct(-tickets, {column}))")
-
-
 def _as_headlines(figures: DataFrame) -> DataFrame:
     """One row for each column of a single row of figures."""
     places = list(_HEADLINES)
