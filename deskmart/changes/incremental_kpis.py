@@ -13,7 +13,6 @@ from deskmart.marts.daily_kpis import daily_figures
 from deskmart.marts.measures import MART_PERCENTILES
 from deskmart.marts.staging import stage_tickets
 from deskmart.operators.combine import constant_rows
-from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_changes, read_input, with_resolution_hours
 from deskmart.sources.monthly import MonthlyTable
@@ -56,14 +55,13 @@ def incremental_daily_kpis(
 
 
 def _update(kpis: MonthlyTable, tickets: TicketTable, changes: DataFrame, warehouse: Warehouse) -> None:
-    news = tickets.news_in(changes)
-    replaced = look_up(tickets.rows(), news.select(NUMBER), [NUMBER], "left_semi")
+    news, replaced = tickets.effect_of(changes)
     touched = replaced.selectExpr(_DAY, _MONTH).union(news.selectExpr(_DAY, _MONTH)).distinct().dropna()
 
     # Noted before the merge erases the old dates, so that a run which stops can still catch up.
     month_of_stale_day = dict([*(warehouse.notes.load(_STALE_NOTE) or ()), *touched.collect()])
     warehouse.notes.save(_STALE_NOTE, list(month_of_stale_day.items()))
-    tickets.apply(news)
+    tickets.merge(news)
 
     days, months = sorted(month_of_stale_day), set(month_of_stale_day.values())
     log.info("recomputing the KPIs of %d dates", len(days))

@@ -5,15 +5,18 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmart.changes.timeline import IS_NUMBERED, NUMBER, VERSION, latest_changes
-from deskmart.functions.expressions import literal, struct_of
+from deskmart.functions.expressions import literal
 from deskmart.operators.combine import derive
+from deskmart.operators.skew import look_up
 from deskmart.session import materialize, run_together
-from deskmart.sources.inputs import read_changes, read_input
+from deskmart.sources.inputs import offer_as_raw_tickets, read_changes, read_input
 from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.schemas import INPUT_TABLES, TICKET_COLUMNS
+from deskmart.sources.versioned import VersionedTable
 from deskmart.sources.warehouse import Warehouse
 
 MERGED_TABLE = "merged_tickets"
@@ -28,36 +31,31 @@ class TicketTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[str] = TICKET_COLUMNS):
-        self._table = MonthlyTable(warehouse, name, filed_by="inc_sys_created_on")
+        self._table = VersionedTable(warehouse, name, NUMBER, VERSION, filed_by="inc_sys_created_on")
         self._columns = (*columns, *VERSION, "is_deleted")
 
     def start_from(self, tickets: DataFrame) -> None:
         """Load a full extract, unless the table exists already."""
-        if not self._table.exists():
-            unchanged = derive(
-                tickets, updated_at="cast(NULL AS timestamp_ntz)", change_id="bigint(NULL)", is_deleted="false"
-            )
-            self._table.replace(unchanged.selectExpr(*self._columns))
+        unversioned = {"updated_at": "cast(NULL AS timestamp_ntz)", "change_id": "bigint(NULL)", "is_deleted": "false"}
+        self._table.start_from(derive(tickets, **unversioned).selectExpr(*self._columns))
 
     def start_empty(self) -> None:
         """Declare the table without any tickets, unless it exists already."""
         self._table.create_if_absent(StructType([INPUT_TABLES["ticket_changes"][name] for name in self._columns]))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply one load of changes, completely or not at all."""
-        self.apply(self.news_in(changes))
-
-    def news_in(self, changes: DataFrame) -> DataFrame:
-        """Each ticket's latest change, if the table holds nothing as recent; input for `apply`."""
-        version = struct_of(*VERSION)
-        held = self._table.read().where("change_id IS NOT NULL").selectExpr(NUMBER, f"{version} AS held")
-        offered = latest_changes(changes.selectExpr(*self._columns))
-        news = offered.join(held, NUMBER, "left").where(f"held IS NULL OR {version} > held")
-        return materialize(news.selectExpr(*self._columns))
-
-    def apply(self, news: DataFrame) -> None:
-        """Replace all rows of the tickets in `news`. Only the months that hold them are rewritten."""
-        self._table.upsert(news, news.select(NUMBER))
+        """Apply one load of changes, completely or not at all. The stored tickets are neither read nor rewritten."""
+        self._table.append(latest_changes(changes.selectExpr(*self._columns)))
+
+    def effect_of(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The changes that a merge would apply, and the stored rows that they would replace."""
+        offered = changes.where(IS_NUMBERED).selectExpr(*self._columns)
+        numbers = materialize(offered.select(NUMBER).distinct())
+        # Numbers mostly rise with time, so their range lets Parquet skip the months of other tickets.
+        nearby = self._table.read(keys=F.col(NUMBER).between(*numbers.select(F.min(NUMBER), F.max(NUMBER)).first()))
+        held = materialize(look_up(nearby, numbers, [NUMBER], "left_semi"))
+        news = self._table.newer(offered, held)
+        return news, look_up(held, news.select(NUMBER), [NUMBER], "left_semi")
 
     def rows(self, months: Collection[int] | None = None) -> DataFrame:
         """The current tickets, of all or some months, with the version that last replaced them, if any."""
@@ -85,6 +83,7 @@ def ticket_changes_merge(
     The first run starts the table from the full extract. Changes without a number cannot be
     applied and are kept in a table of their own. A run that stopped midway is simply repeated.
     Extracts that were merged before do no harm; `since` saves the work of reading them again.
+    Jobs that are given the warehouse as their `data_dir` afterwards read the merged tickets.
     """
     warehouse, changes = Warehouse(spark, output_dir), read_changes(spark, data_dir, since)
     table = TicketTable(warehouse, MERGED_TABLE)
@@ -92,6 +91,7 @@ def ticket_changes_merge(
     run_together(spark, [lambda: table.start_from(tickets), lambda: _keep_unnumbered(changes, warehouse)])
     for load in split_into_loads(changes, loads):
         table.merge(load)
+    offer_as_raw_tickets(warehouse, MERGED_TABLE)
     return table.rows().drop("updated_at")
 
 

@@ -9,13 +9,13 @@ from datetime import date, datetime
 from deskmart.dashboard.charts import Choice
 from deskmart.dashboard.filters import TimeRange
 from deskmart.defaults import AS_OF
-from deskmart.ingest.raw_load import RAW_TABLE
 from deskmart.jobs import Job, all_jobs
 from deskmart.marts.staging import register_staging_view
 from deskmart.plans.daily_refresh import refresh_from_csv
 from deskmart.session import build_session
 from deskmart.sources.catalog import register_tables
 from deskmart.sources.csv_files import DIALECT
+from deskmart.sources.inputs import RAW_TABLE
 from deskmart.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 20
@@ -45,6 +45,8 @@ _MEANINGS = {
     "until": "how far the daily extracts reach",
     "learn_until": "learn from the incidents before this time and answer the later ones",
     "retrain": "train a new model, or use the stored one",
+    "num_features": "hash buckets for the terms of a new model",
+    "rebuild": "rebuild the marts first, or use them as they are stored",
     "time_range": "creation dates from START up to but not including END; either may be left out",
     "priorities": "priority levels to keep, such as Critical; by default all",
     "categories": "categories to keep; by default all",

@@ -2,30 +2,60 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from deskmart.functions.times import month_number
+from deskmart.operators.combine import derive
 from deskmart.session import run_together
-from deskmart.sources.csv_files import read_ticket_files, split_records, unpack_records
-from deskmart.sources.inputs import read_input
+from deskmart.sources.csv_files import damaged_files, read_ticket_files, split_records, unpack_records
+from deskmart.sources.inputs import FILED_MONTH, RAW_TABLE, offer_as_raw_tickets, read_input
 from deskmart.sources.schemas import RAW_TABLE_SCHEMA
 from deskmart.sources.warehouse import Warehouse
 
-RAW_TABLE = "raw_tickets"
 REJECTED_RECORDS_TABLE = "rejected_csv_records"
 
+_FILED_SCHEMA = StructType([*RAW_TABLE_SCHEMA, StructField(FILED_MONTH, IntegerType())])
+_NAMED_FILES = 5
+
 log = logging.getLogger(__name__)
 
 
+class DamagedFiles(ValueError):
+    """Some CSV files cannot be cut into records with certainty."""
+
+
 def replace_raw_table(tickets: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Create the raw table if it is absent, and replace its rows; its declared types stay."""
-    warehouse.create_if_absent(RAW_TABLE, RAW_TABLE_SCHEMA)
-    raw = warehouse.replace_rows(RAW_TABLE, tickets)
-    log.info("loaded %d rows into %s", raw.count(), warehouse.path(RAW_TABLE))
-    return raw
+    """Create the raw table, filed by month, if it is absent, and replace its rows; its declared types stay."""
+    warehouse.create_if_absent(RAW_TABLE, _FILED_SCHEMA, [FILED_MONTH])
+    filed, written = derive(tickets, **{FILED_MONTH: month_number("inc_sys_created_on")}), Observation()
+    raw = warehouse.replace_rows(RAW_TABLE, filed.observe(written, F.count("*").alias("rows")))
+    offer_as_raw_tickets(warehouse, RAW_TABLE)
+    log.info("loaded %d rows into %s", written.get["rows"], warehouse.path(RAW_TABLE))
+    return raw.drop(FILED_MONTH)
 
 
 def load_csv_folder(folder: str, warehouse: Warehouse, line_end: str = "\n") -> DataFrame:
-    """Replace the raw table with the ticket files in `folder`, and keep the records that do not fit."""
+    """Replace the raw table with the ticket files in `folder`, and keep the records that do not fit.
+
+    Broken quoting or another line end would spoil good records too, so they raise `DamagedFiles`
+    before anything is replaced.
+    """
+    if damaged := damaged_files(warehouse.spark, folder, line_end).take(_NAMED_FILES):
+        names = ", ".join(file.file_path for file in damaged)
+        raise DamagedFiles(f"broken quoting, or records that do not end in {line_end!r}, in {names}")
+    return _load_sound_files(folder, warehouse, line_end)
+
+
+def load_csv_to_raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack the archived CSV extracts into files, load these, and return the raw table."""
+    warehouse = Warehouse(spark, output_dir)
+    folder = unpack_records(read_input(spark, data_dir, "csv_records"), warehouse, "ticket_files")
+    return _load_sound_files(folder, warehouse)
+
+
+def _load_sound_files(folder: str, warehouse: Warehouse, line_end: str = "\n") -> DataFrame:
     extract = split_records(read_ticket_files(warehouse.spark, folder, line_end))
     raw, _ = run_together(
         warehouse.spark,
@@ -35,10 +65,3 @@ def load_csv_folder(folder: str, warehouse: Warehouse, line_end: str = "\n") ->
         ],
     )
     return raw
-
-
-def load_csv_to_raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the archived CSV extracts into files, load these, and return the raw table."""
-    warehouse = Warehouse(spark, output_dir)
-    folder = unpack_records(read_input(spark, data_dir, "csv_records"), warehouse, "ticket_files")
-    return load_csv_folder(folder, warehouse)

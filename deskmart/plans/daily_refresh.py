@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmart.defaults import AS_OF
 from deskmart.functions.expressions import ROWS, literal
 from deskmart.functions.ratios import total
-from deskmart.ingest.raw_load import RAW_TABLE, REJECTED_RECORDS_TABLE, load_csv_folder, replace_raw_table
-from deskmart.ingest.sheet_extract import REJECTED_ROWS_TABLE, stage_sheet, staged_tickets
+from deskmart.ingest.raw_load import REJECTED_RECORDS_TABLE, load_csv_folder, replace_raw_table
+from deskmart.ingest.sheet_extract import REJECTED_ROWS_TABLE, STAGED_FILES, stage_sheet, staged_tickets
 from deskmart.marts.daily_kpis import DAILY_TABLE
 from deskmart.marts.group_performance import GROUP_TABLE
 from deskmart.marts.incident_summary import SUMMARY_TABLE, store_summary
@@ -21,7 +21,8 @@ from deskmart.plans.stages import RETRY_DELAY_SECONDS, Stage, run_stages
 from deskmart.quality.column_tests import run_tests
 from deskmart.quality.load_checks import DUPLICATE_NUMBERS, RESOLUTION_OUTLIERS, check_load, warn_of_findings
 from deskmart.quality.suites import SOURCE_TESTS, run_model_tests
-from deskmart.sources.inputs import input_path, read_input, read_raw_tickets
+from deskmart.sources.csv_files import completion_mark
+from deskmart.sources.inputs import RAW_TABLE, files_fingerprint, input_path, read_input, read_raw_tickets
 from deskmart.sources.warehouse import Warehouse
 
 CHECKS_TABLE = "load_checks"
@@ -68,7 +69,8 @@ def daily_refresh_run(
     """Refresh the warehouse from the spreadsheet export, and return one row that counts what was written.
 
     Findings of checks and tests are logged and stored, but only a stage that fails twice ends the
-    run. Started again with the same input and as-of time, a failed run continues where it ended.
+    run. Started again with unchanged input files and the same as-of time, a failed run continues
+    where it ended.
     """
     warehouse = Warehouse(spark, output_dir)
 
@@ -76,17 +78,18 @@ def daily_refresh_run(
         stage_sheet(read_input(spark, data_dir, "sheet_rows"), warehouse)
 
     stages = [
-        Stage("extract", extract, [REJECTED_ROWS_TABLE]),
+        Stage("extract", extract, [REJECTED_ROWS_TABLE], [completion_mark(STAGED_FILES)]),
         *refresh_stages(lambda: replace_raw_table(staged_tickets(warehouse), warehouse), warehouse, as_of),
     ]
-    run_stages(warehouse, f"sheet in {data_dir} as of {as_of}", stages, retry_delay=retry_delay)
+    run_id = _run_id(spark, input_path(spark, data_dir, "sheet_rows"), as_of)
+    run_stages(warehouse, run_id, stages, retry_delay=retry_delay)
     return _run_report(warehouse, REJECTED_ROWS_TABLE, as_of)
 
 
 def refresh_from_csv(folder: str, warehouse: Warehouse, as_of: datetime, line_end: str = "\n") -> DataFrame:
     """The same refresh as `daily_refresh_run`, for a desk that exports its tickets as CSV files."""
     stages = refresh_stages(lambda: load_csv_folder(folder, warehouse, line_end), warehouse, as_of)
-    run_stages(warehouse, f"files in {folder} as of {as_of}", stages)
+    run_stages(warehouse, f"{_run_id(warehouse.spark, folder, as_of)} with {line_end!r}", stages)
     return _run_report(warehouse, REJECTED_RECORDS_TABLE, as_of)
 
 
@@ -99,10 +102,11 @@ def daily_refresh_restart(
 ) -> DataFrame:
     """Rehearse a restart: refresh from the full extract, stop midway, resume, and count each relation."""
     warehouse = Warehouse(spark, output_dir)
-    if input_path(spark, data_dir, "raw_tickets") == warehouse.path(RAW_TABLE):
+    extract = input_path(spark, data_dir, "raw_tickets")
+    if extract.startswith(warehouse.path(f"{RAW_TABLE}/")):
         raise ValueError("the raw table cannot be reloaded from itself; choose another output_dir")
     stages = refresh_stages(lambda: replace_raw_table(read_raw_tickets(spark, data_dir), warehouse), warehouse, as_of)
-    run_id = f"tickets in {data_dir} as of {as_of}"
+    run_id = _run_id(spark, extract, as_of)
     run_stages(warehouse, run_id, stages, stop_after)
     log.info("resumed with the stages %s", run_stages(warehouse, run_id, stages))
 
@@ -121,6 +125,10 @@ def daily_refresh_restart(
     )
 
 
+def _run_id(spark: SparkSession, location: str, as_of: datetime) -> str:
+    return f"files {files_fingerprint(spark, location)} in {location} as of {as_of}"
+
+
 def _run_report(warehouse: Warehouse, rejected_table: str, as_of: datetime) -> DataFrame:
     raw = warehouse.read(RAW_TABLE)
     models = stored_models(raw, warehouse, as_of)

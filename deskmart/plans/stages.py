@@ -15,11 +15,12 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A step that can safely be repeated, and the tables that it leaves behind."""
+    """A step that can safely be repeated, and the tables and other files that it leaves in the warehouse."""
 
     name: str
     run: Callable[[], object]
     tables: Sequence[str]
+    files: Sequence[str] = ()
 
 
 def run_stages(
@@ -32,7 +33,7 @@ def run_stages(
     """Run the stages, or those up to `stop_after`, and return the names of the ones that ran.
 
     An unfinished run with the same `run_id` is taken up at its first stage that is not recorded
-    as finished or whose tables are incomplete. After a finished run, everything starts afresh.
+    as finished or whose outputs are incomplete. After a finished run, everything starts afresh.
     """
     if stop_after is not None and stop_after not in (stage.name for stage in stages):
         raise ValueError(f"there is no stage {stop_after!r}")
@@ -53,7 +54,8 @@ def _finished_earlier(warehouse: Warehouse, run_id: str, stages: Sequence[Stage]
         return []
 
     def is_intact(stage: Stage) -> bool:
-        return stage.name in progress["finished"] and all(map(warehouse.has, stage.tables))
+        has_outputs = all(map(warehouse.has, stage.tables)) and all(map(warehouse.folder.holds, stage.files))
+        return stage.name in progress["finished"] and has_outputs
 
     return [stage.name for stage in takewhile(is_intact, stages)]
 

@@ -2,41 +2,41 @@
 
 from deskmart.sources.editions import all_on_show
 from deskmart.sources.monthly import COPIES_SUFFIX, FILING, current_copies, is_among
+from deskmart.sources.versioned import LOG_SUFFIX, VersionedTable
 from deskmart.sources.warehouse import Warehouse
 
 
 def register_tables(warehouse: Warehouse, database: str) -> list[str]:
     """Enter the complete tables as they are now, and return their full names. No data is moved.
 
-    A table that is stored in several copies or editions becomes a view of the current one.
+    Each name is a view of the table's current side, copies or edition.
     """
     if not database.isidentifier():
         raise ValueError(f"{database!r} is no plain name for a database")
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    tables, views = [], {}
-    for stored_name in warehouse.tables():
-        files, name = _register_files(warehouse, stored_name, database), stored_name.removesuffix(COPIES_SUFFIX)
-        if name == stored_name:
-            tables.append(files)
-        else:
-            is_current = is_among(current_copies(warehouse, name) or {})
-            views[f"{database}.{name}"] = f"SELECT * EXCEPT ({', '.join(FILING)}) FROM {files} WHERE {is_current}"
-    for name, stored_name in all_on_show(warehouse).items():
-        views[f"{database}.{name}"] = f"SELECT * FROM {_register_files(warehouse, stored_name, database)}"
+    queries = {name: _all_rows(warehouse, stored, database) for name, stored in all_on_show(warehouse).items()}
+    queries |= {name: _all_rows(warehouse, name, database) for name in warehouse.tables()}
+    for name in [stored.removesuffix(COPIES_SUFFIX) for stored in queries if stored.endswith(COPIES_SUFFIX)]:
+        copies, is_current = queries.pop(name + COPIES_SUFFIX), is_among(current_copies(warehouse, name) or {})
+        queries[name] = f"SELECT * EXCEPT ({', '.join(FILING)}) FROM ({copies}) WHERE {is_current}"
+        if versioned := VersionedTable.find(warehouse, name):
+            queries[name] = versioned.as_sql(queries[name], queries.pop(name + LOG_SUFFIX, ""))
 
-    for view, query in views.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-    return sorted([*tables, *views])
+    for name, query in queries.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    return sorted(f"{database}.{name}" for name in queries)
 
 
-def _register_files(warehouse: Warehouse, name: str, database: str) -> str:
-    spark, table = warehouse.spark, f"{database}.{name.replace('/', '_')}"
+def _all_rows(warehouse: Warehouse, name: str, database: str) -> str:
+    """Enter the table's current files as an external table, and return a query for its rows."""
+    spark, files = warehouse.spark, warehouse.files_of(name)
+    table = f"{database}.{files.replace('/', '_')}"
     columns, partition_by = warehouse.schema(name).toDDL(), warehouse.partitioning(name)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     statement = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} LOCATION :path"
-    spark.sql(statement, {"path": warehouse.folder.address(name)})
+    spark.sql(statement, {"path": warehouse.folder.address(files)})
     if partition_by:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
-    return table
+    return f"SELECT * FROM {table}"

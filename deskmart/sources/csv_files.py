@@ -4,13 +4,15 @@ Fields are separated by commas and may stand in double quotes, with inner quotes
 breaks allowed. A backslash is plain text, and white space is never trimmed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deskmart.functions.expressions import array_of, first_match, literal
-from deskmart.operators.combine import derive
+from deskmart.operators.combine import aggregate, derive
 from deskmart.sources.cells import Extract, time_faults, typed_tickets
 from deskmart.sources.inputs import file_stream
 from deskmart.sources.schemas import TICKET_CELLS, TICKET_COLUMNS
@@ -39,9 +41,14 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _CSV_FOLDERS = "csv"
 _MALFORMED = "_malformed_record"
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")[^,\r\n]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{0,{_MAX_FIELDS - 2}}}+\z"
 _BYTE_ORDER_MARK = "\ufeff"
+_PARTS_FOLDER = "regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$')"
+
+# Where a reader stands after a line: between records, inside quotes, after a record that lacks its line end, or lost.
+_BETWEEN, _QUOTED, _UNENDED, _LOST = _STATES = range(4)
 
 
 def csv_folder(warehouse: Warehouse, name: str) -> str:
@@ -55,6 +62,11 @@ def publish_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> None:
     writer.csv(warehouse.claim(f"{_CSV_FOLDERS}/{name}"))
 
 
+def completion_mark(name: str) -> str:
+    """The file in the warehouse that Spark writes once all CSV files of that name are there."""
+    return f"{_CSV_FOLDERS}/{name}/_SUCCESS"
+
+
 def read_csv(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
     """Read what `publish_csv` wrote, failing on anything that does not fit `schema`."""
     reader = warehouse.spark.read.schema(schema).options(**DIALECT, header=True, multiLine=True, mode="FAILFAST")
@@ -66,7 +78,8 @@ def unpack_records(records: DataFrame, warehouse: Warehouse, name: str) -> str:
 
     Each file becomes a folder `file_name=<name>` of consecutive parts, so that even a huge one is
     written and read by many tasks. A record with broken quoting would swallow those after it; it
-    is written as a single quoted field, which the reader then rejects by itself.
+    is written as a single quoted field, which the reader then rejects by itself. Headers are left
+    out here, where their exact text is known.
     """
     folder = warehouse.claim(f"{_CSV_FOLDERS}/{name}")
     enclosed = """concat('"', replace(record_text, '"', '""'), '"')"""
@@ -74,7 +87,8 @@ def unpack_records(records: DataFrame, warehouse: Warehouse, name: str) -> str:
     # The reader strips a byte order mark from the start of a part, but not after an empty line.
     shield = f"if(startswith(record_text, {literal(_BYTE_ORDER_MARK)}), {literal(DIALECT['lineSep'])}, '')"
     (
-        records.repartitionByRange("file_name", "record_id")
+        records.where(records["record_text"] != ",".join(TICKET_COLUMNS))
+        .repartitionByRange("file_name", "record_id")
         .sortWithinPartitions("file_name", "record_id")
         .selectExpr("file_name", f"concat({shield}, {harmless}) AS line")
         .write.mode("overwrite")
@@ -86,7 +100,7 @@ def unpack_records(records: DataFrame, warehouse: Warehouse, name: str) -> str:
 
 
 def read_ticket_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """All records of the ticket extracts in `folder` as text cells, with their `file_name`."""
+    """All records of the ticket extracts in `folder` as text cells, with their `file_name` and `file_path`."""
     return _ticket_records(spark.read, folder, line_end)
 
 
@@ -97,9 +111,40 @@ def stream_ticket_files(
     return _ticket_records(file_stream(spark, files_per_batch), folder, line_end)
 
 
-def split_records(records: DataFrame) -> Extract:
-    """Type the records of ticket files. Both parts keep the `file_name`."""
-    judged = derive(records, reason=first_match({f"{_MALFORMED} IS NOT NULL": "wrong_field_count", **time_faults()}))
+def damaged_files(spark: SparkSession, folder: str, line_end: str, among: Sequence[str] | None = None) -> DataFrame:
+    """The `file_path` of each file, of all or `among` some, with broken quoting or with another line end.
+
+    Each line says, for every state that a reader may be in before it, where the reader is after it.
+    These moves are chained within each split of a file, and then across its splits.
+    """
+
+    def state_after(line: str) -> str:
+        endings = {_FIELD: _UNENDED, _OPEN_QUOTE: _QUOTED} | {_FIELD + line_end.removesuffix("\n"): _BETWEEN}
+        patterns = {literal(rf"\A(?:{_FIELD},)*+{ending}\z"): state for ending, state in endings.items()}
+        return first_match({f"{line} RLIKE {pattern}": state for pattern, state in patterns.items()}, _LOST)
+
+    def chained(order: str) -> str:
+        steps = f"sort_array(collect_list(struct({order}, moves))).moves"
+        return f"aggregate({steps}, {array_of(_STATES)}, (states, step) -> transform(states, state -> step[state]))"
+
+    inside_quotes = """concat('"', value)"""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split", "value"
+    )
+    lines = derive(
+        lines if among is None else lines.where(F.col("file_path").isin(*among)),
+        line="monotonically_increasing_id()",
+        moves=f"array({state_after('value')}, {state_after(inside_quotes)}, {_LOST}, {_LOST})",
+    )
+    splits = aggregate(lines, ["file_path", "split"], moves=chained("line"))
+    files = aggregate(splits, ["file_path"], moves=chained("split"))
+    return files.where(f"moves[{_BETWEEN}] IN ({_QUOTED}, {_LOST})").select("file_path")
+
+
+def split_records(records: DataFrame, is_damaged: str = "false") -> Extract:
+    """Type the records of ticket files, and reject those whose file `is_damaged`. Both parts keep the `file_name`."""
+    faults = {is_damaged: "damaged_file", f"{_MALFORMED} IS NOT NULL": "wrong_field_count", **time_faults()}
+    judged = derive(records, reason=first_match(faults))
     record_text = F.coalesce(_MALFORMED, F.to_csv(F.struct(*TICKET_COLUMNS), DIALECT))
     return Extract(
         accepted=typed_tickets(judged.where("reason IS NULL"), "file_name"),
@@ -108,22 +153,22 @@ def split_records(records: DataFrame) -> Extract:
 
 
 def _ticket_records(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str) -> DataFrame:
-    # Headers are recognised by content, not position: files get concatenated and cut into parts.
+    # Headers are recognised by content, not position: files get concatenated. Unpacked parts have none.
     schema = StructType([*TICKET_CELLS, StructField(_MALFORMED, StringType())])
     options = DIALECT | {"lineSep": line_end, "maxColumns": _MAX_FIELDS, "columnNameOfCorruptRecord": _MALFORMED}
     records = reader.schema(schema).options(**options, multiLine=True, recursiveFileLookup=True).csv(folder)
     is_header = f"array({', '.join(TICKET_COLUMNS)}) <=> {array_of(TICKET_COLUMNS)} AND {_MALFORMED} IS NULL"
-    return derive(records, file_name=_file_name()).where(f"NOT ({is_header})")
+    named = derive(records, file_name=_file_name(), file_path="_metadata.file_path")
+    return named.where(f"NOT ({is_header} AND {_PARTS_FOLDER} = '')")
 
 
 def _file_name() -> str:
     """The name of a record's file, or of the file that its part belongs to."""
-    parts_folder = "regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$')"
     return f"""
-        CASE {parts_folder}
+        CASE {_PARTS_FOLDER}
             WHEN '' THEN {_unescaped("_metadata.file_name")}
             WHEN {literal(_EMPTY_NAME)} THEN ''
-            ELSE {_unescaped(_unescaped(parts_folder))}
+            ELSE {_unescaped(_unescaped(_PARTS_FOLDER))}
         END
     """
 

@@ -1,6 +1,7 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them.
 
-A folder without the suffix serves too, so that jobs can read the raw table of a warehouse.
+`data_dir` may also be a warehouse. Its `raw_tickets` are then the tickets of the loader that ran
+last, whether that replaced the raw table, merged changes or streamed files in.
 """
 
 from datetime import date
@@ -11,22 +12,41 @@ from pyspark.sql.types import StructType
 
 from deskmart.functions.times import hours_between
 from deskmart.operators.combine import derive
-from deskmart.sources.folders import Folder
-from deskmart.sources.schemas import INPUT_TABLES, TIME_COLUMNS
+from deskmart.sources.schemas import INPUT_TABLES, TICKET_COLUMNS, TIME_COLUMNS
+from deskmart.sources.versioned import VersionedTable
+from deskmart.sources.warehouse import Warehouse
+
+RAW_TABLE = "raw_tickets"
+
+# The column by which a warehouse's raw table is cut into folders: the month of creation, such as 202401.
+FILED_MONTH = "filed_month"
+
+_TICKETS_NOTE = "tickets"
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the input table `name` lies."""
-    folder = Folder(spark, data_dir)
+    """Where the files of the input table `name` lie."""
+    tables = Warehouse(spark, data_dir)
     for entry in (f"{name}.parquet", name):
-        if folder.holds(entry):
-            return f"{data_dir.rstrip('/')}/{entry}"
+        if tables.folder.holds(entry):
+            return tables.path(tables.files_of(name) if entry == name and tables.has(name) else entry)
     raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(spark, data_dir, name))
+    return _as_stored(spark, data_dir, name).selectExpr(*INPUT_TABLES[name].names)
+
+
+def offer_as_raw_tickets(warehouse: Warehouse, table: str) -> None:
+    """Make `table` the one that jobs read when the warehouse is their `data_dir`."""
+    warehouse.notes.save(_TICKETS_NOTE, table)
+
+
+def files_fingerprint(spark: SparkSession, location: str) -> str:
+    """Changes whenever a file at `location` comes, goes, or gets another size or time. No file is opened."""
+    files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -55,12 +75,31 @@ def with_resolution_hours(tickets: DataFrame) -> DataFrame:
     return derive(tickets, resolution_time_hours=hours_between(*TIME_COLUMNS))
 
 
-def read_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full ticket extract in the shape of the raw table."""
-    return with_resolution_hours(read_input(spark, data_dir, "raw_tickets"))
+def read_raw_tickets(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The full ticket extract in the shape of the raw table.
+
+    A caller that needs only the tickets created from `start` to `end` is spared the other months,
+    if the table is filed by month.
+    """
+    tickets = _as_stored(spark, data_dir, RAW_TABLE)
+    if FILED_MONTH in tickets.columns:
+        tickets = tickets.where(f"{FILED_MONTH} >= {start:%Y%m}") if start else tickets
+        tickets = tickets.where(f"{FILED_MONTH} <= {end:%Y%m}") if end else tickets
+    return with_resolution_hours(tickets.selectExpr(*TICKET_COLUMNS))
 
 
 def read_changes(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The daily extracts, all or from that of `since` on: one row per delivered version of a ticket."""
     changes = read_input(spark, data_dir, "ticket_changes")
     return changes.where(changes["extract_date"] >= since) if since else changes
+
+
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    tables = Warehouse(spark, data_dir)
+    offered = name == RAW_TABLE and not tables.folder.holds(f"{name}.parquet") and tables.notes.load(_TICKETS_NOTE)
+    if not offered:
+        return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(spark, data_dir, name))
+    versioned = VersionedTable.find(tables, offered)
+    return versioned.read().where("NOT is_deleted") if versioned else tables.read(offered)

@@ -52,7 +52,7 @@ class MonthlyTable:
         """Make `rows` the table's whole content."""
         self._switch_to(None)
         self._warehouse.replace(self._stored_name, derive(rows, copy="0", month=self._month), FILING)
-        folders = self._warehouse.folder.entries(f"{self._stored_name}/copy=0")
+        folders = self._warehouse.folder.entries(f"{self._warehouse.files_of(self._stored_name)}/copy=0")
         self._switch_to({int(folder.removeprefix("month=")): 0 for folder in folders})
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
@@ -61,7 +61,7 @@ class MonthlyTable:
         Both frames are read more than once and should be materialized.
         """
         copies = current_copies(self._warehouse, self._name)
-        if not copies:
+        if copies is None:
             self.replace(rows)
             return
         new = derive(rows, month=self._month)
@@ -73,7 +73,7 @@ class MonthlyTable:
         kept = look_up(self._rows_in(copies, keeps_rows).drop("copy"), keys, keys.columns, "left_anti")
         content = derive(kept.unionByName(new), copy=f"int({_has_copy(spares, 1)})")
         writer = content.write.option("partitionOverwriteMode", "dynamic").partitionBy(*FILING)
-        writer.parquet(self._warehouse.path(self._stored_name), "overwrite")
+        writer.parquet(self._warehouse.path(self._warehouse.files_of(self._stored_name)), "overwrite")
         self._switch_to({month: copy for month, copy in copies.items() if month not in keeps_rows} | spares)
 
     def _rows_in(self, copies: Mapping[int, int], months: Collection[int]) -> DataFrame:

@@ -1,8 +1,9 @@
 """The warehouse: named Parquet tables in one folder, written so that any run can be repeated.
 
-A table's folder holds plain Parquet files and, once they are all there, a note with the schema.
-A folder without it counts as absent, so a half-written table is never read. One writer per table
-at a time is assumed.
+A table has two sides, the subfolders `a` and `b` of plain Parquet files, and a note with its schema
+and its current side. New content is written to the other side, and the note is changed only when
+all of it is there. So the last good rows stay readable during a rebuild and after a failed one.
+One writer per table at a time is assumed.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ LOAD_ID = "load_id"
 
 
 class IncompleteTable(LookupError):
-    """The table was never written, or its last write did not finish."""
+    """The table was never written, or its first write did not finish."""
 
 
 class Warehouse:
@@ -31,7 +32,7 @@ class Warehouse:
         self.notes = Notes(self.folder)
 
     def path(self, name: str) -> str:
-        """The folder of a table, or of any other output."""
+        """The full path of a file or folder in the warehouse."""
         return f"{self.location}/{name}"
 
     def claim(self, name: str) -> str:
@@ -54,7 +55,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table's rows, with columns in their written order."""
         schema = self.schema(name)
-        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(self.files_of(name))).selectExpr(*schema.names)
+
+    def files_of(self, name: str) -> str:
+        """The subfolder that holds the table's current files."""
+        return f"{name}/{self._description(name)['side']}"
 
     def schema(self, name: str) -> StructType:
         """The table's columns and their types."""
@@ -72,37 +77,38 @@ class Warehouse:
         if self.folder.entries(name):
             self.replace(name, empty_frame(self.spark, schema), partition_by)
         else:
-            self._describe(name, schema, partition_by)
+            self.folder.write(f"{name}/a/_declared", b"")
+            self._describe(name, "a", schema, partition_by)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored.
 
         Nothing is shuffled. A task writes one file per partition that it meets, so these must be few.
         """
-        path = self.claim(name)
-        if self.has(name):
-            self.notes.save(_note(name), None)
-        rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, "overwrite")
-        self._describe(name, rows.schema, partition_by)
+        spare = "b" if self.has(name) and self._description(name)["side"] == "a" else "a"
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        writer.parquet(f"{self.claim(name)}/{spare}", "overwrite")
+        self._describe(name, spare, rows.schema, partition_by)
         return self.read(name)
 
     def replace_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the rows of an existing table, which keeps its columns, types and partitioning."""
         return self.replace(name, rows.to(self.schema(name)), self.partitioning(name))
 
-    def create_log_if_absent(self, name: str, schema: StructType) -> None:
-        """Declare a table that grows by `append`, unless there is one already."""
-        self.create_if_absent(name, StructType([*schema, StructField(LOAD_ID, LongType())]), [LOAD_ID])
+    def create_log_if_absent(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Declare a table that grows by `append`, unless there is one already. `partition_by` cuts up each load."""
+        self.create_if_absent(name, StructType([*schema, StructField(LOAD_ID, LongType())]), [LOAD_ID, *partition_by])
 
     def append(self, name: str, rows: DataFrame, load_id: int) -> DataFrame:
         """Add one load's rows and return them as stored. Repeating a load replaces what it wrote before."""
         self.create_log_if_absent(name, rows.schema)
-        load = f"{self.path(name)}/{LOAD_ID}={load_id}"
-        rows.write.parquet(load, "overwrite")
+        load = self.path(f"{self.files_of(name)}/{LOAD_ID}={load_id}")
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*self.partitioning(name)[1:])
+        writer.parquet(load, "overwrite")
         return self.spark.read.schema(rows.schema).parquet(load)
 
-    def _describe(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        self.notes.save(_note(name), {"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+    def _describe(self, name: str, side: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        self.notes.save(_note(name), {"side": side, "schema": schema.jsonValue(), "partition_by": list(partition_by)})
 
     def _description(self, name: str) -> dict:
         description = self.notes.load(_note(name))

@@ -1,7 +1,8 @@
 """Alerts that a late row can raise, correct or disprove.
 
 They rest on more evidence than running sums can hold. Each batch appends its evidence to a narrow
-log; the alerts that it touches are then judged anew from the log and replaced in the alert table.
+log that is filed by time. The alerts that it touches are then judged anew, from just the part of
+the log that concerns them, and replaced in the alert table.
 """
 
 from datetime import datetime
@@ -12,16 +13,18 @@ from pyspark.sql.types import StructType
 
 from deskmart.changes.timeline import IS_NUMBERED, IS_WAITING, NUMBER, VERSION, along_timelines, with_adjacent_changes
 from deskmart.defaults import CHANGES_UNTIL
-from deskmart.functions.expressions import literal, one_of, struct_of
+from deskmart.functions.expressions import array_of, literal, one_of, struct_of
 from deskmart.functions.rules import due_time
+from deskmart.functions.times import month_number
 from deskmart.marts.staging import IS_STAGEABLE
 from deskmart.operators.combine import aggregate, derive
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 from deskmart.sources.inputs import stream_input
 from deskmart.sources.monthly import MonthlyTable
+from deskmart.sources.versioned import VersionedTable
 from deskmart.sources.warehouse import Warehouse
-from deskmart.streaming.runner import drain
+from deskmart.streaming.runner import drain, with_state_on_disk
 from deskmart.vocabulary import URGENT_CODES
 
 SURGE_TABLE = "surge_alerts"
@@ -37,9 +40,10 @@ _DEADLINE_LOG = "sla_deadlines"
 _DEADLINE_FIELDS = ("inc_priority", "inc_assignment_group", "due_at")
 _BREACH_COLUMNS = (
     "inc_number string, change_id bigint, inc_priority string, inc_assignment_group string,"
-    " due_at timestamp_ntz, breached_at timestamp_ntz"
+    " due_at timestamp_ntz, breached_at timestamp_ntz, judgement bigint, is_deleted boolean"
 )
 _CLOCK_NOTE = f"{BREACH_TABLE}.clock"
+_JUDGEMENTS_NOTE = f"{BREACH_TABLE}.judgements"
 
 
 def stream_urgent_surge(
@@ -54,6 +58,7 @@ def stream_urgent_surge(
         NUMBER,
         "inc_sys_created_on AS created_at",
         "unix_date(date(inc_sys_created_on)) AS day_number",
+        f"{month_number('inc_sys_created_on')} AS month",
     )
 
     def store(batch: DataFrame, number: int) -> None:
@@ -62,11 +67,14 @@ def stream_urgent_surge(
         # A window may reach across midnight, so it can start a day before a sighting in it.
         start_days = {day - back for day in new_days for back in (0, 1)}
         nearby_days = {day + ahead for day in start_days for ahead in (0, 1)}
-        surges = _surges(warehouse.read(_SIGHTING_LOG).where(one_of("day_number", nearby_days)))
+        months = f"transform({array_of(nearby_days)}, day -> {month_number('date_from_unix_date(day)')})"
+        nearby = warehouse.read(_SIGHTING_LOG).where(f"array_contains({months}, month)")
+        surges = _surges(nearby.where(one_of("day_number", nearby_days)))
         surges = materialize(surges.where(one_of("unix_date(date(window_start))", start_days)))
         # Counts only grow, so all stored alerts of these windows are among the new ones.
         alerts.upsert(surges, surges.select("window_start").distinct())
 
+    warehouse.create_log_if_absent(_SIGHTING_LOG, sightings.schema, ["month"])
     alerts.create_if_absent(StructType.fromDDL(_SURGE_COLUMNS))
     drain(sightings, warehouse, SURGE_TABLE, store)
     return alerts.read()
@@ -82,35 +90,44 @@ def stream_sla_breach_alerts(
     """Keep one alert for each ticket that was open past its SLA deadline at some time before `until`.
 
     `until` is the job's clock. A run with a later one raises the alerts that fell due in between,
-    whether or not those tickets have changed.
+    whether or not those tickets have changed. The stream's state knows the extracts in which each
+    ticket occurs, so a batch reads only those dates of the log.
     """
     warehouse = Warehouse(spark, output_dir)
-    alerts = MonthlyTable(warehouse, BREACH_TABLE, filed_by="breached_at")
-    changes = stream_input(spark, data_dir, "ticket_changes", files_per_batch).where(IS_NUMBERED)
+    alerts = VersionedTable(warehouse, BREACH_TABLE, NUMBER, ["judgement"], filed_by="breached_at")
+    changes = stream_input(with_state_on_disk(spark), data_dir, "ticket_changes", files_per_batch).where(IS_NUMBERED)
     deadlines = derive(changes, due_at=f"if({IS_WAITING}, {due_time('inc_priority', 'inc_sys_created_on')}, NULL)")
-    deadlines = deadlines.select(NUMBER, *VERSION, *_DEADLINE_FIELDS)
+    deadlines = deadlines.select(NUMBER, *VERSION, *_DEADLINE_FIELDS, "extract_date")
+    whereabouts = aggregate(deadlines, [NUMBER], extracts="collect_set(extract_date)")
 
-    def judge_tickets_of(logged: DataFrame) -> None:
-        tickets = materialize(logged.select(NUMBER).distinct())
-        evidence = look_up(warehouse.read(_DEADLINE_LOG), tickets, [NUMBER], "left_semi")
-        alerts.upsert(materialize(_first_breaches(materialize(evidence), until)), tickets)
+    def judge(tickets: DataFrame, log: DataFrame) -> None:
+        breaches = _first_breaches(materialize(look_up(log, tickets, [NUMBER], "left_semi")), until)
+        serial = (warehouse.notes.load(_JUDGEMENTS_NOTE) or 0) + 1
+        warehouse.notes.save(_JUDGEMENTS_NOTE, serial)
+        verdicts = tickets.join(breaches, NUMBER, "left")
+        alerts.append(derive(verdicts, judgement=f"{serial}L", is_deleted="breached_at IS NULL"))
 
     def store(batch: DataFrame, number: int) -> None:
-        judge_tickets_of(warehouse.append(_DEADLINE_LOG, batch, number))
+        batch = materialize(batch)
+        warehouse.append(_DEADLINE_LOG, batch.where("extracts IS NULL").drop("extracts"), number)
+        touched = batch.where("extracts IS NOT NULL")
+        dates = [date for (date,) in touched.selectExpr("explode(extracts)").distinct().collect()]
+        judge(touched.select(NUMBER), warehouse.read(_DEADLINE_LOG).where(one_of("extract_date", dates)))
 
-    warehouse.create_log_if_absent(_DEADLINE_LOG, deadlines.schema)
+    warehouse.create_log_if_absent(_DEADLINE_LOG, deadlines.schema, ["extract_date"])
     alerts.create_if_absent(StructType.fromDDL(_BREACH_COLUMNS))
 
     # The note lists every clock by which stored alerts may have been judged, stopped runs included.
     clocks = sorted({*(warehouse.notes.load(_CLOCK_NOTE) or ()), until.isoformat()})
     warehouse.notes.save(_CLOCK_NOTE, clocks)
-    drain(deadlines, warehouse, BREACH_TABLE, store)
+    drain(deadlines.unionByName(whereabouts, allowMissingColumns=True), warehouse, BREACH_TABLE, store, "update")
     if len(clocks) > 1:
         earliest, latest = (literal(datetime.fromisoformat(clock)) for clock in (clocks[0], clocks[-1]))
         fell_due = f"due_at IS NOT NULL AND greatest(due_at, updated_at) BETWEEN {earliest} AND {latest}"
-        judge_tickets_of(warehouse.read(_DEADLINE_LOG).where(fell_due))
+        log = warehouse.read(_DEADLINE_LOG)
+        judge(materialize(log.where(fell_due).select(NUMBER).distinct()), log)
         warehouse.notes.save(_CLOCK_NOTE, [until.isoformat()])
-    return alerts.read()
+    return alerts.read().where("NOT is_deleted").drop("judgement", "is_deleted")
 
 
 def _surges(sightings: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Loading CSV extracts as they arrive, each file exactly once."""
+"""Loading CSV extracts as they arrive, each record exactly once."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.operators.combine import aggregate
+from deskmart.operators.combine import aggregate, derive
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize, run_together
-from deskmart.sources.csv_files import csv_folder, split_records, stream_ticket_files, unpack_records
-from deskmart.sources.inputs import read_input
+from deskmart.sources.cells import Extract
+from deskmart.sources.csv_files import csv_folder, damaged_files, split_records, stream_ticket_files, unpack_records
+from deskmart.sources.inputs import offer_as_raw_tickets, read_input
 from deskmart.sources.warehouse import LOAD_ID, Warehouse
 from deskmart.streaming.runner import drain
 
@@ -16,22 +18,23 @@ STREAMED_TABLE = "streamed_raw_tickets"
 REJECTED_TABLE = "streamed_rejected_records"
 
 _LANDING = "landing"
-_LANDED_TABLE = "landed_files"
-_DELIVERIES_NOTE = "landed_files.deliveries"
+_LANDED_TABLE = "landed_records"
+_DELIVERIES_NOTE = "landed_records.deliveries"
 
 
 def ingest_folder(folder: str, warehouse: Warehouse, line_end: str = "\n", files_per_batch: int | None = None) -> None:
-    """Append the records of all new files in `folder` to the raw table, or to the rejected records."""
-    records = stream_ticket_files(warehouse.spark, folder, line_end, files_per_batch)
-    tables = STREAMED_TABLE, REJECTED_TABLE
-    for table, rows in zip(tables, split_records(records)):
-        warehouse.create_log_if_absent(table, rows.schema)
+    """Append the records of all new files in `folder` to the raw table, or to the rejected records.
 
-    def store(batch: DataFrame, number: int) -> None:
-        parts = zip(tables, split_records(batch))
-        run_together(warehouse.spark, (partial(warehouse.append, table, rows, number) for table, rows in parts))
+    A file with broken quoting or another line end is rejected as a whole, so that a mended copy can
+    be delivered under a new name without doubling a row.
+    """
 
-    drain(records, warehouse, STREAMED_TABLE, store)
+    def split_checked(batch: DataFrame) -> Extract:
+        files = [path for (path,) in batch.select("file_path").distinct().collect()]
+        damaged = materialize(derive(damaged_files(warehouse.spark, folder, line_end, files), damaged="true"))
+        return split_records(look_up(batch, damaged, ["file_path"], "left"), is_damaged="damaged")
+
+    _ingest(stream_ticket_files(warehouse.spark, folder, line_end, files_per_batch), warehouse, split_checked)
 
 
 def ingest_report(warehouse: Warehouse) -> DataFrame:
@@ -53,17 +56,36 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Unpack newly archived CSV extracts into the landing folder, stream them in, and report per file."""
     warehouse = Warehouse(spark, output_dir)
-    _land_new_files(read_input(spark, data_dir, "csv_records"), warehouse)
-    ingest_folder(csv_folder(warehouse, _LANDING), warehouse, files_per_batch=files_per_batch)
+    _land_new_records(read_input(spark, data_dir, "csv_records"), warehouse)
+    records = stream_ticket_files(spark, csv_folder(warehouse, _LANDING), files_per_batch=files_per_batch)
+    _ingest(records, warehouse, split_records)
     return ingest_report(warehouse)
 
 
-def _land_new_files(records: DataFrame, warehouse: Warehouse) -> None:
-    """Unpack the files that no finished delivery holds. A delivery that broke off is written anew."""
+def _ingest(records: DataFrame, warehouse: Warehouse, split: Callable[[DataFrame], Extract]) -> None:
+    tables = STREAMED_TABLE, REJECTED_TABLE
+    for table, rows in zip(tables, split_records(records)):
+        warehouse.create_log_if_absent(table, rows.schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        parts = zip(tables, split(batch))
+        run_together(warehouse.spark, (partial(warehouse.append, table, rows, number) for table, rows in parts))
+
+    drain(records, warehouse, STREAMED_TABLE, store)
+    offer_as_raw_tickets(warehouse, STREAMED_TABLE)
+
+
+def _land_new_records(records: DataFrame, warehouse: Warehouse) -> None:
+    """Unpack the records that no finished delivery holds; a file may come in several.
+
+    A delivery that broke off is written anew. Landed ids are kept as bitmaps of 64 consecutive ones.
+    """
     delivery = warehouse.notes.load(_DELIVERIES_NOTE) or 0
+    block = ["file_name", "id_block"]
+    records = derive(records, id_block="shiftright(record_id, 6)", own_bit="shiftleft(1L, int(record_id & 63))")
     if delivery:
-        landed = materialize(warehouse.read(_LANDED_TABLE).where(f"{LOAD_ID} < {delivery}"))
-        records = look_up(records, landed, ["file_name"], "left_anti")
+        landed = aggregate(warehouse.read(_LANDED_TABLE).where(f"{LOAD_ID} < {delivery}"), block, bits="bit_or(bits)")
+        records = look_up(records, materialize(landed), block, "left").where("coalesce(bits & own_bit, 0) = 0")
     unpack_records(records, warehouse, f"{_LANDING}/{delivery}")
-    warehouse.append(_LANDED_TABLE, records.select("file_name").distinct(), delivery)
+    warehouse.append(_LANDED_TABLE, aggregate(records, block, bits="bit_or(own_bit)"), delivery)
     warehouse.notes.save(_DELIVERIES_NOTE, delivery + 1)

@@ -1,27 +1,28 @@
 """Tables of how tickets stand now, fed by resent and out-of-order changes.
 
-The stored table remembers each ticket's version, deletions included. The streams therefore keep no
-state of their own that would grow with the tickets, and storing a batch twice does no harm.
+A batch costs what it brings, not what came before it, and storing one twice does no harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.changes.merge import TicketTable
-from deskmart.changes.timeline import IS_NUMBERED, NUMBER, VERSION
+from deskmart.changes.timeline import IS_NUMBERED, IS_WAITING, NUMBER, VERSION, latest_changes
 from deskmart.functions.expressions import ROWS, one_of
 from deskmart.functions.rules import is_open
 from deskmart.operators.combine import aggregate
+from deskmart.session import materialize
 from deskmart.sources.editions import Editions
 from deskmart.sources.inputs import read_input, stream_input
+from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.schemas import TICKET_COLUMNS
 from deskmart.sources.warehouse import Warehouse
-from deskmart.streaming.runner import drain
+from deskmart.streaming.runner import drain, with_state_on_disk
 from deskmart.vocabulary import URGENT_CODES
 
 CURRENT_TABLE = "current_tickets"
 BACKLOG_TABLE = "open_backlog"
 
-_TRACKED_TABLE = "backlog_tickets"
+_WAITING_TABLE = "open_tickets"
 _TRACKED_COLUMNS = (NUMBER, "inc_state", "inc_priority", "inc_assignment_group", "inc_sys_created_on")
 
 
@@ -42,30 +43,35 @@ def stream_open_backlog(
 ) -> DataFrame:
     """Keep a live count of each group's open tickets, starting from the full extract.
 
-    Of that extract only the open tickets are stored, so no batch has to read the closed history.
+    The stream's state holds each changed ticket's latest version, and passes on those that a batch
+    touched. Only the open tickets are stored and recounted, so no batch reads the closed history.
     """
     warehouse = Warehouse(spark, output_dir)
-    tickets = TicketTable(warehouse, _TRACKED_TABLE, _TRACKED_COLUMNS)
+    waiting = MonthlyTable(warehouse, _WAITING_TABLE, filed_by="inc_sys_created_on")
     counts = Editions(warehouse, BACKLOG_TABLE)
 
     def recount() -> None:
-        counts.publish({BACKLOG_TABLE: lambda: _backlog(tickets.rows())})
+        counts.publish({BACKLOG_TABLE: lambda: _backlog(waiting.read())})
 
     def store(batch: DataFrame, _: int) -> None:
-        tickets.merge(batch)
+        touched = materialize(batch)
+        waiting.upsert(touched.where(IS_WAITING).select(*_TRACKED_COLUMNS), touched.select(NUMBER))
         recount()
 
-    tickets.start_from(read_input(spark, data_dir, "raw_tickets").where(f"{IS_NUMBERED} AND {is_open('inc_state')}"))
-    changes = stream_input(spark, data_dir, "ticket_changes", files_per_batch)
-    drain(changes.select(*_TRACKED_COLUMNS, *VERSION, "is_deleted"), warehouse, BACKLOG_TABLE, store)
+    if not waiting.exists():
+        extract = read_input(spark, data_dir, "raw_tickets")
+        waiting.replace(extract.where(f"{IS_NUMBERED} AND {is_open('inc_state')}").select(*_TRACKED_COLUMNS))
+    changes = stream_input(with_state_on_disk(spark), data_dir, "ticket_changes", files_per_batch)
+    latest = latest_changes(changes.select(*_TRACKED_COLUMNS, *VERSION, "is_deleted"))
+    drain(latest, warehouse, BACKLOG_TABLE, store, "update")
     if not counts.on_show():
         recount()
     return counts.read(BACKLOG_TABLE)
 
 
-def _backlog(tickets: DataFrame) -> DataFrame:
+def _backlog(waiting: DataFrame) -> DataFrame:
     incidents = aggregate(
-        tickets.where(is_open("inc_state")),
+        waiting,
         [NUMBER, "inc_assignment_group AS assignment_group"],
         is_urgent=f"bool_or({one_of('inc_priority', URGENT_CODES)})",
         created_at="min(inc_sys_created_on)",

@@ -84,7 +84,9 @@ def stream_quality_monitor(
         if faulty:
             log.warning("%d extracts hold faulty changes, most recently that of %s", faulty, latest)
 
-    table.create_if_absent(_extract_checks(_seen_changes(empty_frame(spark, checked.schema))).schema)
+    nothing_seen = _seen_changes(empty_frame(spark, checked.schema))
+    warehouse.create_log_if_absent(_SEEN_LOG, nothing_seen.schema, ["extract_date"])
+    table.create_if_absent(_extract_checks(nothing_seen).schema)
     drain(checked, warehouse, EXTRACT_CHECKS_TABLE, store)
     return table.read()
 
