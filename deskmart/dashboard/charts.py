@@ -1,7 +1,10 @@
-"""One job per chart, answered straight from the ticket extract.
+"""One job per chart.
+
+Given a warehouse as `data_dir`, a chart reads the marts as they were last built, and of these only
+its months. Without marts it is answered straight from the tickets.
 
 Charts over single tickets take all three filters. Charts over daily figures take only the time
-range, and the group table takes none. `dashboard_refresh` serves all of them from stored marts.
+range, and the group table takes none. `dashboard_refresh` publishes all of them together.
 """
 
 from collections.abc import Sequence
@@ -12,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmart.dashboard import datasets
 from deskmart.dashboard.filters import TREND_DAYS, TimeRange, last_days, selected, within
 from deskmart.defaults import AS_OF
-from deskmart.marts.daily_kpis import daily_figures
-from deskmart.marts.group_performance import group_key_figures
-from deskmart.marts.incident_summary import read_summary
-from deskmart.marts.staging import read_staged
+from deskmart.marts.daily_kpis import DAILY_TABLE, daily_figures
+from deskmart.marts.group_performance import GROUP_TABLE, group_key_figures
+from deskmart.marts.incident_summary import SUMMARY_TABLE, summarize_incidents
+from deskmart.marts.models import read_mart
+from deskmart.marts.staging import read_staged, stage_tickets
+from deskmart.sources.inputs import read_raw_tickets
 
 RECENT = last_days(AS_OF)
 TREND = last_days(AS_OF, TREND_DAYS)
@@ -89,19 +94,28 @@ def open_ticket_aging(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, priorities: Choice = (), categories: Choice = ()
 ) -> DataFrame:
     """How old the open tickets are. No time range applies, or the oldest would drop from sight."""
-    return datasets.open_aging(selected(read_summary(spark, data_dir, as_of), priorities, categories))
+    tickets = read_mart(spark, data_dir, SUMMARY_TABLE, lambda: read_staged(spark, data_dir))
+    return datasets.open_aging(selected(summarize_incidents(tickets, as_of), priorities, categories))
 
 
 def chart_top_groups(spark: SparkSession, data_dir: str, size: int = datasets.TOP_GROUPS) -> DataFrame:
     """The busiest assignment groups, with their speed and SLA compliance."""
-    return datasets.top_groups(group_key_figures(read_staged(spark, data_dir)), size)
+    groups = read_mart(spark, data_dir, GROUP_TABLE, lambda: group_key_figures(read_staged(spark, data_dir)))
+    return datasets.top_groups(groups, size)
 
 
 def _days(spark: SparkSession, data_dir: str, time_range: TimeRange) -> DataFrame:
-    return daily_figures(within(read_staged(spark, data_dir), time_range), *datasets.CHARTED_DAILY_FIGURES)
+    def from_tickets() -> DataFrame:
+        tickets = _tickets(spark, data_dir, time_range)
+        return daily_figures(tickets, "created_year", "created_month", *datasets.CHARTED_DAILY_FIGURES)
+
+    return within(read_mart(spark, data_dir, DAILY_TABLE, from_tickets), time_range)
 
 
 def _tickets(
-    spark: SparkSession, data_dir: str, time_range: TimeRange, priorities: Choice, categories: Choice
+    spark: SparkSession, data_dir: str, time_range: TimeRange, priorities: Choice = (), categories: Choice = ()
 ) -> DataFrame:
-    return selected(within(read_summary(spark, data_dir), time_range), priorities, categories)
+    def from_raw() -> DataFrame:
+        return summarize_incidents(stage_tickets(read_raw_tickets(spark, data_dir, *time_range)), AS_OF)
+
+    return selected(within(read_mart(spark, data_dir, SUMMARY_TABLE, from_raw), time_range), priorities, categories)

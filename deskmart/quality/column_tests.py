@@ -37,7 +37,8 @@ def accepted_values(column: str, accepted: Sequence[str]) -> ColumnTest:
 
 def in_range(column: str, low: float, high: float | None = None) -> ColumnTest:
     """Fails for each row with a value below `low` or above `high`. Nulls pass."""
-    return ColumnTest(column, "range", lambda value: value < low if high is None else (value < low) | (value > high))
+    within = f"{column} >= {low}" if high is None else f"{column} BETWEEN {low} AND {high}"
+    return expression_is_true(column, within)._replace(name="range")
 
 
 def expression_is_true(column: str, expression: str, condition: str = "true") -> ColumnTest:

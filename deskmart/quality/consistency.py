@@ -9,7 +9,7 @@ from deskmart.functions.expressions import ROWS
 from deskmart.functions.ratios import total
 from deskmart.functions.rules import sla_status
 from deskmart.marts.measures import HAS_GROUP, large_enough
-from deskmart.marts.models import Models, build_models
+from deskmart.marts.models import Models, obtain_models
 from deskmart.marts.staging import IS_STAGEABLE, read_staged
 from deskmart.operators.combine import aggregate, derive, side_by_side
 from deskmart.sources.inputs import read_input, read_raw_tickets
@@ -39,11 +39,14 @@ def reconcile_counts(raw: DataFrame, models: Models) -> DataFrame:
 
 
 def incident_count_reconciliation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, rebuild: bool = True
 ) -> DataFrame:
-    """Build the models and show that no ticket is lost or doubled on the way through them."""
+    """Build the models and show that no ticket is lost or doubled on the way through them.
+
+    Without `rebuild`, the marts in `output_dir` are counted as they are, which finds a stale one.
+    """
     raw = read_raw_tickets(spark, data_dir)
-    return reconcile_counts(raw, build_models(raw, Warehouse(spark, output_dir), as_of))
+    return reconcile_counts(raw, obtain_models(raw, Warehouse(spark, output_dir), as_of, rebuild))
 
 
 def sla_logic_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmart import vocabulary
 from deskmart.defaults import AS_OF
-from deskmart.marts.models import Models, build_models
+from deskmart.marts.models import Models, obtain_models
 from deskmart.operators.combine import union_all
 from deskmart.quality.column_tests import ColumnTest, accepted_values, in_range, not_null, run_tests, unique
 from deskmart.sources.inputs import read_raw_tickets
@@ -76,7 +76,11 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_tests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, rebuild: bool = True
 ) -> DataFrame:
-    """Build the four models and count the failures of each of their tests on the stored rows."""
-    return run_model_tests(build_models(read_raw_tickets(spark, data_dir), Warehouse(spark, output_dir), as_of))
+    """Build the four models and count the failures of each of their tests on the stored rows.
+
+    Without `rebuild`, the marts in `output_dir` are tested as they are, which finds a damaged one.
+    """
+    raw = read_raw_tickets(spark, data_dir)
+    return run_model_tests(obtain_models(raw, Warehouse(spark, output_dir), as_of, rebuild))
