@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from deskmart.session import build_session
+from deskmart.session import build_session, session_with
 from deskmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import STRAINED, deliver, session_with
+from tests.support import STRAINED, deliver
 
 # The tests run many short queries, for which a JVM that starts fast beats one that peaks high.
 QUICK_START = (

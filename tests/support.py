@@ -4,7 +4,7 @@ import csv
 import io
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -40,13 +40,6 @@ def crash(*_: object) -> None:
     raise Crash
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 def ticket(number: str | None = "INC1", created: datetime | None = MONDAY, hours: float | None = 2, **fields) -> dict:
     """An ordinary closed ticket; `fields` replace columns, named without their prefix."""
     resolved = None if created is None or hours is None else created + timedelta(hours=hours)
@@ -122,6 +115,25 @@ def plan_of(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """How many rows each stage of an action read from files and checkpoints, by Spark's own task metrics."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
+def stored_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def clusters_of(links: Iterable[tuple]) -> list[list]:
     """The connected sets of nodes, all sorted, found by merging sets link by link."""
     cluster_of = {}

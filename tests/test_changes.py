@@ -1,4 +1,4 @@
-"""Merging daily extracts: in any order, any number of times, and after a stop."""
+"""Merging daily extracts: in any order, any number of times, and after a stop; and reports on their history."""
 
 import logging
 from collections import Counter
@@ -11,7 +11,12 @@ import pytest
 from deskmart.changes import incremental_kpis
 from deskmart.changes.handoffs import expected_handoffs
 from deskmart.changes.incremental_kpis import incremental_daily_kpis
-from deskmart.changes.merge import UNNUMBERED_TABLE, ticket_changes_merge
+from deskmart.changes.merge import UNNUMBERED_TABLE, TicketTable, ticket_changes_merge
+from deskmart.changes.restatements import daily_kpi_restatements
+from deskmart.changes.service_record import hold_adjusted_sla, reopen_rate_by_group
+from deskmart.defaults import AS_OF
+from deskmart.marts.daily_kpis import daily_kpis_mart
+from deskmart.sources.inputs import read_changes, read_raw_tickets
 from deskmart.sources.monthly import MonthlyTable
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -25,7 +30,9 @@ from tests.support import (
     deletion,
     deliver,
     records,
+    rows_scanned,
     specified,
+    stored_files,
     ticket,
 )
 
@@ -84,21 +91,101 @@ def test_only_touched_dates_are_recomputed_even_if_a_run_stops_after_the_merge(
     assert caplog.messages[-2:] == ["recomputing the KPIs of 2 dates", "recomputing the KPIs of 0 dates"]
 
 
-def test_expected_handoffs_solve_their_equations(any_spark, any_tables):
+def directly_solved_handoffs(data_dir):
     statement = """
         SELECT list(inc_assignment_group ORDER BY updated_at, change_id) AS holders
         FROM ticket_changes
         WHERE inc_number IS NOT NULL AND inc_assignment_group IS NOT NULL AND NOT is_deleted
         GROUP BY inc_number
     """
-    journeys = [[group for group, _ in groupby(row["holders"])] for row in ask(any_tables, statement)]
+    journeys = [[group for group, _ in groupby(row["holders"])] for row in ask(data_dir, statement)]
     stays = Counter(group for journey in journeys for group in journey)
     handoffs = Counter(route for journey in journeys for route in pairwise(journey))
     moves = numpy.array([[handoffs[giver, taker] for taker in stays] for giver in stays])
     values = numpy.linalg.solve(numpy.diag(list(stays.values())) - moves, moves.sum(axis=1))
 
-    expected = [
+    return [
         {"assignment_group": group, "stay_count": stays[group], "handoff_count": count, "expected_handoffs": value}
         for group, count, value in zip(stays, moves.sum(axis=1).tolist(), values.tolist())
     ]
-    assert_same_rows(records(expected_handoffs(any_spark, any_tables)), expected)
+
+
+def test_expected_handoffs_solve_their_equations(any_spark, any_tables):
+    assert_same_rows(records(expected_handoffs(any_spark, any_tables)), directly_solved_handoffs(any_tables))
+
+
+def test_expected_handoffs_of_thousands_of_groups_with_tight_loops_among_small_ones(spark, tmp_path):
+    journeys = [["desk", *[f"left {n}", f"right {n}"] * (1, 20, 60)[n % 3], *["desk"] * (n % 2)] for n in range(1100)]
+    stays = [ticket(f"INC{n}", assignment_group=group) for n, journey in enumerate(journeys) for group in journey]
+    data_dir = deliver(tmp_path, ticket_changes=[change(n, FEBRUARY, stay) for n, stay in enumerate(stays)])
+    assert_same_rows(records(expected_handoffs(spark, data_dir)), directly_solved_handoffs(data_dir))
+
+
+def test_a_load_of_one_ticket_neither_rewrites_nor_reads_the_stored_ones(spark, tmp_path, warehouse):
+    extract, edit = [ticket(f"INC{n}") for n in range(500)], change(1, FEBRUARY, ticket("INC7", state="New"))
+    data_dir, table = deliver(tmp_path, raw_tickets=extract, ticket_changes=[edit]), TicketTable(warehouse, "tickets")
+    table.start_from(read_raw_tickets(spark, data_dir))
+    before = stored_files(warehouse.location)
+
+    assert sum(rows_scanned(spark, lambda: table.merge(read_changes(spark, data_dir)))) == 1
+    [added] = stored_files(warehouse.location) ^ before
+    assert spark.read.parquet(str(added)).count() == table.rows().where("inc_state = 'New'").count() == 1
+
+
+def test_the_mart_of_the_merged_tickets_equals_the_incremental_kpis(spark, awkward_dir, warehouse):
+    ticket_changes_merge(spark, awkward_dir, warehouse.location)
+    incremental = incremental_daily_kpis(spark, awkward_dir, warehouse.location, loads=2)
+    mart = daily_kpis_mart(spark, warehouse.location, warehouse.location)
+    assert_same_rows(records(mart.select(*incremental.columns)), records(incremental))
+
+
+def after(hours):
+    return AS_OF + timedelta(hours=hours)
+
+
+def own(name, created=0, hours=None, **fields):
+    """A ticket with a group of its own, so that its figures stand alone."""
+    return ticket(name, after(created), hours, assignment_group=name, **fields)
+
+
+def test_a_hold_counts_from_the_extract_on_and_only_until_the_resolution(spark, tmp_path):
+    extract = [own("held before", -10, state="On Hold"), own("never changed", -10, 2)]
+    steps = [
+        (70, own("held before", -10, 80)),
+        (101, own("held afterwards", 0, 100, state="On Hold")),
+        (200, own("held afterwards", 0, 100)),
+        (90, own("held across", 0, state="On Hold")),
+        (150, own("held across", 0, 100)),
+    ]
+    changes = [change(n, after(hours), row) for n, (hours, row) in enumerate(steps)]
+    found = hold_adjusted_sla(spark, deliver(tmp_path, raw_tickets=extract, ticket_changes=changes))
+    assert by_key(found, "assignment_group", "hours_on_hold", "sla_compliance_pct", "adjusted_compliance_pct") == {
+        "held before": (70, 0, 100),
+        "held afterwards": (0, 0, 0),
+        "held across": (10, 0, 0),
+    }
+
+
+def test_a_correction_is_no_closure_and_a_first_change_can_reopen(spark, tmp_path):
+    extract = [own(name, -50, 2) for name in ("left alone", "left alone", "corrected", "reopened at once")]
+    steps = [
+        (1, own("corrected", -50, 2, category="Network")),
+        (12, own("corrected", -50, state="New")),
+        (2, own("reopened at once", -50, state="In Progress")),
+        (9, own("reopened at once", -50, 59)),
+    ]
+    changes = [change(n, after(hours), row) for n, (hours, row) in enumerate(steps)]
+    found = reopen_rate_by_group(spark, deliver(tmp_path, raw_tickets=extract, ticket_changes=changes))
+    assert by_key(found, "assignment_group", "closure_count", "reopened_count", "avg_hours_to_reopening") == {
+        "left alone": (1, 0, None),
+        "corrected": (1, 1, 60),
+        "reopened at once": (2, 1, 50),
+    }
+
+
+def test_a_day_is_restated_when_its_slow_ticket_closes(spark, tmp_path):
+    extract = [own("quick", -10, 2), own("slow", -10, state="New"), own("reworded", -40, 2)]
+    rows = [own("slow", -10, 99), own("reworded", -40, 2, close_notes="typo"), own("new", 5, 1)]
+    changes = [change(n, after(100), row) for n, row in enumerate(rows)]
+    [day] = daily_kpi_restatements(spark, deliver(tmp_path, raw_tickets=extract, ticket_changes=changes)).collect()
+    assert tuple(day) == (date(2024, 1, 31), 2, 1, 100, 2, 2, 50)

@@ -8,12 +8,13 @@ from deskmart.defaults import AS_OF
 from deskmart.ingest.raw_load import replace_raw_table
 from deskmart.marts.daily_kpis import DAILY_TABLE
 from deskmart.marts.group_performance import GROUP_TABLE
-from deskmart.marts.incident_summary import SUMMARY_TABLE
+from deskmart.marts.incident_summary import SUMMARY_TABLE, incident_summary_mart
+from deskmart.plans import daily_refresh
 from deskmart.plans.daily_refresh import TESTS_TABLE, daily_refresh_restart, daily_refresh_run, refresh_stages
 from deskmart.plans.stages import Stage, run_stages
 from deskmart.sources.inputs import read_raw_tickets
 from tests.awkward import awkward_tables
-from tests.support import Crash, assert_same_rows, deliver, records, sheet_row, specified, ticket
+from tests.support import Crash, assert_same_rows, crash, deliver, records, sheet_row, specified, ticket
 
 
 class Rehearsal:
@@ -65,6 +66,37 @@ def test_a_refresh_that_stops_after_every_stage_ends_with_the_right_marts(spark,
         assert_same_rows(records(warehouse.read(table)), specified(f"{table}_mart", data_dir))
 
 
+def test_a_finished_stage_whose_files_are_missing_runs_again(warehouse):
+    first, *others = Rehearsal().stages
+    stages = [first._replace(files=["never_written"]), *others]
+    run_stages(warehouse, "monday", stages, stop_after="b")
+    assert run_stages(warehouse, "monday", stages) == ["a", "b", "c"]
+
+
+def test_a_failed_run_starts_again_at_the_extract_if_the_export_has_changed(spark, tmp_path, warehouse, monkeypatch):
+    data_dir = deliver(tmp_path, sheet_rows=[sheet_row(1, ticket())])
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(daily_refresh, "check_load", crash)
+        daily_refresh_run(spark, data_dir, warehouse.location, retry_delay=0)
+    deliver(tmp_path, sheet_rows=[sheet_row(2, ticket())])
+    assert daily_refresh_run(spark, data_dir, warehouse.location).first().extracted_rows == 2
+
+
+def test_the_last_raw_table_and_mart_outlive_a_rebuild_from_a_corrupt_file(spark, tmp_path, warehouse):
+    data_dir = deliver(tmp_path, raw_tickets=[ticket()] * 3)
+    rebuilds = [
+        lambda: replace_raw_table(read_raw_tickets(spark, data_dir), warehouse),
+        lambda: incident_summary_mart(spark, data_dir, warehouse.location),
+    ]
+    for rebuild in rebuilds:
+        rebuild()
+    (tmp_path / "raw_tickets.parquet" / "corrupt.parquet").write_text("made up for the test: no Parquet at all")
+    for rebuild in rebuilds:
+        with pytest.raises(Exception, match="corrupt.parquet"):
+            rebuild()
+    assert read_raw_tickets(spark, warehouse.location).count() == warehouse.read(SUMMARY_TABLE).count() == 3
+
+
 def test_a_refresh_refuses_to_overwrite_its_own_input(spark, tmp_path, warehouse):
     raw = replace_raw_table(read_raw_tickets(spark, deliver(tmp_path, raw_tickets=[ticket()])), warehouse)
     with pytest.raises(ValueError, match="from itself"):

@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from deskmart.ingest.raw_load import REJECTED_RECORDS_TABLE, load_csv_folder, load_csv_to_raw_table
+from deskmart.ingest.raw_load import REJECTED_RECORDS_TABLE, DamagedFiles, load_csv_folder, load_csv_to_raw_table
 from deskmart.ingest.sheet_extract import REJECTED_ROWS_TABLE, STAGED_FILES, extract_sheet_to_csv
-from deskmart.sources.csv_files import csv_folder
+from deskmart.session import session_with
+from deskmart.sources.csv_files import csv_folder, damaged_files
+from deskmart.sources.inputs import read_raw_tickets
 from deskmart.sources.schemas import RAW_TABLE_SCHEMA, TICKET_COLUMNS
+from deskmart.streaming.csv_ingest import ingest_folder, ingest_report, stream_csv_ingest
 from tests.awkward import ODD_TEXTS
 from tests.support import archived, by_key, csv_line, deliver, sheet_row, ticket
 
@@ -75,3 +78,54 @@ def test_a_corrupted_record_is_rejected_without_harming_its_neighbours(spark, tm
     raw = load_csv_to_raw_table(spark, deliver(tmp_path, csv_records=archived("a.csv", lines)), warehouse.location)
     assert by_key(raw, "inc_number", "resolution_time_hours") == {"INC1": 2, "INC2": 2}
     assert warehouse.read(REJECTED_RECORDS_TABLE).count() == 1
+
+
+def write_export(folder: Path, name: str, lines: list[str], line_end: str = "\n") -> str:
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
+    return str(folder)
+
+
+GOOD_LINES = [csv_line(ticket(f"INC{place}")) for place in range(100)]
+
+# Exports that are deliberately corrupted for the tests, each with the line end that it is written with.
+DAMAGES = {
+    "unclosed quote": ([*GOOD_LINES[:50], 'a,"never closed', *GOOD_LINES[50:]], "\n"),
+    "unclosed last field": ([f'{GOOD_LINES[0]}"never closed', *GOOD_LINES], "\n"),
+    "two unclosed quotes": (['a,"one', *GOOD_LINES, 'b,"two'], "\n"),
+    "other line end": (GOOD_LINES, "\r\n"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGES)
+def test_a_damaged_export_fails_and_leaves_the_raw_table_intact(spark, tmp_path, warehouse, damage):
+    load_csv_folder(write_export(tmp_path / "export", "a.csv", GOOD_LINES), warehouse)
+    with pytest.raises(DamagedFiles, match="b.csv"):
+        load_csv_folder(write_export(tmp_path / "export", "b.csv", *DAMAGES[damage]), warehouse)
+    assert read_raw_tickets(spark, warehouse.location).count() == 100
+
+
+def test_quotes_are_followed_across_the_splits_of_a_file(spark, tmp_path):
+    lines = [csv_line(ticket(close_notes=f'"{place}\n' * 30)) for place in range(20)]
+    write_export(tmp_path, "sound.csv", lines, "\r\n")
+    write_export(tmp_path, "plain line feeds.csv", lines)
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "500"})
+    [(damaged,)] = damaged_files(small_splits, str(tmp_path), "\r\n").collect()
+    assert damaged.endswith("feeds.csv")
+
+
+def test_a_stream_rejects_a_damaged_file_whole_and_offers_the_rest_to_reports(spark, tmp_path, warehouse):
+    write_export(tmp_path / "export", "bad one.csv", *DAMAGES["unclosed quote"])
+    ingest_folder(write_export(tmp_path / "export", "good.csv", GOOD_LINES), warehouse)
+    assert by_key(ingest_report(warehouse), "file_name", "loaded_rows") == {"bad one.csv": 0, "good.csv": 100}
+    assert read_raw_tickets(spark, warehouse.location).count() == 100
+
+
+def test_loaded_rejected_and_skipped_records_add_up_for_a_file_in_two_deliveries(spark, tmp_path, warehouse):
+    header, quoted_header = ",".join(TICKET_COLUMNS), ",".join(f'"{name}"' for name in TICKET_COLUMNS)
+    lines = archived("a.csv", [header, GOOD_LINES[0], "", quoted_header, header, GOOD_LINES[0]])
+    for delivery in (lines[:3], lines[3:]):
+        report = stream_csv_ingest(spark, deliver(tmp_path, csv_records=delivery), warehouse.location)
+    assert by_key(report, "file_name", "loaded_rows", "rejected_rows") == {"a.csv": (2, 1)}
+    assert load_csv_to_raw_table(spark, str(tmp_path), warehouse.location).count() == 2
+    assert warehouse.read(REJECTED_RECORDS_TABLE).count() == 1

@@ -124,5 +124,5 @@ def test_groups_are_ranked_before_the_small_ones_are_left_out(spark, tmp_path):
 def test_a_rebuild_replaces_the_stored_mart(spark, tmp_path, warehouse):
     for day in (MONDAY, MONDAY + timedelta(days=1)):
         daily_kpis_mart(spark, deliver(tmp_path / f"{day:%d}", raw_tickets=[ticket(created=day)]), warehouse.location)
-    stored = spark.read.parquet(warehouse.path(DAILY_TABLE))
+    stored = spark.read.parquet(warehouse.path(warehouse.files_of(DAILY_TABLE)))
     assert by_key(stored, "created_date", "total_incidents") == {day.date(): 1}

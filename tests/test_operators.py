@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmart.functions.times import MINUTE
+from deskmart.operators import percentiles
 from deskmart.operators.combine import derive, greatest_row, join_on_keys
 from deskmart.operators.components import connected_components
 from deskmart.operators.histogram import equal_width_histogram
@@ -18,7 +19,8 @@ from deskmart.operators.ordering import SPAN, in_spans, with_neighbours, with_po
 from deskmart.operators.percentiles import exact_percentiles
 from deskmart.operators.sessions import with_session_opener
 from deskmart.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING, by_load, look_up
-from tests.support import MONDAY, assert_same_rows, by_key, clusters_of, frame, plan_of, records, session_with
+from deskmart.session import materialize, session_with
+from tests.support import MONDAY, assert_same_rows, by_key, clusters_of, frame, plan_of, records
 
 
 def skewed_keys(count: int) -> list[str | None]:
@@ -42,6 +44,19 @@ def test_percentiles_equal_those_of_the_sorted_values(any_spark):
     assert_same_rows(records(exact_percentiles(rows, ["key"], "took", fractions)), expected)
 
 
+def test_many_distinct_values_of_one_band_are_ranked_by_several_tasks(strained_spark, monkeypatch):
+    def spanned(*arguments):
+        ranked.append(in_spans(*arguments))
+        return ranked[-1]
+
+    ranked = []
+    monkeypatch.setattr(percentiles, "in_spans", spanned)
+    found = exact_percentiles(strained_spark.range(10**12, 10**12 + 8001), [], "id", {"median": 0.5, "p90": 0.9})
+    assert records(found) == [{"median": 10**12 + 4000, "p90": 10**12 + 7200}]
+    shares = by_key(ranked[0].groupBy(SPAN).count(), SPAN, "count").values()
+    assert sum(shares) == 8001 and max(shares) < 3000
+
+
 def test_neighbours_are_found_across_spans(strained_spark):
     keys = skewed_keys(300)
     rows = in_spans(frame(strained_spark, key=keys, step=range(len(keys))), ["key"], ["step"])
@@ -98,8 +113,7 @@ def test_components_of_a_long_chain_a_star_and_random_links(any_spark):
     assert sorted(map(sorted, members.values())) == clusters_of(edges)
 
 
-@pytest.mark.parametrize("block_size", [5, 64])
-def test_a_linear_system_within_one_block_and_across_several(spark, block_size):
+def test_a_linear_system_with_a_very_tight_loop(spark):
     chance, names = numpy.random.default_rng(5), [f"n{index:02}" for index in range(12)]
     weights, constants = chance.random((12, 12)) / 100 * (1 - numpy.identity(12)), chance.random(12)
     # Two unknowns that pass almost everything to each other would keep a plain iteration busy for ages.
@@ -107,7 +121,7 @@ def test_a_linear_system_within_one_block_and_across_several(spark, block_size):
     weights[0, 1] = weights[1, 0] = 0.999999
     rows, columns = numpy.nonzero(weights)
 
-    unknowns = frame(spark, name=names, constant=constants, traffic=range(12, 0, -1))
+    unknowns = frame(spark, name=names, constant=constants, visits=[10**6] * 2 + [1] * 10)
     terms = frame(
         spark,
         name=[*(names[row] for row in rows), names[3]],
@@ -115,14 +129,7 @@ def test_a_linear_system_within_one_block_and_across_several(spark, block_size):
         weight=[*weights[rows, columns], 0.5],
     )
     expected = dict(zip(names, numpy.linalg.solve(numpy.identity(12) - weights, constants)))
-    assert by_key(solve_fixed_point(unknowns, terms, block_size), "name", "value") == pytest.approx(expected, rel=1e-9)
-
-
-def test_a_system_that_does_not_settle_is_an_error_not_a_wrong_answer(spark):
-    unknowns = frame(spark, name=["a", "b"], constant=[1.0, 1.0], traffic=[2, 1])
-    terms = frame(spark, name=["a", "b"], other=["b", "a"], weight=[0.9, 0.5])
-    with pytest.raises(ArithmeticError):
-        solve_fixed_point(unknowns, terms, block_size=1, max_sweeps=1)
+    assert by_key(solve_fixed_point(unknowns, terms), "name", "value") == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -171,6 +178,13 @@ def test_a_look_up_without_broadcast_spreads_exact_copies_and_keeps_them_all(str
     assert by_key(joined.groupBy("key").count(), "key", "count") == expected
 
 
+def test_a_long_loop_of_joins_stays_quick_to_plan(spark):
+    rows = spark.range(3)
+    for _ in range(25):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows.count() == 3
+
+
 def test_null_keys_find_their_partner_and_differ_from_empty_text(spark):
     joined = join_on_keys(frame(spark, key=[None, ""], a=[1, 2]), frame(spark, key=["", None], b=[20, 10]), ["key"])
     assert by_key(joined, "a", "b") == {1: 10, 2: 20}

@@ -10,7 +10,7 @@ from deskmart.dashboard.filters import within
 from deskmart.jobs import all_jobs
 from deskmart.marts.incident_summary import incident_summary_mart
 from deskmart.sources.inputs import read_changes
-from tests.support import plan_of
+from tests.support import deliver, plan_of, rows_scanned, ticket
 
 JOBS = all_jobs()
 
@@ -47,6 +47,21 @@ def test_joins_are_on_equal_keys_and_nothing_leaves_the_jvm(strained_spark, samp
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(JOBS[job](strained_spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("incident_summary_mart", 1),
+        ("daily_kpis_mart", 2),
+        ("group_performance_mart", 2),
+        ("agent_workload", 2),
+        ("profile_summary_extract", 3),
+    ],
+)
+def test_how_often_a_build_reads_all_tickets(spark, tmp_path, job, scans):
+    data_dir = deliver(tmp_path, raw_tickets=[ticket()] * 1000)
+    assert sum(rows_scanned(spark, lambda: JOBS[job](spark, data_dir))) // 1000 == scans
+
+
 def test_the_history_of_ordinary_tickets_takes_one_shuffle(spark, sample_dir):
     assert shuffles(plan_of(ticket_history(read_changes(spark, sample_dir)))) == 1
 

@@ -12,6 +12,7 @@ from deskmart.quality.consistency import reconcile_counts
 from deskmart.quality.duplicates import deduplicate
 from deskmart.quality.profile import category_breakdown_extract, profile_summary_extract
 from deskmart.quality.quarantine import CLEAN_TABLE, failing_ticket_quarantine
+from deskmart.quality.spelling import unaccepted_value_repairs
 from deskmart.quality.suites import run_model_tests
 from deskmart.sources.csv_files import csv_folder
 from deskmart.sources.inputs import read_input, read_raw_tickets
@@ -75,3 +76,10 @@ def test_the_profile_file_has_its_fourteen_figures_in_order(spark, tmp_path, war
     values = [row["value"] for row in published(warehouse, "profile_summary")]
     assert values[:7] == ["2", "1", "2024-01-08", "2024-01-08", "1.50", "1.50", "100.00"]
     assert values[7:] == ["0.00", "0.00", "100.00", "0.00", "100.00", "Apps", ""]
+
+
+def test_a_misspelled_value_gets_its_repair_and_an_unknown_one_does_not(spark, tmp_path):
+    tickets = [ticket(state="closed "), ticket(state="closed ", priority="2-HIGH"), ticket(state="Resolved")]
+    repairs = unaccepted_value_repairs(spark, deliver(tmp_path, raw_tickets=tickets))
+    expected = {"closed ": (2, "Closed"), "2-HIGH": (1, "2 - High"), "Resolved": (1, None)}
+    assert by_key(repairs, "found", "row_count", "repair") == expected

@@ -1,15 +1,24 @@
 """Every job that SQL can state returns just what its statement does, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
 from deskmart.jobs import all_jobs
+from deskmart.session import session_with
 from deskmart.specifications import has_specification
-from tests.support import STRAINED, assert_same_rows, deliver, records, session_with, specified
+from tests.support import STRAINED, assert_same_rows, deliver, records, specified
 
 JOBS = all_jobs()
 SETTINGS = {"sample": {}, "awkward": STRAINED, "empty": {}}
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+class Outcome(NamedTuple):
+    rows: list[dict]
+    columns: str
 
 
 @pytest.fixture(scope="module")
@@ -22,21 +31,29 @@ def runs(request, spark, inputs):
     """The selected cases, started side by side, since one small job leaves most cores idle."""
 
     def run(job, tables):
-        return records(JOBS[job](session_with(spark, SETTINGS[tables]), inputs[tables]))
+        result = JOBS[job](session_with(spark, SETTINGS[tables]), inputs[tables])
+        return Outcome(records(result), ", ".join(map(" ".join, result.dtypes)))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((case["job"], case["tables"]) for case in selected)
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("job", [name for name in JOBS if has_specification(name)])
 def test_job_returns_what_its_statement_does(runs, inputs, job, tables):
-    assert_same_rows(runs[job, tables].result(), specified(job, inputs[tables]))
+    assert_same_rows(runs[job, tables].result().rows, specified(job, inputs[tables]))
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", [name for name in JOBS if not has_specification(name)])
 def test_job_without_a_statement_finds_nothing_in_empty_tables(runs, job, tables):
-    assert runs[job, tables].result() == []
+    assert runs[job, tables].result().rows == []
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("job", JOBS)
+def test_job_keeps_the_order_and_the_types_of_its_columns(runs, job, tables):
+    assert runs[job, tables].result().columns == COLUMNS[job]

@@ -13,7 +13,18 @@ from deskmart.streaming.csv_ingest import stream_csv_ingest
 from deskmart.streaming.current_state import stream_current_tickets, stream_open_backlog
 from deskmart.streaming.monitors import stream_daily_kpis, stream_quality_monitor
 from tests.awkward import awkward_tables
-from tests.support import Crash, assert_same_rows, by_key, change, deletion, deliver, records, specified, ticket
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    by_key,
+    change,
+    deletion,
+    deliver,
+    records,
+    rows_scanned,
+    specified,
+    ticket,
+)
 
 NOON = datetime(2024, 2, 5, 12)
 
@@ -42,17 +53,11 @@ def stop_after_storing_a_batch(patch):
     patch.setattr(DataStreamWriter, "foreachBatch", register_with_a_crash)
 
 
-def in_three_deliveries(rows):
-    if "file_name" not in rows[0]:
-        return [rows[start::3] for start in range(3)]
-    names = list(dict.fromkeys(row["file_name"] for row in rows))
-    return [[row for row in rows if row["file_name"] in names[start::3]] for start in range(3)]
-
-
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_shuffled_deliveries_and_a_stop_lose_and_double_nothing(spark, tmp_path, warehouse, monkeypatch, job):
     tables, streamed = awkward_tables(), STREAMED_TABLES[job]
-    first, second, third = in_three_deliveries(tables.pop(streamed))
+    rows = tables.pop(streamed)
+    first, second, third = (rows[start::3] for start in range(3))
     data_dir = deliver(tmp_path, **tables, **{streamed: first})
     assert_same_rows(records(job(spark, data_dir, warehouse.location)), specified(job.__name__, data_dir))
 
@@ -65,6 +70,21 @@ def test_shuffled_deliveries_and_a_stop_lose_and_double_nothing(spark, tmp_path,
     assert_same_rows(records(resumed), specified(job.__name__, data_dir))
 
 
+@pytest.mark.parametrize("job", [stream_open_backlog, stream_sla_breach_alerts, stream_quality_monitor])
+def test_a_batch_of_one_change_does_not_read_the_history(spark, tmp_path, warehouse, monkeypatch, job):
+    def register_measured(writer, handle, register=DataStreamWriter.foreachBatch):
+        return register(writer, lambda *batch: scans.extend(rows_scanned(spark, lambda: handle(*batch))))
+
+    data_dir = deliver(tmp_path, ticket_changes=[change(100 * n, NOON, ticket(f"INC{n}")) for n in range(500)])
+    job(spark, data_dir, warehouse.location)
+
+    scans = []
+    deliver(tmp_path, ticket_changes=[change(1, NOON + timedelta(days=9), ticket("new", state="New"))])
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_measured)
+    assert_same_rows(records(job(spark, data_dir, warehouse.location)), specified(job.__name__, data_dir))
+    assert 0 < sum(scans) < 100
+
+
 def test_an_alert_comes_with_the_clock_and_goes_when_a_late_change_disproves_it(spark, tmp_path, warehouse):
     def alerts(hours_later):
         until = NOON + timedelta(hours=hours_later)

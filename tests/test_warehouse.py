@@ -11,10 +11,12 @@ from pyspark.errors import PySparkException
 
 from deskmart.operators.combine import derive
 from deskmart.session import SHARED_FOLDER_SETTING, shared_folder
+from deskmart.sources import versioned
 from deskmart.sources.catalog import register_tables
 from deskmart.sources.editions import Editions
 from deskmart.sources.folders import Notes
 from deskmart.sources.monthly import MonthlyTable
+from deskmart.sources.versioned import VersionedTable
 from deskmart.sources.warehouse import IncompleteTable, Warehouse
 from tests.support import Crash, by_key, crash, frame
 
@@ -29,6 +31,12 @@ def things(warehouse):
     return by_key(derive(rows, month="month(day)"), "name", "month", "size")
 
 
+def versions(spark, **serials):
+    """One row per name; a negative serial is a deletion."""
+    rows = frame(spark, name=list(serials), signed=list(serials.values()))
+    return derive(rows, serial="nullif(abs(signed), 0)", day="date'2024-01-01'", is_deleted="signed < 0").drop("signed")
+
+
 def test_files_that_no_job_has_written_are_never_overwritten(spark, tmp_path):
     foreign = tmp_path / "numbers" / "precious.txt"
     foreign.parent.mkdir()
@@ -38,13 +46,18 @@ def test_files_that_no_job_has_written_are_never_overwritten(spark, tmp_path):
     assert foreign.read_text() == "keep"
 
 
-def test_a_half_written_table_counts_as_absent(spark, warehouse):
-    warehouse.replace("numbers", spark.range(3))
-    with pytest.raises(PySparkException):
-        warehouse.replace("numbers", derive(spark.range(9), id="if(id = 8, raise_error('lost'), id)"))
+def test_a_half_written_table_counts_as_absent_and_a_failed_rebuild_leaves_the_last_one(spark, warehouse):
+    def fail_to_write():
+        with pytest.raises(PySparkException):
+            warehouse.replace("numbers", derive(spark.range(9), id="if(id = 8, raise_error('lost'), id)"))
+
+    fail_to_write()
     with pytest.raises(IncompleteTable):
         warehouse.read("numbers")
-    assert warehouse.replace("numbers", spark.range(2)).count() == 2
+    for size in (2, 3, 4):
+        warehouse.replace("numbers", spark.range(size))
+        fail_to_write()
+        assert warehouse.read("numbers").count() == size
 
 
 def test_replacing_drops_partitions_that_are_gone_whatever_the_session_prefers(spark, tmp_path):
@@ -72,11 +85,11 @@ def test_repeating_a_load_doubles_nothing(spark, warehouse):
 def test_an_upsert_inserts_moves_and_deletes_and_leaves_other_months_alone(any_spark, tmp_path):
     warehouse = Warehouse(any_spark, str(tmp_path))
     upsert(warehouse, ["a"], name=["a", "b", "c", "d", None], month=[1, 2, 2, 3, 2], size=[0] * 5)
-    untouched = set(tmp_path.glob("things*/*/month=202403/*"))
+    untouched = set(tmp_path.glob("things*/*/*/month=202403/*"))
 
     upsert(warehouse, ["a", "b", "e"], name=["b", "e"], month=[4, 2], size=[1, 1])
     assert things(warehouse) == {"b": (4, 1), "c": (2, 0), "d": (3, 0), "e": (2, 1), None: (2, 0)}
-    assert untouched and set(tmp_path.glob("things*/*/month=202403/*")) == untouched
+    assert untouched and set(tmp_path.glob("things*/*/*/month=202403/*")) == untouched
 
     upsert(warehouse, ["b", "c"], name=["c"], month=[1], size=[2])
     assert things(warehouse) == {"c": (1, 2), "d": (3, 0), "e": (2, 1), None: (2, 0)}
@@ -93,6 +106,37 @@ def test_an_upsert_that_stops_before_its_last_step_has_changed_nothing(warehouse
     assert things(warehouse) == {"a": (2, 1), "b": (2, 0)}
 
 
+def test_the_latest_version_wins_before_during_and_after_a_compaction_and_in_sql(spark, warehouse, monkeypatch):
+    def current():
+        register_tables(warehouse, "history")
+        found = by_key(table.read().where("NOT is_deleted"), "name", "serial")
+        assert by_key(spark.table("history.things"), "name", "serial") == found
+        return found
+
+    table = VersionedTable(warehouse, "things", "name", ["serial"], "day")
+    table.start_from(versions(spark, a=0, b=0, c=0))
+    table.append(versions(spark, a=5, b=-5))
+    table.append(versions(spark, a=4, d=1))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(VersionedTable, "_set_pending_loads", crash)
+        table.compact()
+    assert current() == {"a": 5, "c": None, "d": 1}
+
+    table.compact()
+    table.append(versions(spark, a=3, b=4, d=2))
+    assert table.pending_loads() == 1 and current() == {"a": 5, "c": None, "d": 2}
+
+
+def test_only_a_log_that_has_grown_large_is_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(versioned, "_LOADS_PER_CHECK", 1)
+    table = VersionedTable(warehouse, "things", "name", ["serial"], "day")
+    table.start_from(versions(spark, **{f"n{number}": 0 for number in range(20)}))
+    table.append(versions(spark, n1=1))
+    assert table.pending_loads() == 1
+    table.append(versions(spark, n2=1))
+    assert table.pending_loads() == 0 and table.read().where("serial = 1").count() == 2
+
+
 def test_a_note_that_was_cut_short_gives_way_to_the_one_before(warehouse):
     for value in ("first", "second", "third"):
         warehouse.notes.save("progress", value)
