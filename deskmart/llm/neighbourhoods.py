@@ -36,7 +36,7 @@ _TEXT = [("doc_id", pa.int64()), ("node", pa.binary()), ("size", pa.int64())]
 # The holders of a shingle within a slice are a party. The first parties are the single texts.
 _ROSTER = pa.struct([("texts", pa.list_(pa.struct(_TEXT))), ("party_sizes", pa.binary()), ("members", pa.binary())])
 _POST = pa.schema(
-    [("bucket", pa.int64()), ("slice", pa.int64()), ("roster", _ROSTER), ("first_party", pa.int64())]
+    [("bucket", pa.int32()), ("slice", pa.int64()), ("roster", _ROSTER), ("first_party", pa.int64())]
     + [(name, pa.binary()) for name in ("keys", "first_holders", "holder_counts")]
 )
 _ANSWER = pa.schema(
@@ -53,8 +53,8 @@ def with_neighbourhoods(texts: DataFrame, width: int, percent: int) -> DataFrame
     # Sorted, so that a task that is run again cuts the same slices.
     ordered = texts.sortWithinPartitions("node", "doc_id")
     posts = ordered.mapInArrow(partial(_post, width=width, buckets=buckets), from_arrow_schema(_POST))
-    answers = posts.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_count, from_arrow_schema(_ANSWER))
-    by_slice = answers.groupBy("slice")
+    by_bucket = posts.repartitionById(buckets, "bucket").groupBy("bucket")
+    by_slice = by_bucket.applyInArrow(_count, from_arrow_schema(_ANSWER)).groupBy("slice")
     return by_slice.applyInArrow(lambda table: _place(table, percent), from_arrow_schema(_PLACED))
 
 
