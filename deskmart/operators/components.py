@@ -12,34 +12,39 @@ from deskmart.operators.combine import aggregate
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 
+_EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that `edges` (columns `a`, `b`) links to another one.
 
     Returns `node` and `component`, which is one of the component's nodes, already materialized.
     """
-    edges = _simplified(edges)
+    edges = materialize(_simplified(edges))
     contractions = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
+    while remaining := edges.count():
+        # The tasks shrink with the graph, or the many late passes would each pay for the partitions of the first.
+        tasks = max(remaining // _EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
+        edges = edges.coalesce(tasks)
+        leaders = _leaders(edges, len(contractions), tasks)
+        contractions.append((leaders, tasks))
         for end, other_end in (("a", "b"), ("b", "a")):
             edges = look_up(edges, leaders.toDF(end, "leader"), [end]).selectExpr(f"leader AS {end}", other_end)
-        edges = _simplified(edges)
+        edges = materialize(_simplified(edges).coalesce(tasks))
 
-    labels = contractions.pop() if contractions else edges
-    for leaders in reversed(contractions):
+    labels = contractions.pop()[0] if contractions else edges.limit(0)
+    for leaders, tasks in reversed(contractions):
         merged_later = look_up(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = materialize(merged_later.selectExpr("node", "coalesce(component, leader)"))
+        labels = materialize(merged_later.selectExpr("node", "coalesce(component, leader)").coalesce(tasks))
     return labels.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops, cut loose from its lineage."""
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    """Each edge once, without loops."""
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
     """For each node the luckier of two: its luckiest neighbour, and that one's luckiest neighbour.
 
     The second step collapses a whole star at once, which matters for very busy nodes.
@@ -50,6 +55,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     luckiest = f"min(struct({luck('neighbour')}, neighbour)).neighbour"
-    choices = materialize(aggregate(both_ways, ["node"], near=luckiest))
+    choices = materialize(aggregate(both_ways, ["node"], near=luckiest).coalesce(tasks))
     steps = look_up(choices, choices.toDF("near", "far"), ["near"])
-    return steps.selectExpr("node", f"if({luck('near')} <= {luck('far')}, near, far) AS leader")
+    leaders = steps.selectExpr("node", f"if({luck('near')} <= {luck('far')}, near, far) AS leader")
+    return materialize(leaders.coalesce(tasks))
