@@ -14,7 +14,8 @@ from deskmart.session import materialize
 _REMEMBERED_STEPS = 30
 
 # An equation holds if its residual is little more than the rounding of its value.
-_HOLDS = "abs(residual) <= 1e-13 * greatest(abs(value), 1)"
+_HOLDS = "abs(residual) <= 1e-12 * greatest(abs(value), 1)"
+_REACH = "sum(visits * image * residual)"
 
 
 def solve_fixed_point(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
@@ -34,12 +35,16 @@ def solve_fixed_point(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
     while True:
         state = materialize(_with_image_of_residual(state, terms))
         overlaps = (f"sum(visits * image * images[{step}])" for step in range(remembered))
-        unmet, *shares = state.selectExpr(f"count_if(NOT {_HOLDS})", *overlaps).first()
+        unmet, expected_reach, *shares = state.selectExpr(f"count_if(NOT {_HOLDS})", _REACH, *overlaps).first()
         if not unmet:
             return state.select("name", "value")
 
         state = derive(state, direction=_less("residual", "directions", shares), image=_less("image", "images", shares))
-        length, reach = state.selectExpr("sqrt(sum(visits * image * image))", "sum(visits * image * residual)").first()
+        length, reach = state.selectExpr("sqrt(sum(visits * image * image))", _REACH).first()
+        if remembered and abs(reach - expected_reach) > abs(expected_reach) / 2:
+            # The two differ only by rounding. Once that prevails, the remembered directions block all progress.
+            remembered = 0
+            continue
         stride = reach / length**2
         remembered = min(remembered + 1, _REMEMBERED_STEPS)
         state = derive(
