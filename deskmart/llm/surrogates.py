@@ -20,8 +20,22 @@ from deskmart.operators.combine import aggregate, union_all
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 
-# A character is replaced by one of its own class: digits, then the vowels and the consonants of
-# the Latin, Cyrillic and Greek alphabets, each with the pattern of the characters it stands in for.
+# Letters of further scripts, as ranges of code points. The two large scripts are thinned evenly.
+_SCRIPTS = {
+    "Arabic": range(0x0627, 0x063B),
+    "Armenian": range(0x0561, 0x0587),
+    "Devanagari": range(0x0915, 0x093A),
+    "Georgian": range(0x10D0, 0x10F1),
+    "Han": range(0x4E00, 0x9FA6, 100),
+    "Hangul": range(0xAC00, 0xD7A4, 56),
+    "Hebrew": range(0x05D0, 0x05EB),
+    "Hiragana": range(0x304B, 0x3094),
+    "Katakana": range(0x30AB, 0x30F4),
+    "Thai": range(0x0E01, 0x0E2F),
+}
+
+# A character is replaced by one of its own class: digits, the vowels and the consonants of the Latin,
+# Cyrillic and Greek alphabets, and those scripts, each with the pattern of the characters it stands in for.
 _CLASSES = (
     (r"\p{N}", string.digits),
     ("[A-Z]", string.ascii_uppercase),
@@ -32,6 +46,7 @@ _CLASSES = (
     ("[άέήίόύώ]", "άέήίόύώ"),
     ("[αεηιουω]", "αεηιου"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    *((rf"\p{{Is{script}}}", "".join(map(chr, points))) for script, points in _SCRIPTS.items()),
     (r"\p{L}", string.ascii_lowercase),
 )
 _HEX_DIGITS = "0123456789abcdef"
@@ -129,17 +144,17 @@ def _candidate(key: str, draw: int, extra: int) -> Column:
     """The surrogate that an entity proposes in this draw, `extra` characters longer than itself."""
     kind, entity = F.col("kind"), F.col("entity")
 
-    def random(place: Column | int, choices: int) -> Column:
+    def random(place: Column | int, choices: Column | int) -> Column:
         digest = F.sha2(F.concat_ws("|", F.lit(_keyed(key, f"draw {draw}")), F.lit(place), kind, entity), 256)
         return (F.conv(digest.substr(1, 12), 16, 10).cast("long") % choices).cast("int")
 
     def replacement(character: Column, place: Column) -> Column:
-        def pick(alphabet: str) -> Column:
-            return F.substring(F.lit(alphabet), random(place, len(alphabet)) + 1, 1)
+        def pick(alphabet: Column) -> Column:
+            return F.substring(alphabet, random(place, F.length(alphabet)) + 1, 1)
 
         is_hex = kind.isin("secret", "ipv6") & entity.rlike("^[0-9a-f:]+$") & (character != ":")
-        classes = (F.when(character.rlike(pattern), pick(alphabet)) for pattern, alphabet in _CLASSES)
-        return F.coalesce(F.when(is_hex, pick(_HEX_DIGITS)), *classes, character)
+        classes = (F.when(character.rlike(pattern), alphabet) for pattern, alphabet in _CLASSES)
+        return F.coalesce(let(F.coalesce(F.when(is_hex, _HEX_DIGITS), *classes), pick), character)
 
     filler = F.coalesce(F.regexp_substr(entity, F.lit(r"[\p{L}\p{N}]")), F.lit("0"))
     shape = F.concat(F.repeat(filler, extra), entity)
