@@ -95,6 +95,39 @@ This {work} is free software: you can redistribute it and/or modify it under the
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 """
 
+# The canonical digests of the long licences as their stewards publish them. `known_digests` computes
+# the same values from a folder of those texts, which is how to renew them if the canonical form changes.
+_FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "fd5d6d938001cfad28b118f35f01297f5dc6e06db4ccfa32c30ad0e99e1312af",
+    "Artistic-1.0-Perl": "b980176e8c208b53440558c35369cd64bd2f23e6dbbc5d83c710e66126ceae1f",
+    "CC0-1.0": "a6ac0cd8575baa18666d481b2e5fa74295bb3b6e18445180946d988b630029bb",
+    "GFDL-1.2-only": "14597581afa29cc3c02810a5f95300c0d62b3896f5fd12e3f0b1815185a24a8a",
+    "GFDL-1.3-only": "2d781243b51ad34fb9fa88ec7ce438d666c722fa4ac76e305fbdbe0e0e6cf552",
+    "GPL-1.0-only": "466385c6a8d65aac864a5d93d2d1893e3d85912830a66926c77ebaed39bc0cba",
+    "GPL-2.0-only": "5da18bdcf779a9dc2ac348b6981842d83ad41ad9af26f3aa43367ee26db769fd",
+    "GPL-3.0-only": "41f457aec3a7cf1031b9765033859d46aec76dce977cc376684b3f2e06333317",
+    "LGPL-2.0-only": "eab070980b65f390dcb4ef03f535ee796f772f53180289569efb9f435680860f",
+    "LGPL-2.1-only": "95dd2590d779913cc1a7cb45aafb0fa5f46e7a746753b2e1b27eae411f3343fd",
+    "LGPL-3.0-only": "9bb597367fc7ae66dcefbe5bf07c600e1e61573603b2e65e901357fe3998768d",
+    "MPL-1.1": "0270d6f1b1da6e68816e920fc764fb5b6a0ef94e3936966bc0b3bd12e0612397",
+    "MPL-2.0": "6fb1479cddb0114815d1588b193ddf38410f431cf26fda3d675fc6e5c040e2c9",
+}
+
+# The same for texts that stop after "END OF TERMS AND CONDITIONS", without the advice on applying them.
+_TERMS_DIGESTS = {
+    "Apache-2.0": "15dfe50f8f0725982ebd17ea68b5244a8e5ebe1b8d91a088cf0a98773d0720b2",
+    "GPL-1.0-only": "4283891da12a6011eb5383ffaff6b7766e67b0c9f38816d3dca446611a4c62c6",
+    "GPL-2.0-only": "9f2a595a326cc1f0561121822ce19324d437d3cbe3618308fbdeeeaee1d80984",
+    "GPL-3.0-only": "8e77f483aa6991f4a7f6b7b592aafa3976c9ad3b8db9c268fdf3c65be2f1e590",
+    "LGPL-2.0-only": "1cfaaae87c2c97d48bed8c115cb35922e7c6b2ebedf139169b56a66c0086c38d",
+    "LGPL-2.1-only": "af33aa23b9a75af262bf96c3f299af52681d0213a9573e966422284e25f56d15",
+}
+
+
+def license_digests() -> list[tuple[str, str]]:
+    """Each long licence with the digest of each form in which it is passed on."""
+    return [*_FULL_TEXT_DIGESTS.items(), *_TERMS_DIGESTS.items()]
+
 
 def license_names() -> Iterator[tuple[str, str]]:
     """Each licence with each way to name it, with and without an article and the word "License"."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.llm.corpus import let, whole_text
-from deskmart.llm.license_catalog import ALL_RIGHTS_RESERVED, OPENINGS, license_names, license_texts
+from deskmart.llm.license_catalog import ALL_RIGHTS_RESERVED, OPENINGS, license_digests, license_names, license_texts
 from deskmart.operators.combine import aggregate, union_all
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize
@@ -99,8 +99,8 @@ def known_digests(spark: SparkSession, folder: str | None = None) -> DataFrame:
         notices.select("license", _canonical(F.lower(F.concat_ws(" ", "opening", "text"))).alias("text")),
         table([(ALL_RIGHTS_RESERVED, _RESERVATION)]),
     ]
-    digests = union_all(canonical).where("text != ''").withColumn("digest", _digest(F.col("text")))
-    return materialize(aggregate(digests, ["digest"], license="min(license)"))
+    digests = union_all(canonical).where("text != ''").select("license", _digest(F.col("text")).alias("digest"))
+    return materialize(aggregate(digests.union(table(license_digests())), ["digest"], license="min(license)"))
 
 
 def _units(text: Column) -> Column:

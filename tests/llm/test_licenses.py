@@ -1,6 +1,7 @@
 """Licences are found however they are typeset, and only if every word is right. The holders are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +38,17 @@ FINDINGS = {
     "reserved": ("Hello.\nCopyright 2020 Nobody. All rights reserved.", ALL_RIGHTS_RESERVED, "line"),
 }
 
+# Where Debian and its relatives keep the texts of the long licences, and the identifier of each file.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+LONG_LICENSES = {
+    "Apache-2.0": "Apache-2.0",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 @pytest.fixture(scope="module")
 def known(spark):
@@ -55,6 +67,18 @@ def test_what_a_text_is_taken_for(scanned, case):
     assert scanned[case] == FINDINGS[case][1:]
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no copies of the long licences")
+def test_long_licences_are_known_in_full_and_without_their_appendix(spark, known):
+    expected = {}
+    for file, license_id in LONG_LICENSES.items():
+        text = (SYSTEM_TEXTS / file).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        retyped = textwrap.indent(f"{text}\nCopyright 2024 Nobody".upper().replace("LICENSE ", "LICENCE "), "// ")
+        expected |= dict.fromkeys([text, terms, retyped], license_id) | {text.replace(" any ", " no ", 1): None}
+    found = by_key(scan_licenses(corpus(spark, numbered(expected)), known).where("scope = 'text'"), "doc_id", "license")
+    assert [found.get(doc_id) for doc_id in range(len(expected))] == list(expected.values())
+
+
 def test_a_grant_goes_before_a_reservation_and_all_matches_are_listed(spark, known):
     text = "All rights reserved.\nReleased under the MIT licence\nLicense: ISC"
     found = scan_licenses(corpus(spark, numbered([text])), known).first()
