@@ -24,6 +24,9 @@ _DOCUMENT = "doc_id bigint, text string"
 _SIGHTING = "doc_id bigint, digest binary, file string, row bigint, batch bigint"
 _VERDICT = "doc_id bigint, digest binary, file string, row bigint, colliding_text string"
 
+# Up to this many files are named in the plan, so that the scan can skip all others.
+_NAMED_FILES = 50_000
+
 
 def sha256(text: Column) -> Column:
     """The SHA-256 of a text in UTF-8, as bytes."""
@@ -88,10 +91,12 @@ class StreamingDeduplicator:
         verdicts.write.parquet(f"{self._folder}/verdicts/batch={batch}", mode="overwrite")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised `text` at each locator. Only the files that hold one are read."""
-        files = [entry.file for entry in wanted.select("file").distinct().collect()]
+        """Add the normalised `text` at each locator."""
         documents = self._spark.read.schema(_DOCUMENT).parquet(self._corpus).select("text", *_locator())
-        return look_up(documents.where(F.col("file").isin(files)), wanted, _LOCATOR).withColumn("text", _normalised())
+        files = [entry.file for entry in wanted.select("file").distinct().take(_NAMED_FILES + 1)]
+        if len(files) <= _NAMED_FILES:
+            documents = documents.where(F.col("file").isin(files))
+        return look_up(documents, wanted, _LOCATOR).withColumn("text", _normalised())
 
     def _grouped(self) -> DataFrame:
         logs = [f"{self._folder}/verdicts"] if Folder(self._spark, self._folder).holds("verdicts") else []

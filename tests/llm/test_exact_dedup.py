@@ -34,6 +34,17 @@ def test_groups_of_odd_rows_and_of_one_text_that_most_rows_have(strained_spark,
     assert_same_rows(records(exact_copy_groups(strained_spark, data_dir)), specified("exact_copy_groups", data_dir))
 
 
+def test_copies_in_more_files_than_a_plan_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deskmart.llm.exact_dedup._NAMED_FILES", 1)
+    rows = numbered(SPACINGS * 2)
+    for start in range(4):
+        data_dir = deliver_documents(tmp_path, rows[start::4])
+    deduplicator = StreamingDeduplicator(spark, f"{tmp_path}/documents.parquet", f"{tmp_path}/work", colliding)
+    deduplicator.catch_up()
+    expected = without_digest(specified("exact_copy_groups", data_dir))
+    assert_same_rows(without_digest(records(deduplicator.groups())), expected)
+
+
 def colliding(text):
     return (F.length(text) % 2).cast("string").cast("binary")
 
