@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -75,20 +76,25 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterat
             "party_sizes": np.r_[np.ones(len(rows)), holder_counts[is_shared]].astype(np.uint16).tobytes(),
             "members": np.r_[: len(rows), holders[np.repeat(is_shared, holder_counts)]].astype(np.uint16).tobytes(),
         }
-        posts = [{"bucket": (task * 31 + ordinal) % buckets, "slice": name, "roster": roster}]
+        carrier = (task * 31 + ordinal) % buckets
+        yield pa.RecordBatch.from_pylist([{"bucket": carrier, "slice": name, "roster": roster}], _POST)
 
         # The high half of a hash picks the bucket and the low half is its key there. Shingles that
         # agree in both are counted as one, which can only enlarge a neighbourhood.
         bucket_of = (distinct >> 32) * np.uint64(buckets) >> 32
         parties_before = len(rows) + bounds_of(is_shared)
         cuts = equal_runs(bucket_of)
-        for start, end in zip(cuts, cuts[1:]):
-            post = {"bucket": int(bucket_of[start]), "slice": name, "first_party": parties_before[start]}
-            post["keys"] = distinct[start:end].astype(np.uint32).tobytes()
-            post["first_holders"] = first_holders[start:end].tobytes()
-            post["holder_counts"] = holder_counts[start:end].tobytes()
-            posts.append(post)
-        yield pa.RecordBatch.from_pylist(posts, _POST)
+        starts = cuts[:-1]
+        posts = {
+            "bucket": bucket_of[starts].astype(np.int32),
+            "slice": np.full(len(starts), name),
+            "roster": pa.nulls(len(starts), _ROSTER),
+            "first_party": parties_before[starts],
+            "keys": _cut(distinct.astype(np.uint32), cuts),
+            "first_holders": _cut(first_holders, cuts),
+            "holder_counts": _cut(holder_counts, cuts),
+        }
+        yield pa.RecordBatch.from_pydict(posts, _POST)
 
 
 def _count(bucket: pa.Table) -> pa.Table:
@@ -97,7 +103,8 @@ def _count(bucket: pa.Table) -> pa.Table:
     keys = _joined(posts["keys"], np.uint32)
     first_holders = _joined(posts["first_holders"], np.uint16)
     holder_counts = _joined(posts["holder_counts"], np.uint16)
-    bounds = bounds_of(np.array([post.as_buffer().size // keys.itemsize for post in posts["keys"]], np.int64))
+    bounds = bounds_of(pc.binary_length(posts["keys"]).to_numpy() // keys.itemsize)
+    post_of = owners(bounds)
     slices = posts["slice"].to_numpy()
 
     order = np.argsort(keys)
@@ -105,20 +112,24 @@ def _count(bucket: pa.Table) -> pa.Table:
     run_of = np.empty(len(keys), np.int64)
     run_of[order] = owners(runs)
     counts = np.add.reduceat(holder_counts[order], runs[:-1], dtype=np.int64).clip(max=2**32 - 1).astype(np.uint32)
-    leaders = np.minimum.reduceat((np.repeat(slices << 16, np.diff(bounds)) | first_holders)[order], runs[:-1])
-
-    answers = []
-    for name, first_party, start, end in zip(slices, posts["first_party"].to_numpy(), bounds, bounds[1:]):
-        is_party = holder_counts[start:end] > 1
-        parties = np.where(is_party, first_party + np.cumsum(is_party) - 1, first_holders[start:end])
-        shared = np.flatnonzero(counts[run_of[start:end]] > 1)
-        # In the order of the parties, answers repeat and therefore compress.
-        shared = shared[np.argsort(parties[shared])]
-        found = run_of[start + shared]
-        packed = {"parties": parties[shared].astype(np.uint32), "counts": counts[found], "leaders": leaders[found]}
-        answers.append({"slice": name} | {column: values.tobytes() for column, values in packed.items()})
-    tables = [pa.Table.from_pylist(answers, _ANSWER), rosters.select(["slice", "roster"])]
-    return pa.concat_tables(tables, promote_options="permissive").cast(_ANSWER)
+    leaders = np.minimum.reduceat((slices[post_of] << 16 | first_holders)[order], runs[:-1])
+
+    shared = np.flatnonzero(counts[run_of] > 1)
+    post_of, run_of, is_party = post_of[shared], run_of[shared], holder_counts > 1
+    parties_before = bounds_of(is_party)
+    offsets = posts["first_party"].to_numpy() - parties_before[bounds[:-1]]
+    parties = np.where(is_party[shared], offsets[post_of] + parties_before[shared], first_holders[shared])
+
+    # In the order of the parties, answers repeat and therefore compress.
+    order, cuts = np.argsort(post_of << 32 | parties), equal_runs(post_of)
+    answers = {
+        "slice": slices[post_of[cuts[:-1]]],
+        "parties": _cut(parties[order].astype(np.uint32), cuts),
+        "counts": _cut(counts[run_of[order]], cuts),
+        "leaders": _cut(leaders[run_of[order]], cuts),
+    }
+    tables = [pa.table(answers), rosters.select(["slice", "roster"])]
+    return pa.concat_tables(tables, promote_options="permissive").select(_ANSWER.names).cast(_ANSWER)
 
 
 def _place(arrived: pa.Table, percent: int) -> pa.Table:
@@ -146,5 +157,11 @@ def _place(arrived: pa.Table, percent: int) -> pa.Table:
     return texts.append_column("neighbourhoods", as_lists(leaders[distinct], bounds)).cast(_PLACED)
 
 
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between each two bounds as bytes. No loop, as a large corpus has millions of buckets."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _joined(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.drop_null().to_pylist()), dtype)
