@@ -126,8 +126,10 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> list[int]
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    stages = map(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    # A skipped stage has read nothing, and in a long session Spark may forget it at once.
+    executed = [stage.stageId for stage in stages if stage and stage.numCompletedTasks]
+    return [engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in executed]
 
 
 def stored_files(folder: str) -> set[Path]:
