@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.session import scratch_folder
@@ -10,6 +10,9 @@ from deskmart.session import scratch_folder
 # In Spark's regular expressions, white space is exactly the space and U+0009 to U+000D.
 WORD = r"\S+"
 
+# Compressed text that is worth a task of its own, and the usual size of a Parquet row group.
+_TASK_BYTES, _ROW_GROUP_BYTES = 2**20, 2**27
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -41,6 +44,20 @@ def packed(rows: DataFrame, without: Collection[str] = ()) -> Column:
     return F.struct(*(f"`{name}`" for name in names)).alias("document")
 
 
+def read_spread(spark: SparkSession, location: str) -> DataFrame:
+    """The Parquet table at `location`, in parts that the cores can share.
+
+    Spark cannot split a row group, so a table that is one file of at most that size would keep a
+    single core busy. Such a table is dealt out into the shared folder; any other is read in place.
+    """
+    table = spark.read.parquet(location)
+    if len(table.inputFiles()) != 1:
+        return table
+    [(size,)] = spark.read.format("binaryFile").load(location).select("length").collect()
+    parts = min(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return stored(table.repartition(parts)) if parts > 1 and size <= _ROW_GROUP_BYTES else table
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """`rows` as a table in the shared folder. Unlike a checkpoint, it can be read column by column."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch_table(rows))

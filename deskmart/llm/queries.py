@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.llm.corpus import read_spread
 from deskmart.llm.exact_dedup import deduplicate_table
 from deskmart.llm.jaccard_join import JaccardJoin
 from deskmart.llm.language_id import fit_language_model, identify_languages
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the corpus, with all the columns it has."""
-    return spark.read.parquet(input_path(spark, data_dir, name))
+    return read_spread(spark, input_path(spark, data_dir, name))
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
