@@ -36,8 +36,15 @@ class TicketTable:
 
     def start_from(self, tickets: DataFrame) -> None:
         """Load a full extract, unless the table exists already."""
-        unversioned = {"updated_at": "cast(NULL AS timestamp_ntz)", "change_id": "bigint(NULL)", "is_deleted": "false"}
-        self._table.start_from(derive(tickets, **unversioned).selectExpr(*self._columns))
+        self._table.start_from(self._unversioned(tickets))
+
+    def restart_from(self, tickets: DataFrame) -> None:
+        """Load a full extract in the place of any earlier one. Merged changes still apply to it."""
+        self._table.restart_from(self._unversioned(tickets))
+
+    def add(self, tickets: DataFrame, batch: int) -> None:
+        """Add a numbered batch of exported tickets beside those that are stored; repeating it adds nothing."""
+        self._table.add(self._unversioned(tickets), batch)
 
     def start_empty(self) -> None:
         """Declare the table without any tickets, unless it exists already."""
@@ -61,6 +68,10 @@ class TicketTable:
         """The current tickets, of all or some months, with the version that last replaced them, if any."""
         return self._table.read(months).where("NOT is_deleted").drop("is_deleted")
 
+    def _unversioned(self, tickets: DataFrame) -> DataFrame:
+        unversioned = {"updated_at": "cast(NULL AS timestamp_ntz)", "change_id": "bigint(NULL)", "is_deleted": "false"}
+        return derive(tickets, **unversioned).selectExpr(*self._columns)
+
 
 def split_into_loads(changes: DataFrame, loads: int) -> list[DataFrame]:
     """The changes in that many loads, each covering an equal stretch of extract dates."""
@@ -75,6 +86,14 @@ def split_into_loads(changes: DataFrame, loads: int) -> list[DataFrame]:
     return [changes.where(period) for period in (*periods, f"extract_date >= {starts[-1]}")]
 
 
+def keep_unnumbered(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the changes that have no number, once each, and return all that are stored."""
+    strays = materialize(changes.where(f"NOT {IS_NUMBERED}").distinct())
+    table = MonthlyTable(warehouse, UNNUMBERED_TABLE, filed_by="extract_date")
+    table.upsert(strays, strays.select("change_id"))
+    return table.read()
+
+
 def ticket_changes_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2, since: date | None = None
 ) -> DataFrame:
@@ -88,13 +107,8 @@ def ticket_changes_merge(
     warehouse, changes = Warehouse(spark, output_dir), read_changes(spark, data_dir, since)
     table = TicketTable(warehouse, MERGED_TABLE)
     tickets = read_input(spark, data_dir, "raw_tickets")
-    run_together(spark, [lambda: table.start_from(tickets), lambda: _keep_unnumbered(changes, warehouse)])
+    run_together(spark, [lambda: table.start_from(tickets), lambda: keep_unnumbered(changes, warehouse)])
     for load in split_into_loads(changes, loads):
         table.merge(load)
     offer_as_raw_tickets(warehouse, MERGED_TABLE)
     return table.rows().drop("updated_at")
-
-
-def _keep_unnumbered(changes: DataFrame, warehouse: Warehouse) -> None:
-    strays = materialize(changes.where(f"NOT {IS_NUMBERED}").distinct())
-    MonthlyTable(warehouse, UNNUMBERED_TABLE, filed_by="extract_date").upsert(strays, strays.select("change_id"))

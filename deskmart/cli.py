@@ -12,10 +12,11 @@ from deskmart.defaults import AS_OF
 from deskmart.jobs import Job, all_jobs
 from deskmart.marts.staging import register_staging_view
 from deskmart.plans.daily_refresh import refresh_from_csv
+from deskmart.quality.audit import audit_warehouse
 from deskmart.session import build_session
 from deskmart.sources.catalog import register_tables
 from deskmart.sources.csv_files import DIALECT
-from deskmart.sources.inputs import RAW_TABLE
+from deskmart.sources.inputs import RAW_TABLE, read_raw_tickets
 from deskmart.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 20
@@ -48,6 +49,7 @@ _MEANINGS = {
     "num_features": "hash buckets for the terms of a new model",
     "rebuild": "rebuild the marts first, or use them as they are stored",
     "time_range": "creation dates from START up to but not including END; either may be left out",
+    "snapshots": "snapshot dates from START up to but not including END; either may be left out",
     "priorities": "priority levels to keep, such as Critical; by default all",
     "categories": "categories to keep; by default all",
     "files_per_batch": "at most this many new files in one batch; by default all",
@@ -88,6 +90,14 @@ def _register(options: argparse.Namespace) -> None:
         print(register_staging_view(warehouse.spark, options.database, RAW_TABLE, options.as_of))
 
 
+def _audit(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    raw = read_raw_tickets(spark, options.data_dir or options.warehouse)
+    audit = audit_warehouse(Warehouse(spark, options.warehouse), Warehouse(spark, options.findings_dir), raw)
+    audit.outcomes.orderBy("status", "model", "column_name").show(audit.outcomes.count(), truncate=False)
+    audit.disagreements.orderBy("model", "value").show(SHOWN_ROWS, truncate=False)
+
+
 def _list(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:36} {_summary(job)}" for name, job in all_jobs().items()))
 
@@ -112,6 +122,12 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("--database", required=True)
     register.set_defaults(action=_register)
 
+    audit = commands.add_parser("audit", help="test a warehouse as it is stored, without changing it")
+    audit.add_argument("warehouse", help="folder of the warehouse")
+    audit.add_argument("--data-dir", help="folder of the tickets, if the warehouse has no raw table")
+    audit.add_argument("--findings-dir", help="folder for the findings; by default a new one in the shared folder")
+    audit.set_defaults(action=_audit)
+
     for command in (refresh, register):
         command.add_argument("--output-dir", required=True, help="folder of the warehouse")
         command.add_argument("--as-of", **_OPTIONS[datetime], default=AS_OF, help=_MEANINGS["as_of"])

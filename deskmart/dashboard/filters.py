@@ -21,6 +21,14 @@ class TimeRange(NamedTuple):
     def __str__(self) -> str:
         return f"{self.start or ''}..{self.end or ''}"
 
+    def covers(self, day: str) -> str:
+        """Whether a date lies in the range."""
+        limits = [f"{day} {sign} {literal(limit)}" for sign, limit in zip((">=", "<"), self) if limit]
+        return " AND ".join([f"{day} IS NOT NULL", *limits])
+
+
+ALL_DATES = TimeRange()
+
 
 def last_days(as_of: datetime, days: int = DEFAULT_DAYS) -> TimeRange:
     """The complete days before the day of `as_of`."""

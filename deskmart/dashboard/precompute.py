@@ -1,14 +1,14 @@
 """Answers to many filter settings at once, so that changing a filter need not read tickets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from deskmart.dashboard.saved_views import IS_CHOSEN, in_range_of
 from deskmart.functions.expressions import ROWS
 from deskmart.functions.ratios import total, total_micros
 from deskmart.functions.times import to_hours
 from deskmart.marts import measures
 from deskmart.marts.staging import read_staged
-from deskmart.operators.combine import aggregate, derive, with_overall
+from deskmart.operators.combine import aggregate, derive
 from deskmart.session import materialize
 from deskmart.sources.inputs import read_input
 from deskmart.sources.warehouse import Warehouse
@@ -17,31 +17,18 @@ CUBE_TABLE = "filter_cube"
 
 
 def evaluate_views(staged: DataFrame, views: DataFrame) -> DataFrame:
-    """The headline figures under each saved setting of the filters.
-
-    Tickets are first summed per date, level and category. A view then meets only the sums of the
-    months that it covers, in an ordinary join on the month.
-    """
+    """The headline figures under each saved setting of the filters, from sums per date, level and category."""
     cells = materialize(
         aggregate(
             staged,
             ["created_date", "priority_level", "category"],
-            month="trunc(created_date, 'month')",
             tickets=ROWS,
             closed=measures.CLOSED_ROWS,
             timed=f"count({measures.CLOSED_DURATION})",
             micros=total_micros(measures.CLOSED_DURATION),
         )
     )
-    is_covered = _between("month", "trunc(start_date, 'month')", "end_date")
-    view_months = with_overall(views, cells, months="collect_set(month)").selectExpr(
-        *views.columns, f"explode_outer(filter(months, month -> {is_covered})) AS view_month"
-    )
-    is_in_range = f"view_month = month AND {_between('created_date', 'start_date', 'end_date')}"
-    in_range = derive(
-        view_months.join(cells, F.expr(is_in_range), "left"),
-        selected=f"{_allows('priority_levels', 'priority_level')} AND {_allows('categories', 'category')}",
-    )
+    in_range = derive(in_range_of(views, cells, "left"), selected=IS_CHOSEN)
     closed_hours = to_hours(total("micros", where="selected"))
     return aggregate(
         in_range,
@@ -83,11 +70,3 @@ def dashboard_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_filter_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table that answers any choice of priority and category, 'all' included, by lookup."""
     return Warehouse(spark, output_dir).replace(CUBE_TABLE, filter_cube(read_staged(spark, data_dir)))
-
-
-def _between(date: str, start: str, end: str) -> str:
-    return f"({start} IS NULL OR {start} <= {date}) AND ({end} IS NULL OR {date} < {end})"
-
-
-def _allows(choices: str, value: str) -> str:
-    return f"({choices} IS NULL OR size({choices}) = 0 OR array_contains({choices}, {value}))"

@@ -21,6 +21,11 @@ def target_hours(code: str) -> str:
     return _priority_field(code, "target_hours")
 
 
+def level_target_hours(level: str) -> str:
+    """The same hours for a priority level, as the marts store it."""
+    return first_match({f"{level} = {literal(known.level)}": known.target_hours for known in vocabulary.PRIORITIES})
+
+
 def due_time(code: str, created: str) -> str:
     """When the SLA runs out; null without a target or a creation time."""
     return f"({created} + make_dt_interval(0, {target_hours(code)}))"

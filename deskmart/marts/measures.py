@@ -28,6 +28,7 @@ CLOSED_DURATION = f"if({IS_CLOSED}, {DURATION}, NULL)"
 
 # Aggregates. A row is applicable if it has a resolution time to hold against a target.
 CLOSED_ROWS = f"count_if({IS_CLOSED})"
+CLOSED_AT_FIRST_CONTACT_ROWS = f"count_if({IS_CLOSED} AND {IS_FIRST_CONTACT})"
 OPEN_ROWS = f"count_if({IS_OPEN})"
 URGENT_ROWS = f"count_if({one_of('priority_level', vocabulary.URGENT_LEVELS)})"
 SLA_MET_ROWS = rows_with("sla_status", vocabulary.MET)

@@ -14,6 +14,8 @@ from deskmart.marts.staging import publish_staging_view
 from deskmart.session import run_together
 from deskmart.sources.warehouse import Warehouse
 
+MART_TABLES = (SUMMARY_TABLE, DAILY_TABLE, GROUP_TABLE)
+
 
 class Models(NamedTuple):
     """The staging view and the three stored marts."""
@@ -39,8 +41,7 @@ def store_aggregates(summary: DataFrame, warehouse: Warehouse, as_of: datetime)
 
 def stored_models(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> Models:
     """The marts as they are stored. The view belongs to a session, so it is defined anew."""
-    marts = [warehouse.read(table) for table in (SUMMARY_TABLE, DAILY_TABLE, GROUP_TABLE)]
-    return Models(publish_staging_view(raw, as_of), *marts)
+    return Models(publish_staging_view(raw, as_of), *map(warehouse.read, MART_TABLES))
 
 
 def obtain_models(raw: DataFrame, warehouse: Warehouse, as_of: datetime, rebuild: bool) -> Models:

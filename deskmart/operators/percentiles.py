@@ -18,7 +18,7 @@ from deskmart.session import materialize
 
 # Bands grow with the value: each is 6% as wide as its distance from zero. A group therefore has
 # at most 700 bands on either side of zero, however many rows it has.
-_BAND = "floor(signum(value) * log1p(abs(double(value))) * 16)"
+BAND = "floor(signum(value) * log1p(abs(double(value))) * 16)"
 
 
 class Distributions:
@@ -29,7 +29,7 @@ class Distributions:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], value: str, /, **measures: str):
         self._keys, self._band = list(keys), [*keys, "band"]
-        self._values = counted = derive(rows, value=value).selectExpr("*", f"{_BAND} AS band")
+        self._values = counted = derive(rows, value=value).selectExpr("*", f"{BAND} AS band")
         if measures:
             # Every row also counts under the null band, which stands for its whole group.
             counted = derive(counted, band="explode(if(band IS NULL, array(band), array(band, NULL)))")

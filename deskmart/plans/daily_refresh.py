@@ -14,7 +14,7 @@ from deskmart.ingest.sheet_extract import REJECTED_ROWS_TABLE, STAGED_FILES, sta
 from deskmart.marts.daily_kpis import DAILY_TABLE
 from deskmart.marts.group_performance import GROUP_TABLE
 from deskmart.marts.incident_summary import SUMMARY_TABLE, store_summary
-from deskmart.marts.models import store_aggregates, stored_models
+from deskmart.marts.models import Models, store_aggregates, stored_models
 from deskmart.marts.staging import publish_staging_view
 from deskmart.operators.combine import aggregate, derive, side_by_side, union_all
 from deskmart.plans.stages import RETRY_DELAY_SECONDS, Stage, run_stages
@@ -31,6 +31,14 @@ TESTS_TABLE = "test_results"
 log = logging.getLogger(__name__)
 
 
+def store_test_results(raw: DataFrame, models: Models, warehouse: Warehouse) -> None:
+    """Run the source and model tests, store their outcomes, and log those that fail."""
+    source = derive(run_tests(raw, SOURCE_TESTS), model=literal(RAW_TABLE))
+    outcomes = warehouse.replace(TESTS_TABLE, run_model_tests(models).unionByName(source))
+    for failed in outcomes.where("failures > 0").collect():
+        log.warning("%s.%s fails %s %d times", failed.model, failed.column_name, failed.test_name, failed.failures)
+
+
 def refresh_stages(load: Callable[[], object], warehouse: Warehouse, as_of: datetime) -> list[Stage]:
     """The stages from `load`, which replaces the raw table, to tested marts. Each reads only what is stored."""
 
@@ -45,10 +53,7 @@ def refresh_stages(load: Callable[[], object], warehouse: Warehouse, as_of: date
 
     def test() -> None:
         raw = warehouse.read(RAW_TABLE)
-        source = derive(run_tests(raw, SOURCE_TESTS), model=literal(RAW_TABLE))
-        outcomes = run_model_tests(stored_models(raw, warehouse, as_of)).unionByName(source)
-        for failed in warehouse.replace(TESTS_TABLE, outcomes).where("failures > 0").collect():
-            log.warning("%s.%s fails %s %d times", failed.model, failed.column_name, failed.test_name, failed.failures)
+        store_test_results(raw, stored_models(raw, warehouse, as_of), warehouse)
 
     return [
         Stage("load", load, [RAW_TABLE]),

@@ -1,5 +1,6 @@
 """The standing tests of the raw table and of the four models."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +60,11 @@ GROUP_TESTS = (
 )
 
 
-def run_model_tests(models: Models) -> DataFrame:
+def run_model_tests(models: Models, summary_tests: Sequence[ColumnTest] = SUMMARY_TESTS) -> DataFrame:
     """The outcome of every model's tests, under the name of the job that builds the model."""
     outcomes = {
         "staging_incidents": run_tests(models.staging, STAGING_TESTS),
-        "incident_summary_mart": run_tests(models.summary, SUMMARY_TESTS),
+        "incident_summary_mart": run_tests(models.summary, summary_tests),
         "daily_kpis_mart": run_tests(models.daily, DAILY_TESTS),
         "group_performance_mart": run_tests(models.groups, GROUP_TESTS),
     }

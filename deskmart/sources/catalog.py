@@ -2,7 +2,7 @@
 
 from deskmart.sources.editions import all_on_show
 from deskmart.sources.monthly import COPIES_SUFFIX, FILING, current_copies, is_among
-from deskmart.sources.versioned import LOG_SUFFIX, VersionedTable
+from deskmart.sources.versioned import ADDED_SUFFIX, LOG_SUFFIX, VersionedTable
 from deskmart.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,8 @@ def register_tables(warehouse: Warehouse, database: str) -> list[str]:
         copies, is_current = queries.pop(name + COPIES_SUFFIX), is_among(current_copies(warehouse, name) or {})
         queries[name] = f"SELECT * EXCEPT ({', '.join(FILING)}) FROM ({copies}) WHERE {is_current}"
         if versioned := VersionedTable.find(warehouse, name):
-            queries[name] = versioned.as_sql(queries[name], queries.pop(name + LOG_SUFFIX, ""))
+            log, added = (queries.pop(name + suffix, "") for suffix in (LOG_SUFFIX, ADDED_SUFFIX))
+            queries[name] = versioned.as_sql(queries[name], log, added)
 
     for name, query in queries.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")

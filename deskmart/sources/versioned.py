@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 
 from deskmart.functions.expressions import one_of, struct_of
 from deskmart.functions.times import month_number
-from deskmart.operators.combine import greatest_row
+from deskmart.operators.combine import constant_rows, greatest_row
 from deskmart.operators.skew import look_up
 from deskmart.session import materialize
 from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.warehouse import LOAD_ID, Warehouse
 
-LOG_SUFFIX = "_pending"
+LOG_SUFFIX, ADDED_SUFFIX = "_pending", "_added"
 
 # After every so many loads the log is measured, and compacted if it has this share of the table's rows.
 _LOADS_PER_CHECK, _COMPACTION_SHARE = 16, 0.1
@@ -28,13 +28,14 @@ class VersionedTable:
     """The table `name`, whose rows have a `key`, a `version` and `is_deleted`, filed by the month of `filed_by`.
 
     Versions may come in any order and any number of times. A deletion stays as a marker, so that an
-    older version cannot undo it. The rows that the table starts with have null versions, and only
-    these may share a key or lack one.
+    older version cannot undo it. The rows that the table starts with or gets by `add` have null
+    versions. Only these may share a key or lack one, and any version of their key replaces them.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, version: Sequence[str], filed_by: str):
         self._warehouse, self._name = warehouse, name
         self._key, self._version, self._filed_by = key, list(version), filed_by
+        self._has_version = " OR ".join(f"{part} IS NOT NULL" for part in version)
         self._base = MonthlyTable(warehouse, name, filed_by)
 
     @classmethod
@@ -53,6 +54,18 @@ class VersionedTable:
             self._base.replace(rows)
             self._set_pending_loads(0)
 
+    def restart_from(self, rows: DataFrame) -> None:
+        """Put `rows` in the place of the first rows, completely or not at all. Versions and added rows stay."""
+        if self.exists():
+            no_version = constant_rows(rows.sparkSession, *(f"NULL AS {part}" for part in self._version))
+            self._base.upsert(self._unreplaced(rows, self._base.read()), no_version)
+        else:
+            self.start_from(rows)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Take in more rows without versions. Repeating a batch replaces what it added before."""
+        self._warehouse.append(self._name + ADDED_SUFFIX, rows, batch)
+
     def create_if_absent(self, schema: StructType) -> None:
         """Declare the table without rows, unless it exists already."""
         if not self.exists():
@@ -76,17 +89,20 @@ class VersionedTable:
 
     def read(self, months: Collection[int] | None = None, keys: Column | str = "true") -> DataFrame:
         """The current rows and markers: all, or those of some `months`, or those whose `keys` meet a condition."""
+        is_wanted = "true" if months is None else one_of(month_number(self._filed_by), months)
         stored = self._base.read(months).where(keys)
+        if self._warehouse.has(self._name + ADDED_SUFFIX):
+            added = self._warehouse.read(self._name + ADDED_SUFFIX).drop(LOAD_ID).where(keys).where(is_wanted)
+            stored = stored.unionByName(self._unreplaced(added, self._base.read().where(keys)))
         if not self.pending_loads():
             return stored
         news = self.newer(self._log().where(keys), self._base.read().where(keys))
-        wanted = news if months is None else news.where(one_of(month_number(self._filed_by), months))
-        return look_up(stored, news.select(self._key), [self._key], "left_anti").unionByName(wanted)
+        return look_up(stored, news.select(self._key), [self._key], "left_anti").unionByName(news.where(is_wanted))
 
     def newer(self, offered: DataFrame, held: DataFrame) -> DataFrame:
         """Each key's latest row in `offered`, unless `held` has one as recent. The result is materialized."""
         version = struct_of(*self._version)
-        versions = held.dropna(how="all", subset=self._version).selectExpr(self._key, f"{version} AS held")
+        versions = held.where(self._has_version).selectExpr(self._key, f"{version} AS held")
         latest = greatest_row(offered, [self._key], self._version).join(versions, self._key, "left")
         return materialize(latest.where(f"held IS NULL OR {version} > held").select(*offered.columns))
 
@@ -94,11 +110,14 @@ class VersionedTable:
         """How many loads the log holds. Folders with higher numbers are left over from before a compaction."""
         return self._warehouse.notes.load(_note(self._name))["loads"]
 
-    def as_sql(self, base: str, log: str) -> str:
-        """A query for the current rows without markers, over queries for the compacted rows and the log."""
+    def as_sql(self, base: str, log: str, added: str) -> str:
+        """A query for the current rows without markers, over queries for the compacted, logged and added rows."""
+        key, version = self._key, struct_of(*self._version)
+        if added:
+            replaced = f"SELECT {key} AS replaced FROM ({base}) WHERE {self._has_version}"
+            base += f" UNION ALL SELECT * EXCEPT ({LOAD_ID}) FROM ({added}) ANTI JOIN ({replaced}) ON {key} = replaced"
         if not self.pending_loads():
             return f"SELECT * EXCEPT (is_deleted) FROM ({base}) WHERE NOT is_deleted"
-        key, version = self._key, struct_of(*self._version)
         return f"""
             WITH base AS ({base}),
             log AS (SELECT DISTINCT * EXCEPT ({LOAD_ID}) FROM ({log}) WHERE {LOAD_ID} < {self.pending_loads()}),
@@ -109,6 +128,10 @@ class VersionedTable:
             WHERE NOT is_deleted
         """
 
+    def _unreplaced(self, rows: DataFrame, held: DataFrame) -> DataFrame:
+        """The `rows` whose key has no version in `held`."""
+        return look_up(rows, materialize(held.where(self._has_version).select(self._key)), [self._key], "left_anti")
+
     def _log(self) -> DataFrame:
         loads = self._warehouse.read(self._name + LOG_SUFFIX)
         return loads.where(f"{LOAD_ID} < {self.pending_loads()}").drop(LOAD_ID)

@@ -37,6 +37,12 @@ def ingest_folder(folder: str, warehouse: Warehouse, line_end: str = "\n", files
     _ingest(stream_ticket_files(warehouse.spark, folder, line_end, files_per_batch), warehouse, split_checked)
 
 
+def landed_records(archive: DataFrame, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """Unpack the archive's new records into the landing folder, and return that folder as a stream."""
+    _land_new_records(archive, warehouse)
+    return stream_ticket_files(warehouse.spark, csv_folder(warehouse, _LANDING), files_per_batch=files_per_batch)
+
+
 def ingest_report(warehouse: Warehouse) -> DataFrame:
     """Per file, the records loaded and rejected so far and the span of creation times loaded."""
     loaded = warehouse.read(STREAMED_TABLE).select("file_name", "inc_sys_created_on")
@@ -56,8 +62,7 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Unpack newly archived CSV extracts into the landing folder, stream them in, and report per file."""
     warehouse = Warehouse(spark, output_dir)
-    _land_new_records(read_input(spark, data_dir, "csv_records"), warehouse)
-    records = stream_ticket_files(spark, csv_folder(warehouse, _LANDING), files_per_batch=files_per_batch)
+    records = landed_records(read_input(spark, data_dir, "csv_records"), warehouse, files_per_batch)
     _ingest(records, warehouse, split_records)
     return ingest_report(warehouse)
 
