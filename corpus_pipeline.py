@@ -6,6 +6,7 @@ read again, so that a lost executor costs a part of one stage at most.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmart.llm.cli import run_as_command
 from deskmart.llm.corpus import packed, stored
 from deskmart.llm.exact_dedup import drop_exact_copies
 from deskmart.llm.jaccard_join import JaccardJoin
@@ -55,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_as_command(run)
