@@ -18,7 +18,7 @@ from deskmart.marts.models import Models, store_aggregates, stored_models
 from deskmart.marts.staging import publish_staging_view
 from deskmart.operators.combine import aggregate, derive, side_by_side, union_all
 from deskmart.plans.stages import RETRY_DELAY_SECONDS, Stage, run_stages
-from deskmart.quality.column_tests import run_tests
+from deskmart.quality.column_tests import repeated_values, run_tests
 from deskmart.quality.load_checks import DUPLICATE_NUMBERS, RESOLUTION_OUTLIERS, check_load, warn_of_findings
 from deskmart.quality.suites import SOURCE_TESTS, run_model_tests
 from deskmart.sources.csv_files import completion_mark
@@ -28,12 +28,15 @@ from deskmart.sources.warehouse import Warehouse
 CHECKS_TABLE = "load_checks"
 TESTS_TABLE = "test_results"
 
+# The load check finds these, and the source tests read them instead of shuffling all numbers again.
+_REPEATS_TABLE = "work/repeated_numbers"
+
 log = logging.getLogger(__name__)
 
 
-def store_test_results(raw: DataFrame, models: Models, warehouse: Warehouse) -> None:
-    """Run the source and model tests, store their outcomes, and log those that fail."""
-    source = derive(run_tests(raw, SOURCE_TESTS), model=literal(RAW_TABLE))
+def store_test_results(raw: DataFrame, models: Models, warehouse: Warehouse, /, **repeats: DataFrame) -> None:
+    """Run the source and model tests, store their outcomes, and log those that fail. `repeats` is for `raw`."""
+    source = derive(run_tests(raw, SOURCE_TESTS, **repeats), model=literal(RAW_TABLE))
     outcomes = warehouse.replace(TESTS_TABLE, run_model_tests(models).unionByName(source))
     for failed in outcomes.where("failures > 0").collect():
         log.warning("%s.%s fails %s %d times", failed.model, failed.column_name, failed.test_name, failed.failures)
@@ -43,7 +46,9 @@ def refresh_stages(load: Callable[[], object], warehouse: Warehouse, as_of: date
     """The stages from `load`, which replaces the raw table, to tested marts. Each reads only what is stored."""
 
     def check() -> None:
-        warn_of_findings(warehouse.replace(CHECKS_TABLE, check_load(warehouse.read(RAW_TABLE))))
+        raw = warehouse.read(RAW_TABLE)
+        repeats = warehouse.replace(_REPEATS_TABLE, repeated_values(raw, "inc_number"))
+        warn_of_findings(warehouse.replace(CHECKS_TABLE, check_load(raw, repeats)))
 
     def summarize() -> None:
         store_summary(publish_staging_view(warehouse.read(RAW_TABLE), as_of), warehouse, as_of)
@@ -52,12 +57,12 @@ def refresh_stages(load: Callable[[], object], warehouse: Warehouse, as_of: date
         store_aggregates(warehouse.read(SUMMARY_TABLE), warehouse, as_of)
 
     def test() -> None:
-        raw = warehouse.read(RAW_TABLE)
-        store_test_results(raw, stored_models(raw, warehouse, as_of), warehouse)
+        raw, repeats = warehouse.read(RAW_TABLE), warehouse.read(_REPEATS_TABLE)
+        store_test_results(raw, stored_models(raw, warehouse, as_of), warehouse, inc_number=repeats)
 
     return [
         Stage("load", load, [RAW_TABLE]),
-        Stage("check", check, [CHECKS_TABLE]),
+        Stage("check", check, [CHECKS_TABLE, _REPEATS_TABLE]),
         Stage("summarize", summarize, [SUMMARY_TABLE]),
         Stage("aggregate", build_aggregates, [DAILY_TABLE, GROUP_TABLE]),
         Stage("test", test, [TESTS_TABLE]),

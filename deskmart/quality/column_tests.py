@@ -47,20 +47,21 @@ def expression_is_true(column: str, expression: str, condition: str = "true") ->
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """One row for each value of a column that stands on several rows; all nulls count as one value."""
+    """One row for each `value` of a column that stands on several rows; all nulls count as one value."""
     value = fingerprint(column) if dict(rows.dtypes)[column] == "string" else column
     return aggregate(rows, [f"{value} AS value"], copies=ROWS).where("copies > 1")
 
 
-def run_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
+def run_tests(rows: DataFrame, tests: Sequence[ColumnTest], /, **repeats: DataFrame) -> DataFrame:
     """One row per test: `column_name`, `test_name`, `failures`, `status`."""
-    return derive(count_failures(rows, tests).drop("test_no"), status=check_status("failures", "fail"))
+    return derive(count_failures(rows, tests, **repeats).drop("test_no"), status=check_status("failures", "fail"))
 
 
-def count_failures(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
+def count_failures(rows: DataFrame, tests: Sequence[ColumnTest], /, **repeats: DataFrame) -> DataFrame:
     """One row per test: its `test_no` from 0, `column_name`, `test_name` and `failures`.
 
-    All tests that look at one row at a time share a single pass over `rows`.
+    All tests that look at one row at a time share a single pass over `rows`. `repeats` may hold
+    the `repeated_values` of columns for which they are already known, which saves a shuffle each.
     """
     row_tests, passes = [], []
     for number, test in enumerate(tests):
@@ -68,8 +69,8 @@ def count_failures(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
         if test.fails:
             row_tests.append(F.struct(*label, F.count_if(test.fails(rows[test.column]))))
         else:
-            repeated = repeated_values(rows.where(F.isnotnull(test.column)), test.column)
-            passes.append(repeated.agg(F.array(F.struct(*label, F.expr(ROWS)))))
+            repeated = repeats[test.column] if test.column in repeats else repeated_values(rows, test.column)
+            passes.append(repeated.agg(F.array(F.struct(*label, F.count("value")))))
     if row_tests:
         passes.append(rows.agg(F.array(*row_tests)))
     outcomes = union_all(one_pass.toDF("outcomes") for one_pass in passes)

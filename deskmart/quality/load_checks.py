@@ -20,9 +20,9 @@ _IS_OUTLIER = is_outlier("resolution_time_hours")
 log = logging.getLogger(__name__)
 
 
-def check_load(raw: DataFrame) -> DataFrame:
-    """Two rows: how many numbers are repeated, and how many resolution times are implausible."""
-    duplicates = aggregate(repeated_values(raw, "inc_number"), [], check_name=literal(DUPLICATE_NUMBERS), found=ROWS)
+def check_load(raw: DataFrame, repeated_numbers: DataFrame) -> DataFrame:
+    """Two rows: how many `repeated_values` the numbers have, and how many resolution times are implausible."""
+    duplicates = aggregate(repeated_numbers, [], check_name=literal(DUPLICATE_NUMBERS), found=ROWS)
     outliers = aggregate(raw, [], check_name=literal(RESOLUTION_OUTLIERS), found=f"count_if({_IS_OUTLIER})")
     return derive(duplicates.unionByName(outliers), status=check_status("found", "warn"))
 
@@ -35,7 +35,8 @@ def warn_of_findings(checks: DataFrame) -> None:
 
 def load_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of repeated incident numbers and implausible resolution times, and carry on."""
-    checks = materialize(check_load(read_raw_tickets(spark, data_dir)))
+    raw = read_raw_tickets(spark, data_dir)
+    checks = materialize(check_load(raw, repeated_values(raw, "inc_number")))
     warn_of_findings(checks)
     return checks
 
