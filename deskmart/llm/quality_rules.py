@@ -119,22 +119,45 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting makes equal windows neighbours."""
+    """How many words lie in a window that occurs more than once.
+
+    Hashes rule out nearly all windows. Only those that share theirs are spelled out and compared.
+    """
+
+    def spelled_out(at: Column) -> Column:
+        return _entry(F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)), at)
+
+    def count(hashes: Column) -> Column:
+        suspects = _places_of_twins(F.transform(hashes, _entry))
+        starts = _places_of_twins(F.transform(suspects, spelled_out))
+        covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1)))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(F.size(F.array_distinct(covered)))
+
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.when(F.size(words) > REPEAT_WINDOW, let(let(word_hashes, _window_hashes), count)).otherwise(0)
+
+
+def _window_hashes(word_hashes: Column) -> Column:
+    def combined(so_far: Column, at: Column) -> Column:
+        for offset in range(1, REPEAT_WINDOW):
+            so_far = F.shiftleft(so_far, 7).bitwiseXOR(F.get(word_hashes, at + offset))
+        return so_far
+
+    return F.transform(F.slice(word_hashes, 1, F.size(word_hashes) - REPEAT_WINDOW + 1), combined)
+
+
+def _entry(key: Column, at: Column) -> Column:
+    return F.struct(key.alias("key"), at.alias("at"))
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry.window.isin(F.get(ordered, place - 1).window, F.get(ordered, place + 1).window)
+def _places_of_twins(entries: Column) -> Column:
+    """The places of the entries whose key another one has too. Sorting makes equal keys neighbours."""
 
-        places = F.transform(F.filter(ordered, has_twin).at, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def places(ordered: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            return entry.key.isin(F.get(ordered, rank - 1).key, F.get(ordered, rank + 1).key)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, place: F.struct(text.alias("window"), place.alias("at")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(numbered), covered))
+        return F.filter(ordered, has_twin).at
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(F.transform(starts, window), count)).otherwise(0)
+    return let(F.sort_array(entries), places)
