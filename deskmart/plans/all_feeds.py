@@ -54,16 +54,21 @@ def all_feeds_warehouse(
     """
     warehouse, changes = Warehouse(spark, output_dir), read_changes(spark, data_dir, since)
     table, records = TicketTable(warehouse, FED_TABLE), read_input(spark, data_dir, "csv_records")
+
+    def load_and_merge() -> DataFrame:
+        rejected = _load_exports(data_dir, table, warehouse)
+        for load in split_into_loads(changes, loads):
+            table.merge(load)
+        return rejected
+
     unusable = run_together(
         spark,
         [
-            partial(_load_exports, data_dir, table, warehouse),
+            load_and_merge,
             partial(_stream_records, records, table, warehouse, files_per_batch),
             partial(keep_unnumbered, changes, warehouse),
         ],
     )
-    for load in split_into_loads(changes, loads):
-        table.merge(load)
     warehouse.replace(SET_ASIDE_TABLE, _set_aside(*unusable))
     offer_as_raw_tickets(warehouse, FED_TABLE)
 

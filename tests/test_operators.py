@@ -18,7 +18,7 @@ from deskmart.operators.linear import solve_fixed_point
 from deskmart.operators.ordering import SPAN, in_spans, with_neighbours, with_position, with_ranks
 from deskmart.operators.percentiles import exact_percentiles
 from deskmart.operators.sessions import with_session_opener
-from deskmart.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING, by_load, look_up
+from deskmart.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING, by_load, look_up, with_keys, without_keys
 from deskmart.session import materialize, session_with
 from tests.support import MONDAY, assert_same_rows, by_key, clusters_of, frame, plan_of, records
 
@@ -178,6 +178,24 @@ def test_a_look_up_without_broadcast_spreads_exact_copies_and_keeps_them_all(str
     assert by_key(joined.groupBy("key").count(), "key", "count") == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "500", "1000000"])
+def test_a_screen_of_any_size_parts_rows_exactly_by_their_keys(spark, broadcast_bytes):
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes})
+    keys = [None, None, "", *["hot"] * 50, *(f"k{number}" for number in range(1000))]
+    listed = [None, "hot", "unused", *(f"k{number}" for number in range(0, 1000, 3))]
+    rows, table = frame(session, place=range(len(keys)), key=keys), frame(session, key=listed)
+
+    matched = {place: key for place, key in enumerate(keys) if key in listed}
+    unmatched = {place: key for place, key in enumerate(keys) if key not in listed}
+    assert by_key(with_keys(rows, table), "place", "key") == matched
+    assert by_key(without_keys(rows, table), "place", "key") == unmatched
+
+
+def test_a_screen_loses_no_match_between_keys_of_different_types(strained_spark):
+    rows, table = strained_spark.range(3), strained_spark.range(2).selectExpr("int(id) AS id")
+    assert records(without_keys(rows, table)) == [{"id": 2}]
+
+
 def test_a_long_loop_of_joins_stays_quick_to_plan(spark):
     rows = spark.range(3)
     for _ in range(25):

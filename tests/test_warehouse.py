@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from deskmart.operators.combine import derive
-from deskmart.session import SHARED_FOLDER_SETTING, shared_folder
+from deskmart.operators.skew import BROADCAST_BYTES_SETTING
+from deskmart.session import SHARED_FOLDER_SETTING, session_with, shared_folder
 from deskmart.sources import versioned
 from deskmart.sources.catalog import register_tables
 from deskmart.sources.editions import Editions
@@ -18,7 +19,7 @@ from deskmart.sources.folders import Notes
 from deskmart.sources.monthly import MonthlyTable
 from deskmart.sources.versioned import VersionedTable
 from deskmart.sources.warehouse import IncompleteTable, Warehouse
-from tests.support import Crash, by_key, crash, frame
+from tests.support import STRAINED, Crash, assert_same_rows, by_key, crash, frame, plan_of, records
 
 
 def upsert(warehouse, keys, month, **columns):
@@ -127,6 +128,40 @@ def test_the_latest_version_wins_before_during_and_after_a_compaction_and_in_sql
     assert table.pending_loads() == 1 and current() == {"a": 5, "c": None, "d": 2}
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "2000"])
+def test_a_log_too_large_to_broadcast_does_not_make_every_reader_shuffle_the_table(spark, tmp_path, broadcast_bytes):
+    def thing(number, month, serial=None):
+        name, day = number and f"n{number}", month and date(2024, month, 1)
+        return {"name": name, "serial": serial, "day": day, "is_deleted": bool(serial) and not month}
+
+    def rows(things):
+        return session.createDataFrame(things, "name string, serial long, day date, is_deleted boolean")
+
+    session = session_with(spark, STRAINED | {BROADCAST_BYTES_SETTING: broadcast_bytes})
+    first = [thing(None, 3), thing(298, None), thing(299, 2), *(thing(n, 1 + n // 100) for n in range(1, 300))]
+    added = [thing(1, 1), thing(297, 5), thing(None, 5)]
+    log = [thing(280, None, 1), *(thing(number, 4, 1) for number in range(281, 500))]
+    table = VersionedTable(Warehouse(session, str(tmp_path)), "things", "name", ["serial"], "day")
+    table.start_from(rows(first))
+    table.add(rows(added), 0)
+    table.append(rows(log))
+
+    changed = {row["name"] for row in log}
+    current = [*(row for row in (*first, *added) if row["name"] not in changed), *log]
+    assert_same_rows(records(table.read()), current)
+    in_two_months = [row for row in current if row["day"] and row["day"].month in (1, 3)]
+    assert_same_rows(records(table.read([202401, 202403])), in_two_months)
+    assert ") Exchange" not in plan_of(table.read())
+
+
+def test_a_task_with_more_months_than_open_files_files_every_row(spark, warehouse):
+    rows = derive(spark.range(0, 120, numPartitions=1), day="add_months(date'2020-01-01', int(id % 40))")
+    table = MonthlyTable(warehouse, "things", "day")
+    table.replace(rows)
+    assert len(table.months()) == 40
+    assert by_key(table.read(), "id", "day") == by_key(rows, "id", "day")
+
+
 def test_only_a_log_that_has_grown_large_is_compacted(spark, warehouse, monkeypatch):
     monkeypatch.setattr(versioned, "_LOADS_PER_CHECK", 1)
     table = VersionedTable(warehouse, "things", "name", ["serial"], "day")
